@@ -1,5 +1,6 @@
 """Paths on whichever file system the cluster uses. All calls into Hadoop's API are in this module."""
 
+import re
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,16 @@ class Location:
         """The number of files and folders directly in this folder; 0 if it does not exist."""
         return len(self._fs.listStatus(self._path)) if self.exists() else 0
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def touch(self) -> bool:
         """Create an empty file. Returns false if the file was there already."""
         return self._fs.createNewFile(self._path)
 
 
+def literal(path: str) -> str:
+    """``path`` as a reader must be given it, since readers take brackets and braces for patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def input_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()``, fetched from the JVM in one call rather than one call per file."""
     uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")

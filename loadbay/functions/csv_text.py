@@ -18,7 +18,8 @@ def split_fields(record: Column | str) -> Column:
 
     Unlike ``from_csv`` this keeps the number of fields, which tells a short record from empty fields.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
 def count_quotes(text: Column | str) -> Column:

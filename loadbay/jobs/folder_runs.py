@@ -24,6 +24,7 @@ from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.manifests import courier_manifests, manifests_with_notes
 from loadbay.plans.notes import DEFAULT_STYLE, NoteStyle, note_lines, packing_notes
 from loadbay.plans.pick_lists import consolidated_pick_lists, pick_lists
+from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.tables import save_table
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections
@@ -40,7 +41,12 @@ def run_folder(output_dir: str, run_id: str) -> str:
 
 
 def dispatch_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, run_id: str, with_notes: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_id: str,
+    with_notes: bool = False,
+    writer: DocumentWriter = CSV_WRITER,
 ) -> DataFrame:
     """Write a pick list for each order and a courier manifest for each export. Returns their index."""
     run_dir = run_folder(output_dir, run_id)
@@ -48,16 +54,20 @@ def dispatch_folder(
     pick_rows = store_pick_lists(pick_lists(lines), run_dir)
     manifests = manifests_with_notes(lines) if with_notes else courier_manifests(lines)
     manifest_rows = save_table(manifests, run_dir, MANIFESTS)
-    index = write_order_pick_lists(pick_rows, run_dir, run_id).union(
-        write_manifests(manifest_rows, run_dir, run_id)
+    index = write_order_pick_lists(pick_rows, run_dir, run_id, writer).union(
+        write_manifests(manifest_rows, run_dir, run_id, writer)
     )
     return save_table(index, run_dir, "index")
 
 
-def consolidate_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def consolidate_folder(
+    spark: SparkSession, input_dir: str, output_dir: str, writer: DocumentWriter = CSV_WRITER
+) -> DataFrame:
     """Write each export's pick lists as one document named after it. Returns the rows written."""
     lines = _read_lines(spark, input_dir, output_dir, ORDER_LAYOUTS)
-    rows = publish_per_export(consolidated_pick_lists(lines), output_dir, PICK_LISTS, CONSOLIDATED_PICK_LIST)
+    rows = publish_per_export(
+        consolidated_pick_lists(lines), output_dir, PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer
+    )
     return rows.select("source_file", export_stem("source_file").alias("document"), *rows.columns[1:])
 
 
@@ -68,14 +78,16 @@ def write_folder_notes(
     run_id: str,
     order_id: str | None = None,
     style: NoteStyle = DEFAULT_STYLE,
+    writer: DocumentWriter = CSV_WRITER,
 ) -> DataFrame:
     """Write each export's note lines as a document, for all orders or one. Returns the table of notes."""
     run_dir = run_folder(output_dir, run_id)
     lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
     if order_id is not None:
         lines = lines.where(F.col("order_id") == order_id)
-    numbered = SlicedWindow.over(note_lines(lines, style), ["source_file"], ["order_id", "sku"], sized_by=lines)
-    rows = publish_per_export(numbered.row_number("position").rows, run_dir, "note_lines", NOTE_LINES)
+    window = SlicedWindow.over(note_lines(lines, style), ["source_file"], ["order_id", "sku"], sized_by=lines)
+    numbered = window.row_number("position").rows
+    rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer)
     sizes = rows.groupBy(*ORDER_KEY).agg(F.count("*").alias("n_products"), F.sum("qty").alias("cases"))
     return save_table(sizes.join(packing_notes(lines, style), list(ORDER_KEY)), run_dir, "notes")
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from loadbay.filesystem import literal
 from loadbay.functions.clock import utc_day
 from loadbay.layouts import EXPORT_COLUMNS
 from loadbay.plans.orders import stack_layouts
@@ -26,7 +27,7 @@ def migrate_layouts(tables: Mapping[str, DataFrame], output_dir: str) -> DataFra
     # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
     writer = lines.hint("rebalance", "export_day").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="export_day")
-    stored = lines.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)
+    stored = lines.sparkSession.read.schema(lines.schema).parquet(literal(path)).select(*lines.columns)
     expected, found = (rows.groupBy("layout", "export_day").count() for rows in (lines, stored))
     if wrong := expected.exceptAll(found).first():
         raise RuntimeError(f"{path} lacks the {wrong['count']} {wrong.layout} lines of {wrong.export_day}.")

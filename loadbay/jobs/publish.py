@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.file_names import MANIFEST_TITLE, document_name, document_path, safe_name
 from loadbay.layouts import MANIFEST, ORDER_KEY, PICK_LIST, Layout
-from loadbay.sinks.documents import part_file, part_number, write_documents
+from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.tables import read_table, save_table
 
 PICK_LISTS = "pick_lists"
@@ -31,42 +31,57 @@ def fetch_pick_list(spark: SparkSession, output_dir: str, source_file: str, orde
 
 
 def publish_per_export(
-    rows: DataFrame, output_dir: str, name: str, layout: Layout, position: str = "position"
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    layout: Layout,
+    position: str = "position",
+    writer: DocumentWriter = CSV_WRITER,
 ) -> DataFrame:
     """Store ``rows`` as the table ``name`` and write one document per export into the folder ``name``."""
     stored = save_table(rows, output_dir, name)
-    write_documents(stored, f"{output_dir}/{name}", layout, document_path("source_file"), position)
+    writer.write(stored, output_dir, layout, ["source_file"], _export_path(name), position)
     return stored
 
 
-def publish_manifests(rows: DataFrame, output_dir: str) -> DataFrame:
-    return publish_per_export(rows, output_dir, MANIFESTS, MANIFEST, "row_no")
+def publish_manifests(rows: DataFrame, output_dir: str, writer: DocumentWriter = CSV_WRITER) -> DataFrame:
+    return publish_per_export(rows, output_dir, MANIFESTS, MANIFEST, "row_no", writer)
 
 
-def write_order_pick_lists(rows: DataFrame, output_dir: str, run_id: str) -> DataFrame:
+def write_order_pick_lists(
+    rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter = CSV_WRITER
+) -> DataFrame:
     """Write one document per order from stored pick rows, and return their index."""
-    path = F.concat_ws("/", F.lit(PICK_LISTS), document_path("source_file"), safe_name("order_id"))
-    write_documents(rows, output_dir, PICK_LIST, path, "row_no")
+    path = F.concat_ws("/", _export_path(PICK_LISTS), safe_name("order_id"))
+    writer.write(rows, output_dir, PICK_LIST, ORDER_KEY, path, "row_no")
     documents = rows.groupBy(*ORDER_KEY).agg(
-        F.expr("min_by(recipient, row_no) AS title"), F.expr("count(*) AS n_rows"), F.expr("sum(qty) AS cases")
+        F.expr("min_by(recipient, row_no) AS title"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(qty) AS cases"),
     )
-    return _index(documents, "pick_list", path, run_id)
+    return _index(documents, PICK_LIST.name, path, run_id, writer)
 
 
-def write_manifests(rows: DataFrame, output_dir: str, run_id: str) -> DataFrame:
+def write_manifests(
+    rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter = CSV_WRITER
+) -> DataFrame:
     """Write one document per export from stored manifest rows, and return their index."""
-    path = F.concat_ws("/", F.lit(MANIFESTS), document_path("source_file"))
-    write_documents(rows, output_dir, MANIFEST, path, "row_no")
+    path = _export_path(MANIFESTS)
+    writer.write(rows, output_dir, MANIFEST, ["source_file"], path, "row_no")
     documents = rows.groupBy("source_file").agg(
         F.expr("'' AS order_id"),
         F.lit(MANIFEST_TITLE).alias("title"),
         F.expr("count(*) AS n_rows"),
         F.expr("sum(parcels) AS cases"),
     )
-    return _index(documents, "manifest", path, run_id)
+    return _index(documents, MANIFEST.name, path, run_id, writer)
+
+
+def _export_path(folder: str) -> Column:
+    return F.concat_ws("/", F.lit(folder), document_path("source_file"))
 
 
-def _index(documents: DataFrame, kind: str, path: Column, run_id: str) -> DataFrame:
+def _index(documents: DataFrame, kind: str, path: Column, run_id: str, writer: DocumentWriter) -> DataFrame:
     return documents.select(
         "source_file",
         F.lit(kind).alias("kind"),
@@ -74,6 +89,6 @@ def _index(documents: DataFrame, kind: str, path: Column, run_id: str) -> DataFr
         document_name("title", run_id).alias("name"),
         "n_rows",
         "cases",
-        part_file(path, F.lit(1)).alias("path"),
-        part_number(documents.sparkSession, "n_rows").alias("n_parts"),
+        writer.part_file(path, F.lit(1)).alias("path"),
+        writer.part_number("n_rows").alias("n_parts"),
     )

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.layouts import ORDER_KEY
+from loadbay.models.rates import typical_rate, weighed_items
 from loadbay.operators.sizing import lookup_table
 from loadbay.plans.orders import order_headers, picked_lines
-from loadbay.workspace import checkpoint
+from loadbay.workspace import checkpoint, stage
 
 # What is compared, on a log scale so that ten times too much is as odd as ten times too little.
 MEASURES = {
     "cases": "ln(cases)",
-    "weight_per_case": "ln(try_divide(if(weight_g <= 0, 1, weight_g), cases))",
-    "amount_per_case": "ln(try_divide(if(cod_account <= 0, 0.01D, cod_account), cases))",
+    "weight": "ln(if(weight_g <= 0, 1, weight_g) / usual_weight)",
+    "amount": "ln(if(cod_account <= 0, 0.01D, cod_account) / usual_amount)",
 }
 
 # A recipient's habits start from those of everyone, counted as so many orders.
@@ -28,6 +29,8 @@ _LEAST_SPREAD = 0.25
 def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The orders to check before picking, with their ``reasons`` and the ``score`` of the strongest.
 
+    Weight and amount are taken relative to what the order's contents usually weigh and cost.
+
     A score is a distance from the recipient's usual in standard deviations, estimated from quartiles so
     that the odd orders do not hide themselves. The reasons are ``<measure>_high``, ``<measure>_low`` and
     ``unfamiliar_products``: far more products that the recipient orders nowhere else than is like them.
@@ -36,6 +39,7 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     orders = checkpoint(
         headers.where("recipient IS NOT NULL")
         .join(_product_counts(lines), list(ORDER_KEY), "left")
+        .join(_usual_totals(lines), list(ORDER_KEY), "left")
         .withColumns({f"log_{name}": F.expr(formula) for name, formula in MEASURES.items()})
     )
     everyone = _habits(orders, []).first()
@@ -58,6 +62,22 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
+def _usual_totals(lines: DataFrame) -> DataFrame:
+    """What each order's contents usually weigh and cost."""
+    items = stage(weighed_items(lines, ["weight_g", "cod_account"]), "items")
+    rates = items.groupBy("item").agg(
+        typical_rate("weight_g").alias("grams"), typical_rate("cod_account").alias("price")
+    )
+    return (
+        items.join(lookup_table(rates), "item")
+        .groupBy(*ORDER_KEY)
+        .agg(
+            F.expr("if(count(grams) = count(*), sum(units * grams), NULL) AS usual_weight"),
+            F.expr("if(count(price) = count(*), sum(units * price), NULL) AS usual_amount"),
+        )
+    )
+
+
 def _product_counts(lines: DataFrame) -> DataFrame:
     """Per order: its products, and those of them that its recipient has under no other order id."""
     picks = picked_lines(lines).select(*ORDER_KEY, "recipient", "product").distinct()

@@ -15,10 +15,10 @@ from loadbay.functions.products import case_weight
 from loadbay.layouts import ORDER_KEY
 from loadbay.operators.sizing import lookup_table
 from loadbay.plans.orders import in_orders, with_product
-from loadbay.workspace import cached
+from loadbay.workspace import cached, stage
 
 MAX_PASSES = 20
-# Fitting stops once a pass moves the rates by less than this share on average.
+# Fitting stops once the rates look wrong by less than this share on average.
 TOLERANCE = 0.003
 
 
@@ -35,11 +35,9 @@ def predict_cod_amounts(lines: DataFrame, cutoff: date) -> DataFrame:
     Cases with a weight in their code are priced by the kilogram. A product never sold before gets the
     typical price of a case.
     """
-    kg = F.nullif(case_weight("sku"), F.lit(0))
-    item = F.struct("product", F.isnotnull(kg).alias("by_weight"))
-    items = _order_items(with_product(lines), item, F.col("qty") * F.nvl(kg, F.lit(1)), ["exported_at", "cod_account"])
+    items = stage(weighed_items(lines, ["exported_at", "cod_account"]), "items")
     is_past = utc_day("exported_at") < cutoff
-    with cached(items.where(is_past).where("cod_account > 0")) as past:
+    with cached(items.where(is_past).where("cod_account > 0").repartition(*ORDER_KEY)) as past:
         prices = fit_rates(past, "cod_account")
         per_case = past.selectExpr("percentile_approx(double(cod_account) / order_cases, 0.5)").first()[0]
     return (
@@ -57,37 +55,46 @@ def predict_cod_amounts(lines: DataFrame, cutoff: date) -> DataFrame:
 def fit_rates(items: DataFrame, total: str) -> DataFrame:
     """``rate`` per ``item``, such that an order's ``units`` times their rates come close to its ``total``.
 
-    The first guess is the median over orders of that item alone, or else over all its orders. Each pass then
-    scales a rate by the error of the orders it is in, trusting most those of which it is a large share.
+    Starting from the ``typical_rate``, each pass scales a rate by the error of the orders it is in, trusting
+    most those of which it is a large share.
     """
-    per_unit = f"double({total}) / order_units"
-    rates = lookup_table(
-        items.groupBy("item").agg(
-            F.expr(
-                f"coalesce(percentile_approx(if(units = order_units, {per_unit}, NULL), 0.5), "
-                f"percentile_approx({per_unit}, 0.5)) AS rate"
-            )
-        )
-    )
+    rates = lookup_table(items.groupBy("item").agg(typical_rate(total).alias("rate")))
     for _ in range(MAX_PASSES):
         rates = lookup_table(_improve(items, rates, total))
-        if (rates.selectExpr("sum(n_orders * abs(step)) / sum(n_orders)").first()[0] or 0) < TOLERANCE:
+        if (rates.selectExpr("sum(n_orders * abs(own_error)) / sum(n_orders)").first()[0] or 0) < TOLERANCE:
             break
-    return rates.drop("step")
+    return rates.drop("own_error")
+
+
+def typical_rate(total: str) -> Column:
+    """An item's median ``total`` per unit over the orders of that item alone, or else over all its orders."""
+    median = f"percentile_approx(if({total} > 0 AND {{}}, double({total}) / order_units, NULL), 0.5)"
+    return F.expr(f"coalesce({median.format('units = order_units')}, {median.format('true')})")
 
 
 def _improve(items: DataFrame, rates: DataFrame, total: str) -> DataFrame:
+    """One pass. ``own_error`` is how wrong a rate would have to be to cause its orders' errors alone."""
     return (
-        items.join(rates.select("item", "rate"), "item")
-        .withColumn("fitted", F.expr("sum(units * rate)").over(Window.partitionBy(*ORDER_KEY)))
-        .withColumn("error", F.expr(f"ln({total} / fitted)"))
-        .withColumn("trust", F.expr("pow(units * rate / fitted, 2) / (1 + pow(error / 0.1, 2))"))
-        .groupBy("item", "rate")
-        .agg(F.count("*").alias("n_orders"), F.expr("sum(trust * error) / sum(trust) AS step"))
-        .withColumn("rate", F.expr("rate * exp(step)"))
+        items.join(rates.selectExpr("item", "rate AS old_rate"), "item")
+        .withColumn("fitted", F.expr("sum(units * old_rate)").over(Window.partitionBy(*ORDER_KEY)))
+        .selectExpr("item", "old_rate", f"ln({total} / fitted) AS error", "units * old_rate / fitted AS share")
+        .withColumn("trust", F.expr("share * share / (1 + pow(error / 0.1, 2))"))
+        .groupBy("item")
+        .agg(
+            F.expr("count(*) AS n_orders"),
+            F.expr("max(old_rate) * exp(sum(trust * error) / sum(trust)) AS rate"),
+            F.expr("sum(trust * error) / sum(trust * share) AS own_error"),
+        )
     )
 
 
+def weighed_items(lines: DataFrame, order_columns: list[str]) -> DataFrame:
+    """Order items whose ``units`` are kilograms where the code states a case weight, and cases elsewhere."""
+    kg = F.nullif(case_weight("sku"), F.lit(0))
+    item = F.struct("product", F.isnotnull(kg).alias("by_weight"))
+    return _order_items(with_product(lines), item, F.col("qty") * F.nvl(kg, F.lit(1)), order_columns)
+
+
 def _order_items(lines: DataFrame, item: Column, units: Column, order_columns: list[str]) -> DataFrame:
     """One row per order and item, for the orders in which every line has a code and a positive quantity.
 
@@ -104,7 +111,12 @@ def _order_items(lines: DataFrame, item: Column, units: Column, order_columns: l
             F.min(F.struct("line_seq", *order_columns)).alias("first"),
         )
     )
-    whole = {"order_cases": "sum(cases)", "order_units": "sum(units)", "is_usable": "every(is_usable)", "first": "min(first)"}
+    whole = {
+        "order_cases": "sum(cases)",
+        "order_units": "sum(units)",
+        "is_usable": "every(is_usable)",
+        "first": "min(first)",
+    }
     order = Window.partitionBy(*ORDER_KEY)
     return (
         items.withColumns({name: F.expr(aggregate).over(order) for name, aggregate in whole.items()})

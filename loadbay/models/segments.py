@@ -65,7 +65,8 @@ def _segment_scores(bought: DataFrame, members: DataFrame, products: DataFrame,
         .count()
         .join(products, "product")
         .join(sizes, "segment")
-        .selectExpr("segment", "product", f"(count + {_PRIOR_RECIPIENTS} * {share}) / (n_members + {_PRIOR_RECIPIENTS}) AS score")
+        .withColumn("score", F.expr(f"(count + {_PRIOR_RECIPIENTS} * {share}) / (n_members + {_PRIOR_RECIPIENTS})"))
+        .select("segment", "product", "score")
     )
     return own.union(products.selectExpr(str(_EVERYONE), "product", f"{share} / {n_recipients + _PRIOR_RECIPIENTS}"))
 
@@ -77,14 +78,16 @@ def _purchases(lines: DataFrame) -> DataFrame:
 
 def _numbered_products(bought: DataFrame) -> DataFrame:
     products = checkpoint(bought.groupBy("product").agg(F.count("*").alias("n_buyers")))
-    return lookup_table(SlicedWindow.over(products, [], ["product"]).row_number("axis").totals(n_axes=F.count("*")).rows)
+    numbered = SlicedWindow.over(products, [], ["product"]).row_number("axis").totals(n_axes=F.count("*"))
+    return lookup_table(numbered.rows)
 
 
 def _cluster(bought: DataFrame, weight: str, n_segments: int) -> DataFrame:
     """The k-means ``segment`` of each recipient's vector of ``weight`` per product, scaled to length 1."""
     # Spark reads a sparse vector from its JSON form, which keeps the rows out of Python.
     sparse = """to_json(named_struct('features', named_struct(
-        'type', 0, 'size', n_axes, 'indices', entries.at, 'values', transform(entries.value, v -> round(v / norm, 8)))))"""
+        'type', 0, 'size', n_axes, 'indices', entries.at,
+        'values', transform(entries.value, v -> round(v / norm, 8)))))"""
     vectors = checkpoint(
         bought.groupBy("recipient", "n_axes")
         .agg(F.expr(f"sort_array(collect_list(struct(axis - 1 AS at, double({weight}) AS value))) AS entries"))

@@ -4,8 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.layouts import ORDER_KEY
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.baskets import Baskets
+from loadbay.workspace import checkpoint
 
 FAST_MOVERS = 512
 _MAX_SWEEPS = 20
@@ -18,7 +20,8 @@ def assign_zones(
 
     Spark counts how often the ``fast_movers`` share an order. That table has a fixed size, and from it they
     are placed beside their companions, no zone getting over ``imbalance`` more than its share of the picks
-    unless a product is too big for that. Slower products decide few routes; they fill the zones up evenly.
+    unless a product is too big for that. All other products queue by the zone they are most often ordered
+    with, and fill the room that is left in that order.
     """
     baskets = Baskets.of(lines)
     is_fast = f"item < {fast_movers}"
@@ -32,14 +35,24 @@ def assign_zones(
     room = np.maximum(all_picks / n_zones - np.bincount(zones, picks, n_zones), 0)
     slow_picks_up_to = np.cumsum(room)[:-1] * (all_picks - picks.sum()) / max(room.sum(), 1e-9)
     slow_zone = F.size(F.filter(F.lit(slow_picks_up_to), lambda end: end <= F.col("slow_picks_before")))
+    products = baskets.products.withColumn("fast_zone", F.get(F.lit(zones), F.expr("int(item)")))
+    queue = checkpoint(products.join(_favourite_zones(baskets.picks.join(products, "product")), "product", "left"))
     return (
-        SlicedWindow.over(baskets.products, [], ["item"])
+        SlicedWindow.over(queue, [], ["favourite", "item"])
         .sum_before("slow_picks_before", F.expr(f"if({is_fast}, 0, n_picks)"))
-        .rows.withColumn("zone", F.coalesce(F.get(F.lit(zones), F.expr("int(item)")), slow_zone) + 1)
+        .rows.withColumn("zone", F.coalesce("fast_zone", slow_zone) + 1)
         .selectExpr("product", "bigint(zone) AS zone", "n_picks AS picks", f"{is_fast} AS is_fast_mover")
     )
 
 
+def _favourite_zones(picks: DataFrame) -> DataFrame:
+    """For each product without a zone yet, the zone that the orders containing it visit most."""
+    visits = picks.where("fast_zone IS NOT NULL").select(*ORDER_KEY, "fast_zone").distinct()
+    slow_picks = picks.where("fast_zone IS NULL").select(*ORDER_KEY, "product")
+    favourite = F.mode("fast_zone", deterministic=True).alias("favourite")
+    return slow_picks.join(visits, list(ORDER_KEY)).groupBy("product").agg(favourite)
+
+
 def _place(together: np.ndarray, picks: np.ndarray, n_zones: int, capacity: float) -> np.ndarray:
     """Move products, busiest first, to the zone with room that they share most orders with beyond chance."""
     degrees = together.sum(axis=1)

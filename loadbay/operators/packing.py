@@ -31,7 +31,7 @@ def fill_in_order(
     # A group starts as if after a full bin 0.
     opening = F.expr(f"array(0L, {capacity + 1}L)")
     if cuts:
-        openings = _slice_openings(sliced.where(cuts.divides(group)), group, order, size, capacity)
+        openings = _slice_openings(sliced.where(cuts.in_cut_group()), group, order, size, capacity)
         # One row per slice of a cut group, so at most twice the number of cuts.
         sliced = sliced.join(F.broadcast(openings), [*group, "_slice"], "left")
         opening = F.coalesce("_opening", opening)

@@ -40,8 +40,14 @@ def first_occurrences(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The rows on which some value first appears in its group, holding only those new values."""
-    values = rows.groupingSets([[*group, name] for name in columns], *group, *columns).agg(
-        F.min(F.struct(*order)).alias("_first")
+    *leading, last = order
+    place = [*group, *leading]
+    # The minimum of a number is a hash aggregate. It thins the cells out before that of a struct sorts them.
+    values = (
+        rows.groupingSets([[*place, name] for name in columns], *place, *columns)
+        .agg(F.min(last).alias(last))
+        .groupBy(*group, *columns)
+        .agg(F.min(F.struct(*order)).alias("_first"))
     )
     return (
         values.select(*group, "_first.*", *columns)

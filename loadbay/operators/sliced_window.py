@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadbay.operators.slices import Cuts
+from loadbay.workspace import stage
 
 _SLICE = "_slice"
 _KEY = "_summary_key"
@@ -49,7 +50,8 @@ class SlicedWindow:
         """Open a window per ``group``, ascending by ``order`` with nulls first.
 
         Group sizes are sampled right away. If ``rows`` are costly to compute, pass as ``sized_by`` the
-        table they are aggregated from; it needs the group columns and the leading order columns.
+        table they are aggregated from; it needs the group columns and the leading order columns. They
+        are then stored if there are cuts, so that the summaries do not compute them again.
         """
         sample = rows if sized_by is None else sized_by
         sampled = next((i for i, name in enumerate(order) if name not in sample.columns), len(order))
@@ -57,6 +59,8 @@ class SlicedWindow:
         partition = tuple(group)
         if cuts or not group:
             rows, partition = rows.withColumn(_SLICE, cuts.slice_number()), (*group, _SLICE)
+        if cuts and sized_by is not None:
+            rows = stage(rows, "sliced")
         return cls(tuple(group), tuple(order), cuts, partition, rows, rows.repartition(*partition))
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> "SlicedWindow":
@@ -107,7 +111,8 @@ class SlicedWindow:
         if self.cuts:
             keys = (*self.group, *per)
             whole = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-            summary = self.source.where(self.cuts.divides(keys)).groupBy(*keys).agg(whole.alias(_SUMMARY))
+            divided = self.source.where(self.cuts.divides(keys, F.col(_SLICE)))
+            summary = divided.groupBy(*keys).agg(whole.alias(_SUMMARY))
             chosen = {name: F.expr(f"if({_SUMMARY} IS NULL, {name}, {_SUMMARY}.{name})") for name in own}
             result = _attach(result, summary, keys).withColumns(chosen).drop(_SUMMARY)
         return replace(self, result=result)
@@ -126,7 +131,7 @@ class SlicedWindow:
         """Add the value from the row's ``own`` slice, combined with that from the ``others``."""
         result = self.result.withColumn(name, own)
         if self.cuts:
-            divided = self.source.where(self.cuts.divides(self.group))
+            divided = self.source.where(self.cuts.in_cut_group())
             summary = divided.groupBy(*self.partition).agg(others.alias(_SUMMARY))
             result = _attach(result, summary, self.partition)
             result = result.withColumn(name, combine(F.col(name), F.col(_SUMMARY))).drop(_SUMMARY)

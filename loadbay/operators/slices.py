@@ -6,7 +6,7 @@ balances the work: any cuts give the same results.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,49 +23,65 @@ class Cuts:
     """At most ``MAX_CUTS`` points in the sort order of some columns, each inside a large group."""
 
     schema: StructType
-    points: tuple[str, ...]
+    group: tuple[str, ...]
+    points: tuple[str, ...] = ()
+    group_hashes: frozenset[int] = frozenset()
 
     @classmethod
     def measure(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Cuts":
         """Find cuts that divide every large group of ``rows`` evenly. Small groups get none."""
         keys = rows.select(*group, *order)
+        uncut = cls(keys.schema, tuple(group))
         n_rows = keys.count()
         length = max(slice_rows(rows.sparkSession), 2 * n_rows // MAX_CUTS)
         if n_rows <= length:
-            return cls(keys.schema, ())
+            return uncut
         step = min(_SAMPLES_PER_SLICE, length)
-        points = (
+        found = (
             keys.sample(fraction=step / length, seed=0)
             .withColumn("_nth", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
             .where(f"_nth % {step} = 0")
-            .agg(F.slice(F.collect_list(F.to_json(F.struct(*keys.columns))), 1, MAX_CUTS))
+            .select(F.to_json(F.struct(*keys.columns)).alias("_point"))
+            .select("_point", F.inline(F.array(F.from_json("_point", keys.schema))))
+            .select("_point", F.expr(uncut._hash_sql))
+            .take(MAX_CUTS)
+        )
+        return replace(
+            uncut, points=tuple(row[0] for row in found), group_hashes=frozenset(row[1] for row in found)
         )
-        return cls(keys.schema, tuple(points.first()[0]))
 
     def __bool__(self) -> bool:
         return bool(self.points)
 
+    def in_cut_group(self) -> Column:
+        """A cheap test on the group columns that holds for every row of a group with a cut."""
+        if not self:
+            return F.lit(False)
+        return F.expr(f"{self._hash_sql} IN ({', '.join(f'{value}L' for value in sorted(self.group_hashes))})")
+
     def slice_number(self) -> Column:
-        """A number that rises with the sort order and changes only at a cut."""
-        return self._count_up_to(self.schema.names)
+        """A number that rises through a group and changes only at a cut, found by binary search."""
+        points, row = self._sorted(self.schema.names), F.struct(*self.schema.names)
+        steps = [2**power for power in range(len(self.points).bit_length(), -1, -1)]
+        cuts_up_to_row = F.aggregate(
+            F.lit(steps),
+            F.lit(0),
+            lambda found, step: F.when(F.get(points, found + step - 1) <= row, found + step).otherwise(found),
+        )
+        return F.when(self.in_cut_group(), cuts_up_to_row).otherwise(0) if self.group else cuts_up_to_row
 
-    def divides(self, keys: Sequence[str]) -> Column:
+    def divides(self, keys: Sequence[str], slice_number: Column) -> Column:
         """Whether a cut lies among the rows that share this row's ``keys``, which lead the sort order."""
         keys = keys[: len(self.schema)]
-        if not keys:
-            return F.lit(bool(self))
-        return F.get(self._sorted(keys), self._count_up_to(keys) - 1).eqNullSafe(F.struct(*keys))
+        if len(keys) == len(self.group):
+            return self.in_cut_group()
+        before, after = (F.get(self._sorted(keys), at) for at in (slice_number - 1, slice_number))
+        return self.in_cut_group() & ((before == F.struct(*keys)) | (after == F.struct(*keys)))
+
+    @property
+    def _hash_sql(self) -> str:
+        return f"xxhash64({', '.join(self.group) or 0})"
 
     def _sorted(self, keys: Sequence[str]) -> Column:
         point = StructType([self.schema[key] for key in keys])
         return F.sort_array(F.from_json(F.lit(f"[{','.join(self.points)}]"), ArrayType(point)))
-
-    def _count_up_to(self, keys: Sequence[str]) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        points, row = self._sorted(keys), F.struct(*keys)
-        steps = [2**power for power in range(len(self.points).bit_length(), -1, -1)]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda found, step: F.when(F.get(points, found + step - 1) <= row, found + step).otherwise(found),
-        )

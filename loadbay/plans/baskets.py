@@ -60,13 +60,14 @@ def frequent_product_sets(lines: DataFrame, min_orders: int = 10, one_in: int =
     baskets = checkpoint(
         picked_lines(lines).groupBy("order_id").agg(F.collect_set("product").alias("items")).select("items")
     )
-    n_baskets = baskets.count()
+    n_baskets, n_mixed = baskets.selectExpr("count(*)", "count_if(size(items) > 1)").first()
     needed = max(min_orders, math.ceil(n_baskets / one_in))
-    if n_baskets < needed:
+    if n_mixed < needed:
         frequent = baskets.limit(0).selectExpr("items", "0L AS freq")
     else:
-        # FP-growth rounds the support times the baskets up; half a basket less keeps that exact.
-        frequent = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
+        # FP-growth takes the ceiling of the support times the baskets; half a basket less keeps that exact.
+        miner = FPGrowth(minSupport=(needed - 0.5) / n_mixed)
+        frequent = miner.fit(baskets.where("size(items) > 1")).freqItemsets
     return frequent.where("size(items) > 1").selectExpr(
         "sort_array(items) AS products",
         "bigint(size(items)) AS n_products",

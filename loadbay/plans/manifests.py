@@ -68,7 +68,7 @@ def repaired_manifests(courier_lines: DataFrame) -> DataFrame:
     )
     starts_run = F.expr(f"int(NOT before <=> struct({', '.join(SHIPMENT_COLUMNS)}))")
     runs = (
-        SlicedWindow.over(lines, ["source_file"], ["line_seq"], sized_by=courier_lines)
+        SlicedWindow.over(lines, ["source_file"], ["line_seq"])
         .previous("before", *SHIPMENT_COLUMNS)
         .then(lambda rows: rows.withColumn("starts_run", starts_run))
         .sum_before("runs_before", "starts_run")

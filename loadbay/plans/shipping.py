@@ -11,6 +11,9 @@ from loadbay.plans.orders import order_headers, placed_orders
 
 PALLET_KG = 500
 
+# A KLL sketch of this size misses a rank by less than 0.1% of the orders.
+_QUANTILE_SKETCH_SIZE = 4096
+
 # The places of a destination, widest first, and what a total over the first n of them is called.
 PLACES = ("dest_country", "county", "city")
 PLACE_LEVELS = ("all", "country", "county", "city")
@@ -80,9 +83,10 @@ def destination_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
-def weight_quantiles(lines: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The median, 90th and 99th percentile order weight per county, from a sketch of bounded size."""
-    quantiles = F.percentile_approx("weight_g", [0.5, 0.9, 0.99], round(1 / rank_error))
+def weight_quantiles(lines: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile order weight per county. Each is the weight of a real order."""
+    sketch = f"kll_sketch_agg_bigint(weight_g, {_QUANTILE_SKETCH_SIZE})"
+    quantiles = F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array(0.5D, 0.9D, 0.99D))")
     return (
         order_headers(lines, ["county", "weight_g"])
         .dropna(subset=["county", "weight_g"])

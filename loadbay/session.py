@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loads and micro-batches repeat the same plans; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, and a projection of all export columns can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     # Recording a Python call site for every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

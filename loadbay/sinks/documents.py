@@ -1,46 +1,53 @@
 """Documents: files for people and for the courier, with a header and rows in a set order."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.csv_text import csv_record, header_record
+from loadbay.functions import as_column
 from loadbay.layouts import Layout
 from loadbay.sinks.files import write_files
-
-PART_ROWS_SETTING = "spark.loadbay.documentPartRows"
-
-
-def part_number(spark: SparkSession, position: Column | str) -> Column:
-    """The part of a document, from 1, that holds the row at ``position``."""
-    part_rows = int(spark.conf.get(PART_ROWS_SETTING, "250000"))
-    return F.ceil(F.try_divide(position, F.lit(part_rows)))
-
-
-def part_file(document: Column, part: Column) -> Column:
-    """The file of one part: ``<document>.csv``, then ``<document>~part-2.csv`` and so on."""
-    suffix = F.when(part > 1, F.concat(F.lit("~part-"), part.cast("string"))).otherwise("")
-    return F.concat(document, suffix, F.lit(".csv"))
-
-
-def write_documents(rows: DataFrame, folder: str, layout: Layout, document: Column, position: str) -> int:
-    """Write each document's rows under the layout's headers, and return the number of files.
-
-    ``document`` is a relative path without ending, and ``position`` numbers a document's rows from 1. A
-    very long document is cut into parts that different tasks write. Writing a document again replaces it.
-    """
-    header = header_record(layout.headers.values()).encode()
-
-    def encode(stream: pa.NativeFile, records: Iterable[bytes]) -> None:
-        stream.write(header)
-        stream.writelines(records)
-
-    pieces = (
-        rows.withColumn("path", part_file(document, part_number(rows.sparkSession, position)))
-        .repartition("path")
-        .sortWithinPartitions("path", position)
-        .select("path", csv_record(layout.columns).alias("text"))
-    )
-    return write_files(pieces, folder, encode)
+from loadbay.sinks.formats import FORMATS, DocumentFormat
+
+
+@dataclass(frozen=True)
+class DocumentWriter:
+    """Writes documents in one format. One with over ``part_rows`` rows is cut into parts for several tasks."""
+
+    file_format: DocumentFormat = FORMATS["csv"]
+    part_rows: int = 250_000
+
+    def write(
+        self, rows: DataFrame, folder: str, layout: Layout, key: Sequence[str], path: Column, position: str
+    ) -> int:
+        """Write a document for each ``key`` under the layout's headers, and return the number of files.
+
+        ``path`` is the document's place below ``folder``, without ending, and ``position`` numbers its rows
+        from 1 without gaps. Writing a document again replaces it.
+        """
+        starts_part = (F.col(position) - 1) % self.part_rows == 0
+        pieces = (
+            rows.withColumn("_part", self.part_number(position))
+            .repartition(*key, "_part")
+            .sortWithinPartitions(*key, position)
+            .select(
+                F.when(starts_part, self.part_file(path, F.col("_part"))).alias("path"),
+                self.file_format.render_row(rows.select(*layout.columns).schema).alias("text"),
+            )
+        )
+        return write_files(pieces, folder, partial(self.file_format.write, list(layout.headers.values())))
+
+    def part_number(self, position: Column | str) -> Column:
+        """The part, from 1, that holds the row at ``position``."""
+        return F.ceil(as_column(position) / self.part_rows)
+
+    def part_file(self, path: Column, part: Column) -> Column:
+        """The file of one part: ``<path>.csv``, then ``<path>~part-2.csv`` and so on."""
+        numbering = F.when(part > 1, F.concat(F.lit("~part-"), part.cast("string"))).otherwise("")
+        return F.concat(path, numbering, F.lit(self.file_format.suffix))
+
+
+CSV_WRITER = DocumentWriter()

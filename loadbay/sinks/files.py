@@ -9,7 +9,7 @@ never see half a file.
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,18 +28,17 @@ def concatenate(stream: pa.NativeFile, pieces: Iterable[bytes]) -> None:
 
 
 def write_files(pieces: DataFrame, folder: str, encode: Encoder = concatenate) -> int:
-    """Write each ``path`` below ``folder`` from its pieces of ``text``, and return the number of files.
+    """Write pieces of ``text`` to files below ``folder``, and return the number of files.
 
-    The pieces of a file must be adjacent and in order within one partition. They are streamed through
-    ``encode``, so a file never has to fit in memory.
+    A piece with a ``path`` starts that file, and the pieces without one that follow it in its partition
+    continue it. They are streamed through ``encode``, so a file never has to fit in memory.
     """
     uri = Location(pieces.sparkSession, folder).arrow_uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         n_files, made = 0, None
-        for path, file_rows in groupby(rows, key=itemgetter(0)):
+        for path, chunks in groupby(_chunks(batches), key=itemgetter(0)):
             target = posixpath.join(root, path)
             parent = posixpath.dirname(target)
             if parent != made:
@@ -47,10 +46,21 @@ def write_files(pieces: DataFrame, folder: str, encode: Encoder = concatenate) -
                 made = parent
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             with filesystem.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as stream:
-                encode(stream, map(itemgetter(1), file_rows))
+                encode(stream, map(itemgetter(1), chunks))
             filesystem.move(unfinished, target)
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 
     written = pieces.selectExpr("path", "binary(text) AS text").mapInArrow(write_partition, "n_files bigint")
     return written.selectExpr("coalesce(sum(n_files), 0)").first()[0]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """What each batch holds of each file, with the file's path."""
+    path = None
+    for batch in batches:
+        paths, texts = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        starts = [row for row, new_path in enumerate(paths) if new_path or row == 0]
+        for start, stop in pairwise([*starts, len(paths)]):
+            path = paths[start] or path
+            yield path, b"".join(texts[start:stop])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.filesystem import Location
+from loadbay.filesystem import Location, literal
 from loadbay.operators.sizing import byte_size, join_side
 
 # Every so many loads a keyed table is written whole, so that readers never merge more loads than this.
@@ -71,10 +71,11 @@ class Store:
     @contextmanager
     def load(self, name: str | None = None) -> Iterator["Load"]:
         """Write the next load, which must write every table. It counts only if the block succeeds."""
+        self._require_latest()
         yield Load(self, self.n_loads)
-        marker = self._marker(name or f"load-{self.n_loads}")
-        if self._count_commits() != self.n_loads or not marker.touch():
-            raise RuntimeError(f"Another job is writing to {self.path}.")
+        self._require_latest()
+        if not self._marker(name or f"load-{self.n_loads}").touch():
+            raise RuntimeError(f"{self.path} already has a load named {name}.")
         self.n_loads += 1
 
     def appended(self, table: Table) -> DataFrame:
@@ -96,7 +97,7 @@ class Store:
         reader = self.spark.read.schema(f"{table.schema}, _removed boolean, load int")
         if not loads:
             return reader.parquet().limit(0)
-        folders = (self.folder(table, load) for load in loads)
+        folders = (literal(self.folder(table, load)) for load in loads)
         return reader.option("basePath", f"{self.path}/{table.name}").parquet(*folders)
 
     def folder(self, table: Table, load: int) -> str:
@@ -105,6 +106,10 @@ class Store:
     def _marker(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{name}")
 
+    def _require_latest(self) -> None:
+        if self._count_commits() != self.n_loads:
+            raise RuntimeError(f"Another job is writing to {self.path}.")
+
     def _count_commits(self) -> int:
         return Location(self.spark, f"{self.path}/_commits").count_entries()
 

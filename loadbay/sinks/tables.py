@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.filesystem import literal
+
 
 def table_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/tables/{name}"
@@ -11,8 +13,8 @@ def save_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Store ``rows`` in place of the job's earlier table of that name, and return them as stored."""
     path = table_path(output_dir, name)
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(output_dir, name))
+    return spark.read.parquet(literal(table_path(output_dir, name)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.filesystem import Location
+from loadbay.filesystem import Location, literal
 from loadbay.layouts import Layout
 
 _CSV_OPTIONS = {
@@ -21,5 +21,5 @@ _CSV_OPTIONS = {
 def read_documents(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """The rows of all CSV documents below ``folder``, as text. A header other than the layout's fails."""
     schema = ", ".join(f"`{header}` string" for header in layout.headers.values())
-    folders = [folder] if Location(spark, folder).exists() else []
+    folders = [literal(folder)] if Location(spark, folder).exists() else []
     return spark.read.options(**_CSV_OPTIONS).csv(folders, schema).toDF(*layout.columns)

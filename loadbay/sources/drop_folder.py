@@ -4,13 +4,11 @@ As in every Spark source, names that start with ``.`` or ``_`` are hidden. Uploa
 rename the file once it is complete.
 """
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.filesystem import Location, input_files
+from loadbay.filesystem import Location, input_files, literal
 from loadbay.functions.file_names import is_export
 from loadbay.sources.records import MARK_BYTES, Exports, assemble_exports
 
@@ -26,7 +24,7 @@ class DropFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._location = Location(spark, path)
-        self._literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        self._literal_path = literal(path)
         self._has_escaped_names = Location(spark, f"{path}/{ESCAPED_NAMES_MARKER}").exists()
 
     def require_apart_from(self, output_dir: str) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.csv_text import split_fields
@@ -24,38 +24,32 @@ def with_fields(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) ->
     widths = " ".join(f"WHEN '{layout.name}' THEN {len(layout.columns)}" for layout in layouts)
     return (
         exports.records.where(F.col("layout").isin([layout.name for layout in layouts]))
-        # Behind a generator, the split runs once per record instead of once per filter that reads a field.
-        .withColumn("fields", F.explode_outer(F.array(split_fields("text"))))
+        .withColumn("fields", _once(split_fields("text")))
         .withColumn("fits_header", F.expr(f"size(fields) = CASE layout {widths} END"))
     )
 
 
 def parse_records(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
     """Every record of the files in ``layouts``, typed and judged. ``reason`` is null if it is accepted."""
-    cells = with_fields(exports, layouts).selectExpr(
-        "source_file",
-        "record_no",
-        "layout",
-        "text",
-        "fits_header",
-        "bigint(size(fields)) AS n_fields",
-        *(f"{_cell(column, layouts)} AS {column}" for column in EXPORT_COLUMNS),
-    )
     number_checks = " ".join(
-        rf"WHEN {column} NOT RLIKE r'\A{NUMBER_FORMATS[data_type]}\z' THEN array('{column}', {column})"
-        for column, data_type in COLUMN_TYPES.items()
+        rf"WHEN cells[{i}] NOT RLIKE r'\A{NUMBER_FORMATS[data_type]}\z' THEN {i}"
+        for i, data_type in enumerate(COLUMN_TYPES.values())
         if data_type in NUMBER_FORMATS
     )
-    judged = cells.withColumn("fault", F.expr(f"CASE WHEN NOT fits_header THEN NULL {number_checks} END"))
+    judged = (
+        with_fields(exports, layouts)
+        .withColumn("cells", _once(_cells(layouts)))
+        .withColumn("fault", F.expr(f"CASE WHEN NOT fits_header THEN NULL {number_checks} END"))
+    )
     return judged.selectExpr(
         "source_file",
         "record_no",
         "layout",
-        *(f"try_cast({column} AS {data_type}) AS {column}" for column, data_type in COLUMN_TYPES.items()),
-        f"CASE WHEN NOT fits_header THEN '{FIELD_COUNT}' WHEN fault IS NOT NULL THEN '{BAD_NUMBER}' END reason",
-        "n_fields",
-        "fault[0] AS bad_column",
-        "fault[1] AS bad_value",
+        *(f"try_cast(cells[{i}] AS {COLUMN_TYPES[name]}) AS {name}" for i, name in enumerate(EXPORT_COLUMNS)),
+        f"CASE WHEN NOT fits_header THEN '{FIELD_COUNT}' WHEN fault >= 0 THEN '{BAD_NUMBER}' END AS reason",
+        "bigint(size(fields)) AS n_fields",
+        f"get(array{EXPORT_COLUMNS}, fault) AS bad_column",
+        "get(cells, fault) AS bad_value",
         "if(fits_header AND fault IS NULL, NULL, text) AS content",
     )
 
@@ -76,13 +70,17 @@ def rejections(exports: Exports, parsed: DataFrame, layouts: Sequence[Layout] =
     return records.unionByName(files, allowMissingColumns=True)
 
 
-def _cell(column: str, layouts: Sequence[Layout]) -> str:
-    """SQL for a column's text: null if the field is empty or the record's layout lacks the column."""
-    places = " ".join(
-        f"WHEN '{layout.name}' THEN {layout.columns.index(column)}"
-        for layout in layouts
-        if column in layout.columns
-    )
-    if not places:
-        return "string(NULL)"
-    return f"""replace(nullif(get(fields, CASE layout {places} END), ''), '""', '"')"""
+def _cells(layouts: Sequence[Layout]) -> Column:
+    """The text of every export column: null if the field is empty or the record's layout lacks it."""
+    cases = []
+    for layout in layouts:
+        place_of = {name: place for place, name in enumerate(layout.columns)}
+        places = tuple(place_of.get(name, -1) for name in EXPORT_COLUMNS)
+        cases.append(f"WHEN '{layout.name}' THEN array{places}")
+    text = """replace(nullif(get(fields, place), ''), '""', '"')"""
+    return F.expr(f"transform(CASE layout {' '.join(cases)} END, place -> {text})")
+
+
+def _once(value: Column) -> Column:
+    """Put a costly value behind a generator, where the optimizer cannot copy it into every filter."""
+    return F.explode_outer(F.array(value))

@@ -22,6 +22,7 @@ BYTE_ORDER_MARK = "\ufeff"
 MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 
 _BLOCK = ["source_file", "block"]
+_TASK_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ def assemble_exports(listing: DataFrame, lines: DataFrame) -> Exports:
     lines of the CSV files without line feed and byte-order mark: ``source_file``, the file's ``n_bytes``,
     and ``text`` in the order of ``block`` and ``position``. One task must be able to sort one block.
     """
-    counted = _count_within_blocks(lines)
-    blocks = checkpoint(_summarise_blocks(counted))
+    lines = lines.withColumns({"flips": count_quotes("text") % 2, "has_text": ~F.col("text").isin("", "\r")})
+    blocks = checkpoint(_place_blocks(_summarise_blocks(lines)))
     read = blocks.groupBy("source_file", "layout").agg((F.sum("n_starts") - 1).alias("n_records"))
     files = listing.join(read, "source_file", "full").withColumns(
         {
@@ -54,36 +55,32 @@ def assemble_exports(listing: DataFrame, lines: DataFrame) -> Exports:
         }
     )
     known = blocks.where(~F.col("layout").isin(EMPTY, UNKNOWN))
-    return Exports(files, _join_lines(counted.join(known, _BLOCK)))
-
-
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add ``parity``, that of the block's quotes before the line, and running counts of record starts."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.repartition(*_BLOCK)
-        .withColumns({"flips": count_quotes("text") % 2, "has_text": ~F.col("text").isin("", "\r")})
-        .withColumn("parity", (F.sum("flips").over(so_far) - F.col("flips")) % 2)
-        .withColumns(
-            {
-                "starts_if_even": F.expr("count_if(has_text AND parity = 0)").over(so_far),
-                "starts_if_odd": F.expr("count_if(has_text AND parity = 1)").over(so_far),
-            }
-        )
-    )
-
-
-def _summarise_blocks(counted: DataFrame) -> DataFrame:
-    """One row per block, saying how it begins and what its file's header and last byte are."""
-    blocks = counted.groupBy(*_BLOCK).agg(
-        F.expr("max(n_bytes) AS n_bytes"),
+    return Exports(files, _join_lines(_number_lines(lines, known)))
+
+
+def _summarise_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block, made where the block is read."""
+    # The lines after an odd number of the block's quotes lie between its first and second line that flip
+    # the count, its third and fourth, and so on. The empty ones among them do not start a record.
+    after_odd_quotes = """aggregate(
+        sort_array(collect_list(if(flips = 1 OR NOT has_text, struct(position, flips), NULL))),
+        struct(0 AS odd, 0L AS n),
+        (seen, line) -> struct(
+            seen.odd ^ line.flips AS odd,
+            seen.n + if(line.flips = 1, (2 * seen.odd - 1) * line.position, -seen.odd) AS n),
+        seen -> seen.n + seen.odd * max(position))"""
+    return lines.groupBy(*_BLOCK, "n_bytes").agg(
         F.expr("sum(octet_length(text) + 1) AS line_bytes"),
         F.expr("sum(flips) AS flips"),
-        F.expr("max(starts_if_even) AS starts_if_even"),
-        F.expr("max(starts_if_odd) AS starts_if_odd"),
+        F.expr("count_if(has_text) AS n_texts"),
+        F.expr(f"{after_odd_quotes} AS starts_if_odd"),
         F.expr("max(position) AS last_position"),
         F.expr("min(if(has_text, struct(block, position, flips, text), NULL)) AS first_line"),
     )
+
+
+def _place_blocks(blocks: DataFrame) -> DataFrame:
+    """Say of each block how it begins, and what its file's header and last byte are."""
     file = Window.partitionBy("source_file")
     earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
@@ -95,7 +92,7 @@ def _summarise_blocks(counted: DataFrame) -> DataFrame:
                 "ends_in_line_feed": (F.col("n_bytes") - F.sum("line_bytes").over(file)).isin(0, MARK_BYTES),
             }
         )
-        .withColumn("n_starts", F.expr("if(opening = 0, starts_if_even, starts_if_odd)"))
+        .withColumn("n_starts", F.expr("if(opening = 0, n_texts - starts_if_odd, starts_if_odd)"))
         .withColumn("starts_before", F.coalesce(F.sum("n_starts").over(earlier), F.lit(0)))
     )
     # No known header spans lines. An open quote in one is harmless only where the file ends.
@@ -105,17 +102,30 @@ def _summarise_blocks(counted: DataFrame) -> DataFrame:
     named = layout_name(split_fields(without_carriage_return("header.text")), KNOWN_LAYOUTS)
     layout = F.coalesce(F.when(F.isnull("header"), EMPTY).when(header_is_whole, named), F.lit(UNKNOWN))
     return blocks.select(
-        *_BLOCK, layout.alias("layout"), "opening", "n_starts", "starts_before", "ends_in_line_feed"
+        *_BLOCK, layout.alias("layout"), "line_bytes", "opening", "n_starts", "starts_before", "ends_in_line_feed"
+    )
+
+
+def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines after the header, with their ``record_no`` and whether they ``continue_record``."""
+    n_bytes = blocks.selectExpr("coalesce(sum(line_bytes), 0)").first()[0]
+    # Sized by the text, since exports compress so well that their shuffle size hides the cost of parsing.
+    n_tasks = max(n_bytes // _TASK_BYTES, lines.sparkSession.sparkContext.defaultParallelism)
+    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        lines.repartition(n_tasks, *_BLOCK)
+        .join(blocks, _BLOCK)
+        .withColumn("continue_record", (F.sum("flips").over(so_far) + F.expr("opening - flips")) % 2 == 1)
+        .withColumn("n_starts", F.expr("count_if(has_text AND NOT continue_record)").over(so_far))
+        .withColumn("record_no", F.expr("starts_before + n_starts - 1"))
+        .where("record_no > 0")
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Number the records. Only the lines of records with a line break inside are shuffled again."""
+def _join_lines(numbered: DataFrame) -> DataFrame:
+    """One row per record. Only the lines of records with a line break inside are shuffled again."""
     key = ["source_file", "layout", "record_no"]
-    numbered = lines.withColumn(
-        "record_no", F.expr("starts_before + if(opening = 0, starts_if_even, starts_if_odd) - 1")
-    ).where("record_no > 0")
-    is_whole = F.expr("parity = opening AND flips = 0")
+    is_whole = F.expr("NOT continue_record AND flips = 0")
     whole = numbered.where(is_whole & F.col("has_text")).withColumn("text", without_carriage_return("text"))
     joined = (
         numbered.where(~is_whole)

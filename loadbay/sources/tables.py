@@ -5,6 +5,7 @@ Schemas are declared, so opening a table starts no job and a stream can read the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.filesystem import literal
 from loadbay.layouts import AWB30, COMMON37, WAREHOUSE13, schema_of
 
 _LINE_ORIGIN = "source_file string, line_seq bigint, exported_at timestamp, arrived_at timestamp"
@@ -19,7 +20,7 @@ SCHEMAS = {
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

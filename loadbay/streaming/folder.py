@@ -10,6 +10,7 @@ from loadbay.jobs.publish import write_manifests, write_order_pick_lists
 from loadbay.layouts import COMMON37, MANIFEST, PICK_LIST, TEXT, WHOLE, schema_of
 from loadbay.plans.manifests import manifests_with_notes
 from loadbay.plans.pick_lists import pick_lists
+from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.store import Load, Table
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections
@@ -41,7 +42,12 @@ def ingest_arrivals(
 
 
 def dispatch_arrivals(
-    spark: SparkSession, input_dir: str, output_dir: str, run_id: str, interval: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_id: str,
+    interval: str | None = None,
+    writer: DocumentWriter = CSV_WRITER,
 ) -> StreamingQuery:
     """Turn each arriving export once into its pick lists and its manifest with packing notes."""
 
@@ -51,8 +57,8 @@ def dispatch_arrivals(
         lines = accepted_lines(parsed)
         pick_rows = load.append(PICK_ROWS, pick_lists(lines))
         manifest_rows = load.append(MANIFEST_ROWS, manifests_with_notes(lines))
-        index = write_order_pick_lists(pick_rows, output_dir, run_id)
-        load.append(DOCUMENTS, index.union(write_manifests(manifest_rows, output_dir, run_id)))
+        index = write_order_pick_lists(pick_rows, output_dir, run_id, writer)
+        load.append(DOCUMENTS, index.union(write_manifests(manifest_rows, output_dir, run_id, writer)))
 
     return _watch(spark, input_dir, output_dir, dispatch, SKIPPED, interval)
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.filesystem import literal
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,7 +40,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint`` but as Parquet, for wide rows of which each reader wants a few columns."""
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 @contextmanager

@@ -39,7 +39,7 @@ ARROW_SCHEMAS = {
 START = datetime(2024, 5, 30, 23, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 # Moments that lie exactly on, and just beyond, one, six and twenty-four hours from each other.
-MOMENTS = [START + timedelta(hours=h) + nudge for h in (0, 1, 2, 7, 13, 24, 25, 48, 80, 700) for nudge in (0 * TICK, TICK)]
+MOMENTS = [START + timedelta(hours=h) + n * TICK for h in (0, 1, 2, 7, 13, 24, 25, 48, 80, 700) for n in (0, 1)]
 
 ORDER_IDS = [f"nr. {n}" for n in (*range(1, 40), 100, 999, 1000, 1073, 10730, "007", "9" * 18, "9" * 19)]
 ORDER_IDS += [None, "", "NR. 9 ", "nr. 12\n", "nr. 5/B", "../up", "ș😀", "～"]
@@ -58,7 +58,11 @@ VALUES = {
     "recipient_email": ["a@x.example", " A@X.example ", "Ș@x.example", "a@@b", "a b@c", "@", "none", None],
     "email": ['"quoted"', '""twice""', '"', '""', "plain", '"two\nlines"', None],
 }
-DEFAULTS = {TEXT: ["x", "X", " ", "", "NA", None], WHOLE: [0, 1, None], MONEY: [Decimal("0.00"), Decimal("-1.50"), Decimal("243.30"), None]}
+DEFAULTS = {
+    TEXT: ["x", "X", " ", "", "NA", None],
+    WHOLE: [0, 1, None],
+    MONEY: [Decimal("0.00"), Decimal("-1.50"), Decimal("243.30"), None],
+}
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -88,7 +92,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "order_lines": chance.sample(lines, len(lines)),
         "warehouse_lines": [line for line in lines if chance.random() < 0.8]
         + [{**lines[0], "source_file": "old.csv", "order_id": "nr. 555"}],
-        "courier_lines": [{**line, "exported_at": chance.choice([line["exported_at"], *MOMENTS[:5]])} for line in lines],
+        "courier_lines": [
+            {**line, "exported_at": chance.choice([line["exported_at"], *MOMENTS[:5]])} for line in lines
+        ],
         "drop_files": drop_files,
         "processed_files": [
             {"source_file": chance.choice(names), "processed_at": chance.choice(MOMENTS[:8])} for _ in range(60)
@@ -123,7 +129,8 @@ def _near_copies(chance: random.Random, lines: list[dict]) -> list[dict]:
     original = [line for line in lines if line["source_file"] == "b.csv"]
     template = {**original[1], "recipient": "Client A", "address": "Str. Unu nr.1", "sku": "ZTBAX0001"}
     return [
-        *({**line, "source_file": f"copy{n}/b.csv", "line_seq": line["line_seq"] * n} for n in (1, 2) for line in original),
+        *({**line, "source_file": "copy1/b.csv"} for line in original),
+        *({**line, "source_file": "copy2/b.csv", "line_seq": line["line_seq"] * 2} for line in original),
         *({**line, "source_file": "reversed.csv", "line_seq": -line["line_seq"]} for line in original),
         *({**line, "source_file": "emptied.csv", "notes": line.get("notes") or ""} for line in original),
         *(
