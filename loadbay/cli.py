@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.filesystem import literal
 from loadbay.jobs import folder_runs, incremental, ingest
 from loadbay.queries.catalog import all_queries
 from loadbay.session import build_session
@@ -14,6 +15,7 @@ from loadbay.sinks.documents import DocumentWriter
 from loadbay.sinks.formats import FORMATS
 from loadbay.sinks.tables import read_table
 from loadbay.sources import tables
+from loadbay.sources.drop_folder import ARRIVAL_OPTIONS
 from loadbay.streaming import boards, folder, sessions, shipments
 
 LINE_STREAMS = {
@@ -88,7 +90,8 @@ def _watch_ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _track(spark: SparkSession, given: argparse.Namespace) -> None:
     """Keep a live table from a folder into which Parquet files of order lines arrive."""
-    lines = spark.readStream.schema(tables.SCHEMAS["order_lines"]).parquet(given.input_dir, recursiveFileLookup=True)
+    reader = spark.readStream.schema(tables.SCHEMAS["order_lines"]).options(**ARRIVAL_OPTIONS)
+    lines = reader.parquet(literal(given.input_dir))
     LINE_STREAMS[given.job](lines, given.output_dir, given.interval).awaitTermination()
 
 

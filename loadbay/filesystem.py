@@ -1,8 +1,11 @@
 """Paths on whichever file system the cluster uses. All calls into Hadoop's API are in this module."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -13,6 +16,7 @@ class Location:
     """A path, resolved against the session's default file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         given = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -36,14 +40,28 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def count_entries(self) -> int:
-        """The number of files and folders directly in this folder; 0 if it does not exist."""
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+    def names(self) -> list[str]:
+        """The files and folders directly in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        paths = self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        return [path.rpartition("/")[2] for path in _as_strings(self._spark, paths)]
 
     def touch(self) -> bool:
         """Create an empty file. Returns false if the file was there already."""
         return self._fs.createNewFile(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Make this folder, which must be new, and remove it again at the end of the block."""
+        if self.exists():
+            raise FileExistsError(self.absolute_path)
+        self._fs.mkdirs(self._path)
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
 
 def literal(path: str) -> str:
     """``path`` as a reader must be given it, since readers take brackets and braces for patterns."""
@@ -51,6 +69,11 @@ def literal(path: str) -> str:
 
 
 def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call rather than one call per file."""
-    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
-    return uris.split("\n") if uris else []
+    """The same as ``scan.inputFiles()``, but quick for many files."""
+    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _as_strings(spark: SparkSession, items: JavaArray) -> list[str]:
+    """Fetch an array from the JVM in one call rather than one call per item."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(items).mkString("\n")
+    return joined.split("\n") if joined else []

@@ -28,7 +28,7 @@ from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.tables import save_table
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections
-from loadbay.workspace import stage
+from loadbay.workspace import stage, staging
 
 SKIPPED = "skipped"
 
@@ -50,10 +50,11 @@ def dispatch_folder(
 ) -> DataFrame:
     """Write a pick list for each order and a courier manifest for each export. Returns their index."""
     run_dir = run_folder(output_dir, run_id)
-    lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
-    pick_rows = store_pick_lists(pick_lists(lines), run_dir)
-    manifests = manifests_with_notes(lines) if with_notes else courier_manifests(lines)
-    manifest_rows = save_table(manifests, run_dir, MANIFESTS)
+    with staging(spark):
+        lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
+        pick_rows = store_pick_lists(pick_lists(lines), run_dir)
+        manifests = manifests_with_notes(lines) if with_notes else courier_manifests(lines)
+        manifest_rows = save_table(manifests, run_dir, MANIFESTS)
     index = write_order_pick_lists(pick_rows, run_dir, run_id, writer).union(
         write_manifests(manifest_rows, run_dir, run_id, writer)
     )
@@ -64,10 +65,11 @@ def consolidate_folder(
     spark: SparkSession, input_dir: str, output_dir: str, writer: DocumentWriter = CSV_WRITER
 ) -> DataFrame:
     """Write each export's pick lists as one document named after it. Returns the rows written."""
-    lines = _read_lines(spark, input_dir, output_dir, ORDER_LAYOUTS)
-    rows = publish_per_export(
-        consolidated_pick_lists(lines), output_dir, PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer
-    )
+    with staging(spark):
+        lines = _read_lines(spark, input_dir, output_dir, ORDER_LAYOUTS)
+        rows = publish_per_export(
+            consolidated_pick_lists(lines), output_dir, PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer
+        )
     return rows.select("source_file", export_stem("source_file").alias("document"), *rows.columns[1:])
 
 
@@ -82,14 +84,15 @@ def write_folder_notes(
 ) -> DataFrame:
     """Write each export's note lines as a document, for all orders or one. Returns the table of notes."""
     run_dir = run_folder(output_dir, run_id)
-    lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
-    if order_id is not None:
-        lines = lines.where(F.col("order_id") == order_id)
-    window = SlicedWindow.over(note_lines(lines, style), ["source_file"], ["order_id", "sku"], sized_by=lines)
-    numbered = window.row_number("position").rows
-    rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer)
-    sizes = rows.groupBy(*ORDER_KEY).agg(F.count("*").alias("n_products"), F.sum("qty").alias("cases"))
-    return save_table(sizes.join(packing_notes(lines, style), list(ORDER_KEY)), run_dir, "notes")
+    with staging(spark):
+        lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
+        if order_id is not None:
+            lines = lines.where(F.col("order_id") == order_id)
+        window = SlicedWindow.over(note_lines(lines, style), ["source_file"], ["order_id", "sku"], sized_by=lines)
+        numbered = window.row_number("position").rows
+        rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer)
+        sizes = rows.groupBy(*ORDER_KEY).agg(F.count("*").alias("n_products"), F.sum("qty").alias("cases"))
+        return save_table(sizes.join(packing_notes(lines, style), list(ORDER_KEY)), run_dir, "notes")
 
 
 def _read_lines(spark: SparkSession, input_dir: str, run_dir: str, layouts: Sequence[Layout]) -> DataFrame:

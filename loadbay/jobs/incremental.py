@@ -21,7 +21,7 @@ _REPORT_COUNTS = ("n_lines", "n_orders", "n_pick_rows", "n_manifest_rows", "case
 def open_ledger(processed: DataFrame, output_dir: str) -> Store:
     """The ledger in ``output_dir``. If there is none yet, it starts with the entries in ``processed``."""
     ledger = Store(processed.sparkSession, output_dir)
-    if ledger.n_loads == 0:
+    if not ledger.loads:
         with ledger.load() as load:
             load.append(LEDGER, processed)
     return ledger
@@ -37,9 +37,9 @@ def dispatch_new_files(lines: DataFrame, ledger: Store, run_id: str) -> DataFram
     new_files = lookup_table(unprocessed_files(lines, ledger.appended(LEDGER)))
     if new_files.isEmpty():
         return new_files.selectExpr("source_file", *(f"0L AS {name}" for name in _REPORT_COUNTS))
-    new_lines = stage(lines.join(new_files, "source_file", "left_semi"), "new-lines")
+    run_dir = f"{ledger.path}/runs/{len(ledger.loads)}"
     with ledger.load() as load:
-        run_dir = f"{ledger.path}/runs/{load.number}"
+        new_lines = stage(lines.join(new_files, "source_file", "left_semi"), "new-lines")
         pick_rows = store_pick_lists(pick_lists(new_lines), run_dir)
         manifest_rows = publish_manifests(courier_manifests(new_lines), run_dir)
         report = save_table(_report(new_lines, pick_rows, manifest_rows), run_dir, "report")

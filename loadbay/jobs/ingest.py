@@ -77,7 +77,7 @@ def load_log(store: Store) -> DataFrame:
 def _from_latest_loads(store: Store, table: Table) -> DataFrame:
     """Leave out the rows of files that were loaded again later. Few are, so this seldom shuffles."""
     rows = store.appended(table)
-    if store.n_loads > 1:
+    if len(store.loads) > 1:
         loads = store.appended(LOG).select("source_file", "load")
         superseded = loads.exceptAll(loads.groupBy("source_file").agg(F.max("load")))
         rows = rows.join(lookup_table(superseded), ["source_file", "load"], "left_anti")

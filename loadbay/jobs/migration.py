@@ -1,34 +1,45 @@
-"""Bringing exports of every layout into one table with the current columns."""
+"""Bringing exports of every layout into one table with the current columns, partitioned by export day."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadbay.filesystem import literal
 from loadbay.functions.clock import utc_day
-from loadbay.layouts import EXPORT_COLUMNS
+from loadbay.layouts import COLUMN_TYPES, EXPORT_COLUMNS, schema_of
 from loadbay.plans.orders import stack_layouts
-from loadbay.sinks.tables import table_path
+from loadbay.sinks.store import Store, Table
 
-ALL_LINES = "all_lines"
+ALL_LINES = Table(
+    "all_lines",
+    "layout string, source_file string, line_seq bigint, exported_at timestamp, arrived_at timestamp, "
+    f"export_day date, {schema_of(EXPORT_COLUMNS)}",
+    partition_by=("export_day",),
+)
+DAY_COUNTS = Table("day_counts", "layout string, export_day date, count bigint")
 
-_ORIGIN = ("layout", "source_file", "line_seq", "exported_at", "arrived_at", "export_day")
 
+def migrate_layouts(tables: Mapping[str, DataFrame], store: Store) -> None:
+    """Store the lines of all ``tables``, keyed by layout name, unchanged.
 
-def migrate_layouts(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Store the lines of all ``tables``, keyed by layout name, unchanged and partitioned by export day.
-
-    Only the days present in the input are replaced, so one day can be loaded again on its own. The stored
-    rows of those days are counted against the input per layout. Returns the whole table.
+    Only the days present in the input are replaced, so one day can be loaded again on its own. The load
+    counts only if it holds as many lines of each layout and day as the input.
     """
     lines = stack_layouts(tables).withColumn("export_day", utc_day("exported_at"))
-    lines = lines.select(*_ORIGIN, *EXPORT_COLUMNS)
-    path = table_path(output_dir, ALL_LINES)
-    # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
-    writer = lines.hint("rebalance", "export_day").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="export_day")
-    stored = lines.sparkSession.read.schema(lines.schema).parquet(literal(path)).select(*lines.columns)
-    expected, found = (rows.groupBy("layout", "export_day").count() for rows in (lines, stored))
-    if wrong := expected.exceptAll(found).first():
-        raise RuntimeError(f"{path} lacks the {wrong['count']} {wrong.layout} lines of {wrong.export_day}.")
-    return stored
+    lacking = {name: F.lit(None).cast(kind) for name, kind in COLUMN_TYPES.items() if name not in lines.columns}
+    with store.load() as load:
+        # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
+        stored = load.append(ALL_LINES, lines.withColumns(lacking).hint("rebalance", "export_day"))
+        read, written = (rows.groupBy("layout", "export_day").count() for rows in (lines, stored))
+        if lost := load.append(DAY_COUNTS, read).exceptAll(written).first():
+            raise RuntimeError(f"The {lost.layout} lines of {lost.export_day} were not all written.")
+
+
+def migrated_lines(store: Store) -> DataFrame:
+    """Each day as last loaded. A filter on ``export_day`` reads only that day's files."""
+    lines = store.appended(ALL_LINES)
+    if len(store.loads) > 1:
+        # One row per calendar day.
+        latest = store.appended(DAY_COUNTS).groupBy("export_day").agg(F.max("load").alias("load"))
+        lines = lines.join(F.broadcast(latest), ["export_day", "load"], "left_semi")
+    return lines.select(*ALL_LINES.columns)

@@ -73,7 +73,10 @@ def typical_rate(total: str) -> Column:
 
 
 def _improve(items: DataFrame, rates: DataFrame, total: str) -> DataFrame:
-    """One pass. ``own_error`` is how wrong a rate would have to be to cause its orders' errors alone."""
+    """One pass, whose steps are limited so that no absurd total can drive a rate to zero or infinity.
+
+    ``own_error`` is how wrong a rate would have to be to cause its orders' errors alone.
+    """
     return (
         items.join(rates.selectExpr("item", "rate AS old_rate"), "item")
         .withColumn("fitted", F.expr("sum(units * old_rate)").over(Window.partitionBy(*ORDER_KEY)))
@@ -82,7 +85,7 @@ def _improve(items: DataFrame, rates: DataFrame, total: str) -> DataFrame:
         .groupBy("item")
         .agg(
             F.expr("count(*) AS n_orders"),
-            F.expr("max(old_rate) * exp(sum(trust * error) / sum(trust)) AS rate"),
+            F.expr("max(old_rate) * exp(tanh(sum(trust * error) / sum(trust))) AS rate"),
             F.expr("sum(trust * error) / sum(trust * share) AS own_error"),
         )
     )

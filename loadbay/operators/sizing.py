@@ -21,13 +21,16 @@ def byte_size() -> Column:
     return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
 
 
+def fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
+    return n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 1024 * 1024)))
+
+
 def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Broadcast ``rows`` if their measured size allows it.
 
     Otherwise both sides of the join are shuffled, which lets adaptive execution split its hot keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 1024 * 1024)))
-    return F.broadcast(rows) if n_bytes <= limit else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows, n_bytes) else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from loadbay.queries.common import (
     pick_list_sql,
     restored_drop_folder,
 )
+from loadbay.sinks.documents import DocumentWriter
+from loadbay.sinks.formats import FORMATS
 from loadbay.sources import tables
 from loadbay.workspace import new_folder
 
@@ -133,6 +135,17 @@ SELECT source_file, 'manifest', '', 'AWB_{DEFAULT_RUN_ID}', count(*), sum(parcel
 FROM {manifest_sql("current_lines")} GROUP BY source_file"""
 
 
+def workbook_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the drop folder to Excel workbooks: pick lists, and manifests with notes; returns their index."""
+    input_dir, output_dir = restored_drop_folder(spark, data_dir), new_folder(spark, "workbooks")
+    writer = DocumentWriter(FORMATS["xlsx"])
+    index = folder_runs.dispatch_folder(spark, input_dir, output_dir, DEFAULT_RUN_ID, with_notes=True, writer=writer)
+    return index.drop("path", "n_parts")
+
+
+WORKBOOK_FOLDER_RUN_SQL = DISPATCH_FOLDER_RUN_SQL
+
+
 def consolidated_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the drop folder to one document of pick lists per export; returns the rows written."""
     input_dir = restored_drop_folder(spark, data_dir)

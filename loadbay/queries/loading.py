@@ -115,7 +115,9 @@ def migrate_old_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         COMMON37.name: tables.order_lines(spark, data_dir),
         WAREHOUSE13.name: tables.warehouse_lines(spark, data_dir),
     }
-    return migration.migrate_layouts(layouts, new_folder(spark, "migration"))
+    store = Store(spark, new_folder(spark, "migration"))
+    migration.migrate_layouts(layouts, store)
+    return migration.migrated_lines(store)
 
 
 MIGRATE_OLD_LAYOUT_SQL = f"""

@@ -1,11 +1,11 @@
 """Parquet tables that grow load by load.
 
 A load writes only its new and changed rows, to ``<table>/load=<n>``, and then one marker file for all its
-tables. Readers use marked loads only, so a job that stops halfway leaves every table as it was, and its
-next attempt writes the same load again. Committed loads never change. A store has one writer at a time.
+tables. Readers use marked loads only, so a job that stops halfway leaves every table as it was. Each attempt
+has a number of its own, so no file is ever changed or deleted. A store has one writer at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.filesystem import Location, literal
-from loadbay.operators.sizing import byte_size, join_side
+from loadbay.operators.sizing import byte_size, fits_broadcast, lookup_table
+from loadbay.workspace import staging
 
 # Every so many loads a keyed table is written whole, so that readers never merge more loads than this.
 SNAPSHOT_EVERY = 32
@@ -28,6 +29,7 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -54,45 +56,49 @@ class Keys:
     def _measured(self) -> tuple[DataFrame, Column]:
         leading = F.col(self.columns[0])
         n_bytes, low, high = self._keys.select(byte_size(), F.min(leading), F.max(leading)).first()
-        return join_side(self._keys, n_bytes), leading.between(F.lit(low), F.lit(high))
+        keys = F.broadcast(self._keys) if fits_broadcast(self._keys, n_bytes) else lookup_table(self._keys.distinct())
+        return keys, leading.between(F.lit(low), F.lit(high))
 
 
 class Store:
     """The tables in one folder, as of the loads committed when it was opened or through this object."""
 
-    def __init__(self, spark: SparkSession, path: str, n_loads: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, loads: Sequence[int] | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.n_loads = self._count_commits() if n_loads is None else n_loads
+        self.loads = sorted(self._commits().values()) if loads is None else list(loads)
 
     def has_load(self, name: str) -> bool:
-        return self._marker(name).exists()
+        return name in self._commits()
 
     @contextmanager
     def load(self, name: str | None = None) -> Iterator["Load"]:
         """Write the next load, which must write every table. It counts only if the block succeeds."""
-        self._require_latest()
-        yield Load(self, self.n_loads)
-        self._require_latest()
-        if not self._marker(name or f"load-{self.n_loads}").touch():
-            raise RuntimeError(f"{self.path} already has a load named {name}.")
-        self.n_loads += 1
+        number = len(self._location("_attempts").names())
+        if not self._location(f"_attempts/{number}").touch():
+            raise RuntimeError(f"Another job is writing to {self.path}.")
+        with staging(self.spark):
+            yield Load(self, number)
+        if len(self._commits()) != len(self.loads):
+            raise RuntimeError(f"Another job has written to {self.path}.")
+        self._location(f"_commits/{number}.{name or number}").touch()
+        self.loads.append(number)
 
     def appended(self, table: Table) -> DataFrame:
         """All rows of a table without key, each with the number of its ``load``."""
-        return self.scan(table, range(self.n_loads)).drop("_removed")
+        return self.scan(table, self.loads).drop("_removed")
 
     def current(self, table: Table, keys: Keys | None = None) -> DataFrame:
         """The present rows of a keyed table, or only those with the given ``keys``."""
         if keys and not set(keys.columns) <= set(table.key):
             raise ValueError(f"Rows of {table.name} can be looked up only by {list(table.key)}.")
-        loads = range(max(self.n_loads - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, self.n_loads)
-        rows = self.scan(table, loads)
-        if keys and loads:
+        since_snapshot = self.loads[(len(self.loads) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
+        rows = self.scan(table, since_snapshot)
+        if keys and since_snapshot:
             rows = keys.select(rows)
-        return (_latest(rows, table) if len(loads) > 1 else rows).select(*table.columns)
+        return (_latest(rows, table) if len(since_snapshot) > 1 else rows).select(*table.columns)
 
-    def scan(self, table: Table, loads: range) -> DataFrame:
+    def scan(self, table: Table, loads: Sequence[int]) -> DataFrame:
         """What ``loads`` wrote to a table, deletions (``_removed``) included."""
         reader = self.spark.read.schema(f"{table.schema}, _removed boolean, load int")
         if not loads:
@@ -103,15 +109,12 @@ class Store:
     def folder(self, table: Table, load: int) -> str:
         return f"{self.path}/{table.name}/load={load}"
 
-    def _marker(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{name}")
-
-    def _require_latest(self) -> None:
-        if self._count_commits() != self.n_loads:
-            raise RuntimeError(f"Another job is writing to {self.path}.")
+    def _commits(self) -> dict[str, int]:
+        markers = (marker.split(".", 1) for marker in self._location("_commits").names())
+        return {name: int(number) for number, name in markers}
 
-    def _count_commits(self) -> int:
-        return Location(self.spark, f"{self.path}/_commits").count_entries()
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,7 @@ class Load:
     @property
     def after(self) -> Store:
         """The store as it will be once this load is committed, for the tables written so far."""
-        return Store(self.before.spark, self.before.path, self.number + 1)
+        return Store(self.before.spark, self.before.path, [*self.before.loads, self.number])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without key."""
@@ -136,7 +139,7 @@ class Load:
 
     def replace(self, table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
         """Turn the stored rows ``old`` into ``new``. Only the differences are written."""
-        if self.number == 0:
+        if not self.before.loads:
             return self.upsert(table, new)
         row = f"struct({', '.join(table.values)})"
         changes = (
@@ -152,14 +155,14 @@ class Load:
         return self._apply(table, changes.selectExpr(*table.key, "_new.*", "_new IS NULL AS _removed"))
 
     def _apply(self, table: Table, changes: DataFrame) -> DataFrame:
-        if self.number > 0 and self.number % SNAPSHOT_EVERY == 0:
+        if self.before.loads and len(self.before.loads) % SNAPSHOT_EVERY == 0:
             stored = _flagged(self.before.current(table), table, removed=False).withColumn("load", F.lit(0))
             changes = _latest(stored.unionByName(changes.withColumn("load", F.lit(1))), table)
         return self._write(table, changes.sortWithinPartitions(*table.key))
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self.before.folder(table, self.number))
-        return self.before.scan(table, range(self.number, self.number + 1)).select(*table.columns)
+        rows.write.partitionBy(*table.partition_by).parquet(self.before.folder(table, self.number))
+        return self.before.scan(table, [self.number]).select(*table.columns)
 
 
 def _flagged(rows: DataFrame, table: Table, removed: bool) -> DataFrame:

@@ -1,20 +1,33 @@
-"""Parquet tables that each run of a job writes afresh."""
+"""Parquet tables that each run of a job writes afresh.
 
-from pyspark.sql import DataFrame, SparkSession
+A run writes a new version, ``tables/<name>/v<n>``, and readers take the latest complete one. A table is thus
+replaced in one step, and a run that fails leaves the earlier one readable. Nothing is ever deleted.
+"""
 
-from loadbay.filesystem import literal
+from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.filesystem import Location, literal
 
-def table_path(output_dir: str, name: str) -> str:
-    return f"{output_dir}/tables/{name}"
+_COMPLETE = "_COMPLETE"
 
 
 def save_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Store ``rows`` in place of the job's earlier table of that name, and return them as stored."""
-    path = table_path(output_dir, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+    spark, folder = rows.sparkSession, f"{output_dir}/tables/{name}"
+    path = f"{folder}/v{max(_versions(spark, folder), default=0) + 1}"
+    rows.write.parquet(path)
+    Location(spark, f"{path}/{_COMPLETE}").touch()
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(literal(table_path(output_dir, name)))
+    """The table as the last run that finished it left it."""
+    folder = f"{output_dir}/tables/{name}"
+    for version in sorted(_versions(spark, folder), reverse=True):
+        if Location(spark, f"{folder}/v{version}/{_COMPLETE}").exists():
+            return spark.read.parquet(literal(f"{folder}/v{version}"))
+    raise FileNotFoundError(f"No run has finished the table {folder}.")
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name[1:]) for name in Location(spark, folder).names() if name[0] == "v" and name[1:].isdecimal()]

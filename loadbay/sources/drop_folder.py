@@ -15,7 +15,9 @@ from loadbay.sources.records import MARK_BYTES, Exports, assemble_exports
 # A folder that holds this file has percent-escapes in its names; see ``archive.restore_folder``.
 ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
 
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# How a stream picks files up. A late file may keep its old modification time, and by default Spark would
+# skip it after a week.
+ARRIVAL_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "100000"}
 
 
 class DropFolder:
@@ -46,11 +48,9 @@ class DropFolder:
         scan = self._scan()
         return assemble_exports(self._listing(scan), _in_read_order(self._lines(scan)))
 
-    def watch(self, max_files_per_batch: int) -> DataFrame:
+    def watch(self) -> DataFrame:
         """A stream of the text of newly arrived exports. Pass each micro-batch to ``read_batch``."""
-        reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
-        # A late file may keep its old modification time; by default Spark would skip it after a week.
-        return self._lines(reader.option("maxFileAge", "36500d").text(self._literal_path))
+        return self._lines(self._spark.readStream.options(**ARRIVAL_OPTIONS).text(self._literal_path, lineSep="\n"))
 
     def read_batch(self, batch: DataFrame, seen: DataFrame) -> Exports:
         """The exports of one micro-batch.
@@ -58,12 +58,12 @@ class DropFolder:
         Empty files and files with other endings put no text on the stream. They are taken from the
         folder's listing instead, unless ``seen`` already has their ``source_file``.
         """
-        silent = self.find().where(~is_export("source_file") | (F.col("n_bytes") <= MARK_BYTES))
-        listing = silent.select("source_file").join(seen, "source_file", "left_anti")
-        return assemble_exports(listing, _in_read_order(batch))
+        has_text = is_export("source_file") & (F.col("n_bytes") > MARK_BYTES)
+        listing = self.find().where(~has_text).select("source_file").join(seen, "source_file", "left_anti")
+        return assemble_exports(listing, _in_read_order(batch.where(has_text)))
 
     def _scan(self) -> DataFrame:
-        return self._spark.read.options(**_TEXT_OPTIONS).text(self._literal_path)
+        return self._spark.read.text(self._literal_path, lineSep="\n", recursiveFileLookup=True)
 
     def _listing(self, scan: DataFrame) -> DataFrame:
         """The files behind a scan. Spark's own index of them is the only place that shows empty ones."""

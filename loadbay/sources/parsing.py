@@ -10,6 +10,8 @@ from loadbay.layouts import COLUMN_TYPES, EXPORT_COLUMNS, MONEY, ORDER_LAYOUTS,
 from loadbay.sources.records import Exports
 
 BAD_HEADER = "bad_header"
+OTHER_LAYOUT = "other_layout"
+TOO_LONG = "too_long"
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 
@@ -25,7 +27,7 @@ def with_fields(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) ->
     return (
         exports.records.where(F.col("layout").isin([layout.name for layout in layouts]))
         .withColumn("fields", _once(split_fields("text")))
-        .withColumn("fits_header", F.expr(f"size(fields) = CASE layout {widths} END"))
+        .withColumn("fits_header", F.expr(f"array_size(fields) = CASE layout {widths} END"))
     )
 
 
@@ -46,8 +48,10 @@ def parse_records(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -
         "record_no",
         "layout",
         *(f"try_cast(cells[{i}] AS {COLUMN_TYPES[name]}) AS {name}" for i, name in enumerate(EXPORT_COLUMNS)),
-        f"CASE WHEN NOT fits_header THEN '{FIELD_COUNT}' WHEN fault >= 0 THEN '{BAD_NUMBER}' END AS reason",
-        "bigint(size(fields)) AS n_fields",
+        f"""CASE WHEN text IS NULL THEN '{TOO_LONG}'
+                 WHEN NOT fits_header THEN '{FIELD_COUNT}'
+                 WHEN fault IS NOT NULL THEN '{BAD_NUMBER}' END AS reason""",
+        "bigint(array_size(fields)) AS n_fields",
         f"get(array{EXPORT_COLUMNS}, fault) AS bad_column",
         "get(cells, fault) AS bad_value",
         "if(fits_header AND fault IS NULL, NULL, text) AS content",
@@ -63,8 +67,9 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def rejections(exports: Exports, parsed: DataFrame, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
     """The rejected records with their ``content``, and as record 0 each CSV file in none of ``layouts``."""
+    is_order_export = f"layout IN {tuple(layout.name for layout in ORDER_LAYOUTS)}"
     files = exports.files.where(~F.col("layout").isin([layout.name for layout in layouts])).selectExpr(
-        "source_file", "0L AS record_no", f"'{BAD_HEADER}' AS reason"
+        "source_file", "0L AS record_no", f"if({is_order_export}, '{OTHER_LAYOUT}', '{BAD_HEADER}') AS reason"
     )
     records = parsed.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
     return records.unionByName(files, allowMissingColumns=True)

@@ -21,6 +21,9 @@ UNKNOWN = "unknown"
 BYTE_ORDER_MARK = "\ufeff"
 MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 
+# A stray quote can turn the rest of a huge file into one record, more than any task could hold.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+
 _BLOCK = ["source_file", "block"]
 _TASK_BYTES = 256 * 1024 * 1024
 
@@ -31,7 +34,8 @@ class Exports:
 
     ``files`` has one row per file: ``source_file``, ``layout`` and ``n_records``. The layout is a known
     one, ``empty``, ``unknown``, or null for a file that is no CSV file. ``records`` has one row per record
-    after a known header: ``source_file``, ``layout``, ``record_no`` from 1, and its ``text``.
+    after a known header: ``source_file``, ``layout``, ``record_no`` from 1, and its ``text``, which is null
+    for a record that fills whole blocks of more than ``MAX_RECORD_BYTES``.
     """
 
     files: DataFrame
@@ -101,8 +105,17 @@ def _place_blocks(blocks: DataFrame) -> DataFrame:
     )
     named = layout_name(split_fields(without_carriage_return("header.text")), KNOWN_LAYOUTS)
     layout = F.coalesce(F.when(F.isnull("header"), EMPTY).when(header_is_whole, named), F.lit(UNKNOWN))
+    bytes_inside_record = F.expr("if(opening = 1 AND n_starts = 0, line_bytes, 0)")
+    record = Window.partitionBy("source_file", "starts_before", "n_starts")
     return blocks.select(
-        *_BLOCK, layout.alias("layout"), "line_bytes", "opening", "n_starts", "starts_before", "ends_in_line_feed"
+        *_BLOCK,
+        layout.alias("layout"),
+        "line_bytes",
+        "opening",
+        "n_starts",
+        "starts_before",
+        "ends_in_line_feed",
+        (F.sum(bytes_inside_record).over(record) > MAX_RECORD_BYTES).alias("is_runaway"),
     )
 
 
@@ -127,11 +140,12 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
     key = ["source_file", "layout", "record_no"]
     is_whole = F.expr("NOT continue_record AND flips = 0")
     whole = numbered.where(is_whole & F.col("has_text")).withColumn("text", without_carriage_return("text"))
+    line = "if(is_runaway, NULL, struct(block, position, text))"
     joined = (
         numbered.where(~is_whole)
         .groupBy(*key, "ends_in_line_feed")
         .agg(
-            F.expr(r"array_join(sort_array(collect_list(struct(block, position, text))).text, '\n') AS text"),
+            F.expr(rf"if(any(is_runaway), NULL, array_join(sort_array(collect_list({line})).text, '\n')) AS text"),
             F.expr("sum(flips) % 2 = 0 AS is_closed"),
         )
     )

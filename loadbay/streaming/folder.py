@@ -18,8 +18,6 @@ from loadbay.sources.records import Exports
 from loadbay.streaming.runner import start_loads
 from loadbay.workspace import stage
 
-MAX_FILES_PER_BATCH = 100_000
-
 _ROW_KEY = "source_file string, row_no bigint, order_id string"
 
 PICK_ROWS = Table("pick_rows", f"{_ROW_KEY}, {schema_of(PICK_LIST.columns, order_label=TEXT)}")
@@ -78,4 +76,4 @@ def _watch(
     def write_load(batch: DataFrame, load: Load) -> None:
         handle(folder.read_batch(batch, seen=load.before.appended(reported)), load)
 
-    return start_loads(folder.watch(MAX_FILES_PER_BATCH), store_dir, write_load, interval)
+    return start_loads(folder.watch(), store_dir, write_load, interval)

@@ -4,13 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.filesystem import literal
+from loadbay.filesystem import Location, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
@@ -38,11 +41,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint`` but as Parquet, for wide rows of which each reader wants a few columns."""
-    folder = new_folder(rows.sparkSession, purpose)
+    folder = f"{_staging_folder.get() or shared_folder(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Give what is staged within the block a new folder of its own, which is removed when the block ends.
+
+    A job stores its results before then. Rows staged outside such a block stay, for lazy results to read.
+    """
+    folder = new_folder(spark, "staging")
+    with Location(spark, folder).temporary_folder():
+        token = _staging_folder.set(folder)
+        try:
+            yield
+        finally:
+            _staging_folder.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Blocks lost with an executor are recomputed."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.jobs import backfill, folder_runs, incremental, ingest
 from loadbay.jobs.address_history import ADDRESS_HISTORY, update_address_history
 from loadbay.jobs.current_orders import CURRENT_ORDERS, current_orders, merge_exports
-from loadbay.jobs.migration import migrate_layouts
+from loadbay.jobs.migration import migrate_layouts, migrated_lines
 from loadbay.jobs.validation import validate_lines
 from loadbay.layouts import COMMON37, WAREHOUSE13
 from loadbay.queries import loading
@@ -48,7 +48,7 @@ def test_dispatch_writes_what_its_index_lists_and_a_rerun_adds_nothing(spark, tm
     assert {path: len(rows) - 1 for path, rows in written.items()} == dict(values(index, "path n_rows"))
     assert [row[:3] for row in written["pick_lists/day/a/nr. 9.csv"][1:]] == [["nr. 9", "A", "3"], ["", "B", "2"]]
     skipped = read_table(spark, str(run_dir), folder_runs.SKIPPED)
-    assert values(skipped, "source_file reason") == [("day/a.csv", "field_count"), ("old.csv", "bad_header")]
+    assert values(skipped, "source_file reason") == [("day/a.csv", "field_count"), ("old.csv", "other_layout")]
 
 
 def test_consolidating_again_replaces_the_document_of_a_corrected_export(spark, tmp_path):
@@ -125,10 +125,10 @@ def test_passing_and_failing_lines_add_up_and_rules_are_counted(spark, data_root
 
 
 def test_migrating_one_day_again_leaves_the_other_days(spark, tmp_path):
-    later = START + timedelta(days=1)
+    store, later = Store(spark, str(tmp_path)), START + timedelta(days=1)
     for rows in (records("exported_at sku", (START, "A"), (later, "B")), records("exported_at sku", (later, "C"))):
-        stored = migrate_layouts({COMMON37.name: lines_of(spark, rows)}, str(tmp_path))
-    assert values(stored, "export_day sku") == [(START.date(), "A"), (later.date(), "C")]
+        migrate_layouts({WAREHOUSE13.name: lines_of(spark, rows).drop("weight_g")}, store)
+    assert values(migrated_lines(store), "export_day sku") == [(START.date(), "A"), (later.date(), "C")]
 
 
 def test_current_orders_do_not_depend_on_the_order_or_repetition_of_loads(spark, odd_dir, tmp_path):
@@ -137,7 +137,7 @@ def test_current_orders_do_not_depend_on_the_order_or_repetition_of_loads(spark,
     for wave in (late, early, late):
         merge_exports(wave, store)
     assert_same_table(current_orders(store).toArrow(), run_sql(loading.UPSERT_CURRENT_ORDERS_SQL, odd_dir))
-    assert store.scan(CURRENT_ORDERS, range(2, 3)).isEmpty()
+    assert store.scan(CURRENT_ORDERS, store.loads[-1:]).isEmpty()
 
 
 def test_a_late_older_export_does_not_refill_an_emptied_order(spark, tmp_path):
@@ -155,4 +155,4 @@ def test_late_lines_correct_the_address_history_and_repeats_change_nothing(spark
         update_address_history(lines.where(wave), store)
     expected = run_sql(loading.RECIPIENT_ADDRESS_HISTORY_SQL, odd_dir)
     assert_same_table(store.current(ADDRESS_HISTORY).toArrow(), expected)
-    assert store.scan(ADDRESS_HISTORY, range(2, 3)).isEmpty()
+    assert store.scan(ADDRESS_HISTORY, store.loads[-1:]).isEmpty()

@@ -94,6 +94,13 @@ def test_weighed_cases_are_priced_by_weight_and_new_products_like_a_typical_case
     assert values(predicted, "order_id predicted_cod") == [("2", 60), ("3", 60)]
 
 
+def test_later_amounts_do_not_change_predicted_ones(spark, data_root):
+    lines = tables.order_lines(spark, str(data_root / "sf0.01"))
+    hidden = lines.withColumn("cod_account", F.when(F.col("exported_at") < DEFAULT_CUTOFF, F.col("cod_account")))
+    predictions = (rates.predict_cod_amounts(given, DEFAULT_CUTOFF).drop("cod_account") for given in (lines, hidden))
+    assert_same_table(*(predicted.toArrow() for predicted in predictions))
+
+
 def test_the_demand_forecast_keeps_up_with_the_eight_week_average(spark, large_dir, history):
     forecast = estimates.forecast_product_demand(spark, large_dir).toPandas()
     lines = history.dropna(subset=["order_id", "item"]).query("qty > 0")

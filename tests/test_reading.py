@@ -7,7 +7,7 @@ import random
 import pytest
 
 from loadbay.layouts import COMMON37, WAREHOUSE13
-from loadbay.sources import tables
+from loadbay.sources import records, tables
 from loadbay.sources.archive import read_archive, restore_folder
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections, with_fields
@@ -75,3 +75,14 @@ def test_rejected_records_keep_their_number_and_content_and_codes_their_zeros(sp
         ("a.csv", 2, "bad_number", "qty", body[2]),
         ("b.csv", 0, "bad_header", None, None),
     ]
+
+
+def test_a_record_that_no_task_could_hold_is_reported_and_the_others_are_loaded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 5000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    content = csv_text(WAREHOUSE13, [{"city": "line\n" * n} for n in (1, 3000, 600)])
+    exports = DropFolder(session, deliver(tmp_path, {"a.csv": content})).read()
+    parsed = parse_records(exports)
+    assert values(accepted_lines(parsed), "line_seq city") == [(1, "line\n"), (3, "line\n" * 600)]
+    assert values(rejections(exports, parsed), "record_no reason") == [(2, "too_long")]

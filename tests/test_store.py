@@ -1,8 +1,10 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from loadbay.sinks import store as store_module
 from loadbay.sinks.store import Keys, Store, Table
-from tests.helpers import stop, values
+from loadbay.sinks.tables import read_table, save_table
+from tests.helpers import modification_times, stop, values
 
 STOCK = Table("stock", "product string, cases bigint", key=("product",))
 EVENTS = Table("events", STOCK.schema)
@@ -21,7 +23,7 @@ def test_replacing_inserts_changes_and_deletes_and_writes_only_the_difference(sp
     assert values(written, "product") == ["b", "c", "d"]
 
 
-def test_a_load_that_stops_is_invisible_in_every_table_and_is_written_over(spark, tmp_path):
+def test_a_load_that_stops_is_invisible_in_every_table_and_can_be_repeated(spark, tmp_path):
     def write(finish, **cases):
         with Store(spark, str(tmp_path)).load() as load:
             load.upsert(STOCK, _stock(spark, **cases))
@@ -35,7 +37,7 @@ def test_a_load_that_stops_is_invisible_in_every_table_and_is_written_over(spark
     write(dict, c=3)
     store = Store(spark, str(tmp_path))
     assert values(store.current(STOCK), "product cases") == [("a", 1), ("c", 3)]
-    assert values(store.appended(EVENTS), "load product") == [(0, "a"), (1, "c")]
+    assert values(store.appended(EVENTS), "load product") == [(0, "a"), (2, "c")]
 
 
 def test_readers_start_from_the_latest_snapshot(spark, tmp_path, monkeypatch):
@@ -58,10 +60,21 @@ def test_rows_are_looked_up_by_key_only(either, tmp_path):
         store.current(STOCK, Keys(wanted, "cases"))
 
 
-def test_a_writer_that_has_been_overtaken_is_stopped_before_it_writes(spark, tmp_path):
+def test_a_writer_that_has_been_overtaken_changes_nothing(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.load() as load:
         load.upsert(STOCK, _stock(spark, a=1))
     with pytest.raises(RuntimeError, match="Another job"), second.load() as load:
         load.upsert(STOCK, _stock(spark, a=2))
     assert values(first.current(STOCK), "cases") == [1]
+
+
+def test_a_saved_table_is_replaced_only_by_a_complete_one_and_no_file_is_touched(spark, tmp_path):
+    save_table(spark.range(3), str(tmp_path), "numbers")
+    first = modification_times(tmp_path)
+    with pytest.raises(SparkRuntimeException, match="on purpose"):
+        save_table(spark.range(1).selectExpr("bigint(raise_error('on purpose')) AS id"), str(tmp_path), "numbers")
+    assert values(read_table(spark, str(tmp_path), "numbers"), "id") == [0, 1, 2]
+    save_table(spark.range(7, 8), str(tmp_path), "numbers")
+    assert values(read_table(spark, str(tmp_path), "numbers"), "id") == [7]
+    assert first.items() <= modification_times(tmp_path).items()

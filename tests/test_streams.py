@@ -34,8 +34,11 @@ def with_stops(monkeypatch):
     touch, attempts = Location.touch, []
 
     def unreliable_touch(marker):
-        attempts.append(marker.arrow_uri)
-        nth = attempts.count(marker.arrow_uri) if "batch-1" in marker.arrow_uri else 0
+        if "batch-1" not in marker.absolute_path:
+            return touch(marker)
+        store = Path(marker.absolute_path).parent
+        attempts.append(store)
+        nth = attempts.count(store)
         created = nth != 1 and touch(marker)
         return stop() if nth in (1, 2) else created
 

@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from loadbay.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
+from loadbay.filesystem import Location
+from loadbay.workspace import CHECKPOINT_SETTING, new_folder, shared_folder, stage, staging
 
 
 def _session(master: str, settings: dict[str, str]) -> Mock:
@@ -25,3 +26,18 @@ def test_one_machine_gets_a_temporary_folder():
     session = _session("local[2]", {})
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_job_removes_what_it_staged_and_nothing_else(spark):
+    kept = stage(spark.range(3), "kept")
+    with staging(spark):
+        staged_file = Location(spark, stage(spark.range(3), "passing").inputFiles()[0])
+        assert staged_file.exists()
+    assert not staged_file.exists()
+    assert kept.count() == 3
+
+
+def test_an_existing_folder_cannot_be_made_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).temporary_folder():
+        pass
+    assert tmp_path.exists()
