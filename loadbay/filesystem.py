@@ -1,4 +1,4 @@
-"""Paths on whichever file system the cluster uses. All calls into Hadoop's API are in this module."""
+"""Paths on whichever file system the cluster uses. All direct calls into the JVM are in this module."""
 
 import re
 from collections.abc import Iterator
@@ -73,6 +73,15 @@ def input_files(scan: DataFrame) -> list[str]:
     return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """``scan`` planned once, so that every pass over it divides its files at the same bytes.
+
+    Spark otherwise sizes the splits anew for each query, by the executors it has at that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def _as_strings(spark: SparkSession, items: JavaArray) -> list[str]:
     """Fetch an array from the JVM in one call rather than one call per item."""
     joined = spark._jvm.scala.Predef.genericWrapArray(items).mkString("\n")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.operators.sizing import lookup_table
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.operators.slices import Cuts
 from loadbay.workspace import checkpoint
@@ -133,7 +134,7 @@ def _merge_light_bins(bins: DataFrame, group: Sequence[str], capacity: int) -> D
     is_light = F.expr("_rank <= 2 * _n_slices")
     merged = checkpoint(_best_fit(ranked.where(is_light), group, ["_rank"], "_load", capacity))
     n_merged = merged.groupBy(*group).agg(F.max("bin_no").alias("_n_merged"))
-    others = ranked.where(~is_light).join(checkpoint(n_merged), list(group))
+    others = ranked.where(~is_light).join(lookup_table(n_merged), list(group))
     return merged.select(*group, "_bin", "bin_no").union(
         others.selectExpr(*group, "_bin", "_n_merged + _rank - 2 * _n_slices")
     )

@@ -38,23 +38,17 @@ def courier_manifests(lines: DataFrame) -> DataFrame:
     One case ships as one parcel, so ``parcels`` is the order's total quantity. An order whose lines
     disagree on delivery or payment gets one row for each variant, each with the whole order's parcels.
     """
-    return (
-        SlicedWindow.over(shipments(lines), ["source_file"], ["order_id", "line_seq"], sized_by=lines)
-        .row_number("row_no")
-        .totals(per=["order_id"], parcels=F.sum("qty"))
-        .rows.withColumn("weight_kg", billed_kg("weight_g"))
-        .select("source_file", "row_no", "order_id", *MANIFEST.columns)
-    )
+    return _finished(_numbered(shipments(lines), lines))
 
 
 def manifests_with_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) -> DataFrame:
-    """Manifests whose ``notes`` hold the order's packing note. Without one, the customer's remark stays."""
-    manifests = courier_manifests(lines)
-    return (
-        manifests.join(packing_notes(lines, style), list(ORDER_KEY), "left")
-        .withColumn("notes", F.coalesce("note", "notes"))
-        .select(*manifests.columns)
-    )
+    """Manifests whose ``notes`` hold the order's packing note. Without one, the customer's remark stays.
+
+    Each note travels as an extra row of its order through the shuffle that numbers the shipments. That
+    saves a join, in which an order with very many shipments would be one task's work.
+    """
+    rows = shipments(lines).unionByName(packing_notes(lines, style), allowMissingColumns=True)
+    return _finished(_numbered(rows, lines, note=F.max("note")).withColumn("notes", F.coalesce("note", "notes")))
 
 
 def repaired_manifests(courier_lines: DataFrame) -> DataFrame:
@@ -86,5 +80,21 @@ def repaired_manifests(courier_lines: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, lines: DataFrame, **order_totals: Column) -> DataFrame:
+    """The shipments among ``rows`` with their ``row_no``, their order's ``parcels`` and further totals."""
+    return (
+        SlicedWindow.over(rows, ["source_file"], ["order_id", "line_seq"], sized_by=lines)
+        .sum_before("shipments_before", F.expr("int(line_seq IS NOT NULL)"))
+        .totals(per=["order_id"], parcels=F.sum("qty"), **order_totals)
+        .rows.where("line_seq IS NOT NULL")
+        .withColumn("row_no", F.expr("shipments_before + 1"))
+    )
+
+
+def _finished(rows: DataFrame) -> DataFrame:
+    billed = rows.withColumn("weight_kg", billed_kg("weight_g"))
+    return billed.select("source_file", "row_no", "order_id", *MANIFEST.columns)
+
+
 def _unquoted(column: str) -> Column:
     return F.regexp_replace(column, r'(?s)\A"(.*)"\z', "$1")

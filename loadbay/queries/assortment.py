@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.plans import baskets, products
-from loadbay.queries.common import (
+from loadbay.queries.sql import (
     CASE_KG,
     CLEAN_NAME,
     EXPORT_DAY,

@@ -4,15 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.layouts import EXPORT_COLUMNS, ORDER_COLUMNS
 from loadbay.plans import notes, quality, reconciliation
-from loadbay.queries.common import (
-    ORDERS,
-    PLACED_ORDERS,
-    PRODUCT,
-    PRODUCT_TOTALS,
-    each,
-    manifest_sql,
-    note_lines_sql,
-)
+from loadbay.queries.sql import ORDERS, PLACED_ORDERS, PRODUCT, PRODUCT_TOTALS, each, manifest_sql, note_lines_sql
 from loadbay.sources import tables
 
 

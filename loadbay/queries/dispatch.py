@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from loadbay.jobs import folder_runs, incremental, publish
 from loadbay.layouts import COD_PICK_LIST, COMMON37, CONSOLIDATED_PICK_LIST, WAREHOUSE13
 from loadbay.plans import manifests, notes, orders, pick_lists
-from loadbay.queries.common import (
-    DEFAULT_RUN_ID,
+from loadbay.queries.common import DEFAULT_RUN_ID, restored_drop_folder
+from loadbay.queries.sql import (
     PICK_CELLS,
     WITH_EXPORTS,
     consolidated_sql,
@@ -16,7 +16,6 @@ from loadbay.queries.common import (
     note_lines_sql,
     notes_sql,
     pick_list_sql,
-    restored_drop_folder,
 )
 from loadbay.sinks.documents import DocumentWriter
 from loadbay.sinks.formats import FORMATS

@@ -7,17 +7,9 @@ from loadbay.functions.file_names import EXPORT_SUFFIX, MANIFEST_TITLE, document
 from loadbay.jobs import publish
 from loadbay.layouts import COMMON37, CONSOLIDATED_PICK_LIST, MANIFEST, ORDER_KEY
 from loadbay.plans import ledger, manifests, pick_lists
-from loadbay.queries.common import (
-    DEFAULT_RUN_ID,
-    PICK_CELLS,
-    WITH_EXPORTS,
-    consolidated_sql,
-    each,
-    manifest_sql,
-    pick_list_sql,
-    restored_drop_folder,
-)
+from loadbay.queries.common import DEFAULT_RUN_ID, restored_drop_folder
 from loadbay.queries.pick_steps import FIRST_RECIPIENT_SQL, first_recipient
+from loadbay.queries.sql import PICK_CELLS, WITH_EXPORTS, consolidated_sql, each, manifest_sql, pick_list_sql
 from loadbay.sources import tables
 from loadbay.sources.archive import read_archive
 from loadbay.sources.documents import read_documents

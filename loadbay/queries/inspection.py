@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.layouts import EXPORT_COLUMNS, ORDER_KEY, WAREHOUSE13
 from loadbay.operators import columns
 from loadbay.plans import orders
-from loadbay.queries.common import CASE_KG, PRODUCT, WEIGHT_TOKEN, each, listed
+from loadbay.queries.sql import CASE_KG, PRODUCT, WEIGHT_TOKEN, each, listed
 from loadbay.sources import tables
 
 DEFAULT_ORDER_ID = "nr. 1073"

@@ -8,7 +8,8 @@ from loadbay.jobs import address_history, backfill, current_orders, ingest, migr
 from loadbay.layouts import AWB30, COMMON37, EXPORT_COLUMNS, MANIFEST, WAREHOUSE13
 from loadbay.plans import export_files, ledger, manifests
 from loadbay.plans.quality import REQUIRED_COLUMNS
-from loadbay.queries.common import (
+from loadbay.queries.common import restored_drop_folder
+from loadbay.queries.sql import (
     BILLED_KG,
     CARRIED_COLUMNS,
     EXPORT_DAY,
@@ -20,7 +21,6 @@ from loadbay.queries.common import (
     WITH_EXPORTS,
     each,
     listed,
-    restored_drop_folder,
 )
 from loadbay.sinks.store import Store
 from loadbay.sinks.tables import save_table

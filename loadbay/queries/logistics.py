@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.plans import shipping, warehouse
-from loadbay.queries.common import BILLED_KG, EXPORT_DAY, ORDERS, PLACED_ORDERS, PRODUCT, PRODUCT_TOTALS, each
+from loadbay.queries.sql import BILLED_KG, EXPORT_DAY, ORDERS, PLACED_ORDERS, PRODUCT, PRODUCT_TOTALS, each
 from loadbay.sources import tables
 
 

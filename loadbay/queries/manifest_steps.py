@@ -7,7 +7,7 @@ from loadbay.functions.products import billed_kg
 from loadbay.layouts import AWB30, ORDER_KEY
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans import manifests, orders
-from loadbay.queries.common import BILLED_KG, CARRIED_COLUMNS, ORDERS, listed
+from loadbay.queries.sql import BILLED_KG, CARRIED_COLUMNS, ORDERS, listed
 from loadbay.sources import tables
 
 

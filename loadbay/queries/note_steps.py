@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.functions import products
 from loadbay.layouts import ORDER_KEY
 from loadbay.plans import notes, orders
-from loadbay.queries.common import (
+from loadbay.queries.sql import (
     CASE_KG,
     CLEAN_NAME,
     PICKED_LINES,

@@ -8,7 +8,7 @@ from loadbay.layouts import COMMON37, CONSOLIDATED_PICK_LIST, EXPORT_COLUMNS, OR
 from loadbay.operators import columns, repeats
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans import orders, pick_lists
-from loadbay.queries.common import PICK_CELLS, PICKED_LINES, PRODUCT, PRODUCT_TOTALS, each, listed, pick_list_sql
+from loadbay.queries.sql import PICK_CELLS, PICKED_LINES, PRODUCT, PRODUCT_TOTALS, each, listed, pick_list_sql
 from loadbay.sources import tables
 
 _LINE_KEY = ("source_file", "line_seq")

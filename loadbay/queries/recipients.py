@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.plans import addresses, customers
-from loadbay.queries.common import EXPORT_DAY, MAILBOX, ORDERS, PLACED_ORDERS
+from loadbay.queries.sql import EXPORT_DAY, MAILBOX, ORDERS, PLACED_ORDERS
 from loadbay.sources import tables
 
 _PHONE_KEY = "nullif(regexp_extract(regexp_replace(phone, '[^0-9]', '', 'g'), '[0-9]{9}$'), '')"

@@ -5,15 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.jobs import ingest
-from loadbay.queries.common import (
-    BILLED_KG,
-    DEFAULT_RUN_ID,
-    EXPORT_DAY,
-    ORDERS,
-    PICKED_LINES,
-    WITH_EXPORTS,
-    manifest_with_notes_sql,
-)
+from loadbay.queries.common import DEFAULT_RUN_ID
+from loadbay.queries.sql import BILLED_KG, EXPORT_DAY, ORDERS, PICKED_LINES, WITH_EXPORTS, manifest_with_notes_sql
 from loadbay.sources import tables
 from loadbay.streaming import boards, folder, overdue, sessions, shipments
 from loadbay.streaming.replay import replay_archive, replay_tables

@@ -18,8 +18,9 @@ from loadbay.filesystem import Location, literal
 from loadbay.operators.sizing import byte_size, fits_broadcast, lookup_table
 from loadbay.workspace import staging
 
-# Every so many loads a keyed table is written whole, so that readers never merge more loads than this.
-SNAPSHOT_EVERY = 32
+# In a keyed table every 16th load also holds the 15 before it, every 256th the 255 before it, and so on.
+# Readers therefore open few folders, and a row is rewritten only a few times however long the table lives.
+MERGE_FACTOR = 16
 
 
 @dataclass(frozen=True)
@@ -92,11 +93,13 @@ class Store:
         """The present rows of a keyed table, or only those with the given ``keys``."""
         if keys and not set(keys.columns) <= set(table.key):
             raise ValueError(f"Rows of {table.name} can be looked up only by {list(table.key)}.")
-        since_snapshot = self.loads[(len(self.loads) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
-        rows = self.scan(table, since_snapshot)
-        if keys and since_snapshot:
+        loads = _covering(self.loads)
+        rows = self.scan(table, loads)
+        if keys and loads:
             rows = keys.select(rows)
-        return (_latest(rows, table) if len(since_snapshot) > 1 else rows).select(*table.columns)
+        if len(loads) > 1:
+            rows = _latest(rows, table)
+        return rows.where("NOT _removed").select(*table.columns)
 
     def scan(self, table: Table, loads: Sequence[int]) -> DataFrame:
         """What ``loads`` wrote to a table, deletions (``_removed``) included."""
@@ -119,7 +122,7 @@ class Store:
 
 @dataclass(frozen=True)
 class Load:
-    """A load being written. Each write returns the rows it stored."""
+    """A load being written. Each write returns the rows it stored, among them any it merged in."""
 
     before: Store
     number: int
@@ -155,9 +158,10 @@ class Load:
         return self._apply(table, changes.selectExpr(*table.key, "_new.*", "_new IS NULL AS _removed"))
 
     def _apply(self, table: Table, changes: DataFrame) -> DataFrame:
-        if self.before.loads and len(self.before.loads) % SNAPSHOT_EVERY == 0:
-            stored = _flagged(self.before.current(table), table, removed=False).withColumn("load", F.lit(0))
-            changes = _latest(stored.unionByName(changes.withColumn("load", F.lit(1))), table)
+        nth = len(self.before.loads) + 1
+        if merged := _covering(self.before.loads[nth - _span(nth) :]):
+            earlier = self.before.scan(table, merged)
+            changes = _latest(earlier.unionByName(changes.withColumn("load", F.lit(self.number))), table)
         return self._write(table, changes.sortWithinPartitions(*table.key))
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -171,4 +175,14 @@ def _flagged(rows: DataFrame, table: Table, removed: bool) -> DataFrame:
 
 def _latest(versions: DataFrame, table: Table) -> DataFrame:
     latest = F.max_by(F.struct(*table.values, "_removed"), "load").alias("_latest")
-    return versions.groupBy(*table.key).agg(latest).select(*table.key, "_latest.*").where("NOT _removed")
+    return versions.groupBy(*table.key).agg(latest).select(*table.key, "_latest.*")
+
+
+def _span(nth: int) -> int:
+    """How many loads the ``nth`` load of a keyed table holds, itself included."""
+    return 1 if nth % MERGE_FACTOR else MERGE_FACTOR * _span(nth // MERGE_FACTOR)
+
+
+def _covering(loads: Sequence[int]) -> list[int]:
+    """The few of ``loads`` that together hold them all."""
+    return [*_covering(loads[: -_span(len(loads))]), loads[-1]] if loads else []

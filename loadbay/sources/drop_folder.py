@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.filesystem import Location, input_files, literal
+from loadbay.filesystem import Location, input_files, literal, with_fixed_splits
 from loadbay.functions.file_names import is_export
 from loadbay.sources.records import MARK_BYTES, Exports, assemble_exports
 
@@ -46,7 +46,7 @@ class DropFolder:
     def read(self) -> Exports:
         """Everything that is in the folder now."""
         scan = self._scan()
-        return assemble_exports(self._listing(scan), _in_read_order(self._lines(scan)))
+        return assemble_exports(self._listing(scan), _in_read_order(with_fixed_splits(self._lines(scan))))
 
     def watch(self) -> DataFrame:
         """A stream of the text of newly arrived exports. Pass each micro-batch to ``read_batch``."""

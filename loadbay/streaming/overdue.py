@@ -12,7 +12,11 @@ from loadbay.operators.sizing import lookup_table
 from loadbay.sinks.store import Keys, Load, Table
 from loadbay.streaming.runner import start_loads
 
-FILE_EVENTS = Table("file_events", "source_file string, arrived_at timestamp, processed_at timestamp")
+FILE_EVENTS = Table(
+    "file_events",
+    "source_file string, arrived_at timestamp, processed_at timestamp",
+    key=("source_file", "arrived_at", "processed_at"),
+)
 FILE_STATUS = Table("file_status", f"{FILE_EVENTS.schema}, status string", key=("source_file",))
 
 
@@ -32,8 +36,8 @@ def track_overdue_files(
 
 
 def _update_status(batch: DataFrame, load: Load, due_hours: int) -> None:
-    new_events = load.append(FILE_EVENTS, batch.distinct().sortWithinPartitions("source_file"))
-    events = Keys(new_events, "source_file").select(load.after.appended(FILE_EVENTS))
+    new_events = load.upsert(FILE_EVENTS, batch.distinct())
+    events = load.after.current(FILE_EVENTS, Keys(new_events, "source_file"))
     arrivals = lookup_table(events.groupBy("source_file").agg(F.min("arrived_at").alias("arrived_at")).dropna())
     files = (
         events.drop("arrived_at")

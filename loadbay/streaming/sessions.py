@@ -12,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.aggregates import total
 from loadbay.functions.clock import HOUR_MICROS, period_number
-from loadbay.operators.sizing import byte_size, join_side
-from loadbay.sinks.store import Keys, Load, Table
+from loadbay.operators.sizing import byte_size, join_side, lookup_table
+from loadbay.sinks.store import Keys, Load, Store, Table
 from loadbay.streaming.runner import start_loads
 from loadbay.workspace import cached
 
+# Distinct orders cannot be added up when sessions unite, so the lines are kept, combined per batch.
 VISITS = Table(
-    "visits", "recipient string, exported_at timestamp, order_id string, n_lines bigint, cases bigint"
+    "visits",
+    "exported_at timestamp, recipient string, order_id string, batch int, n_lines bigint, cases bigint",
+    key=("exported_at", "recipient", "order_id", "batch"),
 )
 SESSIONS = Table(
     "sessions",
@@ -36,57 +39,57 @@ def track_recipient_sessions(
 
 def _update_sessions(batch: DataFrame, load: Load, gap_hours: int) -> None:
     """Rebuild only the stretch of each recipient's history that the batch can reach."""
-    new_visits = load.append(
-        VISITS,
-        batch.dropna(subset=["order_id", "recipient"])
-        .groupBy("recipient", "exported_at", "order_id")
-        .agg(F.count("*").alias("n_lines"), total("qty").alias("cases")),
-    )
+    new_visits = load.upsert(VISITS, _visits(batch).withColumn("batch", F.lit(load.number)))
     new_spans = _spans(new_visits, "exported_at", "exported_at")
-    gap = f"INTERVAL {gap_hours} HOURS"
     reached = (
-        load.before.current(SESSIONS, Keys(new_visits, "recipient"))
+        load.before.current(SESSIONS, Keys(new_spans, "recipient"))
         .join(new_spans, "recipient")
-        .where(f"last_at >= since - {gap} AND first_at <= until + {gap}")
+        .where(f"last_at >= since - INTERVAL {gap_hours} HOURS AND first_at <= until + INTERVAL {gap_hours} HOURS")
     )
     spans = _spans(new_spans.union(reached.select("recipient", "first_at", "last_at")), "since", "until")
-    with cached(reached), cached(spans):
-        n_bytes, earliest = spans.select(byte_size(), F.unix_micros(F.min("since"))).first()
-        visits = (
-            load.after.appended(VISITS)
-            .where(F.col("exported_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-            .join(join_side(spans, n_bytes), "recipient")
-            .where("exported_at BETWEEN since AND until")
-            .withColumn("slot", period_number("exported_at", gap_hours * HOUR_MICROS))
-        )
-        with cached(_session_starts(visits, gap)) as starts:
-            in_sessions = visits.join(join_side(starts, starts.select(byte_size()).first()[0]), ["recipient", "slot"])
-            load.replace(SESSIONS, reached, _summarise(in_sessions))
+    with cached(reached), cached(spans), cached(_visits_within(spans, load.after)) as visits:
+        load.replace(SESSIONS, reached, _sessions(visits, gap_hours))
+
+
+def _visits(lines: DataFrame) -> DataFrame:
+    return (
+        lines.dropna(subset=["order_id", "recipient"])
+        .groupBy("exported_at", "recipient", "order_id")
+        .agg(F.count("*").alias("n_lines"), total("qty").alias("cases"))
+    )
 
 
 def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.groupBy("recipient").agg(F.min(start).alias("since"), F.max(end).alias("until"))
 
 
-def _session_starts(visits: DataFrame, gap: str) -> DataFrame:
-    """The ``first_at`` of the session that each time slot belongs to.
+def _visits_within(spans: DataFrame, store: Store) -> DataFrame:
+    """Visits are stored in time order, so the scan skips everything before the earliest span."""
+    n_bytes, earliest = spans.select(byte_size(), F.unix_micros(F.min("since"))).first()
+    recent = store.current(VISITS).where(F.col("exported_at") >= F.timestamp_micros(F.lit(earliest or 0)))
+    return recent.join(join_side(spans, n_bytes), "recipient").where("exported_at BETWEEN since AND until")
+
 
-    A slot is as long as the gap, so it never holds two sessions. The window therefore runs over slots,
-    which the calendar bounds, and not over the lines of a busy recipient.
+def _sessions(visits: DataFrame, gap_hours: int) -> DataFrame:
+    """A time slot as long as the gap never holds two sessions.
+
+    The window therefore runs over slots, which the calendar bounds, and not over a busy recipient's lines.
     """
+    slotted = visits.withColumn("slot", period_number("exported_at", gap_hours * HOUR_MICROS))
     in_time = Window.partitionBy("recipient").orderBy("slot")
-    return (
-        visits.groupBy("recipient", "slot")
+    session_start = F.expr(f"max(if(start <= end_before + INTERVAL {gap_hours} HOURS, NULL, start))")
+    starts = (
+        slotted.groupBy("recipient", "slot")
         .agg(F.min("exported_at").alias("start"), F.lag(F.max("exported_at")).over(in_time).alias("end_before"))
-        .withColumn("first_at", F.expr(f"max(if(start <= end_before + {gap}, NULL, start))").over(in_time))
-        .select("recipient", "slot", "first_at")
+        .select("recipient", "slot", session_start.over(in_time).alias("first_at"))
     )
-
-
-def _summarise(visits: DataFrame) -> DataFrame:
-    return visits.groupBy(*SESSIONS.key).agg(
-        F.max("exported_at").alias("last_at"),
-        F.countDistinct("order_id").alias("n_orders"),
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("cases").alias("cases"),
+    return (
+        slotted.join(lookup_table(starts), ["recipient", "slot"])
+        .groupBy(*SESSIONS.key)
+        .agg(
+            F.max("exported_at").alias("last_at"),
+            F.countDistinct("order_id").alias("n_orders"),
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("cases").alias("cases"),
+        )
     )

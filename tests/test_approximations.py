@@ -8,7 +8,7 @@ import pytest
 
 from loadbay.plans.customers import heavy_buyers, similar_names
 from loadbay.queries import assortment, logistics, recipients
-from loadbay.queries.common import BILLED_KG, EXPORT_DAY, ORDERS, PLACED_ORDERS, PRODUCT
+from loadbay.queries.sql import BILLED_KG, EXPORT_DAY, ORDERS, PLACED_ORDERS, PRODUCT
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import lines_of, values
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from loadbay.models import anomalies, demand, rates, reorders, segments, zones
 from loadbay.queries import estimates
-from loadbay.queries.common import EXPORT_DAY, PRODUCT
 from loadbay.queries.estimates import DEFAULT_CUTOFF
+from loadbay.queries.sql import EXPORT_DAY, PRODUCT
 from loadbay.sources import tables
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import lines_of, records, values

@@ -86,3 +86,12 @@ def test_a_record_that_no_task_could_hold_is_reported_and_the_others_are_loaded(
     parsed = parse_records(exports)
     assert values(accepted_lines(parsed), "line_seq city") == [(1, "line\n"), (3, "line\n" * 600)]
     assert values(rejections(exports, parsed), "record_no reason") == [(2, "too_long")]
+
+
+def test_records_survive_a_change_of_split_size_between_the_two_passes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    content = csv_text(WAREHOUSE13, [{"qty": n} for n in range(1, 100)])
+    exports = DropFolder(session, deliver(tmp_path, {"a.csv": content})).read()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    assert values(accepted_lines(parse_records(exports)), "line_seq qty") == [(n, n) for n in range(1, 100)]

@@ -40,14 +40,16 @@ def test_a_load_that_stops_is_invisible_in_every_table_and_can_be_repeated(spark
     assert values(store.appended(EVENTS), "load product") == [(0, "a"), (2, "c")]
 
 
-def test_readers_start_from_the_latest_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", 2)
+def test_loads_are_merged_in_tiers_and_deletions_survive_the_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
     store = Store(spark, str(tmp_path))
-    for state in ({"a": 1, "b": 1, "c": 1}, {"a": 1, "b": 2}, {"a": 1, "d": 3}, {"a": 1, "d": 4}):
+    for n, products in enumerate(["abcde", "abcd", "abcf", "abf", "af", "aef", "ae"]):
+        state = dict.fromkeys(products, 1) | {"changing": n}
         with store.load() as load:
             load.replace(STOCK, store.current(STOCK), _stock(spark, **state))
         assert dict(store.current(STOCK).collect()) == state
-    assert {uri.split("/")[-2] for uri in store.current(STOCK).inputFiles()} == {"load=2", "load=3"}
+    assert {uri.split("/")[-2] for uri in store.current(STOCK).inputFiles()} == {"load=3", "load=5", "load=6"}
+    assert values(store.scan(STOCK, [5]), "product") == ["b", "changing", "e"]
 
 
 def test_rows_are_looked_up_by_key_only(either, tmp_path):
