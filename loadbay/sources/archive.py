@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadbay.filesystem import Location
 from loadbay.functions.file_names import is_export
-from loadbay.operators.sizing import slice_rows
 from loadbay.sinks.files import write_files
 from loadbay.sources.drop_folder import ESCAPED_NAMES_MARKER
 from loadbay.sources.records import BYTE_ORDER_MARK, Exports, assemble_exports
@@ -30,7 +29,7 @@ def read_archive(archive: DataFrame) -> Exports:
         archive.where(is_export("source_file"))
         .select("source_file", F.octet_length("content").alias("n_bytes"), body.alias("body"))
         .select("source_file", "n_bytes", F.posexplode(F.split("body", r"\n")).alias("position", "text"))
-        .withColumn("block", F.expr(f"position div {slice_rows(archive.sparkSession)}"))
+        .withColumn("split", F.lit(0))
     )
     return assemble_exports(archive.select("source_file"), lines)
 

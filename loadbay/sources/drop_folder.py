@@ -74,7 +74,7 @@ class DropFolder:
         return scan.where(is_export("_metadata.file_name")).select(
             self._source_file("_metadata.file_path"),
             F.col("_metadata.file_size").alias("n_bytes"),
-            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_block_start").alias("split"),
             F.col("value").alias("text"),
         )
 
@@ -89,5 +89,5 @@ def _unescape(text: Column) -> Column:
 
 
 def _in_read_order(lines: DataFrame) -> DataFrame:
-    """One task reads a block from start to end, so a rising id orders its lines, on a retry as well."""
+    """One task reads a split from start to end, so a rising id numbers its lines alike in every pass."""
     return lines.withColumn("position", F.monotonically_increasing_id())

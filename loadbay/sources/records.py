@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.csv_text import count_quotes, layout_name, split_fields, without_carriage_return
 from loadbay.functions.file_names import is_export
 from loadbay.layouts import KNOWN_LAYOUTS
+from loadbay.operators.sizing import slice_rows
 from loadbay.workspace import checkpoint
 
 EMPTY = "empty"
@@ -47,9 +48,15 @@ def assemble_exports(listing: DataFrame, lines: DataFrame) -> Exports:
 
     ``listing`` names the files in ``source_file``; those that have lines may be left out. ``lines`` are the
     lines of the CSV files without line feed and byte-order mark: ``source_file``, the file's ``n_bytes``,
-    and ``text`` in the order of ``block`` and ``position``. One task must be able to sort one block.
+    and ``text``, ordered by the ``split`` it was read in and a ``position`` that counts up within that.
     """
-    lines = lines.withColumns({"flips": count_quotes("text") % 2, "has_text": ~F.col("text").isin("", "\r")})
+    lines = lines.withColumns(
+        {
+            "block": F.expr(f"struct(split, position div {slice_rows(lines.sparkSession)} AS part)"),
+            "flips": count_quotes("text") % 2,
+            "has_text": ~F.col("text").isin("", "\r"),
+        }
+    )
     blocks = checkpoint(_place_blocks(_summarise_blocks(lines)))
     read = blocks.groupBy("source_file", "layout").agg((F.sum("n_starts") - 1).alias("n_records"))
     files = listing.join(read, "source_file", "full").withColumns(
