@@ -8,16 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.filesystem import literal
-from loadbay.jobs import folder_runs, incremental, ingest
+from loadbay.jobs import address_history, current_orders, folder_runs, incremental, ingest, migration, validation
 from loadbay.queries.catalog import all_queries
 from loadbay.session import build_session
 from loadbay.sinks.documents import DocumentWriter
 from loadbay.sinks.formats import FORMATS
+from loadbay.sinks.store import Store
 from loadbay.sinks.tables import read_table
 from loadbay.sources import tables
 from loadbay.sources.drop_folder import ARRIVAL_OPTIONS
-from loadbay.streaming import boards, folder, sessions, shipments
+from loadbay.streaming import boards, folder, overdue, sessions, shipments
 
+TABLE_UPDATES = {
+    "current-orders": current_orders.merge_exports,
+    "address-history": address_history.update_address_history,
+}
 LINE_STREAMS = {
     "pick-totals": boards.track_pick_totals,
     "hourly-dispatch": boards.track_hourly_dispatch,
@@ -31,6 +36,8 @@ _ARGUMENTS = {
     "output_dir": {"help": "folder for the results, apart from the input"},
     "data_dir": {"help": "folder with the Parquet tables"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name that the command 'list' shows"},
+    "ledger_dir": {"help": "folder into which Parquet files of ledger entries arrive"},
+    "table": {"choices": TABLE_UPDATES},
     "job": {"choices": LINE_STREAMS},
     "--run-id": {"help": "repeat an id to redo that run (default: the time in epoch seconds)"},
     "--format": {"choices": FORMATS, "default": "csv", "help": "file format of the documents"},
@@ -76,6 +83,23 @@ def _dispatch_new(spark: SparkSession, given: argparse.Namespace) -> None:
     print(f"new exports: {report.count()}")
 
 
+def _validate(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Store the order lines that pass all rules apart from those that break one."""
+    stored = validation.validate_lines(tables.order_lines(spark, given.data_dir), given.output_dir)
+    stored.rule_counts.orderBy("rule").show(truncate=False)
+
+
+def _migrate(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Store the current and the earlier exports as one table, replacing the days they cover."""
+    migration.migrate_layouts(tables.lines_by_layout(spark, given.data_dir), Store(spark, given.output_dir))
+
+
+def _update(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Merge a folder of Parquet order lines into a stored table."""
+    lines = spark.read.parquet(literal(given.input_dir), recursiveFileLookup=True)
+    TABLE_UPDATES[given.table](lines, Store(spark, given.output_dir))
+
+
 def _watch_dispatch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn each newly arrived export into pick lists and a manifest with notes."""
     folder.dispatch_arrivals(
@@ -90,11 +114,17 @@ def _watch_ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _track(spark: SparkSession, given: argparse.Namespace) -> None:
     """Keep a live table from a folder into which Parquet files of order lines arrive."""
-    reader = spark.readStream.schema(tables.SCHEMAS["order_lines"]).options(**ARRIVAL_OPTIONS)
-    lines = reader.parquet(literal(given.input_dir))
+    lines = _arriving(spark, given.input_dir, "order_lines")
     LINE_STREAMS[given.job](lines, given.output_dir, given.interval).awaitTermination()
 
 
+def _track_overdue(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Keep each export's status from arriving Parquet files of deliveries and of ledger entries."""
+    arrivals = _arriving(spark, given.input_dir, "drop_files")
+    ledger = _arriving(spark, given.ledger_dir, "processed_files")
+    overdue.track_overdue_files(arrivals, ledger, given.output_dir, given.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a ready-made query."""
     result = all_queries()[given.query](spark, given.data_dir)
@@ -110,9 +140,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "notes": (_notes, "input_dir output_dir --run-id --format --order-id"),
     "ingest": (_ingest, "input_dir output_dir"),
     "dispatch-new": (_dispatch_new, "data_dir output_dir --run-id"),
+    "validate": (_validate, "data_dir output_dir"),
+    "migrate": (_migrate, "data_dir output_dir"),
+    "update": (_update, "table input_dir output_dir"),
     "watch-dispatch": (_watch_dispatch, "input_dir output_dir --run-id --format --interval"),
     "watch-ingest": (_watch_ingest, "input_dir output_dir --interval"),
     "track": (_track, "job input_dir output_dir --interval"),
+    "track-overdue": (_track_overdue, "input_dir ledger_dir output_dir --interval"),
     "query": (_query, "query data_dir --save-to"),
 }
 
@@ -135,6 +169,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given.run(build_session(f"loadbay {given.command}"), given)
 
 
+def _arriving(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.readStream.schema(tables.SCHEMAS[table]).options(**ARRIVAL_OPTIONS).parquet(literal(path))
+
+
 def _writer(given: argparse.Namespace) -> DocumentWriter:
     return DocumentWriter(FORMATS[given.format])
 

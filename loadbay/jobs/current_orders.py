@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.layouts import ORDER_KEY
+from loadbay.operators.sizing import shuffled
 from loadbay.plans.orders import in_orders, with_product
 from loadbay.sinks.store import Keys, Store, Table
 from loadbay.workspace import cached
@@ -35,7 +36,7 @@ def merge_exports(lines: DataFrame, store: Store) -> None:
             .agg(F.expr("max(struct(exported_at, source_file, is_new)) AS latest"))
             .select("order_id", "latest.*")
         )
-        load.replace(CURRENT_ORDERS, stored, rows.drop("exported_at").join(latest, version))
+        load.replace(CURRENT_ORDERS, stored, rows.drop("exported_at").join(shuffled(latest), version))
 
 
 def current_orders(store: Store) -> DataFrame:

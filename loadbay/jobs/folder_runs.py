@@ -20,6 +20,7 @@ from loadbay.jobs.publish import (
     write_order_pick_lists,
 )
 from loadbay.layouts import COMMON37, CONSOLIDATED_PICK_LIST, NOTE_LINES, ORDER_KEY, ORDER_LAYOUTS, Layout
+from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.manifests import courier_manifests, manifests_with_notes
 from loadbay.plans.notes import DEFAULT_STYLE, NoteStyle, note_lines, packing_notes
@@ -92,7 +93,7 @@ def write_folder_notes(
         numbered = window.row_number("position").rows
         rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer)
         sizes = rows.groupBy(*ORDER_KEY).agg(F.count("*").alias("n_products"), F.sum("qty").alias("cases"))
-        return save_table(sizes.join(packing_notes(lines, style), list(ORDER_KEY)), run_dir, "notes")
+        return save_table(sizes.join(shuffled(packing_notes(lines, style)), list(ORDER_KEY)), run_dir, "notes")
 
 
 def _read_lines(spark: SparkSession, input_dir: str, run_dir: str, layouts: Sequence[Layout]) -> DataFrame:

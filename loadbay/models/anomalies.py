@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.layouts import ORDER_KEY
 from loadbay.models.rates import typical_rate, weighed_items
-from loadbay.operators.sizing import lookup_table
+from loadbay.operators.sizing import lookup_table, shuffled
 from loadbay.plans.orders import order_headers, picked_lines
 from loadbay.workspace import checkpoint, stage
 
@@ -38,8 +38,8 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     headers = order_headers(lines, ["recipient", "weight_g", "cod_account"], cases=F.expr("sum(greatest(qty, 0))"))
     orders = checkpoint(
         headers.where("recipient IS NOT NULL")
-        .join(_product_counts(lines), list(ORDER_KEY), "left")
-        .join(_usual_totals(lines), list(ORDER_KEY), "left")
+        .join(shuffled(_product_counts(lines)), list(ORDER_KEY), "left")
+        .join(shuffled(_usual_totals(lines)), list(ORDER_KEY), "left")
         .withColumns({f"log_{name}": F.expr(formula) for name, formula in MEASURES.items()})
     )
     everyone = _habits(orders, []).first()
@@ -87,7 +87,7 @@ def _product_counts(lines: DataFrame) -> DataFrame:
         .where("is_one_off")
     )
     return (
-        picks.join(one_offs, ["recipient", "product", "order_id"], "left")
+        picks.join(shuffled(one_offs), ["recipient", "product", "order_id"], "left")
         .groupBy(*ORDER_KEY)
         .agg(F.count("*").alias("n_products"), F.count("is_one_off").alias("n_unfamiliar"))
     )

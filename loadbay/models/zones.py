@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.layouts import ORDER_KEY
+from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.baskets import Baskets
 from loadbay.workspace import checkpoint
@@ -50,7 +51,7 @@ def _favourite_zones(picks: DataFrame) -> DataFrame:
     visits = picks.where("fast_zone IS NOT NULL").select(*ORDER_KEY, "fast_zone").distinct()
     slow_picks = picks.where("fast_zone IS NULL").select(*ORDER_KEY, "product")
     favourite = F.mode("fast_zone", deterministic=True).alias("favourite")
-    return slow_picks.join(visits, list(ORDER_KEY)).groupBy("product").agg(favourite)
+    return slow_picks.join(shuffled(visits), list(ORDER_KEY)).groupBy("product").agg(favourite)
 
 
 def _place(together: np.ndarray, picks: np.ndarray, n_zones: int, capacity: float) -> np.ndarray:

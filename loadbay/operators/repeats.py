@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.sizing import slice_rows, split_by_group_size
+from loadbay.operators.sizing import shuffled, slice_rows, split_by_group_size
 
 SHORT_GROUP_ROWS = 1024
 
@@ -68,4 +68,4 @@ def blank_repeats(
     if long is None:
         return blanked
     shown = first_occurrences(long, group, order, columns)
-    return blanked.unionByName(long.drop(*columns).join(shown, [*group, *order], "left"))
+    return blanked.unionByName(long.drop(*columns).join(shuffled(shown), [*group, *order], "left"))

@@ -25,12 +25,17 @@ def fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
     return n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 1024 * 1024)))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """One side of a join whose sides both grow with the orders, so that neither may be broadcast."""
+    return rows.hint("merge")
+
+
 def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Broadcast ``rows`` if their measured size allows it.
 
     Otherwise both sides of the join are shuffled, which lets adaptive execution split its hot keys.
     """
-    return F.broadcast(rows) if fits_broadcast(rows, n_bytes) else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows, n_bytes) else shuffled(rows)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.products import NAME_REPLACEMENTS, WEIGHED_PRODUCTS, clean_product_name
 from loadbay.layouts import ORDER_KEY
+from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.orders import in_orders, picked_lines, weighed_lines
 
@@ -115,7 +116,7 @@ def _with_note_line(lines: DataFrame, weights: DataFrame, style: NoteStyle) -> D
         clean_product_name("product_name", style.replacements),
         F.expr("coalesce(weights, '') || ' - '"),
     )
-    return products.join(weights, _PRODUCT_KEY, "left").withColumn("note_line", note_line)
+    return products.join(shuffled(weights), _PRODUCT_KEY, "left").withColumn("note_line", note_line)
 
 
 def _leading(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.products import unit_of_measure
 from loadbay.layouts import COD_PICK_LIST, CONSOLIDATED_PICK_LIST, ORDER_KEY, PICK_LIST, Layout
 from loadbay.operators.repeats import blank_in_short_groups, first_occurrences, split_short_and_long
+from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.orders import order_sizes, picked_lines
 
@@ -57,7 +58,7 @@ def with_position(pick_rows: DataFrame, lines: DataFrame) -> DataFrame:
         .sum_before("rows_before", "n_products")
         .rows.select(*ORDER_KEY, "rows_before")
     )
-    placed = pick_rows.join(offsets, list(ORDER_KEY))
+    placed = pick_rows.join(shuffled(offsets), list(ORDER_KEY))
     return placed.withColumn("position", F.expr("rows_before + row_no")).drop("rows_before")
 
 
@@ -79,4 +80,4 @@ def _rows_of_long_orders(items: DataFrame, cells: Sequence[str]) -> DataFrame:
     )
     numbered = SlicedWindow.over(products, ORDER_KEY, ["product"]).row_number("row_no").rows
     shown = first_occurrences(items, ORDER_KEY, PICKING_ORDER, cells)
-    return numbered.join(shown, [*ORDER_KEY, *PICKING_ORDER], "left")
+    return numbered.join(shuffled(shown), [*ORDER_KEY, *PICKING_ORDER], "left")

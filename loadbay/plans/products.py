@@ -7,6 +7,7 @@ from loadbay.functions.aggregates import total
 from loadbay.functions.clock import utc_day, utc_month
 from loadbay.functions.products import case_hundredths, clean_product_name, unit_of_measure
 from loadbay.layouts import ORDER_KEY
+from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.orders import picked_lines, placed_orders, product_totals, with_product
 from loadbay.workspace import checkpoint
@@ -69,7 +70,7 @@ def rolling_demand(lines: DataFrame) -> DataFrame:
         .agg(F.sum("qty").alias("qty"))
     )
     days = (
-        per_order.join(placed_orders(lines), list(ORDER_KEY), "left_semi")
+        per_order.join(shuffled(placed_orders(lines)), list(ORDER_KEY), "left_semi")
         .groupBy("product", "day")
         .agg(total("qty").alias("cases"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.aggregates import total
 from loadbay.functions.clock import HOUR_MICROS, period_number
 from loadbay.layouts import ORDER_KEY
+from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.manifests import SHIPMENT_COLUMNS
 from loadbay.plans.orders import in_orders, placed_orders, product_totals
@@ -48,7 +49,7 @@ def reexport_changes(lines: DataFrame) -> DataFrame:
         .withColumn("source_file", F.explode(F.array("later_file", "previous_file")))
     )
     return (
-        sides.join(product_totals(lines), list(ORDER_KEY))
+        sides.join(shuffled(product_totals(lines)), list(ORDER_KEY))
         .groupBy("order_id", "later_file", "previous_file", "product")
         .agg(
             F.expr("max(if(source_file = previous_file, coalesce(qty, 0), NULL)) AS old_qty"),
@@ -101,7 +102,7 @@ def _as_first_exported(lines: DataFrame, side: str) -> DataFrame:
     """Each order's products in its first file. An order without products keeps one row with null ones."""
     return (
         placed_orders(lines)
-        .join(product_totals(lines).fillna({"qty": 0}), list(ORDER_KEY), "left")
+        .join(shuffled(product_totals(lines).fillna({"qty": 0})), list(ORDER_KEY), "left")
         .selectExpr("order_id", "product", f"source_file AS {side}_file", f"qty AS {side}_qty")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.jobs import folder_runs, incremental, publish
-from loadbay.layouts import COD_PICK_LIST, COMMON37, CONSOLIDATED_PICK_LIST, WAREHOUSE13
+from loadbay.layouts import COD_PICK_LIST, CONSOLIDATED_PICK_LIST
 from loadbay.plans import manifests, notes, orders, pick_lists
 from loadbay.queries.common import DEFAULT_RUN_ID, restored_drop_folder
 from loadbay.queries.sql import (
@@ -47,12 +47,7 @@ FROM {pick_list_sql("order_lines", (*PICK_CELLS, "recipient_email", "cod_account
 
 def pick_list_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per export, of the current or the earlier layout, holding all its pick lists."""
-    lines = orders.stack_layouts(
-        {
-            COMMON37.name: tables.order_lines(spark, data_dir),
-            WAREHOUSE13.name: tables.warehouse_lines(spark, data_dir),
-        }
-    )
+    lines = orders.stack_layouts(tables.lines_by_layout(spark, data_dir))
     # Each layout gets a folder of its own, since both tables may have a file of the same name.
     rows = pick_lists.consolidated_pick_lists(lines.withColumn("source_file", F.expr("layout || '/' || source_file")))
     output_dir = new_folder(spark, "consolidated")

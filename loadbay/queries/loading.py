@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.file_names import is_export
 from loadbay.jobs import address_history, backfill, current_orders, ingest, migration, publish, validation
-from loadbay.layouts import AWB30, COMMON37, EXPORT_COLUMNS, MANIFEST, WAREHOUSE13
+from loadbay.layouts import AWB30, EXPORT_COLUMNS, MANIFEST
 from loadbay.plans import export_files, ledger, manifests
 from loadbay.plans.quality import REQUIRED_COLUMNS
 from loadbay.queries.common import restored_drop_folder
@@ -111,12 +111,8 @@ WHERE rule IS NOT NULL"""
 
 def migrate_old_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier and the current exports as one table by day, and return it as read back."""
-    layouts = {
-        COMMON37.name: tables.order_lines(spark, data_dir),
-        WAREHOUSE13.name: tables.warehouse_lines(spark, data_dir),
-    }
     store = Store(spark, new_folder(spark, "migration"))
-    migration.migrate_layouts(layouts, store)
+    migration.migrate_layouts(tables.lines_by_layout(spark, data_dir), store)
     return migration.migrated_lines(store)
 
 

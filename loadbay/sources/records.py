@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.csv_text import count_quotes, layout_name, split_fields, without_carriage_return
 from loadbay.functions.file_names import is_export
 from loadbay.layouts import KNOWN_LAYOUTS
-from loadbay.operators.sizing import slice_rows
+from loadbay.operators.sizing import shuffled, slice_rows
 from loadbay.workspace import checkpoint
 
 EMPTY = "empty"
@@ -134,7 +134,7 @@ def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return (
         lines.repartition(n_tasks, *_BLOCK)
-        .join(blocks, _BLOCK)
+        .join(shuffled(blocks), _BLOCK)
         .withColumn("continue_record", (F.sum("flips").over(so_far) + F.expr("opening - flips")) % 2 == 1)
         .withColumn("n_starts", F.expr("count_if(has_text AND NOT continue_record)").over(so_far))
         .withColumn("record_no", F.expr("starts_before + n_starts - 1"))

@@ -33,6 +33,11 @@ def warehouse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "warehouse_lines")
 
 
+def lines_by_layout(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both tables of order lines, under the names of their layouts."""
+    return {COMMON37.name: order_lines(spark, data_dir), WAREHOUSE13.name: warehouse_lines(spark, data_dir)}
+
+
 def courier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines exported straight in the courier's layout, without order id or product."""
     return _read(spark, data_dir, "courier_lines")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.products import billed_kg
 from loadbay.layouts import ORDER_KEY, schema_of
-from loadbay.operators.sizing import lookup_table
+from loadbay.operators.sizing import lookup_table, shuffled
 from loadbay.plans.orders import in_orders, order_headers
 from loadbay.sinks.store import Keys, Load, Store, Table
 from loadbay.streaming.runner import start_loads
@@ -61,7 +61,7 @@ def _release(batch: DataFrame, load: Load) -> None:
             earliest = F.expr("min(struct(arrived_at, source_file)) AS first")
             first = sightings.groupBy("order_id").agg(earliest).select("order_id", "first.*")
             load.upsert(RELEASED, first)
-            load.replace(HELD, held, sightings.join(first, list(ORDER_KEY), "left_anti"))
+            load.replace(HELD, held, sightings.join(shuffled(first), list(ORDER_KEY), "left_anti"))
 
 
 def _sightings(lines: DataFrame) -> DataFrame:

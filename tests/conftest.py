@@ -36,7 +36,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "3")
     session.conf.set(BROADCAST_BYTES_SETTING, "-1")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session

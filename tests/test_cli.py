@@ -1,7 +1,11 @@
 import pytest
 
 from loadbay.cli import main
+from loadbay.jobs.current_orders import current_orders
+from loadbay.jobs.migration import migrated_lines
 from loadbay.layouts import COMMON37
+from loadbay.sinks.store import Store
+from loadbay.streaming.overdue import FILE_STATUS
 from tests.helpers import deliver, line_rows, lines_of, values
 from tests.odd_tables import csv_text, write_tables
 
@@ -36,7 +40,23 @@ def test_table_commands_write_their_results(spark, tmp_path, capsys):
     main(["dispatch-new", data_dir, f"{tmp_path}/new"])
     assert "new exports: 1" in capsys.readouterr().out
 
-    lines_of(spark, [LINE]).write.parquet(f"{tmp_path}/lines")
+    main(["validate", data_dir, f"{tmp_path}/checked"])
+    assert "missing_weight_g" in capsys.readouterr().out
+
+    main(["migrate", data_dir, f"{tmp_path}/all"])
+    assert values(migrated_lines(Store(spark, f"{tmp_path}/all")), "layout sku") == [("common37", "A")]
+
+
+def test_commands_that_keep_a_table_read_folders_of_parquet_files(spark, tmp_path):
+    lines = lines_of(spark, [LINE])
+    lines.write.parquet(f"{tmp_path}/lines")
+    main(["update", "current-orders", f"{tmp_path}/lines", f"{tmp_path}/orders"])
+    assert values(current_orders(Store(spark, f"{tmp_path}/orders")), "product qty") == [("A", 2)]
+
+    lines.selectExpr("source_file", "arrived_at AS processed_at").write.parquet(f"{tmp_path}/ledger")
+    main(["track-overdue", f"{tmp_path}/lines", f"{tmp_path}/ledger", f"{tmp_path}/files"])
+    assert values(Store(spark, f"{tmp_path}/files").current(FILE_STATUS), "status") == ["on_time"]
+
     main(["track", "pick-totals", f"{tmp_path}/lines", f"{tmp_path}/board"])
     assert values(spark.read.parquet(f"{tmp_path}/board/pick_totals"), "product cases") == [("A", 2)]
 

@@ -46,6 +46,14 @@ def test_pick_lists_sort_once_and_read_only_their_columns(spark, odd_dir, plan_o
     assert "IsNotNull(sku)" in plan and "weight_g" not in plan
 
 
+def test_pick_rows_are_neither_broadcast_nor_shuffled_again_to_be_numbered(spark, odd_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    plan = plan_of(pick_lists.consolidated_pick_lists(tables.order_lines(session, odd_dir)))
+    assert "Broadcast" not in plan
+    assert len(re.findall(r"\) Exchange\nInput .*recipient", plan)) == 1
+
+
 def test_a_lookup_is_pushed_into_the_scan(spark, odd_dir, plan_of):
     assert "EqualTo(order_id,nr. 7)" in plan_of(lookup_order(spark, odd_dir, "nr. 7"))
 
