@@ -38,7 +38,7 @@ def run_folder(output_dir: str, run_id: str) -> str:
     """Where a run's results go. Running again with the same id writes to the same places."""
     if not re.fullmatch(PLAIN_NAME, run_id):
         raise ValueError(f"The run id {run_id!r} cannot be used as a folder name.")
-    return f"{output_dir}/{run_id}"
+    return f"{output_dir.rstrip('/')}/{run_id}"
 
 
 def dispatch_folder(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.file_names import MANIFEST_TITLE, document_name, document_path, safe_name
 from loadbay.layouts import MANIFEST, ORDER_KEY, PICK_LIST, Layout
-from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
-from loadbay.sinks.tables import read_table, save_table
+from loadbay.sinks.documents import CSV_WRITER, Documents, DocumentWriter
+from loadbay.sinks.tables import read_table, save_table, superseded_rows
 
 PICK_LISTS = "pick_lists"
 MANIFESTS = "manifests"
@@ -40,7 +40,7 @@ def publish_per_export(
 ) -> DataFrame:
     """Store ``rows`` as the table ``name`` and write one document per export into the folder ``name``."""
     stored = save_table(rows, output_dir, name)
-    writer.write(stored, output_dir, layout, ["source_file"], _export_path(name), position)
+    _write(stored, Documents(layout, ["source_file"], _export_path(name), position), output_dir, name, writer)
     return stored
 
 
@@ -53,7 +53,7 @@ def write_order_pick_lists(
 ) -> DataFrame:
     """Write one document per order from stored pick rows, and return their index."""
     path = F.concat_ws("/", _export_path(PICK_LISTS), safe_name("order_id"))
-    writer.write(rows, output_dir, PICK_LIST, ORDER_KEY, path, "row_no")
+    _write(rows, Documents(PICK_LIST, ORDER_KEY, path, "row_no"), output_dir, PICK_LISTS, writer)
     documents = rows.groupBy(*ORDER_KEY).agg(
         F.expr("min_by(recipient, row_no) AS title"),
         F.expr("count(*) AS n_rows"),
@@ -67,7 +67,7 @@ def write_manifests(
 ) -> DataFrame:
     """Write one document per export from stored manifest rows, and return their index."""
     path = _export_path(MANIFESTS)
-    writer.write(rows, output_dir, MANIFEST, ["source_file"], path, "row_no")
+    _write(rows, Documents(MANIFEST, ["source_file"], path, "row_no"), output_dir, MANIFESTS, writer)
     documents = rows.groupBy("source_file").agg(
         F.expr("'' AS order_id"),
         F.lit(MANIFEST_TITLE).alias("title"),
@@ -77,6 +77,10 @@ def write_manifests(
     return _index(documents, MANIFEST.name, path, run_id, writer)
 
 
+def _write(rows: DataFrame, documents: Documents, output_dir: str, table: str, writer: DocumentWriter) -> None:
+    writer.write(rows, documents, output_dir, replacing=superseded_rows(rows.sparkSession, output_dir, table))
+
+
 def _export_path(folder: str) -> Column:
     return F.concat_ws("/", F.lit(folder), document_path("source_file"))
 

@@ -7,12 +7,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions import as_column
 from loadbay.layouts import Layout
 from loadbay.sinks.files import write_files
 from loadbay.sinks.formats import FORMATS, DocumentFormat
 
 
+@dataclass(frozen=True)
+class Documents:
+    """How a table divides into documents.
+
+    There is one for each ``key``, at the relative ``path`` without ending that follows from the key. The
+    column ``position`` numbers a document's rows from 1 without gaps.
+    """
+
+    layout: Layout
+    key: Sequence[str]
+    path: Column
+    position: str
+
+
 @dataclass(frozen=True)
 class DocumentWriter:
     """Writes documents in one format. One with over ``part_rows`` rows is cut into parts for several tasks."""
@@ -20,29 +33,29 @@ class DocumentWriter:
     file_format: DocumentFormat = FORMATS["csv"]
     part_rows: int = 250_000
 
-    def write(
-        self, rows: DataFrame, folder: str, layout: Layout, key: Sequence[str], path: Column, position: str
-    ) -> int:
-        """Write a document for each ``key`` under the layout's headers, and return the number of files.
+    def write(self, rows: DataFrame, documents: Documents, folder: str, replacing: DataFrame | None = None) -> int:
+        """Write the documents below ``folder``, in place of any earlier ones, and return the number of files.
 
-        ``path`` is the document's place below ``folder``, without ending, and ``position`` numbers its rows
-        from 1 without gaps. Writing a document again replaces it.
+        ``replacing`` are the rows that earlier runs wrote there. A document or part of theirs that now has
+        no rows is left with just its header, so that nobody picks or ships what has been withdrawn.
         """
-        starts_part = (F.col(position) - 1) % self.part_rows == 0
+        key, position, columns = documents.key, documents.position, documents.layout.columns
+        part, starts_part = self.part_number(position), (F.col(position) - 1) % self.part_rows == 0
+        path = self.part_file(documents.path, part)
         pieces = (
-            rows.withColumn("_part", self.part_number(position))
-            .repartition(*key, "_part")
+            rows.repartition(*key, part)
             .sortWithinPartitions(*key, position)
-            .select(
-                F.when(starts_part, self.part_file(path, F.col("_part"))).alias("path"),
-                self.file_format.render_row(rows.select(*layout.columns).schema).alias("text"),
-            )
+            .select(F.when(starts_part, path), self.file_format.render_row(rows.select(*columns).schema))
         )
-        return write_files(pieces, folder, partial(self.file_format.write, list(layout.headers.values())))
+        if replacing is not None:
+            before, now = (each.where(starts_part).select(*key, position) for each in (replacing, rows))
+            pieces = pieces.union(before.subtract(now).select(path, F.lit("")))
+        headers = list(documents.layout.headers.values())
+        return write_files(pieces.toDF("path", "text"), folder, partial(self.file_format.write, headers))
 
-    def part_number(self, position: Column | str) -> Column:
+    def part_number(self, position: str) -> Column:
         """The part, from 1, that holds the row at ``position``."""
-        return F.ceil(as_column(position) / self.part_rows)
+        return F.ceil(F.col(position) / self.part_rows)
 
     def part_file(self, path: Column, part: Column) -> Column:
         """The file of one part: ``<path>.csv``, then ``<path>~part-2.csv`` and so on."""

@@ -10,7 +10,7 @@ from loadbay.jobs import publish
 from loadbay.layouts import AWB30, COD_PICK_LIST, MANIFEST, Layout
 from loadbay.plans.manifests import courier_manifests
 from loadbay.plans.pick_lists import pick_lists
-from loadbay.sinks.documents import DocumentWriter
+from loadbay.sinks.documents import Documents, DocumentWriter
 from loadbay.sinks.files import write_files
 from loadbay.sinks.formats import FORMATS
 from loadbay.sources.documents import read_documents
@@ -37,15 +37,20 @@ def test_pick_lists_use_the_exports_headers():
     assert headers[13:] == ["EmailDest", "Ramburs curier", "Serviciu curier"]
 
 
-def test_a_long_document_is_written_in_numbered_parts(either, tmp_path):
+def test_a_long_document_is_written_in_parts_and_a_shorter_one_empties_the_rest(either, tmp_path):
+    def numbers():
+        return {name: [int(row[0]) for row in rows[1:]] for name, rows in documents_in(tmp_path).items()}
+
     rows = either.range(1, 26).selectExpr("id AS n", "'x' AS text").orderBy(F.rand(1))
-    assert DocumentWriter(part_rows=10).write(rows, str(tmp_path), SIMPLE, ["text"], F.lit("long"), "n") == 3
-    numbers = {name: [int(row[0]) for row in rows[1:]] for name, rows in documents_in(tmp_path).items()}
-    assert numbers == {
+    writer, documents = DocumentWriter(part_rows=10), Documents(SIMPLE, ["text"], F.lit("long"), "n")
+    assert writer.write(rows, documents, str(tmp_path)) == 3
+    assert numbers() == {
         "long.csv": list(range(1, 11)),
         "long~part-2.csv": list(range(11, 21)),
         "long~part-3.csv": list(range(21, 26)),
     }
+    writer.write(rows.where("n <= 11"), documents, str(tmp_path), replacing=rows)
+    assert numbers() == {"long.csv": list(range(1, 11)), "long~part-2.csv": [11], "long~part-3.csv": []}
 
 
 def test_a_workbook_holds_numbers_as_numbers_and_everything_else_as_text(spark, tmp_path):
@@ -53,7 +58,7 @@ def test_a_workbook_holds_numbers_as_numbers_and_everything_else_as_text(spark,
     cells = [(n, text, Decimal("1.50")) for n, text in enumerate(texts, 1)]
     rows = spark.createDataFrame(cells, "n long, text string, cod decimal(18,2)")
     layout = Layout("priced", {**SIMPLE.headers, "cod": "Cash & more"})
-    DocumentWriter(FORMATS["xlsx"]).write(rows, str(tmp_path), layout, ["cod"], F.lit("book"), "n")
+    DocumentWriter(FORMATS["xlsx"]).write(rows, Documents(layout, ["cod"], F.lit("book"), "n"), str(tmp_path))
 
     with zipfile.ZipFile(tmp_path / "book.xlsx") as book:
         parts = {name: ElementTree.fromstring(book.read(name)) for name in book.namelist()}

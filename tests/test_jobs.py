@@ -63,6 +63,15 @@ def test_consolidating_again_replaces_the_document_of_a_corrected_export(spark,
     assert len(written["old.csv"][0]) == 13
 
 
+def test_dispatching_again_empties_the_pick_list_of_a_withdrawn_order(spark, tmp_path):
+    for rows in (ROWS, ROWS[1:2]):
+        input_dir = deliver(tmp_path / "in", {"a.csv": csv_text(COMMON37, rows)})
+        index = folder_runs.dispatch_folder(spark, input_dir, str(tmp_path / "out"), "7")
+    n_rows = {path: len(rows) - 1 for path, rows in documents_in(tmp_path / "out" / "7").items()}
+    assert n_rows == {"manifests/a.csv": 1, "pick_lists/a/nr. 10.csv": 1, "pick_lists/a/nr. 9.csv": 0}
+    assert values(index, "path") == ["manifests/a.csv", "pick_lists/a/nr. 10.csv"]
+
+
 def test_notes_can_be_written_for_one_order(spark, tmp_path):
     notes = folder_runs.write_folder_notes(spark, deliver(tmp_path / "in", FILES), str(tmp_path / "out"), "7", "nr. 10")
     assert values(notes, "source_file note") == [("day/a.csv", "(1bax.x lapte - )")]

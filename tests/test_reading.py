@@ -95,3 +95,9 @@ def test_records_survive_a_change_of_split_size_between_the_two_passes(spark, tm
     exports = DropFolder(session, deliver(tmp_path, {"a.csv": content})).read()
     session.conf.set("spark.sql.files.maxPartitionBytes", "900")
     assert values(accepted_lines(parse_records(exports)), "line_seq qty") == [(n, n) for n in range(1, 100)]
+
+
+def test_bytes_that_are_not_utf8_spoil_only_their_own_character(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(csv_text(WAREHOUSE13, [{"city": "Târg", "qty": 2}]).encode("latin-1"))
+    lines = accepted_lines(parse_records(DropFolder(spark, str(tmp_path)).read()))
+    assert values(lines, "city qty") == [("T\ufffdrg", 2)]
