@@ -28,6 +28,8 @@ from loadbay.operators.sizing import lookup_table
 from loadbay.workspace import checkpoint, stage, staging
 
 _CUTS = "cuts array<struct<slack: bigint, signatures: array<bigint>>>"
+# A set has at most one cut for each bit of a hash.
+_MAX_CUTS = 64
 _BLOCK_SHINGLES = 1_000_000
 
 
@@ -72,16 +74,14 @@ def drop_near_duplicates(
 def _classify(documents: DataFrame, shingling: Shingling, n_fragments: int, block_sets: int) -> DataFrame:
     """The result of ``similarity_classes``, with each row's ``text_id`` and ``class_id``."""
     texts = documents.select("doc_id", fingerprint(whole_text()).alias("text_id"), whole_text())
-    texts = texts.withColumn("text_hash", F.xxhash64("text_id"))
     with staging(documents.sparkSession):
-        screened = stage(_screen(texts.select("text_hash", "text"), shingling), "screened")
-        suspects = texts.join(lookup_table(screened.where("suspect").select("text_hash")), "text_hash", "left_semi")
-        cut = stage(_cut(suspects.select("text_id", "text").dropDuplicates(["text_id"]), shingling, n_fragments), "cut")
-        known = stage(
-            screened.join(cut.select(F.xxhash64("text_id").alias("text_hash"), "set_id"), "text_hash", "left"), "known"
-        )
-        members = texts.drop("text").join(known, "text_hash", "left").fillna(0, ["n_shingles"])
-        members = stage(members.withColumn("set_id", F.coalesce("set_id", "text_id")), "members")
+        rows = stage(texts.select("doc_id", "text_id", F.xxhash64("text_id").alias("text_hash")), "rows")
+        rows = stage(rows.join(stage(_loners(texts, shingling), "loners"), "text_hash", "left"), "screened")
+        loners, suspects = rows.where("n_shingles IS NOT NULL"), rows.where("n_shingles IS NULL")
+        wanted = texts.drop("doc_id").join(lookup_table(suspects.select("text_id").distinct()), "text_id", "left_semi")
+        cut = stage(_cut(wanted.dropDuplicates(["text_id"]), shingling, n_fragments), "cut")
+        members = suspects.select("text_id", "doc_id").join(cut.select("text_id", "n_shingles", "set_id"), "text_id")
+        members = members.union(loners.select("text_id", "doc_id", "n_shingles", F.col("text_id").alias("set_id")))
         copies = stage(
             members.groupBy("set_id").agg(F.count("*").alias("n_copies"), F.min("doc_id").alias("first")), "copies"
         )
@@ -105,31 +105,42 @@ def _classify(documents: DataFrame, shingling: Shingling, n_fragments: int, bloc
         )
 
 
-def _screen(texts: DataFrame, shingling: Shingling) -> DataFrame:
-    """``n_shingles`` of each ``text_hash`` with words, and whether it is a ``suspect`` of linking to another."""
+def _loners(texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """``text_hash`` and ``n_shingles`` of the texts that, in each cut, have more segments of their own than slack.
+
+    This is the one shuffle that grows with all words, so a signature carries only a ``doc_id`` and a cut number.
+    The rest rides on one extra row per cut, whose signature is the text's hash. A repeated id proves nothing.
+    """
 
     def cut(chunk: pa.Array) -> dict:
         sets = list(shingling.sets(chunk))
-        return {
-            "n_shingles": [len(shingles) for shingles in sets],
-            "cuts": [shingling.cuts(shingles) for shingles in sets],
-        }
+        return {"n_shingles": list(map(len, sets)), "cuts": list(map(shingling.cuts, sets))}
 
-    cuts = map_texts(texts, cut, f"n_shingles bigint, {_CUTS}").select("text_hash", "n_shingles", F.inline("cuts"))
-    # One more signature, which no other text can have, keeps a cut in the count even if all its segments are shared.
-    signature = F.explode(F.array_append("signatures", F.xxhash64("text_hash", "slack")))
-    return (
-        cuts.withColumn("signature", signature)
-        .groupBy("signature")
-        .agg(
-            F.max("text_hash").alias("last"),
-            *(F.min(name).alias(name) for name in ("text_hash", "n_shingles", "slack")),
-        )
-        .where("text_hash = last")
-        .groupBy("text_hash", "n_shingles", "slack")
-        .agg(F.expr("count(*) - 1 AS n_own"))
-        .groupBy("text_hash")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.expr("any(n_own <= slack) AS suspect"))
+    cuts = map_texts(texts, cut, f"n_shingles bigint, {_CUTS}").selectExpr(
+        "doc_id", "text_id", "n_shingles", "size(cuts) AS n_cuts", "posexplode(cuts) AS (cut_no, cut)"
+    )
+    signatures = cuts.selectExpr(
+        "doc_id",
+        f"n_cuts * {_MAX_CUTS} + cut_no AS cut",
+        "n_shingles",
+        "cut.slack",
+        "posexplode(concat(array(xxhash64(text_id) ^ cut_no), cut.signatures)) AS (place, signature)",
+    )
+    held_once = signatures.groupBy("signature").agg(
+        F.expr("min(doc_id) AS doc_id"),
+        F.expr("min(cut) AS cut"),
+        F.expr("min(if(place = 0, n_shingles, 0)) AS n_shingles"),
+        F.expr("min(if(place = 0, slack, 0)) AS slack"),
+        F.expr("count(*) = 1 AS is_own"),
+    )
+    proven = held_once.where("is_own").groupBy("doc_id", "cut").agg(
+        F.expr(f"max(if(n_shingles > 0, signature, NULL)) ^ (cut % {_MAX_CUTS}) AS text_hash"),
+        F.expr("max(n_shingles) AS n_shingles"),
+        F.expr("count_if(n_shingles > 0) = 1 AND count(*) - 1 > max(slack) AS is_proven"),
+    )
+    in_all_cuts = F.expr(f"count(*) = max(cut DIV {_MAX_CUTS}) AS is_loner")
+    return proven.where("is_proven").groupBy("text_hash", "n_shingles").agg(in_all_cuts).where("is_loner").drop(
+        "is_loner"
     )
 
 

@@ -47,6 +47,18 @@ def test_the_threshold_itself_links_at_every_size(spark):
     assert values(result, "n_links", "doc_id") == [1, 1, 0, 0] * 39
 
 
+def test_texts_that_share_an_id_do_not_vouch_for_each_other(spark):
+    one, other = (prose(random.Random(seed), 200) for seed in (1, 2))
+    rows = [(1, one), (1, other), (2, f"{one} end"), (None, f"{other} end"), (None, other[::-1])]
+    assert values(similarity_classes(documents_of(spark, rows)), "doc_id n_links") == [
+        (None, 0),
+        (None, 1),
+        (1, 1),
+        (1, 1),
+        (2, 1),
+    ]
+
+
 def test_odd_rows(strained):
     long_text = " ".join(f"w{number}" for number in range(100_004))
     rows = [(1, None), (2, " \n"), (2, " \n"), (3, "A b"), (4, "a\tB "), (None, "a b"), (5, "É"), (6, "é"), (6, "é")]
