@@ -7,7 +7,7 @@ edges never grows, and a chain of any length collapses in about logarithmically
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.sliced_window import SlicedWindow
+from loadbay.operators.sizing import shuffled
 from loadbay.workspace import checkpoint
 
 
@@ -32,9 +32,12 @@ def _as_links(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
-    """Add the smallest of a node and its neighbours. A node with very many of them is sliced."""
-    lowest = F.min(F.least("node", "neighbour"))
-    return SlicedWindow.over(links, ["node"], ["neighbour"]).totals(lowest=lowest).rows
+    """Add the smallest of a node and its neighbours.
+
+    The minima are combined before the shuffle, and stored so that the join can split a node with very many links.
+    """
+    lowest = checkpoint(links.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("lowest")))
+    return links.join(shuffled(lowest), "node")
 
 
 def _are_stars(links: DataFrame) -> bool:
