@@ -20,7 +20,10 @@ from loadbay.workspace import checkpoint
 
 @dataclass(frozen=True)
 class Mix:
-    """The ``stream`` has a row per draw: ``position`` from 1, ``doc_id``, ``source``, ``epoch``, ``size``, ``finish``."""
+    """A mix of sources.
+
+    Its ``stream`` has a row per draw: ``position`` from 1, ``doc_id``, ``source``, ``epoch``, ``size`` and ``finish``.
+    """
 
     sized: DataFrame
     targets: DataFrame
