@@ -1,72 +1,71 @@
-"""Dividing the products among warehouse zones."""
+"""Dividing the products among warehouse zones, by moves over the table of products that share orders."""
+
+from itertools import count
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.layouts import ORDER_KEY
-from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.baskets import Baskets
-from loadbay.workspace import checkpoint
+from loadbay.workspace import checkpoint, stage
 
-FAST_MOVERS = 512
-_MAX_SWEEPS = 20
+_UNPLACED = 0
+_SETTLING_STEPS = 2
 
 
-def assign_zones(
-    lines: DataFrame, n_zones: int = 6, imbalance: float = 0.1, fast_movers: int = FAST_MOVERS
-) -> DataFrame:
+def assign_zones(lines: DataFrame, n_zones: int = 6, imbalance: float = 0.1) -> DataFrame:
     """Each product's ``zone``, from 1, such that orders visit few zones and the zones share the ``picks``.
 
-    Spark counts how often the ``fast_movers`` share an order. That table has a fixed size, and from it they
-    are placed beside their companions, no zone getting over ``imbalance`` more than its share of the picks
-    unless a product is too big for that. All other products queue by the zone they are most often ordered
-    with, and fill the room that is left in that order.
+    One rule places every product: it goes to the zone with room that it shares most orders with beyond chance.
+    No zone gets over ``imbalance`` more than its share of the picks, unless a product fits nowhere. Products
+    enter busiest first, twice as many in each step. Those already placed may move again, in turns only to
+    higher and only to lower zones, or two companions would just swap places.
     """
     baskets = Baskets.of(lines)
-    is_fast = f"item < {fast_movers}"
-    picks = baskets.products.where(is_fast).select("item", "n_picks").toArrow().sort_by("item")["n_picks"].to_numpy()
-    a, b, n_both = (column.to_numpy() for column in baskets.pairs(among=is_fast).toArrow().columns)
-    together = np.zeros((len(picks), len(picks)))
-    together[a, b] = together[b, a] = n_both
-    zones = _place(together, picks, n_zones, capacity=(1 + imbalance) * picks.sum() / n_zones)
+    both_ways = "inline(array(struct(item_a AS item, item_b AS other), struct(item_b AS item, item_a AS other)))"
+    pairs = checkpoint(baskets.pairs(among="true").selectExpr(both_ways, "n_both"))
+    degrees = pairs.groupBy("item").agg(F.sum("n_both").alias("degree"))
+    products = checkpoint(
+        degrees.join(baskets.products, "item", "right").fillna(0).withColumn("zone", F.lit(_UNPLACED))
+    )
+    n_settled = 0
+    for step in count():
+        totals = {zone: rest for zone, *rest in products.groupBy("zone").sum("n_picks", "degree").collect()}
+        n_settled += _UNPLACED not in totals
+        if not totals or n_settled > _SETTLING_STEPS:
+            return products.selectExpr("product", "bigint(zone) AS zone", "n_picks AS picks")
+        options = _options(products.where(f"item < pow(2, {step})"), totals, n_zones, imbalance)
+        allowed = options.where(f"zone = {_UNPLACED} OR wanted {'<=' if step % 2 else '>='} zone")
+        moves = _admitted(_wishes(allowed, products, pairs))
+        moved = products.join(moves, "item", "left").withColumn("zone", F.coalesce("wanted", "zone"))
+        products = stage(moved.drop("wanted"), "zones")
+
 
-    all_picks = baskets.picks.count()
-    room = np.maximum(all_picks / n_zones - np.bincount(zones, picks, n_zones), 0)
-    slow_picks_up_to = np.cumsum(room)[:-1] * (all_picks - picks.sum()) / max(room.sum(), 1e-9)
-    slow_zone = F.size(F.filter(F.lit(slow_picks_up_to), lambda end: end <= F.col("slow_picks_before")))
-    products = baskets.products.withColumn("fast_zone", F.get(F.lit(zones), F.expr("int(item)")))
-    queue = checkpoint(products.join(_favourite_zones(baskets.picks.join(products, "product")), "product", "left"))
-    return (
-        SlicedWindow.over(queue, [], ["favourite", "item"])
-        .sum_before("slow_picks_before", F.expr(f"if({is_fast}, 0, n_picks)"))
-        .rows.withColumn("zone", F.coalesce("fast_zone", slow_zone) + 1)
-        .selectExpr("product", "bigint(zone) AS zone", "n_picks AS picks", f"{is_fast} AS is_fast_mover")
+def _options(movers: DataFrame, totals: dict[int, list[int]], n_zones: int, imbalance: float) -> DataFrame:
+    """Each mover with each zone as ``wanted``: the ``room`` there without it, and the pairs ``expected`` by chance."""
+    all_picks, all_pairs = map(sum, zip(*totals.values()))
+    loads, degrees = (F.lit(list(own)) for own in zip(*(totals.get(zone, (0, 0)) for zone in range(n_zones + 1))))
+    wanted = F.col("wanted")
+    is_there = (F.col("zone") == wanted).cast("int")
+    return movers.withColumn("wanted", F.expr(f"explode(sequence(1, {n_zones}))")).withColumns(
+        {
+            "room": (1 + imbalance) * all_picks / n_zones - loads[wanted] + is_there * F.col("n_picks"),
+            "expected": F.col("degree") / max(all_pairs, 1) * (degrees[wanted] - is_there * F.col("degree")),
+        }
     )
 
 
-def _favourite_zones(picks: DataFrame) -> DataFrame:
-    """For each product without a zone yet, the zone that the orders containing it visit most."""
-    visits = picks.where("fast_zone IS NOT NULL").select(*ORDER_KEY, "fast_zone").distinct()
-    slow_picks = picks.where("fast_zone IS NULL").select(*ORDER_KEY, "product")
-    favourite = F.mode("fast_zone", deterministic=True).alias("favourite")
-    return slow_picks.join(shuffled(visits), list(ORDER_KEY)).groupBy("product").agg(favourite)
+def _wishes(options: DataFrame, products: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The best option of each product that would rather be elsewhere. Where nothing fits, it is the emptiest zone."""
+    companions = pairs.join(products.selectExpr("item AS other", "zone AS wanted"), "other")
+    together = companions.groupBy("item", "wanted").agg(F.sum("n_both").alias("n_together"))
+    pull = F.expr("if(n_picks <= room OR wanted = zone, coalesce(n_together, 0) - expected, NULL)")
+    best = F.max(F.struct(pull, F.col("wanted") == F.col("zone"), "room", "wanted")).alias("best")
+    chosen = options.join(together, ["item", "wanted"], "left").groupBy("item", "zone", "n_picks").agg(best)
+    return checkpoint(chosen.where("best.wanted != zone").select("item", "n_picks", "best.wanted", "best.room"))
 
 
-def _place(together: np.ndarray, picks: np.ndarray, n_zones: int, capacity: float) -> np.ndarray:
-    """Move products, busiest first, to the zone with room that they share most orders with beyond chance."""
-    degrees = together.sum(axis=1)
-    attraction = together - np.outer(degrees, degrees) / max(degrees.sum(), 1)
-    np.fill_diagonal(attraction, 0)
-    membership = np.zeros((len(picks), n_zones))
-    for _ in range(_MAX_SWEEPS):
-        before = membership.copy()
-        for product, n_picks in enumerate(picks):
-            membership[product] = 0
-            loads, pull = picks @ membership, attraction[product] @ membership
-            pull[loads + n_picks > capacity] = -np.inf
-            membership[product, np.lexsort((loads, -pull))[0]] = 1
-        if np.array_equal(before, membership):
-            break
-    return membership.argmax(axis=1)
+def _admitted(wishes: DataFrame) -> DataFrame:
+    """Each zone takes the busiest product that wants to come, and the following ones while they fit."""
+    queued = SlicedWindow.over(wishes, ["wanted"], ["item"]).sum_before("picks_before", "n_picks").rows
+    return queued.where("picks_before = 0 OR picks_before + n_picks <= room").select("item", "wanted")
