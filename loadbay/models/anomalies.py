@@ -18,7 +18,9 @@ MEASURES = {
     "amount": "ln(if(cod_account <= 0, 0.01D, cod_account) / usual_amount)",
 }
 
-# A recipient's habits start from those of everyone, counted as so many orders.
+# With fewer orders than this, an odd one would be its own quartile.
+_FEW_ORDERS = 5
+# How much a recipient's orders vary starts from how everyone's do, counted as so many orders.
 _PRIOR_ORDERS = 3
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_RANGE = 1.349
@@ -32,8 +34,10 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     Weight and amount are taken relative to what the order's contents usually weigh and cost.
 
     A score is a distance from the recipient's usual in standard deviations, estimated from quartiles so
-    that the odd orders do not hide themselves. The reasons are ``<measure>_high``, ``<measure>_low`` and
-    ``unfamiliar_products``: far more products that the recipient orders nowhere else than is like them.
+    that the odd orders do not hide themselves. In a short history it is the distance to the recipient's most
+    similar other order, and everyone's usual counts only until there are two of those. The reasons are
+    ``<measure>_high``, ``<measure>_low`` and ``unfamiliar_products``: far more products that the recipient orders
+    nowhere else than is like them.
     """
     headers = order_headers(lines, ["recipient", "weight_g", "cod_account"], cases=F.expr("sum(greatest(qty, 0))"))
     orders = checkpoint(
@@ -43,7 +47,7 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
         .withColumns({f"log_{name}": F.expr(formula) for name, formula in MEASURES.items()})
     )
     everyone = _habits(orders, []).first()
-    habits = lookup_table(_habits(orders, ["recipient"]))
+    habits = lookup_table(_habits(orders, ["recipient"]).join(_short_histories(orders), "recipient", "left"))
     scores = [_deviation(name, everyone[f"quartiles_{name}"]) for name in MEASURES if everyone[f"n_{name}"]]
     scores.append(_novelty((everyone.all_unfamiliar + 1) / (everyone.all_products + 2)))
     return (
@@ -102,18 +106,27 @@ def _habits(orders: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _short_histories(orders: DataFrame) -> DataFrame:
+    """The whole ``history`` of each recipient with few order ids. An order exported again is in it once."""
+    once = orders.groupBy("recipient", "order_id").agg(*(F.min(f"log_{name}").alias(name) for name in MEASURES))
+    few = once.groupBy("recipient").count().where(f"count < {_FEW_ORDERS}")
+    history = F.collect_list(F.struct("order_id", *MEASURES)).alias("history")
+    return once.join(lookup_table(few), "recipient", "left_semi").groupBy("recipient").agg(history)
+
+
 def _deviation(measure: str, overall: Sequence[float]) -> str:
-    """SQL for how far a measure lies from the recipient's median, and in which direction."""
-    own, n = f"quartiles_{measure}", f"n_{measure}"
-    # With fewer than five orders an odd one would be its own quartile.
-    low, middle, high = (
-        f"if({n} < 5, {prior}D, ({n} * {own}[{i}] + {_PRIOR_ORDERS * prior}D) / ({n} + {_PRIOR_ORDERS}))"
-        for i, prior in enumerate(overall)
-    )
-    spread = f"greatest(({high} - {low}) / {_QUARTILE_RANGE}, {_LEAST_SPREAD})"
+    """SQL for how far a measure lies from the recipient's usual, and in which direction."""
+    value, own, n = f"log_{measure}", f"quartiles_{measure}", f"n_{measure}"
+    low, middle, high = overall
+    others = f"filter(history, other -> other.order_id != order_id AND other.{measure} IS NOT NULL).{measure}"
+    known = f"if(size({others}) < 2, array_append({others}, {middle}D), {others})"
+    nearest = f"array_min(transform({known}, usual -> struct(abs(usual - {value}) AS distance, usual AS usual))).usual"
+    usual = f"CASE WHEN history IS NOT NULL THEN {nearest} WHEN {n} < 3 THEN {middle}D ELSE {own}[1] END"
+    weight = f"if(history IS NULL AND {n} >= {_FEW_ORDERS}, {n}, 0)"
+    width = f"({weight} * ({own}[2] - {own}[0]) + {_PRIOR_ORDERS * (high - low)}D) / ({weight} + {_PRIOR_ORDERS})"
     return (
-        f"struct(abs(log_{measure} - {middle}) / {spread} AS score, "
-        f"if(log_{measure} > {middle}, '{measure}_high', '{measure}_low') AS reason)"
+        f"struct(abs({value} - {usual}) / greatest({width} / {_QUARTILE_RANGE}, {_LEAST_SPREAD}) AS score, "
+        f"if({value} > {usual}, '{measure}_high', '{measure}_low') AS reason)"
     )
 
 

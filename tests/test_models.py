@@ -185,10 +185,9 @@ def test_lines_from_the_cutoff_on_do_not_change_a_prediction(spark, data_root, m
     assert_same_table(*(model(given, DEFAULT_CUTOFF).drop(*outcomes).toArrow() for given in (lines, earlier)))
 
 
-@pytest.mark.parametrize("fast_movers", [zones.FAST_MOVERS, 60])
-def test_zones_are_balanced_and_save_visits_on_later_orders(spark, large_dir, history, fast_movers):
+def test_zones_are_balanced_and_save_visits_on_later_orders(spark, large_dir, history):
     earlier = tables.order_lines(spark, large_dir).where(F.col("exported_at") < DEFAULT_CUTOFF)
-    found = zones.assign_zones(earlier, fast_movers=fast_movers).toPandas().set_index("product")
+    found = zones.assign_zones(earlier).toPandas().set_index("product")
     picks = history.dropna(subset=["order_id", "item"])
     loads = found.groupby("zone").picks.sum()
     assert sorted(found.index) == sorted(set(picks.query("day < 0").item))
@@ -209,6 +208,28 @@ def test_products_that_are_always_ordered_together_share_a_zone(spark):
     assert found in ([1, 2] * 3, [2, 1] * 3)
 
 
+def test_rare_companions_share_a_zone_however_many_busier_products_there_are(spark):
+    busy = [{"order_id": f"{n}-{again}", "sku": f"busy{n}"} for n in range(600) for again in range(3)]
+    rare = [{"order_id": f"pair {n}", "sku": f"{side}{n:02}"} for n in range(30) for side in "XY"]
+    zone_of = dict(values(zones.assign_zones(lines_of(spark, busy + rare)), "product zone"))
+    assert len(zone_of) == 660
+    assert [zone_of[f"X{n:02}"] for n in range(30)] == [zone_of[f"Y{n:02}"] for n in range(30)]
+
+
+@pytest.mark.parametrize(
+    "quantities, flagged", [
+        ([90] * 4, []),
+        ([90, 9000, 90, 90], [9000]),
+        ([90] * 4 + [9000], [9000]),
+        ([90, 90, 2], [2]),
+    ]
+)
+def test_a_short_history_counts_more_than_what_others_order(spark, quantities, flagged):
+    rows = [{"order_id": f"s{n}", "recipient": "small", "sku": "A", "qty": 2 + n % 2} for n in range(40)]
+    rows += [{"order_id": f"n{n}", "recipient": "new", "sku": "A", "qty": qty} for n, qty in enumerate(quantities)]
+    assert values(anomalies.unusual_orders(lines_of(spark, rows)), "cases") == flagged
+
+
 def test_orders_are_judged_by_their_own_recipients_habits(spark):
     def order(name, recipient, qty, skus="A", grams=5000, price=100):
         totals = {"weight_g": qty * len(skus) * grams, "cod_account": Decimal(qty * len(skus) * price)}
