@@ -25,10 +25,15 @@ ACCENTED_LETTERS = (
     ("ț", "t", "\u0326\u0327"),
 )
 
-_NUMBER = r"([0-9]+[a-z]?(?: ?[-/] ?[0-9]+[a-z]?)?(?: ?bis)?)(?![\p{L}0-9])"
+_NUMBER = r"([0-9]+(?:[a-z]| [a-z](?=,|\z))?(?: ?[-/] ?[0-9]+[a-z]?)?(?: ?bis)?)(?![\p{L}0-9])"
 # Three groups: street, house number, directions. Without "nr.", the number ends the first phrase.
 _WITH_MARKED_NUMBER = rf"(?i)\A(.*?)[ ,]*\b(?:nr|num[aăĂ]r(?:ul)?)\.? ?{_NUMBER}[ ,;]*(.*)\z"
-_WITH_BARE_NUMBER = rf"(?i)\A([^,]*?)(?:,? {_NUMBER})?(?: ?, ?(.*))?\z"
+# A year straight after the name belongs to it, as in "Bd. 1 Decembrie 1918".
+_WITH_BARE_NUMBER = rf"(?i)\A([^,]*?)(?:(?:, | (?!(?:1[0-9]|20)[0-9][0-9]\b)){_NUMBER})?(?: ?, ?(.*))?\z"
+
+# Words for the parts of a building or a site, whose numbers and letters are not the house number.
+UNIT_WORDS = ("bl", "bloc", "sc", "scara", "et", "etaj", "ap", "apartament", "hala", "corp", "poarta", "km", "sector")
+_UNIT = rf"""(?i)[ ,;]+(?:(?:{"|".join(UNIT_WORDS)})[. ]*(?:nr\b|-?[0-9]|(?<=[. ])"?[a-z][0-9]*\b)|parter\b)"""
 
 
 def tidy_address(text: Column | str) -> Column:
@@ -41,23 +46,30 @@ def tidy_address(text: Column | str) -> Column:
 
 
 def spelling_key(text: Column | str) -> Column:
-    """What the spellings of a name have in common: its letters and digits, lowered and without accents."""
-    return F.regexp_replace(F.translate(F.lower(text), "ăâîșțşţ", "aaistst"), r"[^\p{L}0-9]+", "")
+    """What the spellings of a name have in common: its letters, lowered and without accents, and its numbers.
+
+    Numbers stay whole, with their signs and separators, so "1-2", "1,2" and "12" all differ.
+    """
+    plain = F.translate(F.lower(text), "ăâîșțşţ", "aaistst")
+    return F.array_join(F.regexp_extract_all(plain, F.lit(r"\p{L}+|-?[0-9]+(?:[^\p{L}0-9]++[0-9]++)*+"), 0), "")
 
 
 def address_parts(tidy: Column | str) -> tuple[Column, Column, Column]:
-    """The street, house number and directions of a tidy address; each is null if absent."""
-    is_marked = F.regexp_like(tidy, F.lit(_WITH_MARKED_NUMBER))
-    street, number, directions = (
-        F.nullif(
-            F.when(is_marked, F.regexp_extract(tidy, _WITH_MARKED_NUMBER, group)).otherwise(
-                F.regexp_extract(tidy, _WITH_BARE_NUMBER, group)
-            ),
-            F.lit(""),
+    """The street, house number and directions of a tidy address; each is null if absent.
+
+    Street and number end before the first unit word at the latest.
+    """
+    front = F.split(tidy, _UNIT, 2)[0]
+    is_marked = F.regexp_like(front, F.lit(_WITH_MARKED_NUMBER))
+    street, number, remark = (
+        F.when(is_marked, F.regexp_extract(front, _WITH_MARKED_NUMBER, group)).otherwise(
+            F.regexp_extract(front, _WITH_BARE_NUMBER, group)
         )
         for group in (1, 2, 3)
     )
-    return street, F.regexp_replace(F.upper(F.replace(number, F.lit(" "))), "BIS$", " bis"), directions
+    number = F.regexp_replace(F.upper(F.replace(number, F.lit(" "))), "BIS$", " bis")
+    directions = F.ltrim(F.concat(remark, F.substr(tidy, F.length(front) + 1)), F.lit(" ,;"))
+    return tuple(F.nullif(part, F.lit("")) for part in (street, number, directions))
 
 
 def street_parts(street: Column | str) -> tuple[Column, Column]:

@@ -67,7 +67,7 @@ def standard_addresses(lines: DataFrame) -> DataFrame:
         .withColumns({"kind": kind, "name": name, "town": F.struct(spelling_key("county"), spelling_key("city"))})
     )
     parts = _with_best_spelling(parts, "name", within=["town"])
-    parts = _with_best_spelling(parts, "directions", within=[])
+    parts = _with_best_spelling(parts, "directions", within=["town", "name", "number"])
     return parts.selectExpr(
         *PLACE_COLUMNS,
         "n_orders",

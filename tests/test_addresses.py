@@ -1,5 +1,7 @@
 """All names and addresses here are made up."""
 
+import re
+
 from loadbay.plans.addresses import clean_contacts, standard_addresses
 from loadbay.sources import tables
 from tests.comparison import assert_same_table
@@ -20,6 +22,12 @@ def test_addresses_are_split_into_street_number_and_directions(spark):
         " Str.Patru\nnr 7  hala 3 ": ("Strada Patru", "7", "hala 3", True),
         "Strajerilor, 4": ("Strajerilor", "4", None, True),
         "Aleea Cinci, langa moara": ("Aleea Cinci", None, "langa moara", False),
+        "Str. Morii 7 bl. A ap. 4": ("Strada Morii", "7", "bl. A ap. 4", True),
+        "Str. Morii 7, hala nr. 3": ("Strada Morii", "7", "hala nr. 3", True),
+        "Str. Morii sector 1": ("Strada Morii", None, "sector 1", False),
+        "Str. Poarta Alba 164 A": ("Strada Poarta Alba", "164A", None, True),
+        "Bd. 1 Decembrie 1918": ("Bulevardul 1 Decembrie 1918", None, None, False),
+        "Bd. 1 Decembrie 1918 66, et. -1": ("Bulevardul 1 Decembrie 1918", "66", "et. -1", True),
         "nr. 9": (None, "9", None, False),
         " ": (None, None, None, False),
     }
@@ -38,6 +46,22 @@ def test_spellings_of_one_address_get_one_standard_form(either):
     assert set(found.values()) == {("Șoseaua Țepeș, nr. 1, parter",)}
 
 
+def test_directions_that_differ_only_in_signs_stay_apart(spark):
+    directions = ["ap. 1-2", "ap. 12", "km 1,5", "km 15", "et. -1", "et. 1"]
+    expected = {f"Str. Morii nr. 7, {text}": (text,) for text in directions}
+    assert _standardised(spark, expected, "directions") == expected
+
+
+def test_standardising_never_changes_the_numbers_of_an_address(spark, data_root):
+    book = spark.read.parquet(f"{data_root}/sf0.01/address_book.parquet")
+    lines = book.selectExpr("*", "'book' AS source_file", "string(address_id) AS order_id", "address_id AS line_seq")
+    for written, standard in values(standard_addresses(lines), "address standard_address"):
+        before, after = (
+            re.findall(r"-?\d+(?:,\d+)?", re.sub(r"\s*-\s*", "-", text)) for text in (written, standard or "")
+        )
+        assert before == after, written
+
+
 def test_long_directions_are_kept_whole(spark):
     directions = "apoi la stanga, " * 500 + "poarta verde"
     assert list(_standardised(spark, [f"Str. Unu nr.1, {directions}"], "directions").values()) == [(directions,)]
