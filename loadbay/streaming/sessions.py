@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.aggregates import total
 from loadbay.functions.clock import HOUR_MICROS, period_number
 from loadbay.operators.sizing import byte_size, join_side, lookup_table
-from loadbay.sinks.store import Keys, Load, Store, Table
+from loadbay.sinks.store import Load, Store, Table
 from loadbay.streaming.runner import start_loads
 from loadbay.workspace import cached
 
@@ -26,7 +26,7 @@ VISITS = Table(
 SESSIONS = Table(
     "sessions",
     "recipient string, first_at timestamp, last_at timestamp, n_orders bigint, n_lines bigint, cases bigint",
-    key=("recipient", "first_at"),
+    key=("last_at", "recipient"),
 )
 
 
@@ -41,16 +41,27 @@ def _update_sessions(batch: DataFrame, load: Load, gap_hours: int) -> None:
     """Rebuild only the stretch of each recipient's history that the batch can reach."""
     new_visits = load.upsert(VISITS, _visits(batch).withColumn("batch", F.lit(load.number)))
     new_spans = _spans(new_visits, "exported_at", "exported_at")
-    reached = (
-        load.before.current(SESSIONS, Keys(new_spans, "recipient"))
-        .join(new_spans, "recipient")
-        .where(f"last_at >= since - INTERVAL {gap_hours} HOURS AND first_at <= until + INTERVAL {gap_hours} HOURS")
-    )
+    reached = sessions_in_reach(new_spans, load.before, gap_hours)
     spans = _spans(new_spans.union(reached.select("recipient", "first_at", "last_at")), "since", "until")
     with cached(reached), cached(spans), cached(_visits_within(spans, load.after)) as visits:
         load.replace(SESSIONS, reached, _sessions(visits, gap_hours))
 
 
+def sessions_in_reach(spans: DataFrame, store: Store, gap_hours: int) -> DataFrame:
+    """The stored sessions that lines of a ``recipient`` from ``since`` to ``until`` could continue or unite.
+
+    Sessions are stored in the order in which they end, so the scan skips all that ended too early.
+    """
+    n_bytes, earliest = spans.select(byte_size(), F.unix_micros(F.min("since"))).first()
+    horizon = F.timestamp_micros(F.lit((earliest or 0) - gap_hours * HOUR_MICROS))
+    return (
+        store.current(SESSIONS)
+        .where(F.col("last_at") >= horizon)
+        .join(join_side(spans, n_bytes), "recipient")
+        .where(f"last_at >= since - INTERVAL {gap_hours} HOURS AND first_at <= until + INTERVAL {gap_hours} HOURS")
+    )
+
+
 def _visits(lines: DataFrame) -> DataFrame:
     return (
         lines.dropna(subset=["order_id", "recipient"])
@@ -85,7 +96,7 @@ def _sessions(visits: DataFrame, gap_hours: int) -> DataFrame:
     )
     return (
         slotted.join(lookup_table(starts), ["recipient", "slot"])
-        .groupBy(*SESSIONS.key)
+        .groupBy("recipient", "first_at")
         .agg(
             F.max("exported_at").alias("last_at"),
             F.countDistinct("order_id").alias("n_orders"),
