@@ -16,7 +16,6 @@ from loadbay.sinks.formats import FORMATS
 from loadbay.sinks.store import Store
 from loadbay.sinks.tables import read_table
 from loadbay.sources import tables
-from loadbay.sources.drop_folder import ARRIVAL_OPTIONS
 from loadbay.streaming import boards, folder, overdue, sessions, shipments
 
 TABLE_UPDATES = {
@@ -31,6 +30,9 @@ LINE_STREAMS = {
     "recipient-sessions": sessions.track_recipient_sessions,
 }
 
+# A late file may keep its old modification time, and by default a stream would skip it after a week.
+_ARRIVAL_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "100000"}
+
 _ARGUMENTS = {
     "input_dir": {"help": "folder with the input, at any depth"},
     "output_dir": {"help": "folder for the results, apart from the input"},
@@ -42,6 +44,7 @@ _ARGUMENTS = {
     "--run-id": {"help": "repeat an id to redo that run (default: the time in epoch seconds)"},
     "--format": {"choices": FORMATS, "default": "csv", "help": "file format of the documents"},
     "--with-notes": {"action": "store_true", "help": "put each order's packing note on the manifest"},
+    "--with-cod": {"action": "store_true", "help": "put mailbox and cash on delivery on the pick lists"},
     "--order-id": {"help": "only this order"},
     "--interval": {"help": "keep running and look this often, such as '1 minute' (default: look once)"},
     "--save-to": {"help": "new folder for the result as Parquet (default: show its first rows)"},
@@ -51,7 +54,7 @@ _ARGUMENTS = {
 def _dispatch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write a pick list per order and a courier manifest per export."""
     index = folder_runs.dispatch_folder(
-        spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given)
+        spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given), given.with_cod
     )
     _report("written", index, "kind")
     _report_skipped(spark, folder_runs.run_folder(given.output_dir, given.run_id))
@@ -135,7 +138,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
-    "dispatch": (_dispatch, "input_dir output_dir --run-id --format --with-notes"),
+    "dispatch": (_dispatch, "input_dir output_dir --run-id --format --with-notes --with-cod"),
     "consolidate": (_consolidate, "input_dir output_dir --format"),
     "notes": (_notes, "input_dir output_dir --run-id --format --order-id"),
     "ingest": (_ingest, "input_dir output_dir"),
@@ -170,7 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _arriving(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.readStream.schema(tables.SCHEMAS[table]).options(**ARRIVAL_OPTIONS).parquet(literal(path))
+    return spark.readStream.schema(tables.SCHEMAS[table]).options(**_ARRIVAL_OPTIONS).parquet(literal(path))
 
 
 def _writer(given: argparse.Namespace) -> DocumentWriter:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 from py4j.java_collections import JavaArray
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -51,12 +51,15 @@ class Location:
         """Create an empty file. Returns false if the file was there already."""
         return self._fs.createNewFile(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     @contextmanager
     def temporary_folder(self) -> Iterator[None]:
         """Make this folder, which must be new, and remove it again at the end of the block."""
         if self.exists():
             raise FileExistsError(self.absolute_path)
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         try:
             yield
         finally:
@@ -68,20 +71,6 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The same as ``scan.inputFiles()``, but quick for many files."""
-    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
-
-
-def with_fixed_splits(scan: DataFrame) -> DataFrame:
-    """``scan`` planned once, so that every pass over it divides its files at the same bytes.
-
-    Spark otherwise sizes the splits anew for each query, by the executors it has at that moment.
-    """
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
-
-
 def _as_strings(spark: SparkSession, items: JavaArray) -> list[str]:
     """Fetch an array from the JVM in one call rather than one call per item."""
     joined = spark._jvm.scala.Predef.genericWrapArray(items).mkString("\n")

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.functions import as_column
 from loadbay.layouts import Layout
 
 # A comma, then either a quoted field's inside or a bare field. The quantifiers are possessive, so a field
@@ -22,15 +21,6 @@ def split_fields(record: Column | str) -> Column:
     return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
-def count_quotes(text: Column | str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-
-
-def without_carriage_return(line: Column | str) -> Column:
-    """A line without the carriage return that a CRLF ending leaves on it."""
-    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(as_column(line))
-
-
 def layout_name(header_fields: Column, layouts: Sequence[Layout]) -> Column:
     """The name of the layout with exactly these headers; null if there is none."""
     joined = F.array_join(header_fields, "\n")

@@ -13,14 +13,14 @@ from loadbay.operators.sizing import lookup_table
 from loadbay.sinks.store import Load, Store, Table
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import BAD_HEADER, accepted_lines, parse_records, rejections
-from loadbay.sources.records import Exports
+from loadbay.sources.records import UNREADABLE, Exports
 from loadbay.workspace import cached
 
 LINES = Table("lines", f"source_file string, line_seq bigint, layout string, {schema_of(EXPORT_COLUMNS)}")
 QUARANTINE = Table(
     "quarantine",
     "source_file string, record_no bigint, reason string, n_fields bigint, bad_column string, "
-    "bad_value string, content string",
+    "bad_value string, part_no bigint, content string",
 )
 LOG = Table(
     "log", "source_file string, status string, layout string, n_accepted bigint, n_rejected bigint, cases bigint"
@@ -44,7 +44,7 @@ def load_exports(exports: Exports, load: Load) -> None:
         rejected = load.append(QUARANTINE, rejections(exports, parsed))
     counts = (
         lines.selectExpr("source_file", "true AS is_accepted", "qty")
-        .union(rejected.selectExpr("source_file", "false", "0L"))
+        .union(rejected.where("part_no = 0").selectExpr("source_file", "false", "0L"))
         .groupBy("source_file")
         .agg(
             F.expr("count_if(is_accepted) AS n_accepted"),
@@ -55,7 +55,8 @@ def load_exports(exports: Exports, load: Load) -> None:
     is_loaded = f"layout IN {tuple(layout.name for layout in ORDER_LAYOUTS)}"
     log = exports.files.join(counts, "source_file", "left").selectExpr(
         "source_file",
-        f"CASE WHEN layout IS NULL THEN 'ignored' WHEN {is_loaded} THEN 'loaded' ELSE '{BAD_HEADER}' END status",
+        f"""CASE WHEN layout IS NULL THEN 'ignored' WHEN {is_loaded} THEN 'loaded'
+                 WHEN layout = '{UNREADABLE}' THEN layout ELSE '{BAD_HEADER}' END AS status""",
         f"if({is_loaded}, layout, NULL) AS layout",
         *(f"if({is_loaded}, coalesce({name}, 0), NULL) AS {name}" for name in counts.columns[1:]),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.file_names import file_name, time_in_name
-from loadbay.layouts import ORDER_LAYOUTS
+from loadbay.layouts import KNOWN_LAYOUTS, ORDER_LAYOUTS
 from loadbay.sources.parsing import with_fields
 from loadbay.sources.records import Exports
 
@@ -14,14 +14,18 @@ INFERRED_TYPES = ("empty", "integer", "float", "text")
 
 def file_inventory(exports: Exports, sizes: DataFrame) -> DataFrame:
     """Each CSV file with its layout, record count, size from ``sizes`` and the time in its name."""
-    files = exports.files.where("layout IS NOT NULL").join(sizes, "source_file", "left")
+    counts = exports.records.groupBy("source_file").agg(F.max("record_no").alias("n_records"))
+    files = exports.files.where("layout IS NOT NULL").join(sizes, "source_file", "left").join(
+        counts, "source_file", "left"
+    )
+    is_known = F.col("layout").isin([layout.name for layout in KNOWN_LAYOUTS])
     return files.withColumn("file_name", file_name("source_file")).select(
         "source_file",
         "file_name",
         time_in_name("file_name").alias("named_at"),
         F.expr("bigint(coalesce(n_bytes, 0)) AS n_bytes"),
         "layout",
-        "n_records",
+        F.when(is_known, F.coalesce("n_records", F.lit(0))).alias("n_records"),
     )
 
 

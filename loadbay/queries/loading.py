@@ -58,7 +58,8 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the files and records that cannot be loaded, with their content, and list their reasons."""
     exports = read_archive(tables.drop_files(spark, data_dir))
     rejected = rejections(exports, parse_records(exports))
-    return save_table(rejected, new_folder(spark, "quarantine"), ingest.QUARANTINE.name).drop("content")
+    stored = save_table(rejected, new_folder(spark, "quarantine"), ingest.QUARANTINE.name)
+    return stored.where("part_no = 0").drop("part_no", "content")
 
 
 QUARANTINE_BAD_RECORDS_SQL = f"""{WITH_EXPORTS}

@@ -9,7 +9,7 @@ never see half a file.
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -27,11 +27,19 @@ def concatenate(stream: pa.NativeFile, pieces: Iterable[bytes]) -> None:
     stream.writelines(pieces)
 
 
-def write_files(pieces: DataFrame, folder: str, encode: Encoder = concatenate) -> int:
+def write_files(
+    pieces: DataFrame,
+    folder: str,
+    encode: Encoder = concatenate,
+    locate: Callable[[str], str] = str,
+    sequels: str | None = None,
+) -> int:
     """Write pieces of ``text`` to files below ``folder``, and return the number of files.
 
     A piece with a ``path`` starts that file, and the pieces without one that follow it in its partition
-    continue it. They are streamed through ``encode``, so a file never has to fit in memory.
+    continue it. They are streamed through ``encode``, so a file never has to fit in memory. ``locate`` says
+    where a path is stored. ``sequels`` names a subfolder whose files ``<path>/1``, ``<path>/2`` and so on, written
+    before by other tasks, are further pieces.
     """
     uri = Location(pieces.sparkSession, folder).arrow_uri
 
@@ -39,14 +47,15 @@ def write_files(pieces: DataFrame, folder: str, encode: Encoder = concatenate) -
         filesystem, root = FileSystem.from_uri(uri)
         n_files, made = 0, None
         for path, chunks in groupby(_chunks(batches), key=itemgetter(0)):
-            target = posixpath.join(root, path)
+            target = posixpath.join(root, locate(path))
             parent = posixpath.dirname(target)
             if parent != made:
                 filesystem.create_dir(parent)
                 made = parent
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             with filesystem.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as stream:
-                encode(stream, map(itemgetter(1), chunks))
+                later = _numbered_files(filesystem, posixpath.join(root, sequels, path)) if sequels else ()
+                encode(stream, chain(map(itemgetter(1), chunks), later))
             filesystem.move(unfinished, target)
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
@@ -55,12 +64,20 @@ def write_files(pieces: DataFrame, folder: str, encode: Encoder = concatenate) -
     return written.selectExpr("coalesce(sum(n_files), 0)").first()[0]
 
 
+def _numbered_files(filesystem: FileSystem, folder: str) -> Iterator[bytes]:
+    for number in count(1):
+        if not filesystem.get_file_info(f"{folder}/{number}").is_file:
+            return
+        with filesystem.open_input_file(f"{folder}/{number}") as file:
+            yield file.read()
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """What each batch holds of each file, with the file's path."""
     path = None
     for batch in batches:
         paths, texts = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        starts = [row for row, new_path in enumerate(paths) if new_path or row == 0]
+        starts = [row for row, new_path in enumerate(paths) if new_path is not None or row == 0]
         for start, stop in pairwise([*starts, len(paths)]):
-            path = paths[start] or path
+            path = path if paths[start] is None else paths[start]
             yield path, b"".join(texts[start:stop])

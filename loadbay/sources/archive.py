@@ -1,51 +1,33 @@
 """An archived drop folder: a table with the ``source_file`` and ``content`` of each file."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import io
+
+from pyspark.sql import DataFrame
 
 from loadbay.filesystem import Location
-from loadbay.functions.file_names import is_export
+from loadbay.operators.sizing import lookup_table
 from loadbay.sinks.files import write_files
-from loadbay.sources.drop_folder import ESCAPED_NAMES_MARKER
-from loadbay.sources.records import BYTE_ORDER_MARK, Exports, assemble_exports
-
-# What a restored path must not contain, and the percent-escape that stands for it.
-_ESCAPES = (
-    ("%", "%25"),
-    (":", "%3A"),
-    (r"(?<![^/])/|/\z", "%2F"),
-    (r"(?<![^/])\.|\.(?=_COPYING_)", "%2E"),
-    ("(?<![^/])_", "%5F"),
-)
+from loadbay.sources.drop_folder import stored_path
+from loadbay.sources.records import Exports, read_records, recognise_files, whole_files
 
 
 def read_archive(archive: DataFrame) -> Exports:
     """Read the archived files where they are, with the same result as reading their folder."""
-    body = F.expr(
-        rf"substr(left(content, length(content) - int(endswith(content, '\n'))), "
-        f"1 + int(startswith(content, '{BYTE_ORDER_MARK}')))"
-    )
-    lines = (
-        archive.where(is_export("source_file"))
-        .select("source_file", F.octet_length("content").alias("n_bytes"), body.alias("body"))
-        .select("source_file", "n_bytes", F.posexplode(F.split("body", r"\n")).alias("position", "text"))
-        .withColumn("split", F.lit(0))
-    )
-    return assemble_exports(archive.select("source_file"), lines)
+    files = archive.selectExpr("source_file", "octet_length(content) AS n_bytes", "binary(content) AS content")
+    recognised = recognise_files(files, _open)
+    splits = files.join(lookup_table(whole_files(recognised)), "source_file")
+    return Exports(recognised.select("source_file", "layout"), read_records(splits, _open))
 
 
 def restore_folder(archive: DataFrame, folder: str) -> None:
     """Write the archived files below ``folder``, byte for byte, so that folder jobs can process them again.
 
-    A name that would be hidden, invalid or lead out of the folder is percent-escaped. A marker file tells
-    ``DropFolder`` to report the original names.
+    They keep their names. Only one that is no path or would lead out of the folder is escaped, in a way that
+    ``DropFolder`` undoes.
     """
-    Location(archive.sparkSession, f"{folder}/{ESCAPED_NAMES_MARKER}").touch()
-    write_files(archive.select(_escaped("source_file").alias("path"), F.col("content").alias("text")), folder)
+    Location(archive.sparkSession, folder).make_folder()
+    write_files(archive.selectExpr("source_file AS path", "content AS text"), folder, locate=stored_path)
 
 
-def _escaped(path: str) -> Column:
-    escaped = F.col(path)
-    for pattern, escape in _ESCAPES:
-        escaped = F.regexp_replace(escaped, pattern, escape)
-    return escaped
+def _open(file: dict) -> io.BytesIO:
+    return io.BytesIO(file["content"])

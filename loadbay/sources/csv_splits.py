@@ -1,0 +1,97 @@
+"""Finding the records in a byte range of a CSV file, inside a task.
+
+A quote opens a field only at the field's start, and anywhere else it is text. So all that a line needs to know
+about the bytes before it is whether it begins inside a quoted field.
+"""
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import BinaryIO
+
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# A record that is longer than this and has the wrong number of fields is passed on in parts of about this size.
+PART_BYTES = 4 * 1024 * 1024
+
+_QUOTED_REST = rb'[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rb'(?:"' + _QUOTED_REST + rb'|(?!"))[^,]*+'
+_CLOSED_LINE = re.compile(_FIELD + rb"(?:," + _FIELD + rb")*+")
+_QUOTED = re.compile(rb'(?<![^,])"' + _QUOTED_REST + b"?")
+_EMPTY_LINES = (b"\n", b"\r\n", b"\r")
+
+
+@dataclass(frozen=True)
+class Split:
+    """The lines of a file that begin from byte ``start`` up to byte ``end``, which lie after its header."""
+
+    file: BinaryIO
+    start: int
+    end: int
+
+    def summary(self) -> list[dict]:
+        """``n_records`` that start here and whether it ``ends_inside`` quotes, if it begins outside and if inside."""
+        ways = [{"n_records": 0, "ends_inside": inside} for inside in (False, True)]
+        for line in self._lines():
+            for way in ways:
+                way["n_records"] += not way["ends_inside"] and line not in _EMPTY_LINES
+                way["ends_inside"] = _ends_inside(line, way["ends_inside"])
+        return ways
+
+    def records(self, inside: bool, n_columns: int) -> Iterator[tuple[int, bytes, int | None]]:
+        """Each record that starts here, read to its end: part 0 and its text, without the line ending.
+
+        A long record without ``n_columns`` fields can never be loaded, so it is not put together. It comes as
+        parts 0, 1, ..., each with the whole record's number of fields.
+        """
+        for line in self._lines():
+            if inside:
+                inside = _ends_inside(line, True)
+            elif _ends_inside(line, False):
+                yield from self._spanning_record(self.file.tell() - len(line), n_columns)
+            elif line not in _EMPTY_LINES:
+                yield 0, _without_ending(line), None
+
+    def _lines(self) -> Iterator[bytes]:
+        self.file.seek(self.start - 1)
+        self.file.readline()
+        while self.file.tell() < self.end and (line := self.file.readline()):
+            yield line
+
+    def _spanning_record(self, start: int, n_columns: int) -> Iterator[tuple[int, bytes, int | None]]:
+        self.file.seek(start)
+        n_fields, inside = 1, False
+        for line in self.file:
+            n_fields += _QUOTED.sub(b"", b'"' * inside + line).count(b",")
+            if not (inside := _ends_inside(line, inside)):
+                break
+        next_start = self.file.tell()
+        # An unclosed quote runs to the end of the file and takes the last line ending with it.
+        end = next_start if inside else next_start - len(line) + len(_without_ending(line))
+        self.file.seek(start)
+        if n_fields == n_columns or end - start <= PART_BYTES:
+            yield 0, self.file.read(end - start), None
+        else:
+            part_no = 0
+            while (left := end - self.file.tell()) > 0:
+                yield part_no, (self.file.read(PART_BYTES) + self.file.readline())[:left], n_fields
+                part_no += 1
+        self.file.seek(next_start)
+
+
+def read_header(file: BinaryIO) -> bytes | None:
+    """The first line that is not empty, if any. It keeps its ending if that lies inside quotes."""
+    if file.read(len(BYTE_ORDER_MARK)) != BYTE_ORDER_MARK:
+        file.seek(0)
+    while (line := file.readline(PART_BYTES)) in _EMPTY_LINES:
+        pass
+    return (line if _ends_inside(line, False) else _without_ending(line)) or None
+
+
+def _ends_inside(line: bytes, begins_inside: bool) -> bool:
+    if b'"' not in line:
+        return begins_inside
+    return not _CLOSED_LINE.fullmatch(b'"' + line if begins_inside else line)
+
+
+def _without_ending(line: bytes) -> bytes:
+    return line.removesuffix(b"\n").removesuffix(b"\r")

@@ -1,23 +1,28 @@
 """The folder tree into which exports are delivered.
 
-As in every Spark source, names that start with ``.`` or ``_`` are hidden. Upload under such a name and
-rename the file once it is complete.
+Tasks list and read it themselves. Spark's file sources would hold all names in the driver, hide those that start
+with ``.`` or ``_``, and fail on a colon. Every name ending in ``.csv`` is read, so upload under another ending
+and rename the file once it is complete.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import io
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import partial
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 
-from loadbay.filesystem import Location, input_files, literal, with_fixed_splits
-from loadbay.functions.file_names import is_export
-from loadbay.sources.records import MARK_BYTES, Exports, assemble_exports
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 
-# A folder that holds this file has percent-escapes in its names; see ``archive.restore_folder``.
-ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
+from loadbay.filesystem import Location
+from loadbay.operators.expansion import expand_rows
+from loadbay.sources.records import Exports, even_splits, read_records, recognise_files
 
-# How a stream picks files up. A late file may keep its old modification time, and by default Spark would
-# skip it after a week.
-ARRIVAL_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "100000"}
+# Holds, under percent-escapes, the restored files whose names are no valid paths; see ``archive.restore_folder``.
+_ESCAPED = "_ESCAPED_NAMES/~"
+_ENTRIES = "source_file string, n_bytes bigint, is_folder boolean"
 
 
 class DropFolder:
@@ -26,8 +31,8 @@ class DropFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._location = Location(spark, path)
-        self._literal_path = literal(path)
-        self._has_escaped_names = Location(spark, f"{path}/{ESCAPED_NAMES_MARKER}").exists()
+        filesystem, root = FileSystem.from_uri(self._location.arrow_uri)
+        self._tree = _Tree(filesystem, root.rstrip("/") + "/")
 
     def require_apart_from(self, output_dir: str) -> None:
         """Refuse an output folder whose documents could be read as exports or written over them."""
@@ -36,58 +41,49 @@ class DropFolder:
             raise ValueError(f"The output folder {output_dir} must not overlap the input folder.")
 
     def find(self, pattern: str = "*") -> DataFrame:
-        """``source_file`` and ``n_bytes`` of the files whose name matches. No file is opened."""
-        scan = self._spark.read.load(
-            self._literal_path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-        )
-        sizes = scan.select(self._source_file("_metadata.file_path"), F.col("length").alias("n_bytes"))
-        return self._listing(scan).join(sizes, "source_file", "left").fillna({"n_bytes": 0})
-
-    def read(self) -> Exports:
-        """Everything that is in the folder now."""
-        scan = self._scan()
-        return assemble_exports(self._listing(scan), _in_read_order(with_fixed_splits(self._lines(scan))))
-
-    def watch(self) -> DataFrame:
-        """A stream of the text of newly arrived exports. Pass each micro-batch to ``read_batch``."""
-        return self._lines(self._spark.readStream.options(**ARRIVAL_OPTIONS).text(self._literal_path, lineSep="\n"))
-
-    def read_batch(self, batch: DataFrame, seen: DataFrame) -> Exports:
-        """The exports of one micro-batch.
-
-        Empty files and files with other endings put no text on the stream. They are taken from the
-        folder's listing instead, unless ``seen`` already has their ``source_file``.
+        """``source_file`` and ``n_bytes`` of the files whose name matches. No file is opened.
+
+        One task lists the top folder, and the folders in it are dealt out to be walked side by side.
         """
-        has_text = is_export("source_file") & (F.col("n_bytes") > MARK_BYTES)
-        listing = self.find().where(~has_text).select("source_file").join(seen, "source_file", "left_anti")
-        return assemble_exports(listing, _in_read_order(batch.where(has_text)))
+        top = self._spark.range(0, 1, 1, 1).selectExpr("'' AS source_file", "0L AS n_bytes", "true AS is_folder")
+        entries = self._spread(expand_rows(top, self._tree.entries, _ENTRIES))
+        return expand_rows(entries, partial(self._tree.files, pattern), _ENTRIES).drop("is_folder")
+
+    def read(self, files: DataFrame | None = None) -> Exports:
+        """Everything that is in the folder now, or only some ``files`` of those that ``find`` gives."""
+        recognised = recognise_files(self._spread(self.find() if files is None else files), self._tree.open)
+        records = read_records(even_splits(recognised, self._tree.open), self._tree.open)
+        return Exports(recognised.select("source_file", "layout"), records)
+
+    def _spread(self, entries: DataFrame) -> DataFrame:
+        return entries.repartition(self._spark.sparkContext.defaultParallelism, "source_file")
 
-    def _scan(self) -> DataFrame:
-        return self._spark.read.text(self._literal_path, lineSep="\n", recursiveFileLookup=True)
 
-    def _listing(self, scan: DataFrame) -> DataFrame:
-        """The files behind a scan. Spark's own index of them is the only place that shows empty ones."""
-        uris = pa.table({"uri": pa.array(input_files(scan), pa.string())})
-        return self._spark.createDataFrame(uris).select(self._source_file("uri"))
+def stored_path(source_file: str) -> str:
+    """Where a file lies in the folder: under its own name, unless that is no path or would lead out."""
+    is_valid = not {"", ".", ".."} & set(source_file.split("/")) and "\0" not in source_file
+    return source_file if is_valid and not source_file.startswith(_ESCAPED) else _ESCAPED + quote(source_file, safe="")
 
-    def _lines(self, scan: DataFrame) -> DataFrame:
-        return scan.where(is_export("_metadata.file_name")).select(
-            self._source_file("_metadata.file_path"),
-            F.col("_metadata.file_size").alias("n_bytes"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("text"),
-        )
 
-    def _source_file(self, uri: str) -> Column:
-        path = _unescape(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
-        relative = F.substr(path, F.lit(len(self._location.absolute_path) + 1))
-        return (_unescape(relative) if self._has_escaped_names else relative).alias("source_file")
+@dataclass(frozen=True)
+class _Tree:
+    """The folder as a task sees it."""
 
+    filesystem: FileSystem
+    root: str
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    def entries(self, folder: dict) -> Iterator[tuple[str, int, bool]]:
+        for entry in self.filesystem.get_file_info(FileSelector(self.root + folder["source_file"])):
+            yield entry.path.removeprefix(self.root), entry.size or 0, entry.type == FileType.Directory
 
+    def files(self, pattern: str, entry: dict) -> Iterator[tuple[str, int, bool]]:
+        path = entry["source_file"]
+        name = unquote(path.removeprefix(_ESCAPED)) if path.startswith(_ESCAPED) else path
+        if entry["is_folder"]:
+            for inner in self.entries(entry):
+                yield from self.files(pattern, dict(zip(entry, inner)))
+        elif fnmatchcase(name.rpartition("/")[2], pattern):
+            yield name, entry["n_bytes"], False
 
-def _in_read_order(lines: DataFrame) -> DataFrame:
-    """One task reads a split from start to end, so a rising id numbers its lines alike in every pass."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
+    def open(self, file: dict) -> BinaryIO:
+        return io.BufferedReader(self.filesystem.open_input_file(self.root + stored_path(file["source_file"])), 2**18)

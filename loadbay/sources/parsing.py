@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.csv_text import split_fields
 from loadbay.layouts import COLUMN_TYPES, EXPORT_COLUMNS, MONEY, ORDER_LAYOUTS, WHOLE, Layout
-from loadbay.sources.records import Exports
+from loadbay.sources.records import UNREADABLE, Exports
 
 BAD_HEADER = "bad_header"
 OTHER_LAYOUT = "other_layout"
-TOO_LONG = "too_long"
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 
-REJECTION_COLUMNS = ("source_file", "record_no", "reason", "n_fields", "bad_column", "bad_value", "content")
+REJECTION_COLUMNS = ("source_file", "record_no", "reason", "n_fields", "bad_column", "bad_value", "part_no", "content")
 
 # What a number field may hold if it is not empty.
 NUMBER_FORMATS = {WHOLE: "-?[0-9]{1,16}", MONEY: "-?[0-9]{1,16}([.][0-9]{1,2})?"}
@@ -27,7 +26,8 @@ def with_fields(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) ->
     return (
         exports.records.where(F.col("layout").isin([layout.name for layout in layouts]))
         .withColumn("fields", _once(split_fields("text")))
-        .withColumn("fits_header", F.expr(f"array_size(fields) = CASE layout {widths} END"))
+        .withColumn("n_fields", F.coalesce("n_fields", F.array_size("fields")))
+        .withColumn("fits_header", F.expr(f"n_fields = CASE layout {widths} END"))
     )
 
 
@@ -48,12 +48,12 @@ def parse_records(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -
         "record_no",
         "layout",
         *(f"try_cast(cells[{i}] AS {COLUMN_TYPES[name]}) AS {name}" for i, name in enumerate(EXPORT_COLUMNS)),
-        f"""CASE WHEN text IS NULL THEN '{TOO_LONG}'
-                 WHEN NOT fits_header THEN '{FIELD_COUNT}'
+        f"""CASE WHEN NOT fits_header THEN '{FIELD_COUNT}'
                  WHEN fault IS NOT NULL THEN '{BAD_NUMBER}' END AS reason""",
-        "bigint(array_size(fields)) AS n_fields",
+        "n_fields",
         f"get(array{EXPORT_COLUMNS}, fault) AS bad_column",
         "get(cells, fault) AS bad_value",
+        "part_no",
         "if(fits_header AND fault IS NULL, NULL, text) AS content",
     )
 
@@ -66,10 +66,14 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejections(exports: Exports, parsed: DataFrame, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
-    """The rejected records with their ``content``, and as record 0 each CSV file in none of ``layouts``."""
-    is_order_export = f"layout IN {tuple(layout.name for layout in ORDER_LAYOUTS)}"
+    """The rejected records with their ``content``, and as record 0 each CSV file in none of ``layouts``.
+
+    Each has a row with ``part_no`` 0. A very long content goes on in further rows, in the order of that number.
+    """
+    reason = f"""CASE WHEN layout IN {tuple(layout.name for layout in ORDER_LAYOUTS)} THEN '{OTHER_LAYOUT}'
+                      WHEN layout = '{UNREADABLE}' THEN layout ELSE '{BAD_HEADER}' END"""
     files = exports.files.where(~F.col("layout").isin([layout.name for layout in layouts])).selectExpr(
-        "source_file", "0L AS record_no", f"if({is_order_export}, '{OTHER_LAYOUT}', '{BAD_HEADER}') AS reason"
+        "source_file", "0L AS record_no", "0L AS part_no", f"{reason} AS reason"
     )
     records = parsed.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
     return records.unionByName(files, allowMissingColumns=True)

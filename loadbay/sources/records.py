@@ -1,163 +1,123 @@
-"""From the text lines of CSV files to numbered records.
+"""From CSV files to numbered records.
 
-Spark's CSV reader gives a file to a single task as soon as fields may hold line breaks, and it does not
-number records. So exports are read as splittable text, in blocks. A line starts a record if an even number
-of quotes precedes it. Each block counts its record starts for both an even and an odd beginning, and a
-running total over the blocks of a file then tells which count applies.
+Spark's CSV reader gives a file to a single task as soon as fields may hold line breaks, and it does not number
+records. Here a first look at each file reads only its header. Nearly all files then fit one split, whose task
+numbers their records as it reads them. The splits of a larger file are summarised first, and running totals over
+the summaries tell each how it begins. No text is ever shuffled.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.csv_text import count_quotes, layout_name, split_fields, without_carriage_return
-from loadbay.functions.file_names import is_export
+from loadbay.functions.csv_text import layout_name, split_fields
+from loadbay.functions.file_names import EXPORT_SUFFIX, is_export
 from loadbay.layouts import KNOWN_LAYOUTS
-from loadbay.operators.sizing import shuffled, slice_rows
+from loadbay.operators.expansion import expand_rows
+from loadbay.sources.csv_splits import Split, read_header
 from loadbay.workspace import checkpoint
 
 EMPTY = "empty"
 UNKNOWN = "unknown"
-BYTE_ORDER_MARK = "\ufeff"
-MARK_BYTES = len(BYTE_ORDER_MARK.encode())
+UNREADABLE = "unreadable"
+SPLIT_BYTES_SETTING = "spark.loadbay.splitBytes"
 
-# A stray quote can turn the rest of a huge file into one record, more than any task could hold.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+Opener = Callable[[dict], BinaryIO]
 
-_BLOCK = ["source_file", "block"]
-_TASK_BYTES = 256 * 1024 * 1024
+_WIDTHS = {layout.name: len(layout.columns) for layout in KNOWN_LAYOUTS}
+_RECORDS = "source_file string, layout string, record_no bigint, part_no bigint, text binary, n_fields bigint"
 
 
 @dataclass(frozen=True)
 class Exports:
     """A set of delivered files.
 
-    ``files`` has one row per file: ``source_file``, ``layout`` and ``n_records``. The layout is a known
-    one, ``empty``, ``unknown``, or null for a file that is no CSV file. ``records`` has one row per record
-    after a known header: ``source_file``, ``layout``, ``record_no`` from 1, and its ``text``, which is null
-    for a record that fills whole blocks of more than ``MAX_RECORD_BYTES``.
+    ``files`` has one row per file: ``source_file`` and ``layout``, which is a known one, ``empty``, ``unknown``,
+    ``unreadable``, or null for a file that is no CSV file. ``records`` has the records after a known header:
+    ``source_file``, ``layout``, ``record_no`` from 1, and the ``text`` as ``part_no`` 0. Only a very long record
+    with the wrong number of fields has further parts, and that number as ``n_fields``.
     """
 
     files: DataFrame
     records: DataFrame
 
 
-def assemble_exports(listing: DataFrame, lines: DataFrame) -> Exports:
-    """Recognise each file's layout and put its records together.
-
-    ``listing`` names the files in ``source_file``; those that have lines may be left out. ``lines`` are the
-    lines of the CSV files without line feed and byte-order mark: ``source_file``, the file's ``n_bytes``,
-    and ``text``, ordered by the ``split`` it was read in and a ``position`` that counts up within that.
-    """
-    lines = lines.withColumns(
-        {
-            "block": F.expr(f"struct(split, position div {slice_rows(lines.sparkSession)} AS part)"),
-            "flips": count_quotes("text") % 2,
-            "has_text": ~F.col("text").isin("", "\r"),
-        }
+def recognise_files(files: DataFrame, open_file: Opener) -> DataFrame:
+    """``source_file`` and ``n_bytes`` of each file, with its ``layout`` and the ``start`` of its records."""
+
+    def look(file: dict) -> Iterator[tuple]:
+        header = start = None
+        if file["source_file"].endswith(EXPORT_SUFFIX):
+            try:
+                with open_file(file) as stream:
+                    header, start = read_header(stream), stream.tell()
+            except (FileNotFoundError, PermissionError):
+                # Unlike other errors, these would not pass with a retry of the task.
+                start = None
+        yield file["source_file"], file["n_bytes"], header, start
+
+    seen = expand_rows(files, look, "source_file string, n_bytes bigint, header binary, start bigint")
+    named = layout_name(split_fields(F.col("header").cast("string")), KNOWN_LAYOUTS)
+    layout = F.when(F.isnull("start"), UNREADABLE).when(F.isnull("header"), EMPTY).otherwise(
+        F.ifnull(named, F.lit(UNKNOWN))
     )
-    blocks = checkpoint(_place_blocks(_summarise_blocks(lines)))
-    read = blocks.groupBy("source_file", "layout").agg((F.sum("n_starts") - 1).alias("n_records"))
-    files = listing.join(read, "source_file", "full").withColumns(
-        {
-            "layout": F.when(is_export("source_file"), F.coalesce("layout", F.lit(EMPTY))),
-            "n_records": F.when(~F.col("layout").isin(EMPTY, UNKNOWN), F.col("n_records")),
-        }
-    )
-    known = blocks.where(~F.col("layout").isin(EMPTY, UNKNOWN))
-    return Exports(files, _join_lines(_number_lines(lines, known)))
-
-
-def _summarise_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block, made where the block is read."""
-    # The lines after an odd number of the block's quotes lie between its first and second line that flip
-    # the count, its third and fourth, and so on. The empty ones among them do not start a record.
-    after_odd_quotes = """aggregate(
-        sort_array(collect_list(if(flips = 1 OR NOT has_text, struct(position, flips), NULL))),
-        struct(0 AS odd, 0L AS n),
-        (seen, line) -> struct(
-            seen.odd ^ line.flips AS odd,
-            seen.n + if(line.flips = 1, (2 * seen.odd - 1) * line.position, -seen.odd) AS n),
-        seen -> seen.n + seen.odd * max(position))"""
-    return lines.groupBy(*_BLOCK, "n_bytes").agg(
-        F.expr("sum(octet_length(text) + 1) AS line_bytes"),
-        F.expr("sum(flips) AS flips"),
-        F.expr("count_if(has_text) AS n_texts"),
-        F.expr(f"{after_odd_quotes} AS starts_if_odd"),
-        F.expr("max(position) AS last_position"),
-        F.expr("min(if(has_text, struct(block, position, flips, text), NULL)) AS first_line"),
+    return checkpoint(
+        seen.select("source_file", "n_bytes", F.when(is_export("source_file"), layout).alias("layout"), "start")
     )
 
 
-def _place_blocks(blocks: DataFrame) -> DataFrame:
-    """Say of each block how it begins, and what its file's header and last byte are."""
-    file = Window.partitionBy("source_file")
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        blocks.withColumns(
-            {
-                "opening": F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2,
-                "header": F.min("first_line").over(file),
-                "last_line": F.expr("max(struct(block, last_position))").over(file),
-                "ends_in_line_feed": (F.col("n_bytes") - F.sum("line_bytes").over(file)).isin(0, MARK_BYTES),
-            }
-        )
-        .withColumn("n_starts", F.expr("if(opening = 0, n_texts - starts_if_odd, starts_if_odd)"))
-        .withColumn("starts_before", F.coalesce(F.sum("n_starts").over(earlier), F.lit(0)))
-    )
-    # No known header spans lines. An open quote in one is harmless only where the file ends.
-    header_is_whole = F.expr(
-        "header.flips = 0 OR (last_line = struct(header.block, header.position) AND NOT ends_in_line_feed)"
-    )
-    named = layout_name(split_fields(without_carriage_return("header.text")), KNOWN_LAYOUTS)
-    layout = F.coalesce(F.when(F.isnull("header"), EMPTY).when(header_is_whole, named), F.lit(UNKNOWN))
-    bytes_inside_record = F.expr("if(opening = 1 AND n_starts = 0, line_bytes, 0)")
-    record = Window.partitionBy("source_file", "starts_before", "n_starts")
-    return blocks.select(
-        *_BLOCK,
-        layout.alias("layout"),
-        "line_bytes",
-        "opening",
-        "n_starts",
-        "starts_before",
-        "ends_in_line_feed",
-        (F.sum(bytes_inside_record).over(record) > MAX_RECORD_BYTES).alias("is_runaway"),
-    )
+def whole_files(recognised: DataFrame) -> DataFrame:
+    """Each file of a known layout as one split."""
+    known = recognised.where(F.col("layout").isin(list(_WIDTHS)))
+    return known.selectExpr("source_file", "layout", "start", "n_bytes AS end", "false AS inside", "0L AS n_before")
 
 
-def _number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The lines after the header, with their ``record_no`` and whether they ``continue_record``."""
-    n_bytes = blocks.selectExpr("coalesce(sum(line_bytes), 0)").first()[0]
-    # Sized by the text, since exports compress so well that their shuffle size hides the cost of parsing.
-    n_tasks = max(n_bytes // _TASK_BYTES, lines.sparkSession.sparkContext.defaultParallelism)
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.repartition(n_tasks, *_BLOCK)
-        .join(shuffled(blocks), _BLOCK)
-        .withColumn("continue_record", (F.sum("flips").over(so_far) + F.expr("opening - flips")) % 2 == 1)
-        .withColumn("n_starts", F.expr("count_if(has_text AND NOT continue_record)").over(so_far))
-        .withColumn("record_no", F.expr("starts_before + n_starts - 1"))
-        .where("record_no > 0")
-    )
+def even_splits(recognised: DataFrame, open_file: Opener) -> DataFrame:
+    """Like ``whole_files``, but with large files cut up and all splits dealt out by their size."""
+    spark, files = recognised.sparkSession, whole_files(recognised)
+    split_bytes = int(spark.conf.get(SPLIT_BYTES_SETTING, str(32 * 1024 * 1024)))
+    is_large = F.col("end") - F.col("start") > split_bytes
+    n_bytes, n_large = files.select(F.sum("end"), F.count_if(is_large)).first()
+    n_tasks = max((n_bytes or 0) // split_bytes, spark.sparkContext.defaultParallelism)
+    if n_large:
+        ranges = files.where(is_large).withColumn("start", F.expr(f"explode(sequence(start, end - 1, {split_bytes}))"))
+        ranges = ranges.withColumn("end", F.least("end", F.col("start") + split_bytes))
+        files = files.where(~is_large).union(checkpoint(_place_splits(ranges.repartition(n_tasks), open_file)))
+    return files.repartition(n_tasks)
 
 
-def _join_lines(numbered: DataFrame) -> DataFrame:
-    """One row per record. Only the lines of records with a line break inside are shuffled again."""
-    key = ["source_file", "layout", "record_no"]
-    is_whole = F.expr("NOT continue_record AND flips = 0")
-    whole = numbered.where(is_whole & F.col("has_text")).withColumn("text", without_carriage_return("text"))
-    line = "if(is_runaway, NULL, struct(block, position, text))"
-    joined = (
-        numbered.where(~is_whole)
-        .groupBy(*key, "ends_in_line_feed")
-        .agg(
-            F.expr(rf"if(any(is_runaway), NULL, array_join(sort_array(collect_list({line})).text, '\n')) AS text"),
-            F.expr("sum(flips) % 2 = 0 AS is_closed"),
-        )
-    )
-    # An unclosed quote runs to the end of the file and takes the last line ending with it.
-    text = F.when(F.col("is_closed"), without_carriage_return("text")).otherwise(
-        F.expr(r"if(ends_in_line_feed, text || '\n', text)")
+def read_records(splits: DataFrame, open_file: Opener) -> DataFrame:
+    """The ``records`` of ``Exports``. A split knows if it begins ``inside`` quotes, and the ``n_before`` it."""
+
+    def read(split: dict) -> Iterator[tuple]:
+        source_file, layout, record_no = split["source_file"], split["layout"], split["n_before"]
+        with open_file(split) as stream:
+            for part in Split(stream, split["start"], split["end"]).records(split["inside"], _WIDTHS[layout]):
+                record_no += part[0] == 0
+                yield source_file, layout, record_no, *part
+
+    return expand_rows(splits, read, _RECORDS).withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
+def _place_splits(ranges: DataFrame, open_file: Opener) -> DataFrame:
+    def summarise(split: dict) -> Iterable[tuple]:
+        with open_file(split) as stream:
+            ways = Split(stream, split["start"], split["end"]).summary()
+        return [(split["source_file"], split["layout"], split["start"], split["end"], ways)]
+
+    ways = "ways array<struct<n_records: bigint, ends_inside: boolean>>"
+    summaries = expand_rows(ranges, summarise, f"source_file string, layout string, start bigint, end bigint, {ways}")
+    earlier = Window.partitionBy("source_file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # A split either ends the same way however it begins, or it keeps or flips the state. So the state follows from
+    # the flips since the last split of the first kind, which itself counts as a flip if it ends inside.
+    settles = F.expr("ways[0].ends_inside = ways[1].ends_inside")
+    return (
+        summaries.withColumn("flips", F.expr("count_if(ways[0].ends_inside)").over(earlier))
+        .withColumn("settled", F.max(F.when(settles, F.col("flips"))).over(earlier))
+        .withColumn("inside", F.expr("(flips - coalesce(settled, 0)) % 2 = 1"))
+        .withColumn("n_before", F.coalesce(F.expr("sum(ways[int(inside)].n_records)").over(earlier), F.lit(0)))
+        .select(*ranges.columns)
     )
-    return whole.select(*key, "text").unionByName(joined.select(*key, text.alias("text")))

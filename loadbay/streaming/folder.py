@@ -5,18 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.jobs.ingest import LOG, QUARANTINE, load_exports
+from loadbay.jobs.ingest import QUARANTINE, load_exports
 from loadbay.jobs.publish import write_manifests, write_order_pick_lists
 from loadbay.layouts import COMMON37, MANIFEST, PICK_LIST, TEXT, WHOLE, schema_of
 from loadbay.plans.manifests import manifests_with_notes
 from loadbay.plans.pick_lists import pick_lists
 from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
-from loadbay.sinks.store import Load, Table
+from loadbay.sinks.store import Load, Store, Table
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections
 from loadbay.sources.records import Exports
 from loadbay.streaming.runner import start_loads
-from loadbay.workspace import stage
+from loadbay.workspace import checkpoint, stage
 
 _ROW_KEY = "source_file string, row_no bigint, order_id string"
 
@@ -26,17 +26,17 @@ MANIFEST_ROWS = Table(
 )
 DOCUMENTS = Table(
     "index",
-    "source_file string, kind string, order_id string, name string, n_rows bigint, cases bigint, "
-    "path string, n_parts bigint",
+    "source_file string, kind string, order_id string, name string, n_rows bigint, cases bigint, path string",
 )
 SKIPPED = Table("skipped", QUARANTINE.schema)
+FILES = Table("files", "source_file string, layout string")
 
 
 def ingest_arrivals(
     spark: SparkSession, input_dir: str, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Load each arriving file once into the line table, the quarantine and the load log."""
-    return _watch(spark, input_dir, store_dir, load_exports, LOG, interval)
+    return _watch(spark, input_dir, store_dir, load_exports, interval)
 
 
 def dispatch_arrivals(
@@ -58,22 +58,23 @@ def dispatch_arrivals(
         index = write_order_pick_lists(pick_rows, output_dir, run_id, writer)
         load.append(DOCUMENTS, index.union(write_manifests(manifest_rows, output_dir, run_id, writer)))
 
-    return _watch(spark, input_dir, output_dir, dispatch, SKIPPED, interval)
+    return _watch(spark, input_dir, output_dir, dispatch, interval)
 
 
 def _watch(
-    spark: SparkSession,
-    input_dir: str,
-    store_dir: str,
-    handle: Callable[[Exports, Load], None],
-    reported: Table,
-    interval: str | None,
+    spark: SparkSession, input_dir: str, store_dir: str, handle: Callable[[Exports, Load], None], interval: str | None
 ) -> StreamingQuery:
-    """``reported`` is the table in which ``handle`` lists files without text, so that it gets them once."""
+    """At each trigger, tasks list the folder once. The files that no committed load has taken are the batch."""
     folder = DropFolder(spark, input_dir)
     folder.require_apart_from(store_dir)
 
-    def write_load(batch: DataFrame, load: Load) -> None:
-        handle(folder.read_batch(batch, seen=load.before.appended(reported)), load)
+    def new_files(store: Store) -> DataFrame:
+        return checkpoint(folder.find().join(store.appended(FILES), "source_file", "left_anti"))
+
+    def write_load(files: DataFrame, load: Load) -> None:
+        exports = folder.read(files)
+        handle(exports, load)
+        load.append(FILES, exports.files)
 
-    return start_loads(folder.watch(), store_dir, write_load, interval)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_loads(ticks, store_dir, write_load, interval, poll=new_files)

@@ -20,11 +20,13 @@ def start_loads(
     write_load: Callable[[DataFrame, Load], None],
     interval: str | None = None,
     output_mode: str = "append",
+    poll: Callable[[Store], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch exactly once, also across restarts.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it takes what has
-    arrived and stops, which suits a scheduler.
+    arrived and stops, which suits a scheduler. With ``poll``, the stream only sets the pace: each batch is what
+    that finds, and if it finds nothing, no load is written.
     """
     spark = stream.sparkSession
     progress = f"{store_dir}/_stream"
@@ -34,12 +36,12 @@ def start_loads(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, store_dir)
         # After a stop between the store's commit and its own, Spark delivers the last batch again.
-        if not store.has_load(_load_name(batch_id)):
-            with store.load(_load_name(batch_id)) as load:
-                write_load(batch, load)
-        else:
+        if store.has_load(_load_name(batch_id)):
             # A stateful stream saves its state only if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
+        elif poll is None or not (batch := poll(store)).isEmpty():
+            with store.load(_load_name(batch_id)) as load:
+                write_load(batch, load)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).outputMode(output_mode).trigger(**trigger)

@@ -7,10 +7,11 @@ import random
 import pytest
 
 from loadbay.layouts import COMMON37, WAREHOUSE13
-from loadbay.sources import records, tables
+from loadbay.sources import csv_splits, tables
 from loadbay.sources.archive import read_archive, restore_folder
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections, with_fields
+from loadbay.sources.records import SPLIT_BYTES_SETTING
 from tests.comparison import assert_same_table
 from tests.helpers import deliver, values
 from tests.odd_tables import csv_text, odd_tables
@@ -23,7 +24,7 @@ def test_a_file_read_in_many_blocks_keeps_every_record_whole_and_in_order(spark,
     texts = ["".join(chance.choices(pieces, k=chance.choice([1, 2, 5, 400]))) for _ in range(120)]
     content = csv_text(WAREHOUSE13, [{"order_id": text, "phone": text} for text in texts], quoting, ending)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set(SPLIT_BYTES_SETTING, "700")
 
     exports = DropFolder(session, deliver(tmp_path, {"big.csv": "\ufeff" + content})).read()
 
@@ -77,23 +78,45 @@ def test_rejected_records_keep_their_number_and_content_and_codes_their_zeros(sp
     ]
 
 
-def test_a_record_that_no_task_could_hold_is_reported_and_the_others_are_loaded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 5000)
+def test_valid_records_over_many_splits_load_and_an_unclosed_one_is_kept_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "PART_BYTES", 5000)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    content = csv_text(WAREHOUSE13, [{"city": "line\n" * n} for n in (1, 3000, 600)])
+    session.conf.set(SPLIT_BYTES_SETTING, "700")
+    unclosed = 'nr. 1,"a,b",c,"' + "ș, and on\r\n" * 3000
+    content = csv_text(WAREHOUSE13, [{"city": "line\n" * n} for n in (1, 3000, 600)]) + unclosed
     exports = DropFolder(session, deliver(tmp_path, {"a.csv": content})).read()
     parsed = parse_records(exports)
-    assert values(accepted_lines(parsed), "line_seq city") == [(1, "line\n"), (3, "line\n" * 600)]
-    assert values(rejections(exports, parsed), "record_no reason") == [(2, "too_long")]
+    assert values(accepted_lines(parsed), "city", "line_seq") == ["line\n" * n for n in (1, 3000, 600)]
+    parts = values(rejections(exports, parsed), "part_no record_no reason n_fields content")
+    assert [part[:4] for part in parts] == [(n, 4, "field_count", 4) for n in range(8)]
+    assert "".join(part[4] for part in parts) == unclosed
+
+
+@pytest.mark.parametrize("split_bytes", ["90", "1000000"])
+def test_a_quote_inside_an_unquoted_field_is_text(spark, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set(SPLIT_BYTES_SETTING, split_bytes)
+    written = {'tava 12" inox': 'tava 12" inox', '"two\nlines"': "two\nlines", "plain": "plain", 'a "b" c': 'a "b" c'}
+    names = random.Random(0).choices(list(written), k=100)
+    content = csv_text(WAREHOUSE13, []) + "".join(f"nr. 1,,,{name},1,,,,,,,,\n" for name in names)
+    lines = accepted_lines(parse_records(DropFolder(session, deliver(tmp_path, {"a.csv": content})).read()))
+    assert values(lines, "product_name", "line_seq") == [written[name] for name in names]
+
+
+def test_a_file_that_cannot_be_opened_is_reported_and_stops_nothing(spark, tmp_path):
+    folder = DropFolder(spark, deliver(tmp_path, {"a.csv": csv_text(WAREHOUSE13, [{"qty": 1}])}))
+    exports = folder.read(folder.find().union(spark.sql("VALUES ('gone since the listing.csv', 9L)")))
+    parsed = parse_records(exports)
+    assert values(accepted_lines(parsed), "source_file") == ["a.csv"]
+    assert values(rejections(exports, parsed), "source_file reason") == [("gone since the listing.csv", "unreadable")]
 
 
 def test_records_survive_a_change_of_split_size_between_the_two_passes(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set(SPLIT_BYTES_SETTING, "700")
     content = csv_text(WAREHOUSE13, [{"qty": n} for n in range(1, 100)])
     exports = DropFolder(session, deliver(tmp_path, {"a.csv": content})).read()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    session.conf.set(SPLIT_BYTES_SETTING, "900")
     assert values(accepted_lines(parse_records(exports)), "line_seq qty") == [(n, n) for n in range(1, 100)]
 
 

@@ -84,6 +84,16 @@ def test_a_late_line_unites_two_sessions_and_leaves_a_third(spark, tmp_path):
         assert values(stored, "n_orders n_lines", "first_at") == expected
 
 
+def test_a_batch_skips_the_stored_sessions_that_ended_before_its_reach(spark, tmp_path, capsys):
+    lines = lines_of(spark, ({"recipient": "A", "exported_at": START + timedelta(days=day)} for day in range(50)))
+    sessions.track_recipient_sessions(_stream_of(lines, tmp_path / "in"), f"{tmp_path}/out").awaitTermination()
+    spans = lines.selectExpr("'A' AS recipient", "max(exported_at) AS since", "max(exported_at) AS until")
+    reached = sessions.sessions_in_reach(spans, Store(spark, f"{tmp_path}/out"), gap_hours=6)
+    reached.explain("formatted")
+    assert "GreaterThanOrEqual(last_at," in capsys.readouterr().out
+    assert reached.count() == 1
+
+
 def test_ledger_entries_may_come_before_their_files(spark, odd_dir, tmp_path, with_stops):
     files, entries = tables.drop_files(spark, odd_dir), tables.processed_files(spark, odd_dir)
     arrivals, ledger = _stream_of(files.limit(0), tmp_path / "files"), _stream_of(entries, tmp_path / "ledger")
@@ -130,6 +140,17 @@ def test_each_file_is_logged_once_across_stops_even_without_text(spark, tmp_path
     assert store.appended(ingest.LINES).count() == 1
 
 
+def test_exports_under_any_name_are_loaded_by_the_batch_job_and_by_the_stream(spark, tmp_path):
+    names = [".c.csv", "_a.csv", "_d/b.csv", "d.csv/100% #1+{a,b}.csv", "x 10:15.csv"]
+    for arrived in (names[:1], [], names[1:]):
+        input_dir = deliver(tmp_path / "in", dict.fromkeys(arrived, EXPORT))
+        folder.ingest_arrivals(spark, input_dir, f"{tmp_path}/stream").awaitTermination()
+    streamed = Store(spark, f"{tmp_path}/stream")
+    assert len(streamed.loads) == 2
+    for store in (streamed, ingest.ingest_folder(spark, input_dir, f"{tmp_path}/batch")):
+        assert values(ingest.loaded_lines(store), "source_file") == names
+
+
 def test_a_store_whose_stream_lost_its_progress_is_not_fed_again(spark, tmp_path):
     with Store(spark, f"{tmp_path}/out").load("batch-0"):
         pass
