@@ -14,17 +14,28 @@ from loadbay.functions.file_names import PLAIN_NAME, export_stem
 from loadbay.jobs.publish import (
     MANIFESTS,
     PICK_LISTS,
+    attempt_folder,
+    publish_index,
     publish_per_export,
     store_pick_lists,
     write_manifests,
     write_order_pick_lists,
 )
-from loadbay.layouts import COMMON37, CONSOLIDATED_PICK_LIST, NOTE_LINES, ORDER_KEY, ORDER_LAYOUTS, Layout
+from loadbay.layouts import (
+    COD_PICK_LIST,
+    COMMON37,
+    CONSOLIDATED_PICK_LIST,
+    NOTE_LINES,
+    ORDER_KEY,
+    ORDER_LAYOUTS,
+    PICK_LIST,
+    Layout,
+)
 from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.manifests import courier_manifests, manifests_with_notes
 from loadbay.plans.notes import DEFAULT_STYLE, NoteStyle, note_lines, packing_notes
-from loadbay.plans.pick_lists import consolidated_pick_lists, pick_lists
+from loadbay.plans.pick_lists import cod_pick_lists, consolidated_pick_lists, pick_lists
 from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.tables import save_table
 from loadbay.sources.drop_folder import DropFolder
@@ -48,18 +59,22 @@ def dispatch_folder(
     run_id: str,
     with_notes: bool = False,
     writer: DocumentWriter = CSV_WRITER,
+    with_cod: bool = False,
 ) -> DataFrame:
-    """Write a pick list for each order and a courier manifest for each export. Returns their index."""
+    """Write a pick list for each order and a courier manifest for each export. Returns their index.
+
+    ``with_notes`` puts packing notes on the manifests, and ``with_cod`` mailbox and cash on the pick lists.
+    """
     run_dir = run_folder(output_dir, run_id)
     with staging(spark):
         lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
-        pick_rows = store_pick_lists(pick_lists(lines), run_dir)
+        pick_rows = store_pick_lists(cod_pick_lists(lines) if with_cod else pick_lists(lines), run_dir)
         manifests = manifests_with_notes(lines) if with_notes else courier_manifests(lines)
         manifest_rows = save_table(manifests, run_dir, MANIFESTS)
-    index = write_order_pick_lists(pick_rows, run_dir, run_id, writer).union(
-        write_manifests(manifest_rows, run_dir, run_id, writer)
-    )
-    return save_table(index, run_dir, "index")
+    attempt = attempt_folder(pick_rows, manifest_rows, run_dir)
+    folder = f"{run_dir}/{attempt}"
+    index = write_order_pick_lists(pick_rows, folder, run_id, writer, COD_PICK_LIST if with_cod else PICK_LIST)
+    return publish_index(index.union(write_manifests(manifest_rows, folder, run_id, writer)), run_dir, attempt, writer)
 
 
 def consolidate_folder(

@@ -4,19 +4,25 @@ Rows are first stored as a table, and documents are written from that table. So
 and the index always agree, and a lost executor repeats only its own files.
 
 Document paths come from the export and the order, never from the recipient or the clock. A document that
-is written again therefore replaces itself. The index says which name goes with which path.
+is written again therefore replaces itself, and no other is touched. The index says which name goes with which path.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.filesystem import Location
 from loadbay.functions.file_names import MANIFEST_TITLE, document_name, document_path, safe_name
-from loadbay.layouts import MANIFEST, ORDER_KEY, PICK_LIST, Layout
+from loadbay.layouts import DOCUMENT_INDEX, MANIFEST, ORDER_KEY, PICK_LIST, Layout
+from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.sinks.documents import CSV_WRITER, Documents, DocumentWriter
-from loadbay.sinks.tables import read_table, save_table, superseded_rows
+from loadbay.sinks.tables import has_table, read_table, save_table
 
 PICK_LISTS = "pick_lists"
 MANIFESTS = "manifests"
+CORRECTIONS = "corrections"
+INDEX = "index"
+
+_ATTEMPT = "attempt-"
 
 
 def store_pick_lists(rows: DataFrame, output_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def publish_per_export(
 ) -> DataFrame:
     """Store ``rows`` as the table ``name`` and write one document per export into the folder ``name``."""
     stored = save_table(rows, output_dir, name)
-    _write(stored, Documents(layout, ["source_file"], _export_path(name), position), output_dir, name, writer)
+    writer.write(stored, Documents(layout, ["source_file"], _export_path(name), position), output_dir)
     return stored
 
 
@@ -48,12 +54,22 @@ def publish_manifests(rows: DataFrame, output_dir: str, writer: DocumentWriter =
     return publish_per_export(rows, output_dir, MANIFESTS, MANIFEST, "row_no", writer)
 
 
+def publish_corrections(rows: DataFrame, output_dir: str, writer: DocumentWriter = CSV_WRITER) -> DataFrame:
+    """Store manifest corrections, and write one document in the courier's layout per export and ``action``."""
+    key = ["source_file", "action"]
+    stored = save_table(rows, output_dir, CORRECTIONS)
+    numbered = SlicedWindow.over(stored, key, ["order_id", "manifest_row"]).row_number("position").rows
+    path = F.concat_ws("/", F.lit(CORRECTIONS), "action", document_path("source_file"))
+    writer.write(numbered, Documents(MANIFEST, key, path, "position"), output_dir)
+    return stored
+
+
 def write_order_pick_lists(
-    rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter = CSV_WRITER
+    rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter = CSV_WRITER, layout: Layout = PICK_LIST
 ) -> DataFrame:
     """Write one document per order from stored pick rows, and return their index."""
     path = F.concat_ws("/", _export_path(PICK_LISTS), safe_name("order_id"))
-    _write(rows, Documents(PICK_LIST, ORDER_KEY, path, "row_no"), output_dir, PICK_LISTS, writer)
+    writer.write(rows, Documents(layout, ORDER_KEY, path, "row_no"), output_dir)
     documents = rows.groupBy(*ORDER_KEY).agg(
         F.expr("min_by(recipient, row_no) AS title"),
         F.expr("count(*) AS n_rows"),
@@ -67,7 +83,7 @@ def write_manifests(
 ) -> DataFrame:
     """Write one document per export from stored manifest rows, and return their index."""
     path = _export_path(MANIFESTS)
-    _write(rows, Documents(MANIFEST, ["source_file"], path, "row_no"), output_dir, MANIFESTS, writer)
+    writer.write(rows, Documents(MANIFEST, ["source_file"], path, "row_no"), output_dir)
     documents = rows.groupBy("source_file").agg(
         F.expr("'' AS order_id"),
         F.lit(MANIFEST_TITLE).alias("title"),
@@ -77,8 +93,29 @@ def write_manifests(
     return _index(documents, MANIFEST.name, path, run_id, writer)
 
 
-def _write(rows: DataFrame, documents: Documents, output_dir: str, table: str, writer: DocumentWriter) -> None:
-    writer.write(rows, documents, output_dir, replacing=superseded_rows(rows.sparkSession, output_dir, table))
+def attempt_folder(pick_rows: DataFrame, manifest_rows: DataFrame, run_dir: str) -> str:
+    """The folder within a run, empty or ending in a slash, that will hold these documents and no others.
+
+    A rerun replaces its documents in place. If one of them has been withdrawn since, all move on to a new folder,
+    so that nobody who works through it picks or ships what is no longer wanted.
+    """
+    spark = pick_rows.sparkSession
+    attempt = 1 + sum(name.startswith(_ATTEMPT) for name in Location(spark, run_dir).names())
+    if has_table(spark, run_dir, INDEX):
+        picked = pick_rows.select(*ORDER_KEY, F.lit(PICK_LIST.name))
+        shipped = manifest_rows.select("source_file", F.lit(""), F.lit(MANIFEST.name))
+        if not read_table(spark, run_dir, INDEX).select(*ORDER_KEY, "kind").subtract(picked.union(shipped)).isEmpty():
+            attempt += 1
+            Location(spark, f"{run_dir}/{_ATTEMPT}{attempt}").make_folder()
+    return f"{_ATTEMPT}{attempt}/" if attempt > 1 else ""
+
+
+def publish_index(index: DataFrame, run_dir: str, attempt: str, writer: DocumentWriter = CSV_WRITER) -> DataFrame:
+    """Store the index with paths from ``run_dir``, and write it for people, by name, into the attempt's folder."""
+    stored = save_table(index.withColumn("path", F.concat(F.lit(attempt), "path")), run_dir, INDEX)
+    numbered = SlicedWindow.over(stored, [], ["name", "path"]).row_number("position").rows
+    writer.write(numbered, Documents(DOCUMENT_INDEX, [], F.lit(attempt + INDEX), "position"), run_dir)
+    return stored
 
 
 def _export_path(folder: str) -> Column:
@@ -93,6 +130,5 @@ def _index(documents: DataFrame, kind: str, path: Column, run_id: str, writer: D
         document_name("title", run_id).alias("name"),
         "n_rows",
         "cases",
-        writer.part_file(path, F.lit(1)).alias("path"),
-        writer.part_number("n_rows").alias("n_parts"),
+        writer.file_path(path).alias("path"),
     )

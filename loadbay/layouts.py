@@ -88,7 +88,7 @@ class Layout:
         return tuple(self.headers)
 
 
-def _layout(name: str, columns: Iterable[str], **own_headers: str) -> Layout:
+def _layout(name: str, columns: Iterable[str], /, **own_headers: str) -> Layout:
     headers = EXPORT_HEADERS | own_headers
     return Layout(name, {column: headers[column] for column in columns})
 
@@ -126,6 +126,15 @@ COD_PICK_LIST = _layout(
 NOTE_LINES = _layout(
     "note_lines", ("order_id", "sku", "qty", "product_name", "note_line"), note_line=EXPORT_HEADERS["notes"]
 )
+DOCUMENT_INDEX = _layout(
+    "document_index",
+    ("name", "path", "source_file", "order_id", "n_rows", "cases"),
+    name="Nume",
+    path="Fisier",
+    source_file="Export",
+    n_rows="Randuri",
+    cases=EXPORT_HEADERS["qty"],
+)
 
 
 def schema_of(columns: Iterable[str], **own_types: str) -> str:

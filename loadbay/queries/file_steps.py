@@ -47,9 +47,10 @@ SELECT source_file, layout, count(*) AS n_lines, count(DISTINCT order_id) AS n_o
 
 
 def sink_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a pick list for each order of the archived exports; returns their index."""
+    """Write a pick list for each order of the archived exports, in any layout; returns their index."""
     output_dir = new_folder(spark, "pick-lists")
-    rows = publish.store_pick_lists(pick_lists.pick_lists(stage(scan_csv(spark, data_dir), "lines")), output_dir)
+    lines = stage(accepted_lines(parse_records(read_archive(tables.drop_files(spark, data_dir)))), "lines")
+    rows = publish.store_pick_lists(pick_lists.pick_lists(lines), output_dir)
     index = publish.write_order_pick_lists(rows, output_dir, DEFAULT_RUN_ID)
     return index.select(*ORDER_KEY, "name", "n_rows", "cases")
 
@@ -57,7 +58,7 @@ def sink_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_PER_ORDER_SQL = f"""{WITH_EXPORTS}
 SELECT source_file, order_id, concat_ws('_', first(recipient ORDER BY row_no), '{DEFAULT_RUN_ID}') AS name,
        count(*) AS n_rows, sum(qty)::BIGINT AS cases
-FROM {pick_list_sql("current_lines", PICK_CELLS)} GROUP BY source_file, order_id"""
+FROM {pick_list_sql("accepted", PICK_CELLS)} GROUP BY source_file, order_id"""
 
 
 def sink_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

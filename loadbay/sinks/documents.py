@@ -1,5 +1,6 @@
 """Documents: files for people and for the courier, with a header and rows in a set order."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -7,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.filesystem import Location
 from loadbay.layouts import Layout
 from loadbay.sinks.files import write_files
 from loadbay.sinks.formats import FORMATS, DocumentFormat
@@ -28,39 +30,43 @@ class Documents:
 
 @dataclass(frozen=True)
 class DocumentWriter:
-    """Writes documents in one format. One with over ``part_rows`` rows is cut into parts for several tasks."""
+    """Writes documents in one format, each as one file however long it is.
+
+    A document is sorted and rendered in pieces of ``piece_rows`` rows, by as many tasks. The task with the first
+    piece then only appends the bytes of the others.
+    """
 
     file_format: DocumentFormat = FORMATS["csv"]
-    part_rows: int = 250_000
-
-    def write(self, rows: DataFrame, documents: Documents, folder: str, replacing: DataFrame | None = None) -> int:
-        """Write the documents below ``folder``, in place of any earlier ones, and return the number of files.
-
-        ``replacing`` are the rows that earlier runs wrote there. A document or part of theirs that now has
-        no rows is left with just its header, so that nobody picks or ships what has been withdrawn.
-        """
-        key, position, columns = documents.key, documents.position, documents.layout.columns
-        part, starts_part = self.part_number(position), (F.col(position) - 1) % self.part_rows == 0
-        path = self.part_file(documents.path, part)
-        pieces = (
-            rows.repartition(*key, part)
-            .sortWithinPartitions(*key, position)
-            .select(F.when(starts_part, path), self.file_format.render_row(rows.select(*columns).schema))
+    piece_rows: int = 50_000
+
+    def write(self, rows: DataFrame, documents: Documents, folder: str) -> int:
+        """Write the documents below ``folder``, each in place of any earlier one, and return their number."""
+        position, path = F.col(documents.position), self.file_path(documents.path)
+        encode = partial(self.file_format.write, list(documents.layout.headers.values()))
+        first = self._rendered(rows.where(position <= self.piece_rows), documents, path)
+        later = rows.where(position > self.piece_rows)
+        if later.count() == 0:
+            return write_files(first, folder, encode)
+        sequels = f"_pieces-{uuid.uuid4().hex}"
+        with Location(rows.sparkSession, f"{folder}/{sequels}").temporary_folder():
+            piece_path = F.concat_ws("/", F.lit(sequels), path, self._piece(documents))
+            write_files(self._rendered(later, documents, piece_path), folder)
+            return write_files(first, folder, encode, sequels=sequels)
+
+    def file_path(self, path: Column) -> Column:
+        return F.concat(path, F.lit(self.file_format.suffix))
+
+    def _piece(self, documents: Documents) -> Column:
+        return F.expr(f"({documents.position} - 1) DIV {self.piece_rows}")
+
+    def _rendered(self, rows: DataFrame, documents: Documents, path: Column) -> DataFrame:
+        starts_piece = (F.col(documents.position) - 1) % self.piece_rows == 0
+        text = self.file_format.render_row(rows.select(*documents.layout.columns).schema)
+        return (
+            rows.repartition(*documents.key, self._piece(documents))
+            .sortWithinPartitions(*documents.key, documents.position)
+            .select(F.when(starts_piece, path).alias("path"), text.alias("text"))
         )
-        if replacing is not None:
-            before, now = (each.where(starts_part).select(*key, position) for each in (replacing, rows))
-            pieces = pieces.union(before.subtract(now).select(path, F.lit("")))
-        headers = list(documents.layout.headers.values())
-        return write_files(pieces.toDF("path", "text"), folder, partial(self.file_format.write, headers))
-
-    def part_number(self, position: str) -> Column:
-        """The part, from 1, that holds the row at ``position``."""
-        return F.ceil(F.col(position) / self.part_rows)
-
-    def part_file(self, path: Column, part: Column) -> Column:
-        """The file of one part: ``<path>.csv``, then ``<path>~part-2.csv`` and so on."""
-        numbering = F.when(part > 1, F.concat(F.lit("~part-"), part.cast("string"))).otherwise("")
-        return F.concat(path, numbering, F.lit(self.file_format.suffix))
 
 
 CSV_WRITER = DocumentWriter()

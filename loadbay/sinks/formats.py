@@ -1,8 +1,10 @@
 """The file formats of documents. Spark renders each row as text; a task only wraps the rows of a file."""
 
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -31,34 +33,23 @@ def _write_csv(headers: Sequence[str], stream: pa.NativeFile, rows: Iterable[byt
     stream.writelines(rows)
 
 
-# The fixed parts of a workbook with one sheet, as ECMA-376 (Office Open XML) lays them down.
+# The fixed parts of a workbook, as ECMA-376 (Office Open XML) lays them down.
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats"
-_LINK = (
-    f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-    f'<Relationship Id="rId1" Type="{_RELATIONS}/{{}}" Target="{{}}"/></Relationships>'
+_TYPES = (
+    f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+    f'<Default Extension="rels" ContentType="{_CONTENT}-package.relationships+xml"/>'
+    '<Default Extension="xml" ContentType="application/xml"/>'
+    '<Override PartName="/xl/workbook.xml" '
+    f'ContentType="{_CONTENT}-officedocument.spreadsheetml.sheet.main+xml"/>{{}}</Types>'
 )
-_SHEET = "xl/worksheets/sheet1.xml"
-_WORKBOOK_PARTS = {
-    "[Content_Types].xml": (
-        f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
-        f'<Default Extension="rels" ContentType="{_CONTENT}-package.relationships+xml"/>'
-        '<Default Extension="xml" ContentType="application/xml"/>'
-        '<Override PartName="/xl/workbook.xml" '
-        f'ContentType="{_CONTENT}-officedocument.spreadsheetml.sheet.main+xml"/>'
-        f'<Override PartName="/{_SHEET}" '
-        f'ContentType="{_CONTENT}-officedocument.spreadsheetml.worksheet+xml"/></Types>'
-    ),
-    "_rels/.rels": _LINK.format("officeDocument", "xl/workbook.xml"),
-    "xl/workbook.xml": (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}">'
-        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    ),
-    "xl/_rels/workbook.xml.rels": _LINK.format("worksheet", "worksheets/sheet1.xml"),
-}
+_SHEET_TYPE = f'<Override PartName="/xl/{{}}" ContentType="{_CONTENT}-officedocument.spreadsheetml.worksheet+xml"/>'
+# The rows that a sheet can hold below its header.
+SHEET_ROWS = 2**20 - 1
+_ROW_END = b"</row>"
 # Text cells are never evaluated, so a remark that starts with "=" cannot become a formula.
 _TEXT_CELL = '<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
 # How a text cell writes what XML reserves, would change or forbids.
@@ -67,9 +58,9 @@ _XML_ESCAPES = (
     ("<", "&lt;"),
     (">", "&gt;"),
     (r"\r", "&#13;"),
-    (r"_(?=x\p{XDigit}{4}_)", "_x005F_"),
-    (r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "&#xFFFD;"),
+    (r"_(?=x\p{XDigit}{4})", "_x005F_"),
 )
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def _xlsx_row(columns: StructType) -> Column:
@@ -82,20 +73,51 @@ def _xlsx_cell(column: StructField) -> str:
         cell = _TEXT_CELL
         for pattern, replacement in _XML_ESCAPES:
             value = f"regexp_replace({value}, r'{pattern}', '{replacement}')"
+        value = f"""aggregate(
+            array_distinct(regexp_extract_all(string({column.name}), r'{_FORBIDDEN}', 0)), {value},
+            (_text, _sign) -> replace(_text, _sign, format_string('_x%04X_', ascii(_sign))))"""
     opening, closing = cell.split("{}")
     return f"nvl('{opening}' || {value} || '{closing}', '<c/>')"
 
 
 def _write_xlsx(headers: Sequence[str], stream: pa.NativeFile, rows: Iterable[bytes]) -> None:
     header = "".join(_TEXT_CELL.format(escape(text)) for text in headers)
+    opening = f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData><row>{header}</row>'.encode()
+    sheets = []
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as workbook:
-        for name, xml in _WORKBOOK_PARTS.items():
+        for number, pieces in groupby(_by_sheet(rows), key=itemgetter(0)):
+            sheets.append(f"worksheets/sheet{number}.xml")
+            with workbook.open(f"xl/{sheets[-1]}", "w", force_zip64=True) as sheet:
+                sheet.writelines(chain([opening], map(itemgetter(1), pieces), [b"</sheetData></worksheet>"]))
+        for name, xml in _workbook_parts(sheets).items():
             with workbook.open(name, "w") as part:
                 part.write(f"{_XML}{xml}".encode())
-        with workbook.open(_SHEET, "w") as sheet:
-            sheet.write(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData><row>{header}</row>'.encode())
-            sheet.writelines(rows)
-            sheet.write(b"</sheetData></worksheet>")
+
+
+def _by_sheet(pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Pieces of whole rows, cut where a sheet is full, each with the number of its sheet."""
+    n_rows = 0
+    for piece in pieces:
+        while piece:
+            room, held = SHEET_ROWS - n_rows % SHEET_ROWS, piece.count(_ROW_END)
+            rest = piece.split(_ROW_END, room)[-1] if held > room else b""
+            yield n_rows // SHEET_ROWS + 1, piece[: len(piece) - len(rest)]
+            n_rows, piece = n_rows + min(held, room), rest
+
+
+def _workbook_parts(sheets: Sequence[str]) -> dict[str, str]:
+    listed = "".join(f'<sheet name="Sheet{n}" sheetId="{n}" r:id="rId{n}"/>' for n in range(1, len(sheets) + 1))
+    return {
+        "[Content_Types].xml": _TYPES.format("".join(map(_SHEET_TYPE.format, sheets))),
+        "_rels/.rels": _links("officeDocument", ["xl/workbook.xml"]),
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}"><sheets>{listed}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": _links("worksheet", sheets),
+    }
+
+
+def _links(kind: str, targets: Sequence[str]) -> str:
+    links = (f'<Relationship Id="rId{n}" Type="{_RELATIONS}/{kind}" Target="{to}"/>' for n, to in enumerate(targets, 1))
+    return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{"".join(links)}</Relationships>'
 
 
 FORMATS = {

@@ -22,21 +22,19 @@ def save_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The table as the last run that finished it left it."""
-    if not (paths := _complete_versions(spark, output_dir, name)):
+    if not (path := _latest_complete(spark, output_dir, name)):
         raise FileNotFoundError(f"No run has finished the table {name} in {output_dir}.")
-    return spark.read.parquet(paths[-1])
+    return spark.read.parquet(literal(path))
 
 
-def superseded_rows(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
-    """The rows of all versions before the latest; None if the table has never been replaced."""
-    paths = _complete_versions(spark, output_dir, name)[:-1]
-    return spark.read.parquet(*paths) if paths else None
+def has_table(spark: SparkSession, output_dir: str, name: str) -> bool:
+    return _latest_complete(spark, output_dir, name) is not None
 
 
-def _complete_versions(spark: SparkSession, output_dir: str, name: str) -> list[str]:
+def _latest_complete(spark: SparkSession, output_dir: str, name: str) -> str | None:
     folder = f"{output_dir}/tables/{name}"
-    paths = (f"{folder}/v{version}" for version in sorted(_versions(spark, folder)))
-    return [literal(path) for path in paths if Location(spark, f"{path}/{_COMPLETE}").exists()]
+    paths = (f"{folder}/v{version}" for version in sorted(_versions(spark, folder), reverse=True))
+    return next((path for path in paths if Location(spark, f"{path}/{_COMPLETE}").exists()), None)
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:

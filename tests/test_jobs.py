@@ -45,6 +45,7 @@ def test_dispatch_writes_what_its_index_lists_and_a_rerun_adds_nothing(spark, tm
         ("pick_lists/day/a/nr. 9.csv", "Client A_7", 2, 5),
     ]
     written = documents_in(run_dir)
+    assert [tuple(row[:2]) for row in written.pop("index.csv")] == [("Nume", "Fisier"), *values(index, "name path")]
     assert {path: len(rows) - 1 for path, rows in written.items()} == dict(values(index, "path n_rows"))
     assert [row[:3] for row in written["pick_lists/day/a/nr. 9.csv"][1:]] == [["nr. 9", "A", "3"], ["", "B", "2"]]
     skipped = read_table(spark, str(run_dir), folder_runs.SKIPPED)
@@ -63,13 +64,30 @@ def test_consolidating_again_replaces_the_document_of_a_corrected_export(spark,
     assert len(written["old.csv"][0]) == 13
 
 
-def test_dispatching_again_empties_the_pick_list_of_a_withdrawn_order(spark, tmp_path):
-    for rows in (ROWS, ROWS[1:2]):
+def test_consolidating_the_next_days_folder_leaves_earlier_documents_as_they_are(spark, tmp_path):
+    def consolidate(day):
+        input_dir = deliver(tmp_path / day, {f"{day}.csv": FILES["old.csv"]})
+        folder_runs.consolidate_folder(spark, input_dir, str(tmp_path / "out"))
+        return {path.name: path.read_bytes() for path in (tmp_path / "out" / "pick_lists").iterdir()}
+
+    monday = consolidate("monday")["monday.csv"]
+    assert consolidate("tuesday") == {"monday.csv": monday, "tuesday.csv": monday}
+
+
+def test_dispatching_again_without_an_order_moves_on_to_a_folder_that_lacks_it(spark, tmp_path):
+    for rows in (ROWS, ROWS[1:2], ROWS[1:2]):
         input_dir = deliver(tmp_path / "in", {"a.csv": csv_text(COMMON37, rows)})
         index = folder_runs.dispatch_folder(spark, input_dir, str(tmp_path / "out"), "7")
-    n_rows = {path: len(rows) - 1 for path, rows in documents_in(tmp_path / "out" / "7").items()}
-    assert n_rows == {"manifests/a.csv": 1, "pick_lists/a/nr. 10.csv": 1, "pick_lists/a/nr. 9.csv": 0}
-    assert values(index, "path") == ["manifests/a.csv", "pick_lists/a/nr. 10.csv"]
+    written = documents_in(tmp_path / "out" / "7")
+    assert values(index, "path") == ["attempt-2/manifests/a.csv", "attempt-2/pick_lists/a/nr. 10.csv"]
+    assert [path for path in written if path.startswith("attempt")] == ["attempt-2/index.csv", *values(index, "path")]
+    assert all(len(rows) > 1 for rows in written.values())
+
+
+def test_dispatch_can_put_the_cash_to_collect_on_each_pick_list(spark, tmp_path):
+    input_dir = deliver(tmp_path / "in", {"a.csv": csv_text(COMMON37, [{**ROWS[0], "cod_account": "12.5"}])})
+    folder_runs.dispatch_folder(spark, input_dir, str(tmp_path / "out"), "7", with_cod=True)
+    assert dict(zip(*documents_in(tmp_path / "out")["7/pick_lists/a/nr. 9.csv"]))["Ramburs curier"] == "12.50"
 
 
 def test_notes_can_be_written_for_one_order(spark, tmp_path):
