@@ -15,9 +15,11 @@ from loadbay.operators.sizing import shuffled, slice_rows, split_by_group_size
 SHORT_GROUP_ROWS = 1024
 
 
-def split_short_and_long(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_short_and_long(
+    rows: DataFrame, group: Sequence[str], counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows fit for ``blank_in_short_groups``, partitioned by group, and the other rows if any."""
-    short, long = split_by_group_size(rows, group, min(SHORT_GROUP_ROWS, slice_rows(rows.sparkSession)))
+    short, long = split_by_group_size(rows, group, min(SHORT_GROUP_ROWS, slice_rows(rows.sparkSession)), counts)
     return short.repartition(*group), long
 
 

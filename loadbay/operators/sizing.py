@@ -45,13 +45,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 def split_by_group_size(
-    rows: DataFrame, group: Sequence[str], limit: int
+    rows: DataFrame, group: Sequence[str], limit: int, counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups (None if there are none).
 
-    The group columns must not be null.
+    The group columns must not be null. ``counts`` may give each group's ``count``, which saves a pass over the rows.
     """
-    large = checkpoint(rows.groupBy(*group).count().where(f"count > {limit}").drop("count"))
+    counts = rows.groupBy(*group).count() if counts is None else counts
+    large = checkpoint(counts.where(f"count > {limit}").select(*group))
     n_bytes = large.select(byte_size()).first()[0]
     if n_bytes == 0:
         return rows, None

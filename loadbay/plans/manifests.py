@@ -8,6 +8,7 @@ from loadbay.layouts import MANIFEST, ORDER_KEY
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.notes import DEFAULT_STYLE, NoteStyle, packing_notes
 from loadbay.plans.orders import in_orders, without_empty_lines
+from loadbay.workspace import checkpoint
 
 # Lines of one order ship together if they agree in all of these.
 SHIPMENT_COLUMNS = (
@@ -38,7 +39,7 @@ def courier_manifests(lines: DataFrame) -> DataFrame:
     One case ships as one parcel, so ``parcels`` is the order's total quantity. An order whose lines
     disagree on delivery or payment gets one row for each variant, each with the whole order's parcels.
     """
-    return _finished(_numbered(shipments(lines), lines))
+    return _finished(_numbered(shipments(lines)))
 
 
 def manifests_with_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) -> DataFrame:
@@ -48,7 +49,7 @@ def manifests_with_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) ->
     saves a join, in which an order with very many shipments would be one task's work.
     """
     rows = shipments(lines).unionByName(packing_notes(lines, style), allowMissingColumns=True)
-    return _finished(_numbered(rows, lines, note=F.max("note")).withColumn("notes", F.coalesce("note", "notes")))
+    return _finished(_numbered(rows, note=F.max("note")).withColumn("notes", F.coalesce("note", "notes")))
 
 
 def repaired_manifests(courier_lines: DataFrame) -> DataFrame:
@@ -80,10 +81,10 @@ def repaired_manifests(courier_lines: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame, lines: DataFrame, **order_totals: Column) -> DataFrame:
+def _numbered(rows: DataFrame, **order_totals: Column) -> DataFrame:
     """The shipments among ``rows`` with their ``row_no``, their order's ``parcels`` and further totals."""
     return (
-        SlicedWindow.over(rows, ["source_file"], ["order_id", "line_seq"], sized_by=lines)
+        SlicedWindow.over(checkpoint(rows), ["source_file"], ["order_id", "line_seq"])
         .sum_before("shipments_before", F.expr("int(line_seq IS NOT NULL)"))
         .totals(per=["order_id"], parcels=F.sum("qty"), **order_totals)
         .rows.where("line_seq IS NOT NULL")

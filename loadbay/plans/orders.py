@@ -64,11 +64,15 @@ def product_totals(lines: DataFrame) -> DataFrame:
 
 
 def order_sizes(lines: DataFrame) -> DataFrame:
-    """Per order: its first ``line_seq`` and ``n_products``."""
+    """Per order: its first ``line_seq``, ``n_products`` and the ``count`` of its picked lines."""
     return (
         with_product(in_orders(lines))
         .groupBy(*ORDER_KEY)
-        .agg(F.min("line_seq").alias("line_seq"), F.countDistinct("product").alias("n_products"))
+        .agg(
+            F.min("line_seq").alias("line_seq"),
+            F.countDistinct("product").alias("n_products"),
+            F.count("product").alias("count"),
+        )
     )
 
 

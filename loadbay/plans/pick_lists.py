@@ -11,23 +11,25 @@ from loadbay.operators.repeats import blank_in_short_groups, first_occurrences,
 from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.orders import order_sizes, picked_lines
+from loadbay.workspace import checkpoint
 
 PICKING_ORDER = ("product", "line_seq")
 
 _COMPUTED_COLUMNS = ("order_label", "sku", "qty")
 
 
-def pick_lists(lines: DataFrame, layout: Layout = PICK_LIST) -> DataFrame:
+def pick_lists(lines: DataFrame, layout: Layout = PICK_LIST, sizes: DataFrame | None = None) -> DataFrame:
     """One row per order and product, with the layout's columns; ``row_no`` follows the product code.
 
     A row shows the product's total ``qty`` and the other cells of its first line. To keep the sheet easy
     to read, a cell is blank if any line before it in picking order, listed or not, has the same value. So
     the order's label and delivery details normally appear on its first row only. The unit is cut out of
-    its code after that, which is why it shows on every row.
+    its code after that, which is why it shows on every row. ``sizes`` may hold the stored ``order_sizes``.
     """
     cells = [name for name in layout.columns if name not in _COMPUTED_COLUMNS]
-    items = picked_lines(lines).select(*ORDER_KEY, *PICKING_ORDER, "qty", *cells)
-    short, long = split_short_and_long(items, ORDER_KEY)
+    items = picked_lines(lines.withColumnRenamed("cod_account", "courier_cod"))
+    items = items.select(*ORDER_KEY, *PICKING_ORDER, "qty", *cells)
+    short, long = split_short_and_long(items, ORDER_KEY, sizes)
     rows = _rows_of_short_orders(short, cells)
     if long is not None:
         rows = rows.unionByName(_rows_of_long_orders(long, cells))
@@ -42,23 +44,27 @@ def pick_lists(lines: DataFrame, layout: Layout = PICK_LIST) -> DataFrame:
 
 def cod_pick_lists(lines: DataFrame) -> DataFrame:
     """Pick lists that also show the recipient's mailbox and the cash that the courier collects."""
-    return pick_lists(lines.withColumnRenamed("cod_account", "courier_cod"), COD_PICK_LIST)
+    return pick_lists(lines, COD_PICK_LIST)
 
 
 def consolidated_pick_lists(lines: DataFrame) -> DataFrame:
     """All pick lists of each export as one list, numbered in ``position``."""
-    rows = with_position(pick_lists(lines, CONSOLIDATED_PICK_LIST), lines)
+    rows = numbered_pick_lists(lines, CONSOLIDATED_PICK_LIST)
     return rows.select("source_file", "position", "order_id", *CONSOLIDATED_PICK_LIST.columns)
 
 
-def with_position(pick_rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Number the pick rows of each export from 1, taking its orders as they first appear in ``lines``."""
+def numbered_pick_lists(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Pick rows with their ``position`` in the export, from 1, taking its orders as they first appear.
+
+    One stored summary per order tells both which orders are long and where each one starts.
+    """
+    sizes = checkpoint(order_sizes(lines))
     offsets = (
-        SlicedWindow.over(order_sizes(lines), ["source_file"], ["line_seq"], sized_by=lines)
+        SlicedWindow.over(sizes, ["source_file"], ["line_seq"])
         .sum_before("rows_before", "n_products")
         .rows.select(*ORDER_KEY, "rows_before")
     )
-    placed = pick_rows.join(shuffled(offsets), list(ORDER_KEY))
+    placed = pick_lists(lines, layout, sizes).join(shuffled(offsets), list(ORDER_KEY))
     return placed.withColumn("position", F.expr("rows_before + row_no")).drop("rows_before")
 
 

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from loadbay.layouts import COMMON37
 from loadbay.operators.sizing import lookup_table
 from loadbay.plans import manifests, notes, orders, pick_lists, warehouse
 from loadbay.queries.inspection import lookup_order
 from loadbay.sources import tables
+from loadbay.sources.drop_folder import DropFolder
+from tests.helpers import deliver
+from tests.odd_tables import csv_text
 
 
 @pytest.fixture
@@ -27,7 +31,8 @@ def _steps(plan: str) -> list[str]:
     "build, n_shuffles",
     [
         (pick_lists.pick_lists, 1),
-        (manifests.courier_manifests, 2),
+        (manifests.shipments, 1),
+        (manifests.courier_manifests, 1),
         (notes.note_lines, 2),
         (notes.packing_notes, 3),
         (orders.lines_with_totals, 1),
@@ -54,6 +59,32 @@ def test_pick_rows_are_neither_broadcast_nor_shuffled_again_to_be_numbered(spark
     assert len(re.findall(r"\) Exchange\nInput .*recipient", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "build, n_scans",
+    [
+        (pick_lists.pick_lists, 2),
+        (pick_lists.consolidated_pick_lists, 2),
+        (manifests.courier_manifests, 1),
+        (manifests.manifests_with_notes, 3),
+    ],
+)
+def test_the_lines_are_read_few_times_even_with_the_sizing(spark, odd_dir, build, n_scans):
+    lines, n_read = tables.order_lines(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    build(lines.mapInArrow(counted, lines.schema)).toArrow()
+    assert 0 < n_read.value <= n_scans * lines.count()
+
+
+def test_the_text_of_exports_is_never_shuffled(spark, tmp_path, plan_of):
+    plan = plan_of(DropFolder(spark, deliver(tmp_path, {"a.csv": csv_text(COMMON37, [{}])})).read().records)
+    assert "Exchange" in plan and not re.search(r"\) Exchange\nInput .*text", plan)
+
+
 def test_a_lookup_is_pushed_into_the_scan(spark, odd_dir, plan_of):
     assert "EqualTo(order_id,nr. 7)" in plan_of(lookup_order(spark, odd_dir, "nr. 7"))
 
