@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.aggregates import total
 from loadbay.functions.clock import HOUR_MICROS, period_number
-from loadbay.layouts import ORDER_KEY
+from loadbay.layouts import MANIFEST, ORDER_KEY
 from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
-from loadbay.plans.manifests import SHIPMENT_COLUMNS
+from loadbay.plans.manifests import SHIPMENT_COLUMNS, courier_manifests
 from loadbay.plans.orders import in_orders, placed_orders, product_totals
 from loadbay.workspace import checkpoint
 
@@ -38,18 +38,43 @@ def manifest_pick_mismatches(lines: DataFrame) -> DataFrame:
     )
 
 
-def reexport_changes(lines: DataFrame) -> DataFrame:
-    """For each later export of an order: the products added, removed or changed since the one before."""
+def _successive_versions(lines: DataFrame) -> DataFrame:
+    """Each ``later_file`` of an order with its ``previous_file``, once with either as ``source_file``."""
     versions = in_orders(lines).groupBy(*ORDER_KEY).agg(F.min("exported_at").alias("exported_at"))
-    sides = (
+    return (
         SlicedWindow.over(versions, ["order_id"], ["exported_at", "source_file"], sized_by=lines)
         .previous("before", "source_file")
         .rows.where("before IS NOT NULL")
         .selectExpr("order_id", "source_file AS later_file", "before.source_file AS previous_file")
         .withColumn("source_file", F.explode(F.array("later_file", "previous_file")))
     )
+
+
+def manifest_corrections(lines: DataFrame) -> DataFrame:
+    """For each later export of an order: the shipments to ``cancel`` from the one before, and those to ``book``.
+
+    A shipment needs no ``action`` if the other export has one that is alike in all but its barcode.
+    ``manifest_row`` is its row in the manifest of its own export.
+    """
+    compared = [name for name in MANIFEST.columns if name != "barcode"]
+    action = F.expr("if(source_file = previous_file, 'cancel', 'book') AS action")
+    return (
+        _successive_versions(lines)
+        .join(shuffled(courier_manifests(lines)), list(ORDER_KEY))
+        .groupBy("order_id", "later_file", "previous_file", *compared)
+        # Alike shipments of one export differ only in the grams within a billed kilogram, so the list is bounded.
+        .agg(F.collect_list(F.struct(action, F.col("row_no").alias("manifest_row"), "barcode")).alias("alike"))
+        .where("array_min(alike.action) = array_max(alike.action)")
+        .selectExpr("*", "inline(alike)", "later_file AS source_file")
+        .select(*ORDER_KEY, "action", "manifest_row", "previous_file", *MANIFEST.columns)
+    )
+
+
+def reexport_changes(lines: DataFrame) -> DataFrame:
+    """For each later export of an order: the products added, removed or changed since the one before."""
     return (
-        sides.join(shuffled(product_totals(lines)), list(ORDER_KEY))
+        _successive_versions(lines)
+        .join(shuffled(product_totals(lines)), list(ORDER_KEY))
         .groupBy("order_id", "later_file", "previous_file", "product")
         .agg(
             F.expr("max(if(source_file = previous_file, coalesce(qty, 0), NULL)) AS old_qty"),

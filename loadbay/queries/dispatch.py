@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.jobs import folder_runs, incremental, publish
-from loadbay.layouts import COD_PICK_LIST, CONSOLIDATED_PICK_LIST
-from loadbay.plans import manifests, notes, orders, pick_lists
+from loadbay.layouts import COD_PICK_LIST, CONSOLIDATED_PICK_LIST, MANIFEST
+from loadbay.plans import manifests, notes, orders, pick_lists, reconciliation
 from loadbay.queries.common import DEFAULT_RUN_ID, restored_drop_folder
 from loadbay.queries.sql import (
     PICK_CELLS,
     WITH_EXPORTS,
     consolidated_sql,
+    listed,
     manifest_sql,
     manifest_with_notes_sql,
     note_lines_sql,
@@ -34,8 +35,7 @@ PICK_LIST_SQL = f"FROM {pick_list_sql('order_lines', (*PICK_CELLS, 'courier_serv
 
 def pick_list_cod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick lists with the mailbox and the cash to collect, written as one document per export."""
-    lines = tables.order_lines(spark, data_dir)
-    rows = pick_lists.with_position(pick_lists.cod_pick_lists(lines), lines)
+    rows = pick_lists.numbered_pick_lists(tables.order_lines(spark, data_dir), COD_PICK_LIST)
     output_dir = new_folder(spark, "cod-pick-lists")
     return publish.publish_per_export(rows, output_dir, publish.PICK_LISTS, COD_PICK_LIST).drop("position")
 
@@ -95,6 +95,26 @@ def manifest_with_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 MANIFEST_WITH_NOTES_SQL = f"FROM {manifest_with_notes_sql('order_lines')}"
 
 
+def manifest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipments that the courier must cancel and book because their order was exported again, changed."""
+    rows = reconciliation.manifest_corrections(tables.order_lines(spark, data_dir))
+    return publish.publish_corrections(rows, new_folder(spark, "corrections"))
+
+
+MANIFEST_CORRECTIONS_SQL = f"""
+WITH versions AS (
+    SELECT order_id, source_file,
+           lag(source_file) OVER (PARTITION BY order_id ORDER BY min(exported_at), source_file) AS previous_file
+    FROM order_lines GROUP BY order_id, source_file),
+sides AS (
+    SELECT versions.source_file, order_id, if(shipped.source_file = previous_file, 'cancel', 'book') AS action,
+           row_no AS manifest_row, previous_file, {listed(MANIFEST.columns)}
+    FROM versions JOIN {manifest_sql("order_lines")} AS shipped USING (order_id)
+    WHERE previous_file IS NOT NULL AND shipped.source_file IN (versions.source_file, previous_file))
+FROM sides
+QUALIFY count(DISTINCT action) OVER (PARTITION BY source_file, order_id, {listed(MANIFEST.columns[1:])}) = 1"""
+
+
 def dispatch_unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch the exports that are missing from the ledger, enter them, and report on each."""
     ledger = incremental.open_ledger(tables.processed_files(spark, data_dir), new_folder(spark, "incremental"))
@@ -116,7 +136,7 @@ def dispatch_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the drop folder to a pick list per order and a manifest per export; returns their index."""
     input_dir = restored_drop_folder(spark, data_dir)
     index = folder_runs.dispatch_folder(spark, input_dir, new_folder(spark, "dispatch"), DEFAULT_RUN_ID)
-    return index.drop("path", "n_parts")
+    return index.drop("path")
 
 
 DISPATCH_FOLDER_RUN_SQL = f"""{WITH_EXPORTS}
@@ -134,7 +154,7 @@ def workbook_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     input_dir, output_dir = restored_drop_folder(spark, data_dir), new_folder(spark, "workbooks")
     writer = DocumentWriter(FORMATS["xlsx"])
     index = folder_runs.dispatch_folder(spark, input_dir, output_dir, DEFAULT_RUN_ID, with_notes=True, writer=writer)
-    return index.drop("path", "n_parts")
+    return index.drop("path")
 
 
 WORKBOOK_FOLDER_RUN_SQL = DISPATCH_FOLDER_RUN_SQL

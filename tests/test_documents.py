@@ -10,11 +10,13 @@ from loadbay.jobs import publish
 from loadbay.layouts import AWB30, COD_PICK_LIST, MANIFEST, Layout
 from loadbay.plans.manifests import courier_manifests
 from loadbay.plans.pick_lists import pick_lists
+from loadbay.plans.reconciliation import manifest_corrections
+from loadbay.sinks import formats
 from loadbay.sinks.documents import Documents, DocumentWriter
 from loadbay.sinks.files import write_files
 from loadbay.sinks.formats import FORMATS
 from loadbay.sources.documents import read_documents
-from tests.helpers import documents_in, lines_of, values
+from tests.helpers import documents_in, lines_of, records, values
 
 AWKWARD = [" edges ", 'a "b", c', "two\nlines\r\n", "back\\slash\\", "", None, "ș😀", "=1+1 <&> ]]>"]
 SIMPLE = Layout("simple", {"n": "N", "text": "Text"})
@@ -31,26 +33,48 @@ def test_a_manifest_has_the_couriers_headers_and_reads_back_unchanged(either, tm
     assert [row.address for row in read_documents(either, f"{tmp_path}/manifests", MANIFEST).collect()] == AWKWARD
 
 
+def test_corrections_are_one_document_per_export_and_action(spark, tmp_path):
+    versions = records(
+        "source_file order_id qty weight_g barcode",
+        ("a.csv", "same", 1, 1001, "x"),
+        ("b.csv", "same", 1, 2000, "y"),
+        ("a.csv", "more", 1, None, "old"),
+        ("b.csv", "more", 2, None, "new"),
+        ("c.csv", "more", 2, None, "copy"),
+    )
+    stored = publish.publish_corrections(manifest_corrections(lines_of(spark, versions)), str(tmp_path))
+    assert values(stored, "action order_id previous_file") == [("book", "more", "a.csv"), ("cancel", "more", "a.csv")]
+    assert {path: [row[:3] for row in rows[1:]] for path, rows in documents_in(tmp_path).items()} == {
+        "corrections/book/b.csv": [["new", "", "2"]],
+        "corrections/cancel/b.csv": [["old", "", "1"]],
+    }
+
+
 def test_pick_lists_use_the_exports_headers():
     headers = list(COD_PICK_LIST.headers.values())
     assert headers[:5] == ["Nr. comanda", "Cod produs", "Cantitate", "UM", "Denumire"]
     assert headers[13:] == ["EmailDest", "Ramburs curier", "Serviciu curier"]
 
 
-def test_a_long_document_is_written_in_parts_and_a_shorter_one_empties_the_rest(either, tmp_path):
-    def numbers():
-        return {name: [int(row[0]) for row in rows[1:]] for name, rows in documents_in(tmp_path).items()}
+def test_a_long_document_is_one_file_with_one_header_and_its_rows_in_order(spark, tmp_path):
+    rows = spark.range(260_000, 0, -1).selectExpr("id AS n", "'x' AS text")
+    for n_rows in (260_000, 50_001):
+        documents = Documents(SIMPLE, ["text"], F.lit("long"), "n")
+        assert DocumentWriter().write(rows.where(F.col("n") <= n_rows), documents, str(tmp_path)) == 1
+        assert list(tmp_path.iterdir()) == [tmp_path / "long.csv"]
+        assert [row[0] for row in documents_in(tmp_path)["long.csv"]] == ["N", *map(str, range(1, n_rows + 1))]
 
-    rows = either.range(1, 26).selectExpr("id AS n", "'x' AS text").orderBy(F.rand(1))
-    writer, documents = DocumentWriter(part_rows=10), Documents(SIMPLE, ["text"], F.lit("long"), "n")
-    assert writer.write(rows, documents, str(tmp_path)) == 3
-    assert numbers() == {
-        "long.csv": list(range(1, 11)),
-        "long~part-2.csv": list(range(11, 21)),
-        "long~part-3.csv": list(range(21, 26)),
-    }
-    writer.write(rows.where("n <= 11"), documents, str(tmp_path), replacing=rows)
-    assert numbers() == {"long.csv": list(range(1, 11)), "long~part-2.csv": [11], "long~part-3.csv": []}
+
+def test_a_long_workbook_opens_another_sheet_only_when_one_is_full(either, tmp_path, monkeypatch):
+    monkeypatch.setattr(formats, "SHEET_ROWS", 12)
+    rows = either.range(1, 25).selectExpr("id AS n", "'</row>' AS text")
+    writer = DocumentWriter(FORMATS["xlsx"], piece_rows=10)
+    writer.write(rows, Documents(SIMPLE, ["text"], F.lit("long"), "n"), str(tmp_path))
+    with zipfile.ZipFile(tmp_path / "long.xlsx") as book:
+        links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        sheets = [ElementTree.fromstring(book.read(f"xl/{link.get('Target')}"))[0] for link in links]
+    first_cells = [["".join(row[0].itertext()) for row in sheet] for sheet in sheets]
+    assert first_cells == [["N", *map(str, range(1, 13))], ["N", *map(str, range(13, 25))]]
 
 
 def test_a_workbook_holds_numbers_as_numbers_and_everything_else_as_text(spark, tmp_path):
@@ -66,7 +90,7 @@ def test_a_workbook_holds_numbers_as_numbers_and_everything_else_as_text(spark,
     header, *body = ([(cell.get("t"), "".join(cell.itertext())) for cell in row] for row in sheet[0])
     assert [text for _, text in header] == ["N", "Text", "Cash & more"]
     assert body == [
-        [(None, str(n)), (None, "") if text is None else ("inlineStr", text.replace("\a", "\ufffd")), (None, "1.50")]
+        [(None, str(n)), (None, "") if text is None else ("inlineStr", text.replace("\a", "_x0007_")), (None, "1.50")]
         for n, text in enumerate(texts, 1)
     ]
 
