@@ -23,7 +23,7 @@ def assign_zones(lines: DataFrame, n_zones: int = 6, imbalance: float = 0.1) ->
     """
     baskets = Baskets.of(lines)
     both_ways = "inline(array(struct(item_a AS item, item_b AS other), struct(item_b AS item, item_a AS other)))"
-    pairs = checkpoint(baskets.pairs(among="true").selectExpr(both_ways, "n_both"))
+    pairs = checkpoint(baskets.pairs().selectExpr(both_ways, "n_both"))
     degrees = pairs.groupBy("item").agg(F.sum("n_both").alias("degree"))
     products = checkpoint(
         degrees.join(baskets.products, "item", "right").fillna(0).withColumn("zone", F.lit(_UNPLACED))

@@ -29,7 +29,7 @@ class Baskets:
         ranked = SlicedWindow.over(counts, [], ["fewness", "product"]).row_number("rank").rows
         return cls(picks, lookup_table(ranked.selectExpr("product", "rank - 1 AS item", "-fewness AS n_picks")))
 
-    def pairs(self, among: str) -> DataFrame:
+    def pairs(self, among: str = "true") -> DataFrame:
         """``pair_counts`` of the products that meet the SQL condition ``among``."""
         return pair_counts(self.picks.join(self.products.where(among), "product").select(*ORDER_KEY, "item"))
 
