@@ -88,9 +88,7 @@ def _classify(documents: DataFrame, shingling: Shingling, n_fragments: int, bloc
 
         sets = cut.dropDuplicates(["set_id"])
         rosters = stage(_tiles(_rarest_segments(sets), block_sets).join(copies.drop("first"), "set_id"), "rosters")
-        fragments = rosters.join(sets.select("set_id", "segments"), "set_id")
-        fragments = fragments.select("tile", "side", "set_id", F.posexplode("segments").alias("fragment", "segment"))
-        links = stage(summed_links(partial_overlaps(fragments), rosters, shingling), "links")
+        links = stage(summed_links(partial_overlaps(_fragments(rosters, sets)), rosters, shingling), "links")
         classes = stage(_classes(copies, links), "classes")
         has_words = F.col("n_shingles") > 0
         return checkpoint(
@@ -174,7 +172,7 @@ def _rarest_segments(sets: DataFrame) -> DataFrame:
 
 
 def _tiles(rarest: DataFrame, block_sets: int) -> DataFrame:
-    """``tile``, ``side``, ``set_id`` and ``n_shingles`` of each set in each tile."""
+    """``tile``, ``side``, ``block``, ``set_id`` and ``n_shingles`` of each set in each tile."""
     homes = rarest.groupBy("set_id", "n_shingles").agg(
         F.min("leader").alias("home"), F.collect_set("signature").alias("signatures")
     )
@@ -192,7 +190,24 @@ def _tiles(rarest: DataFrame, block_sets: int) -> DataFrame:
         F.explode(others).alias("other")
     )
     tile = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return met.select(tile.alias("tile"), F.expr("int(block > other) AS side"), "set_id", "n_shingles")
+    return met.select(tile.alias("tile"), F.expr("int(block > other) AS side"), "block", "set_id", "n_shingles")
+
+
+def _fragments(rosters: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``members`` of each side of each ``tile``, with their segments in one ``fragment``.
+
+    A block is cut into its fragments once. Those then travel to its tiles whole, not as a row per set and tile.
+    """
+    placed = rosters.select("set_id", "block").distinct().join(sets.select("set_id", "segments"), "set_id")
+    blocks = (
+        placed.select("block", "set_id", F.posexplode("segments").alias("fragment", "segment"))
+        .groupBy("block", "fragment")
+        .agg(F.collect_list(F.struct("set_id", "segment")).alias("held"))
+    )
+    sides = rosters.groupBy("tile", "side", "block").agg(F.collect_list("set_id").alias("wanted"))
+    entering = "filter(held, one -> array_contains(wanted, one.set_id))"
+    members = f"transform({entering}, one -> struct(side, one.set_id AS set_id, one.segment AS segment)) AS members"
+    return sides.join(blocks, "block").selectExpr("tile", "fragment", members)
 
 
 def _classes(copies: DataFrame, links: DataFrame) -> DataFrame:

@@ -19,14 +19,17 @@ _STRIP_SHINGLES = 4096
 
 
 def partial_overlaps(segments: DataFrame) -> DataFrame:
-    """The ``overlaps`` of each ``tile`` in each ``fragment``, from the ``segment`` of each ``side`` and ``set_id``."""
+    """The ``overlaps`` of each ``tile`` in each ``fragment``.
+
+    ``segments`` has a row for each side, whose ``members`` are structs of ``side``, ``set_id`` and ``segment``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrices = [zlib.compress(_overlap_matrix(members.values).tobytes(), 1) for members in batch["members"]]
             yield pa.record_batch({"tile": batch["tile"], "overlaps": pa.array(matrices, pa.binary())})
 
-    members = F.sort_array(F.collect_list(F.struct("side", "set_id", "segment"))).alias("members")
+    members = F.sort_array(F.flatten(F.collect_list("members"))).alias("members")
     schema = segments.select("tile").schema.add("overlaps", "binary")
     return segments.groupBy("tile", "fragment").agg(members).mapInArrow(count, schema)
 
