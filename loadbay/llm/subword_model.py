@@ -16,6 +16,7 @@ from loadbay.llm.batches import Tokens, scramble
 
 GRAM_LENGTHS = (3, 4, 5, 6)
 BUCKETS = 2**20
+_WORDS_HASHED_AT_ONCE = 16_384
 # Each bag is averaged with this many zero vectors, about 35 words' worth, or one odd word would decide a short text.
 _PADDING_GRAMS = 600
 # A softmax over two classes depends only on this difference of their logits.
@@ -55,8 +56,8 @@ class Bags:
     @classmethod
     def of(cls, texts: pa.Array) -> "Bags":
         """Words are what lies between white space, in lower case and without punctuation at their ends."""
-        split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-        words = Tokens.of(pa.ListArray.from_arrays(split.offsets, pc.ascii_trim(split.values, string.punctuation)))
+        words = _words(texts)
+        pa.default_memory_pool().release_unused()
         grams, n_distinct = _grams(words.vocabulary), len(words.vocabulary)
         pairs, counts = np.unique(words.owners * n_distinct + words.codes, return_counts=True)
         owners, codes = np.divmod(pairs, max(n_distinct, 1))
@@ -145,8 +146,19 @@ class _Adam:
         self.values = moved - moved.clip(-stride * penalty, stride * penalty)
 
 
+def _words(texts: pa.Array) -> Tokens:
+    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    return Tokens.of(pa.ListArray.from_arrays(split.offsets, pc.ascii_trim(split.values, string.punctuation)))
+
+
 def _grams(words: pa.Array) -> _Sparse:
-    """The bucket of each n-gram of each word, with a space on both sides to mark its ends."""
+    starts = range(0, max(len(words), 1), _WORDS_HASHED_AT_ONCE)
+    counts, buckets = zip(*(_hash_grams(words.slice(start, _WORDS_HASHED_AT_ONCE)) for start in starts))
+    return _Sparse(np.concatenate(counts), np.concatenate(buckets), 1.0, BUCKETS)
+
+
+def _hash_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many n-grams each word has, with a space on both sides to mark its ends, and the bucket of each."""
     points = np.frombuffer("".join(f" {word} " for word in words.to_numpy(False)).encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(words).to_numpy() + 2
     left_in_word = lengths.cumsum().repeat(lengths) - np.arange(len(points))
@@ -157,4 +169,4 @@ def _grams(words: pa.Array) -> _Sparse:
             buckets.append((hashes % BUCKETS).astype(np.int32))
     fitting = left_in_word[:, None] >= np.array(GRAM_LENGTHS)
     per_word = sum((lengths - length + 1).clip(min=0) for length in GRAM_LENGTHS)
-    return _Sparse(per_word, np.stack(buckets, axis=1)[fitting], 1.0, BUCKETS)
+    return per_word, np.stack(buckets, axis=1)[fitting]
