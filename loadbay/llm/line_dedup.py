@@ -56,7 +56,8 @@ def _cleaned(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataF
     rows = packed(documents, document=document_key()).join(removed, "document", "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rebuilt = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
-    return rows.withColumn("lines", F.split("row.text", "\n")).select(
+    # Lines come from a generator, or a later filter on the text would split it again for each of its lines.
+    return rows.withColumn("lines", F.explode(F.array(F.split("row.text", "\n")))).select(
         F.col("row").withField("text", F.coalesce(rebuilt, "row.text")).alias("row"),
         F.expr("bigint(coalesce(array_size(lines), 0)) AS n_lines"),
         F.expr("bigint(coalesce(array_size(removed), 0)) AS n_removed"),

@@ -59,6 +59,11 @@ def test_an_edit_is_found_at_every_position(spark):
     assert values(dedup_lines(documents_of(spark, enumerate(texts))), "n_removed") == [1] * len(texts)
 
 
+def test_a_text_of_very_many_lines_is_rebuilt(spark):
+    text = "\n".join(map(str, range(50_000)))
+    assert values(drop_repeated_lines(documents_of(spark, [(1, f"{text}\n{text}")])), "text") == [text]
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(0), 60_000)
     rows = [
