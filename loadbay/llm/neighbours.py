@@ -24,6 +24,7 @@ from loadbay.workspace import checkpoint
 _WIDENING = 1.1
 _QUERIES_PER_BLOCK = 2048
 _QUERIES_PER_BATCH = 64
+_QUERIES_PER_TASK = 50_000
 
 
 def nearest_neighbours(
@@ -159,7 +160,9 @@ class TreeIndex:
                 for start in range(0, len(batch), _QUERIES_PER_BATCH):
                     yield route(batch.slice(start, _QUERIES_PER_BATCH))
 
-        queries = queries.select("vec_id", "embedding")
+        # Walking the tree costs far more than a query's bytes suggest, so Spark must not merge these tasks by size.
+        n_tasks = max(queries.sparkSession.sparkContext.defaultParallelism, queries.count() // _QUERIES_PER_TASK)
+        queries = queries.select("vec_id", "embedding").repartition(n_tasks, "vec_id")
         return queries.mapInArrow(run, f"{queries.schema.toNullable().toDDL()}, shard bigint, leaves array<int>")
 
     def _brute_force(self, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
