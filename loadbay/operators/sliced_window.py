@@ -3,9 +3,10 @@
 A plain window gives each group to one task, so one export holding a third of all lines would set the run
 time. Here a large group is cut into slices. Each function is an ordinary window within a slice, corrected
 by a summary of the group's other slices. Only cut groups have summaries, so a summary table has at most
-``2 * MAX_CUTS`` rows and is safe to broadcast. If nothing is large, the plan is a plain window.
+``2 * MAX_CUTS`` rows, keyed by what the cuts hold. One of numbers is therefore safe to broadcast; one that holds
+text is measured first, and joined by a shuffle if it is too large. If nothing is large, the plan is a plain window.
 
-Either way the rows are shuffled once, however many functions are added::
+But for such a join the rows are shuffled once, however many functions are added::
 
     SlicedWindow.over(lines, ["source_file"], ["line_seq"]).row_number("row_no").rows
 """
@@ -15,7 +16,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType, TimestampType
 
+from loadbay.operators.sizing import lookup_table
 from loadbay.operators.slices import Cuts
 from loadbay.workspace import stage
 
@@ -114,7 +117,7 @@ class SlicedWindow:
             divided = self.source.where(self.cuts.divides(keys, F.col(_SLICE)))
             summary = divided.groupBy(*keys).agg(whole.alias(_SUMMARY))
             chosen = {name: F.expr(f"if({_SUMMARY} IS NULL, {name}, {_SUMMARY}.{name})") for name in own}
-            result = _attach(result, summary, keys).withColumns(chosen).drop(_SUMMARY)
+            result = self._attach(result, summary, keys).withColumns(chosen).drop(_SUMMARY)
         return replace(self, result=result)
 
     @property
@@ -133,13 +136,20 @@ class SlicedWindow:
         if self.cuts:
             divided = self.source.where(self.cuts.in_cut_group())
             summary = divided.groupBy(*self.partition).agg(others.alias(_SUMMARY))
-            result = _attach(result, summary, self.partition)
+            result = self._attach(result, summary, self.partition)
             result = result.withColumn(name, combine(F.col(name), F.col(_SUMMARY))).drop(_SUMMARY)
         return replace(self, result=result)
 
+    def _attach(self, rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Inside a struct, null keys match each other, as they do in a window.
+        key = F.struct(*keys) if keys else F.lit(0)
+        keyed = summary.select(key.alias(_KEY), _SUMMARY)
+        is_bounded = set(keys) <= {*self.cuts.schema.names, _SLICE} and _has_fixed_size(keyed.schema[_SUMMARY].dataType)
+        side = F.broadcast(keyed) if is_bounded else lookup_table(keyed)
+        return rows.withColumn(_KEY, key).join(side, _KEY, "left").drop(_KEY)
 
-def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Inside a struct, null keys match each other, as they do in a window.
-    key = F.struct(*keys) if keys else F.lit(0)
-    keyed = F.broadcast(summary.select(key.alias(_KEY), _SUMMARY))
-    return rows.withColumn(_KEY, key).join(keyed, _KEY, "left").drop(_KEY)
+
+def _has_fixed_size(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_has_fixed_size(field.dataType) for field in data_type)
+    return isinstance(data_type, NumericType | BooleanType | DateType | TimestampType)

@@ -15,12 +15,16 @@ from pyspark.sql.types import ArrayType, StructType
 from loadbay.operators.sizing import slice_rows
 
 MAX_CUTS = 32_768
+MAX_CUT_BYTES = 8 * 1024 * 1024
 _SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """At most ``MAX_CUTS`` points in the sort order of some columns, each inside a large group."""
+    """At most ``MAX_CUTS`` points in the sort order of some columns, each inside a large group.
+
+    Together they take at most ``MAX_CUT_BYTES``. Where keys are that long, fewer cuts make longer slices.
+    """
 
     schema: StructType
     group: tuple[str, ...]
@@ -37,14 +41,18 @@ class Cuts:
         if n_rows <= length:
             return uncut
         step = min(_SAMPLES_PER_SLICE, length)
+        shuffled_so_far = Window.orderBy(F.xxhash64("_point")).rowsBetween(Window.unboundedPreceding, 0)
         found = (
             keys.sample(fraction=step / length, seed=0)
             .withColumn("_nth", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
             .where(f"_nth % {step} = 0")
             .select(F.to_json(F.struct(*keys.columns)).alias("_point"))
+            .limit(MAX_CUTS)
+            .withColumn("_bytes", F.sum(F.octet_length("_point")).over(shuffled_so_far))
+            .where(f"_bytes <= {MAX_CUT_BYTES}")
             .select("_point", F.inline(F.array(F.from_json("_point", keys.schema))))
             .select("_point", F.expr(uncut._hash_sql))
-            .take(MAX_CUTS)
+            .collect()
         )
         return replace(
             uncut, points=tuple(row[0] for row in found), group_hashes=frozenset(row[1] for row in found)

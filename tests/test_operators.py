@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loadbay.operators import slices as slices_module
 from loadbay.operators.columns import drop_columns, drop_incomplete_columns
 from loadbay.operators.components import connected_components
 from loadbay.operators.cooccurrence import pair_counts
 from loadbay.operators.packing import fill_in_order, pack_tightly
-from loadbay.operators.sizing import SLICE_ROWS_SETTING
+from loadbay.operators.sizing import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.operators.slices import Cuts
 from tests.comparison import assert_same_table
@@ -60,6 +61,26 @@ def test_only_the_hot_group_is_cut_and_into_even_slices(spark):
     assert max(values(slices, "count")) < 4000
 
 
+def test_long_keys_give_fewer_cuts_and_the_same_numbers(strained, monkeypatch):
+    monkeypatch.setattr(slices_module, "MAX_CUT_BYTES", 5000)
+    rows = strained.range(90).selectExpr("repeat('k', 1000) AS key", "id")
+    window = SlicedWindow.over(rows, ["key"], ["id"])
+    assert len(window.cuts.points) == 4
+    assert values(window.row_number("place").rows, "place", "id") == list(range(1, 91))
+
+
+@pytest.mark.parametrize("n_chars, is_broadcast", [(1, True), (1000, False)])
+def test_summaries_with_text_are_broadcast_only_within_the_size_limit(spark, capsys, n_chars, is_broadcast):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "3")
+    session.conf.set(BROADCAST_BYTES_SETTING, "5000")
+    rows = session.range(30).selectExpr("'hot' AS key", "id", f"repeat(string(id), {n_chars}) AS text")
+    result = SlicedWindow.over(rows, ["key"], ["id"]).previous("before", "text").rows
+    result.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert values(result, "before.text", "id") == [None, *(str(n) * n_chars for n in range(29))]
+
+
 def test_filling_in_order_equals_the_sequential_rule(either):
     chance = random.Random(3)
     sizes = {key: chance.choices([0, 0, 1, 2, 5, 9, 10, 11, 40], k=count) for key, count in (("a", 200), ("b", 2))}
