@@ -29,7 +29,8 @@ DOCUMENTS = Table(
     "source_file string, kind string, order_id string, name string, n_rows bigint, cases bigint, path string",
 )
 SKIPPED = Table("skipped", QUARANTINE.schema)
-FILES = Table("files", "source_file string, layout string")
+# With a key, loads are merged in tiers, so a trigger opens few folders however long the stream has run.
+FILES = Table("files", "source_file string, layout string", key=("source_file",))
 
 
 def ingest_arrivals(
@@ -69,12 +70,12 @@ def _watch(
     folder.require_apart_from(store_dir)
 
     def new_files(store: Store) -> DataFrame:
-        return checkpoint(folder.find().join(store.appended(FILES), "source_file", "left_anti"))
+        return checkpoint(folder.find().join(store.current(FILES), "source_file", "left_anti"))
 
     def write_load(files: DataFrame, load: Load) -> None:
         exports = folder.read(files)
         handle(exports, load)
-        load.append(FILES, exports.files)
+        load.upsert(FILES, exports.files)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_loads(ticks, store_dir, write_load, interval, poll=new_files)

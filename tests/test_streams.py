@@ -11,6 +11,7 @@ from loadbay.filesystem import Location
 from loadbay.jobs import ingest
 from loadbay.layouts import COMMON37
 from loadbay.queries import streams
+from loadbay.sinks import store as store_module
 from loadbay.sinks.store import Store
 from loadbay.sources import tables
 from loadbay.streaming import boards, folder, overdue, sessions, shipments
@@ -94,6 +95,41 @@ def test_a_batch_skips_the_stored_sessions_that_ended_before_its_reach(spark, tm
     assert reached.count() == 1
 
 
+def _rows_read_from_files(result) -> int:
+    """Run a query that is planned without adaptive execution, and add up the output of its file scans."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_batch_reads_as_many_stored_sessions_after_a_long_history_as_after_a_short_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    store, n_read = Store(session, str(tmp_path)), []
+    for day in range(1, 9):
+        noon = f"TIMESTAMP '2024-01-{day:02} 12:00:00'"
+        rows = session.range(0, 500, 1, 1).selectExpr("string(id)", noon, noon, "1L", "1L", "1L")
+        with store.load() as load:
+            load.upsert(sessions.SESSIONS, rows.toDF(*sessions.SESSIONS.columns))
+        if day in (2, 8):
+            spans = session.range(1).selectExpr("string(id) AS recipient", f"{noon} AS since", f"{noon} AS until")
+            n_read.append(_rows_read_from_files(sessions.sessions_in_reach(spans, store, gap_hours=6)))
+    assert n_read == [500, 500]
+
+
+def test_the_names_that_a_folder_stream_has_seen_are_merged_and_not_forgotten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
+    taken = []
+    monkeypatch.setattr(folder, "load_exports", lambda exports, _: taken.append(values(exports.files, "source_file")))
+    for arrived in (["a.csv"], ["b.csv"], []):
+        input_dir = deliver(tmp_path / "in", dict.fromkeys(arrived, EXPORT))
+        folder.ingest_arrivals(spark, input_dir, f"{tmp_path}/out").awaitTermination()
+    assert taken == [["a.csv"], ["b.csv"]]
+    seen = Store(spark, f"{tmp_path}/out").current(folder.FILES)
+    assert {uri.split("/")[-2] for uri in seen.inputFiles()} == {"load=1"}
+
+
 def test_ledger_entries_may_come_before_their_files(spark, odd_dir, tmp_path, with_stops):
     files, entries = tables.drop_files(spark, odd_dir), tables.processed_files(spark, odd_dir)
     arrivals, ledger = _stream_of(files.limit(0), tmp_path / "files"), _stream_of(entries, tmp_path / "ledger")
