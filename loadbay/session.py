@@ -13,6 +13,8 @@ SETTINGS = {
     # Exports compress about twentyfold, so Spark may broadcast by measured size but not by file size.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # For the same reason, a shuffle partition that looks small is still worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -20,6 +22,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile longer methods, and a projection of all export columns can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No job adds classes to a session. Isolated sessions ask the driver for each class that generated code names.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after each stage; keep that text short.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation of a task starts with a page of its own, by default of up to 64 MiB.
+    "spark.buffer.pageSize": "4m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes wide plans several times slower to build.

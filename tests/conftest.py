@@ -21,8 +21,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "8g",
             # Thousands of tiny jobs run sooner with less bookkeeping and without the optimising compiler.
             "spark.buffer.pageSize": "1m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
