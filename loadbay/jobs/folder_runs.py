@@ -5,7 +5,8 @@ records it could not use in its table ``skipped``.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.tables import save_table
 from loadbay.sources.drop_folder import DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections
-from loadbay.workspace import stage, staging
+from loadbay.workspace import meanwhile, stage, staging
 
 SKIPPED = "skipped"
 
@@ -66,23 +67,25 @@ def dispatch_folder(
     ``with_notes`` puts packing notes on the manifests, and ``with_cod`` mailbox and cash on the pick lists.
     """
     run_dir = run_folder(output_dir, run_id)
-    with staging(spark):
-        lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
+    manifests_of = manifests_with_notes if with_notes else courier_manifests
+    with (
+        _staged_lines(spark, input_dir, run_dir, [COMMON37]) as lines,
+        meanwhile(spark, lambda: save_table(manifests_of(lines), run_dir, MANIFESTS)) as stored,
+    ):
         pick_rows = store_pick_lists(cod_pick_lists(lines) if with_cod else pick_lists(lines), run_dir)
-        manifests = manifests_with_notes(lines) if with_notes else courier_manifests(lines)
-        manifest_rows = save_table(manifests, run_dir, MANIFESTS)
+    manifest_rows = stored.result()
     attempt = attempt_folder(pick_rows, manifest_rows, run_dir)
     folder = f"{run_dir}/{attempt}"
-    index = write_order_pick_lists(pick_rows, folder, run_id, writer, COD_PICK_LIST if with_cod else PICK_LIST)
-    return publish_index(index.union(write_manifests(manifest_rows, folder, run_id, writer)), run_dir, attempt, writer)
+    with meanwhile(spark, lambda: write_manifests(manifest_rows, folder, run_id, writer)) as manifest_index:
+        index = write_order_pick_lists(pick_rows, folder, run_id, writer, COD_PICK_LIST if with_cod else PICK_LIST)
+    return publish_index(index.union(manifest_index.result()), run_dir, attempt, writer)
 
 
 def consolidate_folder(
     spark: SparkSession, input_dir: str, output_dir: str, writer: DocumentWriter = CSV_WRITER
 ) -> DataFrame:
     """Write each export's pick lists as one document named after it. Returns the rows written."""
-    with staging(spark):
-        lines = _read_lines(spark, input_dir, output_dir, ORDER_LAYOUTS)
+    with _staged_lines(spark, input_dir, output_dir, ORDER_LAYOUTS) as lines:
         rows = publish_per_export(
             consolidated_pick_lists(lines), output_dir, PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer
         )
@@ -100,21 +103,24 @@ def write_folder_notes(
 ) -> DataFrame:
     """Write each export's note lines as a document, for all orders or one. Returns the table of notes."""
     run_dir = run_folder(output_dir, run_id)
-    with staging(spark):
-        lines = _read_lines(spark, input_dir, run_dir, [COMMON37])
+    with _staged_lines(spark, input_dir, run_dir, [COMMON37]) as lines:
         if order_id is not None:
             lines = lines.where(F.col("order_id") == order_id)
-        window = SlicedWindow.over(note_lines(lines, style), ["source_file"], ["order_id", "sku"], sized_by=lines)
-        numbered = window.row_number("position").rows
-        rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer)
+        with meanwhile(spark, lambda: stage(packing_notes(lines, style), "notes")) as notes:
+            window = SlicedWindow.over(note_lines(lines, style), ["source_file"], ["order_id", "sku"], sized_by=lines)
+            numbered = window.row_number("position").rows
+            rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer)
         sizes = rows.groupBy(*ORDER_KEY).agg(F.count("*").alias("n_products"), F.sum("qty").alias("cases"))
-        return save_table(sizes.join(shuffled(packing_notes(lines, style)), list(ORDER_KEY)), run_dir, "notes")
+        return save_table(sizes.join(shuffled(notes.result()), list(ORDER_KEY)), run_dir, "notes")
 
 
-def _read_lines(spark: SparkSession, input_dir: str, run_dir: str, layouts: Sequence[Layout]) -> DataFrame:
+@contextmanager
+def _staged_lines(spark: SparkSession, input_dir: str, run_dir: str, layouts: Sequence[Layout]) -> Iterator[DataFrame]:
+    """The accepted lines of the folder, for the length of a block. By its end, all else is listed as skipped."""
     folder = DropFolder(spark, input_dir)
     folder.require_apart_from(run_dir)
-    exports = folder.read()
-    parsed = stage(parse_records(exports, layouts), "records")
-    save_table(rejections(exports, parsed, layouts), run_dir, SKIPPED)
-    return accepted_lines(parsed)
+    with staging(spark):
+        exports = folder.read()
+        parsed = stage(parse_records(exports, layouts), "records")
+        with meanwhile(spark, lambda: save_table(rejections(exports, parsed, layouts), run_dir, SKIPPED)):
+            yield accepted_lines(parsed)

@@ -11,7 +11,7 @@ from loadbay.plans.pick_lists import pick_lists
 from loadbay.sinks.store import Store, Table
 from loadbay.sinks.tables import save_table
 from loadbay.sources.tables import SCHEMAS
-from loadbay.workspace import stage
+from loadbay.workspace import meanwhile, stage
 
 LEDGER = Table("ledger", SCHEMAS["processed_files"])
 
@@ -40,9 +40,9 @@ def dispatch_new_files(lines: DataFrame, ledger: Store, run_id: str) -> DataFram
     run_dir = f"{ledger.path}/runs/{len(ledger.loads)}"
     with ledger.load() as load:
         new_lines = stage(lines.join(new_files, "source_file", "left_semi"), "new-lines")
-        pick_rows = store_pick_lists(pick_lists(new_lines), run_dir)
-        manifest_rows = publish_manifests(courier_manifests(new_lines), run_dir)
-        report = save_table(_report(new_lines, pick_rows, manifest_rows), run_dir, "report")
+        with meanwhile(ledger.spark, lambda: publish_manifests(courier_manifests(new_lines), run_dir)) as manifests:
+            pick_rows = store_pick_lists(pick_lists(new_lines), run_dir)
+        report = save_table(_report(new_lines, pick_rows, manifests.result()), run_dir, "report")
         load.append(LEDGER, report.withColumns({"processed_at": F.now(), "run_id": F.lit(run_id)}))
     return report
 

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.filesystem import Location, literal
@@ -61,6 +63,19 @@ def staging(spark: SparkSession) -> Iterator[None]:
             _staging_folder.reset(token)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], DataFrame]) -> Iterator[Future[DataFrame]]:
+    """Run an independent ``step`` beside the block, so that each fills the cores that the other leaves idle.
+
+    The step stages where the block does. The block ends only when both have, and fails if either does.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+        yield running
+    running.result()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Blocks lost with an executor are recomputed."""

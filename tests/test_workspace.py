@@ -1,9 +1,11 @@
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
 from loadbay.filesystem import Location
-from loadbay.workspace import CHECKPOINT_SETTING, new_folder, shared_folder, stage, staging
+from loadbay.workspace import CHECKPOINT_SETTING, meanwhile, new_folder, shared_folder, stage, staging
+from tests.helpers import stop
 
 
 def _session(master: str, settings: dict[str, str]) -> Mock:
@@ -37,6 +39,26 @@ def test_a_job_removes_what_it_staged_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_a_step_runs_beside_the_block_and_stages_where_it_does(spark):
+    both_running = Barrier(2, timeout=30)
+
+    def step():
+        both_running.wait()
+        return stage(spark.range(3), "beside")
+
+    with staging(spark):
+        with meanwhile(spark, step) as staged:
+            both_running.wait()
+        assert staged.done() and staged.result().count() == 3
+        staged_file = Location(spark, staged.result().inputFiles()[0])
+    assert not staged_file.exists()
+
+
+def test_a_failed_step_fails_its_block_even_if_nobody_asks_for_its_result(spark):
+    with pytest.raises(ConnectionError), meanwhile(spark, stop):
+        pass
+
+
 def test_an_existing_folder_cannot_be_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).temporary_folder():
         pass
