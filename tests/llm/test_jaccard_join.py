@@ -37,6 +37,18 @@ def test_it_finds_what_comparing_all_pairs_would(spark, width, threshold, n_frag
     assert values(result, RESULT) == _brute_force(texts, width, Fraction(threshold))
 
 
+def test_dropping_keeps_the_first_of_each_class_where_crowds_and_their_fringes_meet(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 150)
+    centres = [passage, reworded(rng, passage, 3), reworded(rng, passage, 9)]
+    texts = [reworded(rng, rng.choice(centres), rng.choice([1, 1, 1, 2, 3, 5])) for _ in range(240)]
+    texts += [reworded(rng, text, 2) for text in texts[:60]]
+    rng.shuffle(texts)
+    firsts = sorted({root for _, _, root, _ in _brute_force(texts, 5, Fraction("0.8"))})
+    assert 10 < len(firsts) < 100
+    assert values(drop_near_duplicates(documents_of(spark, enumerate(texts)), block_sets=8), "doc_id") == firsts
+
+
 def test_the_threshold_itself_links_at_every_size(spark):
     texts = []
     for size in range(10, 400, 10):
