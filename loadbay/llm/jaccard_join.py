@@ -10,8 +10,11 @@ those segments; the others are equal. Whole segments are rare even where their s
 2. The rest are taken once per distinct set. Linked sets share one of their rarest segments.
 3. Sets are dealt into blocks of bounded size, likely partners together. Two blocks form a tile if sets of theirs
    share such a segment, and only those sets enter it. No pair is in two tiles.
+4. Likely partners that fill several blocks first meet one pivot. Those close to it form a core, whose members
+   are known to belong together and never meet each other.
 """
 
+from dataclasses import replace
 from fractions import Fraction
 
 import pyarrow as pa
@@ -48,7 +51,8 @@ def similarity_classes(
     another; other columns are ignored.
     """
     shingling = Shingling(shingle_words, Fraction(threshold).limit_denominator())
-    return _classify(documents, shingling, n_fragments, block_sets).select(
+    # Jaccard distance is a metric, so all sets within half the allowed distance of a pivot link to each other.
+    return _classify(documents, shingling, (1 + shingling.threshold) / 2, n_fragments, block_sets).select(
         "doc_id", "n_shingles", "component_id", "n_links"
     )
 
@@ -61,7 +65,8 @@ def drop_near_duplicates(
     Rows without words are in no class, and all of them stay.
     """
     shingling = Shingling(shingle_words, Fraction(threshold).limit_denominator())
-    linked = _classify(documents, shingling, n_fragments, block_sets).where("n_links > 0")
+    # Links need no counting here, so a core may take every set that links to its pivot.
+    linked = _classify(documents, shingling, shingling.threshold, n_fragments, block_sets).where("n_links > 0")
     first = F.min(F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "text_id").alias("member")))
     staying = lookup_table(linked.groupBy("class_id").agg(first["member"].alias("member")).select("member"))
     linked_texts = lookup_table(linked.select("text_id").distinct())
@@ -71,8 +76,13 @@ def drop_near_duplicates(
     return alone.select("row").union(chosen.dropDuplicates(["member"]).select("row")).select("row.*")
 
 
-def _classify(documents: DataFrame, shingling: Shingling, n_fragments: int, block_sets: int) -> DataFrame:
-    """The result of ``similarity_classes``, with each row's ``text_id`` and ``class_id``."""
+def _classify(
+    documents: DataFrame, shingling: Shingling, core_threshold: Fraction, n_fragments: int, block_sets: int
+) -> DataFrame:
+    """The result of ``similarity_classes``, with each row's ``text_id`` and ``class_id``.
+
+    A core takes the sets with a similarity of ``core_threshold`` to its pivot, and all its pairs count as links.
+    """
     texts = documents.select("doc_id", fingerprint(whole_text()).alias("text_id"), whole_text())
     with staging(documents.sparkSession):
         rows = stage(texts.select("doc_id", "text_id", F.xxhash64("text_id").alias("text_hash")), "rows")
@@ -86,10 +96,8 @@ def _classify(documents: DataFrame, shingling: Shingling, n_fragments: int, bloc
             members.groupBy("set_id").agg(F.count("*").alias("n_copies"), F.min("doc_id").alias("first")), "copies"
         )
 
-        sets = cut.dropDuplicates(["set_id"])
-        rosters = stage(_tiles(_rarest_segments(sets), block_sets).join(copies.drop("first"), "set_id"), "rosters")
-        links = stage(summed_links(partial_overlaps(_fragments(rosters, sets)), rosters, shingling), "links")
-        classes = stage(_classes(copies, links), "classes")
+        links = _links(cut.dropDuplicates(["set_id"]), copies.drop("first"), shingling, core_threshold, block_sets)
+        classes = stage(_classes(copies, stage(links, "links")), "classes")
         has_words = F.col("n_shingles") > 0
         return checkpoint(
             members.join(classes, "set_id").select(
@@ -157,6 +165,35 @@ def _cut(texts: DataFrame, shingling: Shingling, n_fragments: int) -> DataFrame:
     return map_texts(texts, cut, f"set_id binary, n_shingles bigint, segments array<binary>, {_CUTS}")
 
 
+def _links(
+    sets: DataFrame, copies: DataFrame, shingling: Shingling, core_threshold: Fraction, block_sets: int
+) -> DataFrame:
+    """Per tile or core and linked ``set_id``: its ``n_links`` there, and a ``root`` that it is connected to."""
+
+    def compared(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+        rosters = stage(tiles.join(copies, "set_id"), "rosters")
+        overlaps = partial_overlaps(_fragments(rosters, sets))
+        return summed_links(overlaps, rosters, replace(shingling, threshold=threshold))
+
+    homes = _homes(_rarest_segments(sets))
+    dealt = _dealt(homes, block_sets)
+    crowded = dealt.where("n_blocks > 1")
+    if crowded.isEmpty():
+        return compared(_tiles(dealt.withColumn("core", F.lit(None).cast("binary"))), shingling.threshold)
+
+    close = compared(_pivot_tiles(crowded, sets), core_threshold).selectExpr("set_id", "root AS home")
+    cores = crowded.join(close, ["set_id", "home"], "left_semi").selectExpr("set_id", "home AS core")
+    cores = stage(cores.join(copies, "set_id"), "cores")
+    parted = homes.join(cores.drop("n_copies"), "set_id", "left").withColumn("home", F.struct("home", "core"))
+    return compared(_tiles(_dealt(parted, block_sets)), shingling.threshold).union(_core_links(cores))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Each member of a ``core`` links to the documents of all the others, and is connected to the pivot."""
+    totals = stage(cores.groupBy("core").agg(F.sum("n_copies").alias("in_core")), "core-sizes")
+    return cores.join(totals, "core").selectExpr("set_id", "in_core - n_copies AS n_links", "core AS root")
+
+
 def _rarest_segments(sets: DataFrame) -> DataFrame:
     """Of each cut's ``slack`` + 1 rarest signatures, those that other sets hold too, with the first as ``leader``."""
     cuts = sets.select("set_id", "n_shingles", F.inline("cuts"))
@@ -171,23 +208,43 @@ def _rarest_segments(sets: DataFrame) -> DataFrame:
     return stage(rarest.select("set_id", "n_shingles", "signature", "leader"), "rarest")
 
 
-def _tiles(rarest: DataFrame, block_sets: int) -> DataFrame:
-    """``tile``, ``side``, ``block``, ``set_id`` and ``n_shingles`` of each set in each tile."""
+def _homes(rarest: DataFrame) -> DataFrame:
+    """Each set's ``signatures``, and as its ``home`` their first leader, which likely partners have in common."""
     homes = rarest.groupBy("set_id", "n_shingles").agg(
         F.min("leader").alias("home"), F.collect_set("signature").alias("signatures")
     )
-    homes = stage(homes, "homes")
+    return stage(homes, "homes")
+
+
+def _dealt(homes: DataFrame, block_sets: int) -> DataFrame:
+    """Add the ``n_blocks`` that a set's ``home`` needs, and its ``block`` among them."""
     load = F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / _BLOCK_SHINGLES)
     sizes = stage(homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")), "home-sizes")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    placed = homes.join(sizes, "home").select(
-        "set_id", "n_shingles", block.alias("block"), F.explode("signatures").alias("signature")
+    return homes.join(sizes, "home").withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks")))
+
+
+def _pivot_tiles(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """A tile for each block, whose sets meet only their pivot: the set that their ``home`` is named after."""
+    blocks = dealt.selectExpr("block AS tile", "home AS set_id").distinct()
+    pivots = blocks.join(sets.select("set_id", "n_shingles"), "set_id")
+    return pivots.selectExpr("tile", "0 AS side", "xxhash64(set_id) AS block", "set_id", "n_shingles").union(
+        dealt.selectExpr("block AS tile", "1 AS side", "block", "set_id", "n_shingles")
     )
+
+
+def _tiles(dealt: DataFrame) -> DataFrame:
+    """``tile``, ``side``, ``block``, ``set_id`` and ``n_shingles`` of each set in each tile.
+
+    Blocks of the same ``core`` form no tile. A block holds members of one core, or of none.
+    """
+    placed = dealt.select("set_id", "n_shingles", "block", "core", F.explode("signatures").alias("signature"))
     placed = stage(placed, "placed")
-    meeting = stage(placed.groupBy("signature").agg(F.collect_set("block").alias("others")), "meeting")
-    others = F.array_distinct(F.flatten(F.collect_set("others")))
-    met = placed.join(meeting, "signature").groupBy("set_id", "n_shingles", "block").agg(
-        F.explode(others).alias("other")
+    meeting = placed.groupBy("signature", F.col("core").alias("other_core")).agg(F.collect_set("block").alias("others"))
+    met = (
+        placed.join(stage(meeting, "meeting"), "signature")
+        .where("(core = other_core) IS NOT TRUE")
+        .groupBy("set_id", "n_shingles", "block")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other"))
     )
     tile = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return met.select(tile.alias("tile"), F.expr("int(block > other) AS side"), "block", "set_id", "n_shingles")

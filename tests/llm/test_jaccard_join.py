@@ -3,7 +3,9 @@ from fractions import Fraction
 
 import pytest
 
+from loadbay.llm import jaccard_join
 from loadbay.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from loadbay.llm.overlaps import summed_links
 from tests.helpers import values
 from tests.llm.corpora import documents_of, prose, reworded, shingles_of, words_of
 
@@ -49,6 +51,34 @@ def test_dropping_keeps_the_first_of_each_class_where_crowds_and_their_fringes_m
     assert values(drop_near_duplicates(documents_of(spark, enumerate(texts)), block_sets=8), "doc_id") == firsts
 
 
+@pytest.fixture
+def tile_entries(monkeypatch) -> list[int]:
+    """For each round of comparisons, how often a set entered a tile."""
+    counts = []
+
+    def counted(partials, rosters, shingling):
+        counts.append(rosters.count())
+        return summed_links(partials, rosters, shingling)
+
+    monkeypatch.setattr(jaccard_join, "summed_links", counted)
+    return counts
+
+
+def test_the_links_in_a_crowd_of_near_copies_are_counted_without_comparing_its_pairs(spark, tile_entries):
+    passage = prose(random.Random(3), 300)
+    texts = [f"{passage} visitor {number % 500}" for number in range(600)]
+    result = similarity_classes(documents_of(spark, enumerate(texts)), 3, 0.9, block_sets=10)
+    assert values(result, "component_id n_links") == [(0, 599)] * 600
+    assert 500 <= sum(tile_entries) < 600
+
+
+def test_dropping_spares_the_pairs_of_a_crowd_that_only_just_links(strained, tile_entries):
+    passage = prose(random.Random(4), 12)
+    texts = [f"{passage} {number}" for number in range(500)]
+    assert values(drop_near_duplicates(documents_of(strained, enumerate(texts)), block_sets=10), "doc_id") == [0]
+    assert 500 <= sum(tile_entries) < 600
+
+
 def test_the_threshold_itself_links_at_every_size(spark):
     texts = []
     for size in range(10, 400, 10):
