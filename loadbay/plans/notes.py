@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.products import NAME_REPLACEMENTS, WEIGHED_PRODUCTS, clean_product_name
+from loadbay.functions.products import (
+    NAME_REPLACEMENTS,
+    WEIGHED_PRODUCTS,
+    case_weight,
+    clean_product_name,
+    weight_token,
+)
 from loadbay.layouts import ORDER_KEY
 from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
@@ -47,7 +53,8 @@ def note_lines(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) -> DataFrame:
 
     It is null if the product has no quantity or its first line no name.
     """
-    rows = _with_note_line(lines, case_weight_lists(lines, style.weighed_products), style)
+    weights = _in_parentheses(F.nullif(_joined("token", "line_seq"), F.lit("")))
+    rows = _with_note_line(_products(lines, style, weights.alias("weights")), style)
     return rows.selectExpr(*ORDER_KEY, "product AS sku", "qty", "product_name", "note_line")
 
 
@@ -62,7 +69,8 @@ def packing_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) -> DataFra
     A cut note does not get its closing parenthesis back. Tokens and lines that must lie beyond the cut are
     dropped before they are shuffled, so the note of even the longest order is built from a few dozen rows.
     """
-    rows = _with_note_line(lines, case_weight_lists(lines, style.weighed_products, style.max_length), style)
+    weights = case_weight_lists(lines, style.weighed_products, style.max_length)
+    rows = _with_note_line(_products(lines, style).join(shuffled(weights), _PRODUCT_KEY, "left"), style)
     shown = _leading(rows, ORDER_KEY, [F.isnull("note_line"), "product"], style.max_length // _SHORTEST_LINE + 1)
     texts = note_texts(shown.withColumnRenamed("product", "sku"))
     return texts.select(*ORDER_KEY, F.substring(_in_parentheses(F.col("text")), 1, style.max_length).alias("note"))
@@ -73,13 +81,9 @@ def truncated_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) -> DataF
 
     Only lengths are added up; no full note is ever built.
     """
-    weights = (
-        _tokens(lines, style.weighed_products)
-        .groupBy(*_PRODUCT_KEY)
-        .agg(F.lit("()").alias("weights"), F.sum(F.length("token")).alias("token_length"))
-    )
+    products = _products(lines, style, F.sum(F.length("token")).alias("token_length"))
     measured = (
-        _with_note_line(lines, weights, style)
+        _with_note_line(products.withColumn("weights", F.expr("nvl2(token_length, '()', NULL)")), style)
         .where("qty IS NOT NULL AND product_name IS NOT NULL")
         .selectExpr(*_PRODUCT_KEY, "qty", "length(note_line) + coalesce(token_length, 0) AS length")
     )
@@ -105,18 +109,24 @@ def _tokens(lines: DataFrame, weighed_products: Sequence[str]) -> DataFrame:
     return weighed_lines(in_orders(lines), weighed_products).where("case_kg IS NOT NULL")
 
 
-def _with_note_line(lines: DataFrame, weights: DataFrame, style: NoteStyle) -> DataFrame:
-    products = (
+def _products(lines: DataFrame, style: NoteStyle, *of_tokens: Column) -> DataFrame:
+    """Each order's products with ``qty``, first ``product_name`` and aggregates of their lines' weight ``token``."""
+    is_weighed = F.col("product").isin(list(style.weighed_products)) & case_weight("sku").isNotNull()
+    return (
         picked_lines(lines)
+        .withColumn("token", F.when(is_weighed, weight_token("sku")))
         .groupBy(*_PRODUCT_KEY)
-        .agg(F.sum("qty").alias("qty"), F.min_by("product_name", "line_seq").alias("product_name"))
+        .agg(F.sum("qty").alias("qty"), F.min_by("product_name", "line_seq").alias("product_name"), *of_tokens)
     )
+
+
+def _with_note_line(products: DataFrame, style: NoteStyle) -> DataFrame:
     note_line = F.concat(
         F.expr("string(qty) || 'bax.x '"),
         clean_product_name("product_name", style.replacements),
         F.expr("coalesce(weights, '') || ' - '"),
     )
-    return products.join(shuffled(weights), _PRODUCT_KEY, "left").withColumn("note_line", note_line)
+    return products.withColumn("note_line", note_line)
 
 
 def _leading(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -126,7 +136,9 @@ def _leading(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
 
 
 def _joined(text: str, order: str) -> Column:
-    return F.expr(f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, '')")
+    """A group's texts in order, as one. Rows without a text are not gathered."""
+    gathered = f"collect_list(nvl2({text}, struct({order}, {text}), NULL))"
+    return F.expr(f"array_join(sort_array({gathered}).{text}, '')")
 
 
 def _in_parentheses(text: Column) -> Column:

@@ -33,7 +33,7 @@ def _steps(plan: str) -> list[str]:
         (pick_lists.pick_lists, 1),
         (manifests.shipments, 1),
         (manifests.courier_manifests, 1),
-        (notes.note_lines, 2),
+        (notes.note_lines, 1),
         (notes.packing_notes, 3),
         (orders.lines_with_totals, 1),
         (warehouse.parcel_labels, 1),
@@ -66,6 +66,7 @@ def test_pick_rows_are_neither_broadcast_nor_shuffled_again_to_be_numbered(spark
         (pick_lists.consolidated_pick_lists, 2),
         (manifests.courier_manifests, 1),
         (manifests.manifests_with_notes, 3),
+        (notes.note_lines, 1),
     ],
 )
 def test_the_lines_are_read_few_times_even_with_the_sizing(spark, odd_dir, build, n_scans):
