@@ -10,8 +10,8 @@ those segments; the others are equal. Whole segments are rare even where their s
 2. The rest are taken once per distinct set. Linked sets share one of their rarest segments.
 3. Sets are dealt into blocks of bounded size, likely partners together. Two blocks form a tile if sets of theirs
    share such a segment, and only those sets enter it. No pair is in two tiles.
-4. Likely partners that fill several blocks first meet one pivot. Those close to it form a core, whose members
-   are known to belong together and never meet each other.
+4. Likely partners that fill several blocks first meet a pivot, the most typical of them. Those close to it form
+   a core, whose members are known to belong together and never meet each other.
 """
 
 from dataclasses import replace
@@ -181,8 +181,7 @@ def _links(
     if crowded.isEmpty():
         return compared(_tiles(dealt.withColumn("core", F.lit(None).cast("binary"))), shingling.threshold)
 
-    close = compared(_pivot_tiles(crowded, sets), core_threshold).selectExpr("set_id", "root AS home")
-    cores = crowded.join(close, ["set_id", "home"], "left_semi").selectExpr("set_id", "home AS core")
+    cores = compared(_pivot_tiles(crowded), core_threshold).selectExpr("set_id", "root AS core").distinct()
     cores = stage(cores.join(copies, "set_id"), "cores")
     parted = homes.join(cores.drop("n_copies"), "set_id", "left").withColumn("home", F.struct("home", "core"))
     return compared(_tiles(_dealt(parted, block_sets)), shingling.threshold).union(_core_links(cores))
@@ -205,13 +204,18 @@ def _rarest_segments(sets: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(rarity))
         .where("rank <= slack + 1 AND n_holders > 1")
     )
-    return stage(rarest.select("set_id", "n_shingles", "signature", "leader"), "rarest")
+    return stage(rarest.drop("slack"), "rarest")
 
 
 def _homes(rarest: DataFrame) -> DataFrame:
-    """Each set's ``signatures``, and as its ``home`` their first leader, which likely partners have in common."""
+    """Each set's ``signatures``, and as its ``home`` their first leader, which likely partners have in common.
+
+    Its ``typicality`` is high if few of its segments are its own and even the rarest others have many holders.
+    """
     homes = rarest.groupBy("set_id", "n_shingles").agg(
-        F.min("leader").alias("home"), F.collect_set("signature").alias("signatures")
+        F.min("leader").alias("home"),
+        F.collect_set("signature").alias("signatures"),
+        (F.avg("n_holders") / F.min("rank")).alias("typicality"),
     )
     return stage(homes, "homes")
 
@@ -223,10 +227,10 @@ def _dealt(homes: DataFrame, block_sets: int) -> DataFrame:
     return homes.join(sizes, "home").withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks")))
 
 
-def _pivot_tiles(dealt: DataFrame, sets: DataFrame) -> DataFrame:
-    """A tile for each block, whose sets meet only their pivot: the set that their ``home`` is named after."""
-    blocks = dealt.selectExpr("block AS tile", "home AS set_id").distinct()
-    pivots = blocks.join(sets.select("set_id", "n_shingles"), "set_id")
+def _pivot_tiles(dealt: DataFrame) -> DataFrame:
+    """A tile for each block, whose sets meet only the most typical set of their ``home``."""
+    best = dealt.groupBy("home").agg(F.max(F.struct("typicality", "set_id", "n_shingles")).alias("pivot"))
+    pivots = dealt.selectExpr("block AS tile", "home").distinct().join(best, "home").select("tile", "pivot.*")
     return pivots.selectExpr("tile", "0 AS side", "xxhash64(set_id) AS block", "set_id", "n_shingles").union(
         dealt.selectExpr("block AS tile", "1 AS side", "block", "set_id", "n_shingles")
     )

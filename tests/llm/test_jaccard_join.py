@@ -79,6 +79,14 @@ def test_dropping_spares_the_pairs_of_a_crowd_that_only_just_links(strained, til
     assert 500 <= sum(tile_entries) < 600
 
 
+def test_dropping_finds_the_original_of_a_crowd_whose_members_seldom_link_to_each_other(spark, tile_entries):
+    rng, words = random.Random(5), [f"w{number}" for number in range(100)]
+    edits = [set(rng.sample(words, 2)) for _ in range(499)]
+    texts = [" ".join(f"x{key}" if word in own else word for word in words) for key, own in enumerate([*edits, set()])]
+    assert values(drop_near_duplicates(documents_of(spark, enumerate(texts)), block_sets=10), "doc_id") == [0]
+    assert sum(tile_entries) < 4 * len(texts)
+
+
 def test_the_threshold_itself_links_at_every_size(spark):
     texts = []
     for size in range(10, 400, 10):
