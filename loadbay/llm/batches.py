@@ -13,17 +13,19 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 2 * 1024 * 1024
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Mapping[str, Sequence]], added: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[pa.Array], Mapping[str, Sequence]], added: str, n_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Replace the non-null ``text`` of each row by the columns ``added``, given as DDL.
 
-    ``compute`` gets whole texts, about ``CHUNK_BYTES`` at a time, and returns one value per text and column.
+    ``compute`` gets whole texts, about ``n_bytes`` at a time, and returns one value per text and column.
     """
     kept = [field for field in rows.schema if field.name != "text"]
     schema = StructType([*kept, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", n_bytes):
             columns = {field.name: chunk[field.name] for field in kept} | dict(compute(chunk["text"]))
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
@@ -86,3 +88,24 @@ def as_lists(values: pa.Array | np.ndarray, lengths: Sequence[int]) -> pa.ListAr
 def as_matrix(lists: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of ``width`` numbers as the rows of a matrix of doubles."""
     return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), width)
+
+
+def as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The ``numbers`` between each two ``offsets``, packed into one binary value."""
+    bounds = (offsets * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(numbers)])
+
+
+def unpacked(values: pa.Array, number_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that ``as_binary`` packed, without copying them. Texts unpack as their bytes."""
+    values = values.cast(pa.binary())
+    _, bounds, data = values.buffers()
+    offsets = np.frombuffer(bounds, np.int32, len(values) + 1, 4 * values.offset)
+    numbers = np.frombuffer(data[offsets[0] : offsets[-1]], number_type)
+    return numbers, (offsets - offsets[0]) // numbers.itemsize
+
+
+def concatenated(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The binary ``values`` between each two ``offsets``, joined into one."""
+    data, bounds = unpacked(values, np.uint8)
+    return as_binary(data, bounds[offsets])
