@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm import decontamination, jaccard_join, line_dedup, lm_scoring, mixing, neighbours, quality, toxicity
+from loadbay.llm.alignment import align_tokenizers
+from loadbay.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from loadbay.llm.documents import held_out
 from loadbay.llm.lattice import Vocabulary
+from loadbay.llm.license_scan import scan_licenses
+from loadbay.llm.license_templates import COMMON_NAMES, TEMPLATES
 from loadbay.llm.tables import read_table
+from loadbay.llm.whitening import Moments, fit_whitening, is_finite
+from loadbay.workspace import stage
 
 LABEL_FOLDS = 5
 VOCABULARY_FILE = "piece_bpe_32k.model"
+BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
+# Embeddings are whitened in fixed point: as so many steps per unit, counted from this offset.
+FIXED_POINT_STEPS, FIXED_POINT_OFFSET = 1024, 100_000
 
 _WORDS_SQL = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"""
@@ -25,6 +34,13 @@ def _shingles_sql(words: str, width: int) -> str:
         FOR i IN range(1, greatest(len({words}) - {width - 2}, least(len({words}), 1) + 1))])"""
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Pass tokenizer_dir, or set TOKENIZER_DIR, to name the folder that holds {name}.")
+    return os.path.join(folder, name)
+
+
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``doc_id`` and one column of the labels as ``label``, without the fifth that is held out."""
     return read_table(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS)).select(
@@ -47,9 +63,7 @@ def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
     The vocabulary is read from ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
     """
-    vocabulary = Vocabulary.from_sentencepiece(
-        os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    )
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_path(VOCABULARY_FILE, tokenizer_dir))
     return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), vocabulary, held_out(7, fold=2))
 
 
@@ -123,3 +137,56 @@ GROUP BY doc_id, item_id, item_shingles HAVING 5 * count(*) >= 4 * item_shingles
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, beside the size and the target of its source."""
     return weighted_mix(read_table(spark, data_dir, "documents")).report()
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens, with a digest of its groups."""
+    aligned = align_tokenizers(
+        read_table(spark, data_dir, "documents"),
+        ByteLevelTokenizer.from_file(tokenizer_path(BYTE_VOCABULARY_FILE, tokenizer_dir)),
+        PieceTokenizer.from_file(tokenizer_path(VOCABULARY_FILE, tokenizer_dir)),
+    )
+    digests = aligned.groups().selectExpr("text_id", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    return aligned.per_document(stage(aligned.measures().join(digests, "text_id"), "text-measures"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding, in fixed point, on each of the eight leading components, whitened.
+
+    ``deviation`` is the exact squared distance from the mean, times n squared; it is null where that exceeds 64
+    bits. ``identity_error`` is measured on the whitened values of all rows.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    fixed_point = f"transform(embedding, c -> try_add(floor({FIXED_POINT_STEPS} * double(c)), {FIXED_POINT_OFFSET}))"
+    vectors = embeddings.select("vec_id", "embedding").selectExpr("vec_id", f"explode(array({fixed_point})) AS x")
+    fitted = fit_whitening(vectors, "x", n_components=8, fill=FIXED_POINT_OFFSET)
+
+    n, sums = F.lit(fitted.moments.n).cast("bigint"), F.lit(fitted.moments.sums)
+    offsets = F.zip_with("x", sums, lambda x, total: F.try_multiply(n, F.ifnull(x, F.lit(FIXED_POINT_OFFSET))) - total)
+    deviation = F.aggregate(offsets, F.expr("0L"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+    rows = stage(fitted.apply(vectors, "x").select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained), "place").alias("explained"),
+        F.lit(Moments.of(rows, "whitened").identity_error).alias("identity_error"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences. The ``base`` columns count only the usual names of the four commonest."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    common = [TEMPLATES.index(template) for template in COMMON_NAMES]
+    return scanned.withColumn("base", F.filter("spans", lambda span: span["template"].isin(common))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )

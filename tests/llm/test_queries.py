@@ -22,6 +22,9 @@ QUERIES = (
     queries.jaccard_classes,
     queries.benchmark_leaks,
     queries.source_mix,
+    queries.tokenizer_alignment,
+    queries.whitened_embeddings,
+    queries.license_labels,
     corpus_pipeline.run,
 )
 
