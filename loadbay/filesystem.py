@@ -6,8 +6,12 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 from py4j.java_collections import JavaArray
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+TASK_ACCESS_SETTING = "spark.loadbay.taskFileAccess"
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -26,6 +30,11 @@ class Location:
         """The path without scheme and host, ending in a slash."""
         return self._path.toUri().getPath().rstrip("/") + "/"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full name for Spark's readers and writers, ending in a slash."""
+        return self._path.toString().rstrip("/") + "/"
+
     @property
     def arrow_uri(self) -> str:
         """The URI under which a task opens this folder with ``pyarrow.fs``."""
@@ -33,6 +42,16 @@ class Location:
         scheme = uri.getScheme()
         return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{uri.getAuthority() or ''}{quote(self.absolute_path)}"
 
+    def opens_in_tasks(self) -> bool:
+        """Whether ``pyarrow.fs`` can and may be used for this path. If not, only Spark's own I/O reaches it."""
+        if self._spark.conf.get(TASK_ACCESS_SETTING, "true") != "true":
+            return False
+        try:
+            FileSystem.from_uri(self.arrow_uri)
+        except (OSError, ArrowException):
+            return False
+        return True
+
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this folder or lies below it."""
         return other.arrow_uri.startswith(self.arrow_uri)
@@ -54,6 +73,12 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that is not taken."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.absolute_path} to {target.absolute_path}.")
+
     @contextmanager
     def temporary_folder(self) -> Iterator[None]:
         """Make this folder, which must be new, and remove it again at the end of the block."""

@@ -1,5 +1,8 @@
 """Column expressions. All are native Spark expressions; none calls into Python."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +10,18 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, handed to the JVM in one piece rather than one by one."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def once(value: Column) -> Column:
+    """Put a costly value behind a generator, where the optimizer cannot copy it into every filter."""
+    return F.explode_outer(F.array(value))

@@ -1,15 +1,28 @@
-"""Reading and writing one CSV record: commas between fields, optional quotes, quotes doubled inside."""
+"""Reading and writing CSV text: commas between fields, optional quotes, quotes doubled inside.
 
-from collections.abc import Iterable, Sequence
+A quote opens a field only at the field's start, and anywhere else it is text. An unclosed one runs to the end.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.layouts import Layout
-
 # A comma, then either a quoted field's inside or a bare field. The quantifiers are possessive, so a field
 # of any length is matched in one pass, without recursion.
 _FIELD = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)'
+_QUOTED = r'(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"?+'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++'
+
+
+def split_records(text: Column | str) -> Column:
+    """The records of a text, without their line endings and without empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def count_separators(record: Column | str) -> Column:
+    """The commas of a record that lie outside quotes."""
+    return F.regexp_count(F.regexp_replace(record, _QUOTED, ""), F.lit(","))
 
 
 def split_fields(record: Column | str) -> Column:
@@ -21,10 +34,14 @@ def split_fields(record: Column | str) -> Column:
     return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
-def layout_name(header_fields: Column, layouts: Sequence[Layout]) -> Column:
-    """The name of the layout with exactly these headers; null if there is none."""
-    joined = F.array_join(header_fields, "\n")
-    return F.coalesce(*(F.when(joined == "\n".join(each.headers.values()), each.name) for each in layouts))
+def unescape(field: Column) -> Column:
+    """One of ``split_fields`` as the text that it stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
+def mapped_cells(fields: str, places: str) -> Column:
+    """The text of the field at each of the ``places``; null if it is empty or there is no such place."""
+    return F.transform(places, lambda place: unescape(F.nullif(F.get(fields, place), F.lit(""))))
 
 
 def header_record(headers: Iterable[str]) -> str:

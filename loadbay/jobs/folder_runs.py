@@ -122,5 +122,5 @@ def _staged_lines(spark: SparkSession, input_dir: str, run_dir: str, layouts: Se
     with staging(spark):
         exports = folder.read()
         parsed = stage(parse_records(exports, layouts), "records")
-        with meanwhile(spark, lambda: save_table(rejections(exports, parsed, layouts), run_dir, SKIPPED)):
+        with meanwhile(spark, lambda: save_table(rejections(parsed), run_dir, SKIPPED)):
             yield accepted_lines(parsed)

@@ -12,7 +12,7 @@ from loadbay.layouts import EXPORT_COLUMNS, ORDER_LAYOUTS, schema_of
 from loadbay.operators.sizing import lookup_table
 from loadbay.sinks.store import Load, Store, Table
 from loadbay.sources.drop_folder import DropFolder
-from loadbay.sources.parsing import BAD_HEADER, accepted_lines, parse_records, rejections
+from loadbay.sources.parsing import BAD_HEADER, accepted_lines, listed_files, parse_records, rejections
 from loadbay.sources.records import UNREADABLE, Exports
 from loadbay.workspace import cached
 
@@ -20,20 +20,21 @@ LINES = Table("lines", f"source_file string, line_seq bigint, layout string, {sc
 QUARANTINE = Table(
     "quarantine",
     "source_file string, record_no bigint, reason string, n_fields bigint, bad_column string, "
-    "bad_value string, part_no bigint, content string",
+    "bad_value string, part_no bigint, content string, missing_headers array<string>, repeated_headers array<string>",
 )
 LOG = Table(
     "log", "source_file string, status string, layout string, n_accepted bigint, n_rejected bigint, cases bigint"
 )
 
 
-def ingest_folder(spark: SparkSession, input_dir: str, store_dir: str) -> Store:
-    """Load every export that is in the folder now."""
+def ingest_folder(spark: SparkSession, input_dir: str, store_dir: str, by_name: bool = False) -> Store:
+    """Load every export that is in the folder now; with ``by_name`` also those whose columns were moved or added to."""
     folder = DropFolder(spark, input_dir)
     folder.require_apart_from(store_dir)
     store = Store(spark, store_dir)
     with store.load() as load:
-        load_exports(folder.read(), load)
+        exports = folder.read()
+        load_exports(exports.by_header_name() if by_name else exports, load)
     return store
 
 
@@ -41,7 +42,11 @@ def load_exports(exports: Exports, load: Load) -> None:
     """Write one load. The log is counted from what the other two tables really hold."""
     with cached(parse_records(exports)) as parsed:
         lines = load.append(LINES, accepted_lines(parsed))
-        rejected = load.append(QUARANTINE, rejections(exports, parsed))
+        rejected = load.append(QUARANTINE, rejections(parsed))
+        load.append(LOG, _log(listed_files(parsed), lines, rejected))
+
+
+def _log(files: DataFrame, lines: DataFrame, rejected: DataFrame) -> DataFrame:
     counts = (
         lines.selectExpr("source_file", "true AS is_accepted", "qty")
         .union(rejected.where("part_no = 0").selectExpr("source_file", "false", "0L"))
@@ -53,14 +58,13 @@ def load_exports(exports: Exports, load: Load) -> None:
         )
     )
     is_loaded = f"layout IN {tuple(layout.name for layout in ORDER_LAYOUTS)}"
-    log = exports.files.join(counts, "source_file", "left").selectExpr(
+    return files.join(counts, "source_file", "left").selectExpr(
         "source_file",
         f"""CASE WHEN layout IS NULL THEN 'ignored' WHEN {is_loaded} THEN 'loaded'
                  WHEN layout = '{UNREADABLE}' THEN layout ELSE '{BAD_HEADER}' END AS status""",
         f"if({is_loaded}, layout, NULL) AS layout",
         *(f"if({is_loaded}, coalesce({name}, 0), NULL) AS {name}" for name in counts.columns[1:]),
     )
-    load.append(LOG, log)
 
 
 def loaded_lines(store: Store) -> DataFrame:

@@ -26,7 +26,7 @@ from loadbay.sinks.store import Store
 from loadbay.sinks.tables import save_table
 from loadbay.sources import tables
 from loadbay.sources.archive import read_archive
-from loadbay.sources.parsing import parse_records, rejections
+from loadbay.sources.parsing import REJECTION_COLUMNS, parse_records, rejections
 from loadbay.workspace import new_folder
 
 
@@ -56,10 +56,9 @@ FROM files JOIN drop_files USING (source_file)"""
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the files and records that cannot be loaded, with their content, and list their reasons."""
-    exports = read_archive(tables.drop_files(spark, data_dir))
-    rejected = rejections(exports, parse_records(exports))
+    rejected = rejections(parse_records(read_archive(tables.drop_files(spark, data_dir))))
     stored = save_table(rejected, new_folder(spark, "quarantine"), ingest.QUARANTINE.name)
-    return stored.where("part_no = 0").drop("part_no", "content")
+    return stored.where("part_no = 0").select(*REJECTION_COLUMNS)
 
 
 QUARANTINE_BAD_RECORDS_SQL = f"""{WITH_EXPORTS}

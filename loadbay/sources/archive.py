@@ -1,33 +1,25 @@
 """An archived drop folder: a table with the ``source_file`` and ``content`` of each file."""
 
-import io
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay.filesystem import Location
-from loadbay.operators.sizing import lookup_table
+from loadbay.functions.file_names import is_export
 from loadbay.sinks.files import write_files
-from loadbay.sources.drop_folder import stored_path
-from loadbay.sources.records import Exports, read_records, recognise_files, whole_files
+from loadbay.sources.records import Exports, read_exports
+from loadbay.sources.task_files import stored_path
 
 
 def read_archive(archive: DataFrame) -> Exports:
     """Read the archived files where they are, with the same result as reading their folder."""
-    files = archive.selectExpr("source_file", "octet_length(content) AS n_bytes", "binary(content) AS content")
-    recognised = recognise_files(files, _open)
-    splits = files.join(lookup_table(whole_files(recognised)), "source_file")
-    return Exports(recognised.select("source_file", "layout"), read_records(splits, _open))
+    return read_exports(archive.withColumn("content", F.when(is_export("source_file"), F.col("content"))))
 
 
 def restore_folder(archive: DataFrame, folder: str) -> None:
     """Write the archived files below ``folder``, byte for byte, so that folder jobs can process them again.
 
-    They keep their names. Only one that is no path or would lead out of the folder is escaped, in a way that
-    ``DropFolder`` undoes.
+    They keep their names, so tasks must be able to open the folder. Only a name that is no path or would lead out
+    of the folder is escaped, in a way that ``DropFolder`` undoes.
     """
     Location(archive.sparkSession, folder).make_folder()
     write_files(archive.selectExpr("source_file AS path", "content AS text"), folder, locate=stored_path)
-
-
-def _open(file: dict) -> io.BytesIO:
-    return io.BytesIO(file["content"])

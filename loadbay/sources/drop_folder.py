@@ -1,38 +1,34 @@
-"""The folder tree into which exports are delivered.
+"""The folder tree into which exports are delivered, on any file system that Spark can open.
 
-Tasks list and read it themselves. Spark's file sources would hold all names in the driver, hide those that start
-with ``.`` or ``_``, and fail on a colon. Every name ending in ``.csv`` is read, so upload under another ending
-and rename the file once it is complete.
+Every name ending in ``.csv`` is read, so upload under another ending and rename the file once it is complete.
 """
 
-import io
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fnmatch import fnmatchcase
-from functools import partial
-from typing import BinaryIO
-from urllib.parse import quote, unquote
+import fnmatch
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.filesystem import Location
-from loadbay.operators.expansion import expand_rows
-from loadbay.sources.records import Exports, even_splits, read_records, recognise_files
+from loadbay.functions.aggregates import set_fingerprint
+from loadbay.functions.file_names import EXPORT_SUFFIX, file_name, is_export
+from loadbay.sources.records import Blocks, Exports, read_exports
+from loadbay.sources.spark_files import SparkFiles
+from loadbay.sources.task_files import TaskFiles
 
-# Holds, under percent-escapes, the restored files whose names are no valid paths; see ``archive.restore_folder``.
-_ESCAPED = "_ESCAPED_NAMES/~"
-_ENTRIES = "source_file string, n_bytes bigint, is_folder boolean"
+SPLIT_BYTES_SETTING = "spark.loadbay.splitBytes"
 
 
 class DropFolder:
-    """Reads the files at any depth. ``source_file`` is a file's path relative to the folder."""
+    """Reads the files at any depth. ``source_file`` is a file's path relative to the folder.
+
+    Its ``access`` fetches bytes and no more: by the tasks themselves where they can open the folder, and through
+    Spark's file sources elsewhere.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._location = Location(spark, path)
-        filesystem, root = FileSystem.from_uri(self._location.arrow_uri)
-        self._tree = _Tree(filesystem, root.rstrip("/") + "/")
+        self.access = (TaskFiles if self._location.opens_in_tasks() else SparkFiles)(spark, self._location)
 
     def require_apart_from(self, output_dir: str) -> None:
         """Refuse an output folder whose documents could be read as exports or written over them."""
@@ -41,49 +37,37 @@ class DropFolder:
             raise ValueError(f"The output folder {output_dir} must not overlap the input folder.")
 
     def find(self, pattern: str = "*") -> DataFrame:
-        """``source_file`` and ``n_bytes`` of the files whose name matches. No file is opened.
-
-        One task lists the top folder, and the folders in it are dealt out to be walked side by side.
-        """
-        top = self._spark.range(0, 1, 1, 1).selectExpr("'' AS source_file", "0L AS n_bytes", "true AS is_folder")
-        entries = self._spread(expand_rows(top, self._tree.entries, _ENTRIES))
-        return expand_rows(entries, partial(self._tree.files, pattern), _ENTRIES).drop("is_folder")
+        """``source_file`` and ``n_bytes`` of the files whose name matches. No file is opened."""
+        matches = rf"\A{fnmatch.translate(pattern)[:-2]}\z"
+        return self.access.listing().files.where(file_name("source_file").rlike(matches))
 
     def read(self, files: DataFrame | None = None) -> Exports:
         """Everything that is in the folder now, or only some ``files`` of those that ``find`` gives."""
-        recognised = recognise_files(self._spread(self.find() if files is None else files), self._tree.open)
-        records = read_records(even_splits(recognised, self._tree.open), self._tree.open)
-        return Exports(recognised.select("source_file", "layout"), records)
-
-    def _spread(self, entries: DataFrame) -> DataFrame:
-        return entries.repartition(self._spark.sparkContext.defaultParallelism, "source_file")
-
-
-def stored_path(source_file: str) -> str:
-    """Where a file lies in the folder: under its own name, unless that is no path or would lead out."""
-    is_valid = not {"", ".", ".."} & set(source_file.split("/")) and "\0" not in source_file
-    return source_file if is_valid and not source_file.startswith(_ESCAPED) else _ESCAPED + quote(source_file, safe="")
+        return read_exports(*self._contents(self.find() if files is None else files))
 
+    def fingerprints(self) -> DataFrame:
+        """Each CSV file as ``find`` gives it, with a ``fingerprint`` of its bytes; an empty one if it is unreadable.
 
-@dataclass(frozen=True)
-class _Tree:
-    """The folder as a task sees it."""
-
-    filesystem: FileSystem
-    root: str
-
-    def entries(self, folder: dict) -> Iterator[tuple[str, int, bool]]:
-        for entry in self.filesystem.get_file_info(FileSelector(self.root + folder["source_file"])):
-            yield entry.path.removeprefix(self.root), entry.size or 0, entry.type == FileType.Directory
-
-    def files(self, pattern: str, entry: dict) -> Iterator[tuple[str, int, bool]]:
-        path = entry["source_file"]
-        name = unquote(path.removeprefix(_ESCAPED)) if path.startswith(_ESCAPED) else path
-        if entry["is_folder"]:
-            for inner in self.entries(entry):
-                yield from self.files(pattern, dict(zip(entry, inner)))
-        elif fnmatchcase(name.rpartition("/")[2], pattern):
-            yield name, entry["n_bytes"], False
-
-    def open(self, file: dict) -> BinaryIO:
-        return io.BufferedReader(self.filesystem.open_input_file(self.root + stored_path(file["source_file"])), 2**18)
+        That of a large file also changes with the size of its blocks.
+        """
+        exports = self.find(f"*{EXPORT_SUFFIX}")
+        whole, blocks = self._contents(exports)
+        digests = whole.selectExpr("source_file", "sha2(content, 256) AS digest")
+        if blocks:
+            digest = "sha2(string(start) || sha2(content, 256), 256)"
+            digests = digests.union(blocks.read(blocks.index).selectExpr("source_file", digest))
+        return (
+            digests.unionByName(exports, allowMissingColumns=True)
+            .groupBy("source_file")
+            .agg(F.max("n_bytes").alias("n_bytes"), set_fingerprint("digest").alias("fingerprint"))
+        )
+
+    def _contents(self, files: DataFrame) -> tuple[DataFrame, Blocks | None]:
+        """The ``content`` of the files that one task can take, null unless they are CSV files, and the others."""
+        files = files.select("source_file", "n_bytes")
+        split_bytes = int(self._spark.conf.get(SPLIT_BYTES_SETTING, str(16 * 1024 * 1024)))
+        is_large = is_export("source_file") & (F.col("n_bytes") > split_bytes)
+        n_bytes, n_large = files.select(F.sum("n_bytes"), F.count_if(is_large)).first()
+        n_tasks = max((n_bytes or 0) // (4 * split_bytes), self._spark.sparkContext.defaultParallelism)
+        blocks = self.access.blocks(files.where(is_large), split_bytes, n_tasks) if n_large else None
+        return self.access.whole(files.where(~is_large), n_tasks), blocks

@@ -1,12 +1,18 @@
-"""From CSV records to typed order lines, with a reason for each record that cannot be loaded."""
+"""From CSV records to typed order lines, with a reason for each file and record that cannot be loaded.
+
+Every column is read from the field under its header, through a column map that is worked out once per file.
+Which files count as order exports is decided by their ``layout``; see ``Exports.by_header_name``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.csv_text import split_fields
-from loadbay.layouts import COLUMN_TYPES, EXPORT_COLUMNS, MONEY, ORDER_LAYOUTS, WHOLE, Layout
+from loadbay.functions import once
+from loadbay.functions.csv_text import mapped_cells, split_fields
+from loadbay.functions.headers import column_map, missing_headers, repeated_headers
+from loadbay.layouts import COLUMN_TYPES, EXPORT_COLUMNS, EXPORT_HEADERS, MONEY, ORDER_LAYOUTS, WHOLE, Layout
 from loadbay.sources.records import UNREADABLE, Exports
 
 BAD_HEADER = "bad_header"
@@ -14,33 +20,52 @@ OTHER_LAYOUT = "other_layout"
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 
-REJECTION_COLUMNS = ("source_file", "record_no", "reason", "n_fields", "bad_column", "bad_value", "part_no", "content")
+REJECTION_COLUMNS = ("source_file", "record_no", "reason", "n_fields", "bad_column", "bad_value")
+REJECTION_DETAILS = ("part_no", "content", "missing_headers", "repeated_headers")
 
 # What a number field may hold if it is not empty.
 NUMBER_FORMATS = {WHOLE: "-?[0-9]{1,16}", MONEY: "-?[0-9]{1,16}([.][0-9]{1,2})?"}
 
 
-def with_fields(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
-    """The records in ``layouts``, with their ``fields`` and whether their number ``fits_header``."""
-    widths = " ".join(f"WHEN '{layout.name}' THEN {len(layout.columns)}" for layout in layouts)
+def split_entries(exports: Exports, is_used: Column, **of_header: Column) -> DataFrame:
+    """Record 0 of every file, and all records of those for which ``is_used``, a test of header or layout, holds.
+
+    Each has its ``fields``, still escaped, and whether their number ``fits_header``.
+    """
     return (
-        exports.records.where(F.col("layout").isin([layout.name for layout in layouts]))
-        .withColumn("fields", _once(split_fields("text")))
+        exports.entries(is_used=is_used, width=F.array_size("header"), **of_header)
+        .where("is_used OR record_no = 0")
+        .withColumn("fields", once(split_fields("text")))
         .withColumn("n_fields", F.coalesce("n_fields", F.array_size("fields")))
-        .withColumn("fits_header", F.expr(f"n_fields = CASE layout {widths} END"))
+        .withColumn("fits_header", F.expr("n_fields = width"))
     )
 
 
+def with_fields(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
+    """The records in ``layouts``, with their ``fields`` and whether their number ``fits_header``."""
+    return split_entries(exports, _is_in(layouts)).where("record_no > 0")
+
+
 def parse_records(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
-    """Every record of the files in ``layouts``, typed and judged. ``reason`` is null if it is accepted."""
+    """Every file as record 0, and every record of the files in ``layouts``, typed and judged in one pass.
+
+    ``reason`` is null for what is accepted, and for files that are no CSV files.
+    """
     number_checks = " ".join(
         rf"WHEN cells[{i}] NOT RLIKE r'\A{NUMBER_FORMATS[data_type]}\z' THEN {i}"
         for i, data_type in enumerate(COLUMN_TYPES.values())
         if data_type in NUMBER_FORMATS
     )
+    narrowest, is_used = min(layouts, key=lambda layout: len(layout.columns)), _is_in(layouts)
     judged = (
-        with_fields(exports, layouts)
-        .withColumn("cells", _once(_cells(layouts)))
+        split_entries(
+            exports,
+            is_used,
+            places=column_map("header", EXPORT_HEADERS.values()),
+            missing_headers=F.when(~is_used, missing_headers("header", narrowest)),
+            repeated_headers=F.when(~is_used, repeated_headers("header")),
+        )
+        .withColumn("cells", once(F.when(F.col("record_no") > 0, mapped_cells("fields", "places"))))
         .withColumn("fault", F.expr(f"CASE WHEN NOT fits_header THEN NULL {number_checks} END"))
     )
     return judged.selectExpr(
@@ -48,48 +73,42 @@ def parse_records(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -
         "record_no",
         "layout",
         *(f"try_cast(cells[{i}] AS {COLUMN_TYPES[name]}) AS {name}" for i, name in enumerate(EXPORT_COLUMNS)),
-        f"""CASE WHEN NOT fits_header THEN '{FIELD_COUNT}'
+        f"""CASE WHEN layout IS NULL THEN NULL
+                 WHEN layout = '{UNREADABLE}' THEN layout
+                 WHEN NOT is_used THEN
+                     if(layout IN {tuple(layout.name for layout in ORDER_LAYOUTS)}, '{OTHER_LAYOUT}', '{BAD_HEADER}')
+                 WHEN NOT fits_header THEN '{FIELD_COUNT}'
                  WHEN fault IS NOT NULL THEN '{BAD_NUMBER}' END AS reason""",
-        "n_fields",
+        "if(record_no > 0, n_fields, NULL) AS n_fields",
         f"get(array{EXPORT_COLUMNS}, fault) AS bad_column",
         "get(cells, fault) AS bad_value",
         "part_no",
-        "if(fits_header AND fault IS NULL, NULL, text) AS content",
+        "if(record_no = 0 OR fits_header AND fault IS NULL, NULL, text) AS content",
+        "missing_headers",
+        "repeated_headers",
     )
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The accepted records as order lines, whose ``line_seq`` is the record number."""
-    return parsed.where("reason IS NULL").selectExpr(
+    return parsed.where("reason IS NULL AND record_no > 0").selectExpr(
         "source_file", "record_no AS line_seq", "layout", *EXPORT_COLUMNS
     )
 
 
-def rejections(exports: Exports, parsed: DataFrame, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
-    """The rejected records with their ``content``, and as record 0 each CSV file in none of ``layouts``.
+def listed_files(parsed: DataFrame) -> DataFrame:
+    """``source_file`` and ``layout`` of every file, whether it gave any lines or not."""
+    return parsed.where("record_no = 0").select("source_file", "layout")
 
-    Each has a row with ``part_no`` 0. A very long content goes on in further rows, in the order of that number.
-    """
-    reason = f"""CASE WHEN layout IN {tuple(layout.name for layout in ORDER_LAYOUTS)} THEN '{OTHER_LAYOUT}'
-                      WHEN layout = '{UNREADABLE}' THEN layout ELSE '{BAD_HEADER}' END"""
-    files = exports.files.where(~F.col("layout").isin([layout.name for layout in layouts])).selectExpr(
-        "source_file", "0L AS record_no", "0L AS part_no", f"{reason} AS reason"
-    )
-    records = parsed.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
-    return records.unionByName(files, allowMissingColumns=True)
 
+def rejections(parsed: DataFrame) -> DataFrame:
+    """The rejected records with their ``content``, and as record 0 each CSV file that was not used.
 
-def _cells(layouts: Sequence[Layout]) -> Column:
-    """The text of every export column: null if the field is empty or the record's layout lacks it."""
-    cases = []
-    for layout in layouts:
-        place_of = {name: place for place, name in enumerate(layout.columns)}
-        places = tuple(place_of.get(name, -1) for name in EXPORT_COLUMNS)
-        cases.append(f"WHEN '{layout.name}' THEN array{places}")
-    text = """replace(nullif(get(fields, place), ''), '""', '"')"""
-    return F.expr(f"transform(CASE layout {' '.join(cases)} END, place -> {text})")
+    Such a file has its ``missing_headers`` and ``repeated_headers``; with neither, only their order was wrong or
+    there were others too. Each rejection has a row with ``part_no`` 0. A very long content goes on in further rows.
+    """
+    return parsed.where("reason IS NOT NULL").select(*REJECTION_COLUMNS, *REJECTION_DETAILS)
 
 
-def _once(value: Column) -> Column:
-    """Put a costly value behind a generator, where the optimizer cannot copy it into every filter."""
-    return F.explode_outer(F.array(value))
+def _is_in(layouts: Sequence[Layout]) -> Column:
+    return F.col("layout").isin([layout.name for layout in layouts])

@@ -1,123 +1,193 @@
-"""From CSV files to numbered records.
+"""From the content of CSV files to numbered records, in DataFrame functions alone.
 
-Spark's CSV reader gives a file to a single task as soon as fields may hold line breaks, and it does not number
-records. Here a first look at each file reads only its header. Nearly all files then fit one split, whose task
-numbers their records as it reads them. The splits of a larger file are summarised first, and running totals over
-the summaries tell each how it begins. No text is ever shuffled.
+Spark's CSV reader gives a file to a single task as soon as fields may hold line breaks, and it tells neither a
+record's number nor how many fields it had. Here one regular expression cuts a whole file into its records.
+
+A large file comes in blocks of whole lines. All that a block needs to know of those before it is whether it begins
+inside quotes, and how many records they hold. So the blocks are first summarised for both cases, and a window over
+the summaries settles that. Only the records that reach across blocks are shuffled.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import BinaryIO
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.csv_text import layout_name, split_fields
-from loadbay.functions.file_names import EXPORT_SUFFIX, is_export
-from loadbay.layouts import KNOWN_LAYOUTS
-from loadbay.operators.expansion import expand_rows
-from loadbay.sources.csv_splits import Split, read_header
+from loadbay.functions import once
+from loadbay.functions.csv_text import count_separators, split_fields, split_records, unescape
+from loadbay.functions.file_names import is_export
+from loadbay.functions.headers import layout_by_names, layout_name
+from loadbay.layouts import KNOWN_LAYOUTS, ORDER_LAYOUTS, Layout
 from loadbay.workspace import checkpoint
 
 EMPTY = "empty"
 UNKNOWN = "unknown"
 UNREADABLE = "unreadable"
-SPLIT_BYTES_SETTING = "spark.loadbay.splitBytes"
-
-Opener = Callable[[dict], BinaryIO]
-
-_WIDTHS = {layout.name: len(layout.columns) for layout in KNOWN_LAYOUTS}
-_RECORDS = "source_file string, layout string, record_no bigint, part_no bigint, text binary, n_fields bigint"
+BYTE_ORDER_MARK = "﻿"
+# A record across blocks that is longer than this and has the wrong number of fields is left in its parts.
+PART_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
-class Exports:
-    """A set of delivered files.
+class Blocks:
+    """Large files in blocks of whole lines, without a byte-order mark.
 
-    ``files`` has one row per file: ``source_file`` and ``layout``, which is a known one, ``empty``, ``unknown``,
-    ``unreadable``, or null for a file that is no CSV file. ``records`` has the records after a known header:
-    ``source_file``, ``layout``, ``record_no`` from 1, and the ``text`` as ``part_no`` 0. Only a very long record
-    with the wrong number of fields has further parts, and that number as ``n_fields``.
+    ``index`` has a row per block, with its ``source_file`` and a ``start`` that orders it. ``read`` adds the
+    ``content`` to any such rows, null if the file cannot be opened.
     """
 
-    files: DataFrame
-    records: DataFrame
+    index: DataFrame
+    read: Callable[[DataFrame], DataFrame]
 
 
-def recognise_files(files: DataFrame, open_file: Opener) -> DataFrame:
-    """``source_file`` and ``n_bytes`` of each file, with its ``layout`` and the ``start`` of its records."""
+@dataclass(frozen=True)
+class Exports:
+    """A set of delivered files, as ``chunks`` of consecutive records that each know their file's ``header``.
 
-    def look(file: dict) -> Iterator[tuple]:
-        header = start = None
-        if file["source_file"].endswith(EXPORT_SUFFIX):
-            try:
-                with open_file(file) as stream:
-                    header, start = read_header(stream), stream.tell()
-            except (FileNotFoundError, PermissionError):
-                # Unlike other errors, these would not pass with a retry of the task.
-                start = None
-        yield file["source_file"], file["n_bytes"], header, start
+    A file's ``layout`` is a known one, ``empty``, ``unknown``, ``unreadable``, or null if it is no CSV file.
+    Nothing is stored, so each use reads the files.
+    """
 
-    seen = expand_rows(files, look, "source_file string, n_bytes bigint, header binary, start bigint")
-    named = layout_name(split_fields(F.col("header").cast("string")), KNOWN_LAYOUTS)
-    layout = F.when(F.isnull("start"), UNREADABLE).when(F.isnull("header"), EMPTY).otherwise(
-        F.ifnull(named, F.lit(UNKNOWN))
+    chunks: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """``source_file`` and ``layout`` of each file."""
+        return self.chunks.where("first_no = 0").select("source_file", "layout")
+
+    @property
+    def records(self) -> DataFrame:
+        """The ``entries`` that follow the headers."""
+        return self.entries().where("record_no > 0")
+
+    def entries(self, **of_header: Column) -> DataFrame:
+        """``source_file``, ``layout``, ``record_no`` and ``text`` of each record. Every file has a record 0.
+
+        ``of_header`` are further columns, which are derived from the ``header`` once per chunk, not per record.
+        Only a very long record with the wrong number of fields has a ``part_no`` above 0, and its ``n_fields``.
+        """
+        described = self.chunks.withColumns(of_header)
+        return described.select("*", F.posexplode_outer("texts").alias("place", "text")).selectExpr(
+            "source_file", "layout", "first_no + nvl(place, 0) AS record_no", "part_no", "text", "n_fields", *of_header
+        )
+
+    def by_header_name(self, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> "Exports":
+        """Count a file as the first of ``layouts`` whose headers it has, in any order and among any others."""
+        return Exports(self.chunks.withColumn("layout", F.coalesce(layout_by_names("header", layouts), "layout")))
+
+
+def read_exports(files: DataFrame, blocks: Blocks | None = None) -> Exports:
+    """Cut ``files``, each with its ``source_file`` and whole ``content``, and those given in ``blocks``."""
+    text = F.regexp_replace(F.col("content").cast("string"), rf"\A{BYTE_ORDER_MARK}", "")
+    chunks = files.select("source_file", once(split_records(text)).alias("texts")).selectExpr(
+        "source_file",
+        "get(texts, 0) AS header",
+        f"CASE WHEN texts IS NULL THEN '{UNREADABLE}' WHEN size(texts) = 0 THEN '{EMPTY}' END AS layout",
+        "0L AS first_no",
+        "0L AS part_no",
+        "bigint(NULL) AS n_fields",
+        "texts",
     )
-    return checkpoint(
-        seen.select("source_file", "n_bytes", F.when(is_export("source_file"), layout).alias("layout"), "start")
+    if blocks:
+        placed = checkpoint(_placed(blocks))
+        for more in (_file_chunks(placed), _inner_records(placed, blocks), _spanning_records(placed, blocks)):
+            chunks = chunks.unionByName(more, allowMissingColumns=True)
+    layout = F.coalesce("layout", layout_name("header", KNOWN_LAYOUTS), F.lit(UNKNOWN))
+    headed = chunks.withColumn("header", once(F.transform(split_fields("header"), unescape)))
+    return Exports(headed.withColumn("layout", F.when(is_export("source_file"), layout)))
+
+
+def _pieces(inside: Column) -> Column:
+    """A block's records. If it begins ``inside`` quotes, the first is the rest of one, after an added quote."""
+    return split_records(F.concat(F.when(inside, '"').otherwise(""), F.col("content").cast("string")))
+
+
+def _placed(blocks: Blocks) -> DataFrame:
+    """Each block with whether it begins ``inside`` quotes and ``ends_inside``, its ``n_before`` and the ``header``."""
+    # A block ends with a line feed, which is part of its last record only if that is still open.
+    ways = r"""transform(ways, (pieces, inside) -> struct(
+        size(pieces) - inside AS n_records, nvl(endswith(try_element_at(pieces, -1), '\n'), false) AS ends_inside))"""
+    opening = "get(ways[0], 0)"
+    summaries = (
+        blocks.read(blocks.index)
+        .where("content IS NULL OR octet_length(content) > 0")
+        .select(*blocks.index.columns, once(F.array(_pieces(F.lit(False)), _pieces(F.lit(True)))).alias("ways"))
+        .withColumn("opening", F.expr(f"if(octet_length({opening}) > {PART_BYTES}, '', {opening})"))
+        .withColumn("ways", F.expr(ways))
+    )
+    whole = Window.partitionBy("source_file").orderBy("start")
+    earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A block either ends the same way however it begins, or it keeps or flips the state. So the state follows from
+    # the flips since the last block of the first kind, which itself counts as a flip if it ends inside.
+    settles = F.expr("ways[0].ends_inside = ways[1].ends_inside")
+    return (
+        summaries.withColumn("flips", F.expr("count_if(ways[0].ends_inside)").over(earlier))
+        .withColumn("settled", F.max(F.when(settles, F.col("flips"))).over(earlier))
+        .withColumn("inside", F.expr("(flips - coalesce(settled, 0)) % 2 = 1"))
+        .select(
+            *blocks.index.columns,
+            "inside",
+            F.expr("ways[int(inside)].ends_inside AS ends_inside"),
+            F.coalesce(F.expr("sum(ways[int(inside)].n_records)").over(earlier), F.lit(0)).alias("n_before"),
+            F.first("opening", ignorenulls=True).over(whole).alias("header"),
+            (F.count("*").over(earlier) == 0).alias("is_first"),
+            F.bool_and(F.isnotnull("ways")).over(whole).alias("is_readable"),
+        )
     )
 
 
-def whole_files(recognised: DataFrame) -> DataFrame:
-    """Each file of a known layout as one split."""
-    known = recognised.where(F.col("layout").isin(list(_WIDTHS)))
-    return known.selectExpr("source_file", "layout", "start", "n_bytes AS end", "false AS inside", "0L AS n_before")
-
-
-def even_splits(recognised: DataFrame, open_file: Opener) -> DataFrame:
-    """Like ``whole_files``, but with large files cut up and all splits dealt out by their size."""
-    spark, files = recognised.sparkSession, whole_files(recognised)
-    split_bytes = int(spark.conf.get(SPLIT_BYTES_SETTING, str(32 * 1024 * 1024)))
-    is_large = F.col("end") - F.col("start") > split_bytes
-    n_bytes, n_large = files.select(F.sum("end"), F.count_if(is_large)).first()
-    n_tasks = max((n_bytes or 0) // split_bytes, spark.sparkContext.defaultParallelism)
-    if n_large:
-        ranges = files.where(is_large).withColumn("start", F.expr(f"explode(sequence(start, end - 1, {split_bytes}))"))
-        ranges = ranges.withColumn("end", F.least("end", F.col("start") + split_bytes))
-        files = files.where(~is_large).union(checkpoint(_place_splits(ranges.repartition(n_tasks), open_file)))
-    return files.repartition(n_tasks)
+def _file_chunks(placed: DataFrame) -> DataFrame:
+    layout = f"CASE WHEN NOT is_readable THEN '{UNREADABLE}' WHEN header IS NULL THEN '{EMPTY}' END AS layout"
+    return placed.where("is_first").selectExpr(
+        "source_file", "header", layout, "0L AS first_no", "0L AS part_no", "array(header) AS texts"
+    )
 
 
-def read_records(splits: DataFrame, open_file: Opener) -> DataFrame:
-    """The ``records`` of ``Exports``. A split knows if it begins ``inside`` quotes, and the ``n_before`` it."""
+def _cut(placed: DataFrame, blocks: Blocks) -> DataFrame:
+    vanished = F.raise_error(F.concat("source_file", F.lit(" vanished while it was being read.")))
+    pieces = once(F.coalesce(_pieces(F.col("inside")), vanished))
+    return blocks.read(placed.where("is_readable")).withColumn("pieces", pieces).drop("content")
 
-    def read(split: dict) -> Iterator[tuple]:
-        source_file, layout, record_no = split["source_file"], split["layout"], split["n_before"]
-        with open_file(split) as stream:
-            for part in Split(stream, split["start"], split["end"]).records(split["inside"], _WIDTHS[layout]):
-                record_no += part[0] == 0
-                yield source_file, layout, record_no, *part
 
-    return expand_rows(splits, read, _RECORDS).withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+def _inner_records(placed: DataFrame, blocks: Blocks) -> DataFrame:
+    """A chunk per block, of the records after the header that begin and end in it."""
+    skipped = "int(inside OR n_before = 0)"
+    texts = f"slice(pieces, 1 + {skipped}, greatest(size(pieces) - {skipped} - int(ends_inside), 0)) AS texts"
+    return (
+        _cut(placed, blocks)
+        .selectExpr("source_file", "header", "greatest(n_before, 1) AS first_no", "0L AS part_no", texts)
+        .where("size(texts) > 0")
+    )
 
 
-def _place_splits(ranges: DataFrame, open_file: Opener) -> DataFrame:
-    def summarise(split: dict) -> Iterable[tuple]:
-        with open_file(split) as stream:
-            ways = Split(stream, split["start"], split["end"]).summary()
-        return [(split["source_file"], split["layout"], split["start"], split["end"], ways)]
+def _spanning_records(placed: DataFrame, blocks: Blocks) -> DataFrame:
+    """A chunk for each record that reaches across blocks.
 
-    ways = "ways array<struct<n_records: bigint, ends_inside: boolean>>"
-    summaries = expand_rows(ranges, summarise, f"source_file string, layout string, start bigint, end bigint, {ways}")
-    earlier = Window.partitionBy("source_file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    # A split either ends the same way however it begins, or it keeps or flips the state. So the state follows from
-    # the flips since the last split of the first kind, which itself counts as a flip if it ends inside.
-    settles = F.expr("ways[0].ends_inside = ways[1].ends_inside")
+    After an unclosed quote, that is all the rest of a file. So a long one is put together only if it can be loaded.
+    """
+    ends = """inline(array(
+        struct(n_before - 1 AS first_no, if(inside, pieces[0], NULL) AS text),
+        struct(n_before + size(pieces) - int(inside) - 1 AS first_no,
+               if(ends_inside AND size(pieces) > int(inside), element_at(pieces, -1), NULL) AS text)))"""
+    parts = _cut(placed.where("inside OR ends_inside"), blocks).selectExpr("source_file", "header", "start", ends)
+    parts = checkpoint(parts.where("text IS NOT NULL AND first_no > 0"))
+
+    record = Window.partitionBy("source_file", "first_no")
+    sizes = parts.select(
+        "source_file",
+        "first_no",
+        "start",
+        (F.row_number().over(record.orderBy("start")) - 1).alias("nth"),
+        (F.sum(count_separators("text")).over(record) + 1).alias("n_fields"),
+        F.sum(F.octet_length("text")).over(record).alias("n_bytes"),
+    )
+    is_joined = (F.col("n_bytes") <= PART_BYTES) | (F.col("n_fields") == F.size(split_fields("header")))
     return (
-        summaries.withColumn("flips", F.expr("count_if(ways[0].ends_inside)").over(earlier))
-        .withColumn("settled", F.max(F.when(settles, F.col("flips"))).over(earlier))
-        .withColumn("inside", F.expr("(flips - coalesce(settled, 0)) % 2 = 1"))
-        .withColumn("n_before", F.coalesce(F.expr("sum(ways[int(inside)].n_records)").over(earlier), F.lit(0)))
-        .select(*ranges.columns)
+        parts.join(sizes, ["source_file", "first_no", "start"])
+        .withColumn("part_no", F.when(is_joined, 0).otherwise(F.col("nth")).cast("bigint"))
+        .withColumn("text", F.expr("if(nth = 0, text, substr(text, 2))"))
+        .groupBy("source_file", "header", "first_no", "part_no", "n_fields")
+        .agg(F.expr("array(array_join(sort_array(collect_list(struct(nth, text))).text, '')) AS texts"))
     )

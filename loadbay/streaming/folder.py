@@ -52,7 +52,7 @@ def dispatch_arrivals(
 
     def dispatch(exports: Exports, load: Load) -> None:
         parsed = stage(parse_records(exports, [COMMON37]), "records")
-        load.append(SKIPPED, rejections(exports, parsed, [COMMON37]))
+        load.append(SKIPPED, rejections(parsed))
         lines = accepted_lines(parsed)
         pick_rows = load.append(PICK_ROWS, pick_lists(lines))
         manifest_rows = load.append(MANIFEST_ROWS, manifests_with_notes(lines))

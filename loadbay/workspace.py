@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from loadbay.filesystem import Location, literal
 
@@ -48,6 +48,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
+def observed[Result](
+    write: Callable[[DataFrame], Result], rows: DataFrame, **aggregates: Column
+) -> tuple[Result, dict[str, int]]:
+    """Apply a ``write`` that consumes all ``rows`` once, and take ``aggregates`` of them from that same job."""
+    observation = Observation()
+    result = write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return result, observation.get
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[None]:
     """Give what is staged within the block a new folder of its own, which is removed when the block ends.

@@ -7,11 +7,10 @@ import random
 import pytest
 
 from loadbay.layouts import COMMON37, WAREHOUSE13
-from loadbay.sources import csv_splits, tables
+from loadbay.sources import records, tables
 from loadbay.sources.archive import read_archive, restore_folder
-from loadbay.sources.drop_folder import DropFolder
+from loadbay.sources.drop_folder import SPLIT_BYTES_SETTING, DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections, with_fields
-from loadbay.sources.records import SPLIT_BYTES_SETTING
 from tests.comparison import assert_same_table
 from tests.helpers import deliver, values
 from tests.odd_tables import csv_text, odd_tables
@@ -71,7 +70,7 @@ def test_rejected_records_keep_their_number_and_content_and_codes_their_zeros(sp
     exports = DropFolder(spark, deliver(tmp_path, files)).read()
     parsed = parse_records(exports)
     assert values(accepted_lines(parsed), "line_seq qty postal_code weight_g") == [(3, 2, "012345 ", None)]
-    assert values(rejections(exports, parsed), "source_file record_no reason bad_column content") == [
+    assert values(rejections(parsed), "source_file record_no reason bad_column content") == [
         ("a.csv", 1, "field_count", None, body[0]),
         ("a.csv", 2, "bad_number", "qty", body[2]),
         ("b.csv", 0, "bad_header", None, None),
@@ -79,7 +78,7 @@ def test_rejected_records_keep_their_number_and_content_and_codes_their_zeros(sp
 
 
 def test_valid_records_over_many_splits_load_and_an_unclosed_one_is_kept_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_splits, "PART_BYTES", 5000)
+    monkeypatch.setattr(records, "PART_BYTES", 5000)
     session = spark.newSession()
     session.conf.set(SPLIT_BYTES_SETTING, "700")
     unclosed = 'nr. 1,"a,b",c,"' + "ș, and on\r\n" * 3000
@@ -87,8 +86,9 @@ def test_valid_records_over_many_splits_load_and_an_unclosed_one_is_kept_in_part
     exports = DropFolder(session, deliver(tmp_path, {"a.csv": content})).read()
     parsed = parse_records(exports)
     assert values(accepted_lines(parsed), "city", "line_seq") == ["line\n" * n for n in (1, 3000, 600)]
-    parts = values(rejections(exports, parsed), "part_no record_no reason n_fields content")
-    assert [part[:4] for part in parts] == [(n, 4, "field_count", 4) for n in range(8)]
+    parts = values(rejections(parsed), "part_no record_no reason n_fields content")
+    assert [part[:4] for part in parts] == [(n, 4, "field_count", 4) for n in range(len(parts))]
+    assert max(len(part[4].encode()) for part in parts) <= 5000
     assert "".join(part[4] for part in parts) == unclosed
 
 
@@ -108,7 +108,7 @@ def test_a_file_that_cannot_be_opened_is_reported_and_stops_nothing(spark, tmp_p
     exports = folder.read(folder.find().union(spark.sql("VALUES ('gone since the listing.csv', 9L)")))
     parsed = parse_records(exports)
     assert values(accepted_lines(parsed), "source_file") == ["a.csv"]
-    assert values(rejections(exports, parsed), "source_file reason") == [("gone since the listing.csv", "unreadable")]
+    assert values(rejections(parsed), "source_file reason") == [("gone since the listing.csv", "unreadable")]
 
 
 def test_records_survive_a_change_of_split_size_between_the_two_passes(spark, tmp_path):
