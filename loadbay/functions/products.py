@@ -5,6 +5,8 @@ add two letters and the case weight in hundredths of a kilogram: ``ZTBAX0002KG32
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +36,12 @@ def base_sku(sku: Column | str) -> Column:
     return F.substring(sku, 1, PRODUCT_LENGTH)
 
 
+def is_product(sku: Column | str, products: Sequence[str]) -> Column:
+    """Whether a code stands for one of the ``products``. Unlike a substring, its prefixes are pushed into a scan."""
+    has_prefix = reduce(or_, (as_column(sku).startswith(product) for product in products), F.lit(False))
+    return has_prefix & base_sku(sku).isin(list(products))
+
+
 def unit_of_measure(code: Column | str) -> Column:
     """The unit inside a product code, such as ``BAX`` for a case."""
     return F.substring(code, 3, 3)

@@ -1,40 +1,54 @@
 """Blanking the cells that repeat a value from an earlier row of their group.
 
-Nearly all groups are short, and one sorted pass blanks all their columns. That pass looks back over the
-values seen so far, so it does not suit long groups. Those are handled by aggregation alone, which spreads
-one group over the whole cluster.
+Nearly all groups are short. Each is gathered in one row, where a single hash set finds the first position of
+every value in every column, so a row costs the same in a group of four as in one of thousands. Long groups are
+handled by aggregation alone, which spreads one group over the whole cluster.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.sizing import shuffled, slice_rows, split_by_group_size
+from loadbay.operators.sizing import GroupSizes, shuffled, slice_rows, split_by_group_size
 
-SHORT_GROUP_ROWS = 1024
+SHORT_GROUP_ROWS = 16_384
+
+
+def short_group_rows(spark: SparkSession) -> int:
+    """The most rows of a group that is gathered in one place."""
+    return min(SHORT_GROUP_ROWS, slice_rows(spark))
 
 
 def split_short_and_long(
-    rows: DataFrame, group: Sequence[str], counts: DataFrame | None = None
+    rows: DataFrame, group: Sequence[str], sizes: GroupSizes | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows fit for ``blank_in_short_groups``, partitioned by group, and the other rows if any."""
-    short, long = split_by_group_size(rows, group, min(SHORT_GROUP_ROWS, slice_rows(rows.sparkSession)), counts)
+    short, long = sizes.split(rows) if sizes else split_by_group_size(rows, group, short_group_rows(rows.sparkSession))
     return short.repartition(*group), long
 
 
 def blank_in_short_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    earlier = (
-        f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    return rows.withColumns(
-        {
-            name: F.expr(f"if(array_contains(collect_set({name}) OVER ({earlier}), {name}), NULL, {name})")
-            for name in columns
-        }
+    """Blank by one pass over each group's cells, whose values are compared as text.
+
+    The cells are listed row by row, each behind a letter for its column, with a numbered mark before each row.
+    Of equal cells ``array_distinct`` keeps the first. The letters left after a mark are that row's new values.
+    """
+    letters = {name: chr(0x100 + place) for place, name in enumerate(columns)}
+    others = [name for name in rows.columns if name not in (*group, *order)]
+    cells = ", ".join(f"'{letter}' || string(_row.{name})" for name, letter in letters.items())
+    firsts = f"array_distinct(flatten(transform(_rows, (_row, _place) -> array(' ' || _place, {cells}))))"
+    news = f"split(substr(array_join(transform({firsts}, _cell -> left(_cell, 1)), ''), 2), ' ')"
+    shown = {name: f"_row.{name}" for name in (*order, *others)} | {
+        name: f"if(contains(_new, '{letter}'), _row.{name}, NULL)" for name, letter in letters.items()
+    }
+    return (
+        rows.groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("_rows"))
+        .selectExpr(*group, f"inline(arrays_zip(_rows, {news})) AS (_row, _new)")
+        .selectExpr(*(f"{shown.get(name, name)} AS {name}" for name in rows.columns))
     )
 
 

@@ -1,11 +1,12 @@
-"""Size checks that decide how a table is joined or split."""
+"""Size checks that decide how a table is joined or split. Each rides on the job that stores the table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.workspace import checkpoint
+from loadbay.workspace import checkpoint, observed
 
 SLICE_ROWS_SETTING = "spark.loadbay.sliceRows"
 BROADCAST_BYTES_SETTING = "spark.loadbay.broadcastBytes"
@@ -40,21 +41,34 @@ def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store and measure the smaller side of a join, and mark it for broadcast if it is small enough."""
-    stored = checkpoint(rows)
-    return join_side(stored, stored.select(byte_size()).first()[0])
+    stored, seen = observed(checkpoint, rows, n_bytes=byte_size())
+    return join_side(stored, seen["n_bytes"])
 
 
-def split_by_group_size(
-    rows: DataFrame, group: Sequence[str], limit: int, counts: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups (None if there are none).
+@dataclass(frozen=True)
+class GroupSizes:
+    """Stored ``summaries``, one for each of ``n_groups``, and the keys of the ``large`` groups, ready for a join."""
 
-    The group columns must not be null. ``counts`` may give each group's ``count``, which saves a pass over the rows.
-    """
-    counts = rows.groupBy(*group).count() if counts is None else counts
-    large = checkpoint(counts.where(f"count > {limit}").select(*group))
-    n_bytes = large.select(byte_size()).first()[0]
-    if n_bytes == 0:
-        return rows, None
-    large = join_side(large, n_bytes)
-    return rows.join(large, list(group), "left_anti"), rows.join(large, list(group), "left_semi")
+    summaries: DataFrame
+    n_groups: int
+    large: DataFrame | None
+
+    @classmethod
+    def store(cls, summaries: DataFrame, group: Sequence[str], limit: int) -> "GroupSizes":
+        """A group is large if the ``count`` in its summary is above ``limit``. Its columns must not be null."""
+        key_bytes = F.expr(f"sum(if(count > {limit}, octet_length(to_json(struct({', '.join(group)}))), 0))")
+        stored, seen = observed(checkpoint, summaries, n_groups=F.count("*"), n_bytes=key_bytes)
+        large = stored.where(f"count > {limit}").select(*group)
+        return cls(stored, seen["n_groups"], join_side(large, seen["n_bytes"]) if seen["n_bytes"] else None)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the other groups, and those of the large ones (None if there are none)."""
+        if self.large is None:
+            return rows, None
+        group = self.large.columns
+        return rows.join(self.large, group, "left_anti"), rows.join(self.large, group, "left_semi")
+
+
+def split_by_group_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``limit`` rows, and those of larger groups (None if there are none)."""
+    return GroupSizes.store(rows.groupBy(*group).count().where(f"count > {limit}"), group, limit).split(rows)

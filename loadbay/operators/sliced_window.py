@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, Stru
 
 from loadbay.operators.sizing import lookup_table
 from loadbay.operators.slices import Cuts
-from loadbay.workspace import stage
+from loadbay.workspace import checkpoint, observed, stage
 
 _SLICE = "_slice"
 _KEY = "_summary_key"
@@ -48,17 +48,23 @@ class SlicedWindow:
 
     @classmethod
     def over(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+        n_rows: int | None = None,
     ) -> "SlicedWindow":
         """Open a window per ``group``, ascending by ``order`` with nulls first.
 
         Group sizes are sampled right away. If ``rows`` are costly to compute, pass as ``sized_by`` the
         table they are aggregated from; it needs the group columns and the leading order columns. They
         are then stored if there are cuts, so that the summaries do not compute them again.
+        ``n_rows``, if known, saves the job that counts them.
         """
         sample = rows if sized_by is None else sized_by
         sampled = next((i for i, name in enumerate(order) if name not in sample.columns), len(order))
-        cuts = Cuts.measure(sample, group, order[:sampled])
+        cuts = Cuts.measure(sample, group, order[:sampled], n_rows)
         partition = tuple(group)
         if cuts or not group:
             rows, partition = rows.withColumn(_SLICE, cuts.slice_number()), (*group, _SLICE)
@@ -66,6 +72,18 @@ class SlicedWindow:
             rows = stage(rows, "sliced")
         return cls(tuple(group), tuple(order), cuts, partition, rows, rows.repartition(*partition))
 
+    @classmethod
+    def over_stored(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
+        """Like ``over``, but the rows are first stored, and counted by that same job."""
+        stored, seen = observed(checkpoint, rows, n_rows=F.count("*"))
+        return cls.over(stored, group, order, n_rows=seen["n_rows"])
+
+    @classmethod
+    def in_place(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
+        """A plain window, without sample or shuffle, for groups that are short and already lie together."""
+        uncut = Cuts(rows.select(*group).schema, tuple(group))
+        return cls(tuple(group), tuple(order), uncut, tuple(group), rows, rows)
+
     def then(self, step: Callable[[DataFrame], DataFrame]) -> "SlicedWindow":
         """Filter the rows or derive columns, and let further functions use what was added so far."""
         rows = step(self.result)

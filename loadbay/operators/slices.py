@@ -32,11 +32,11 @@ class Cuts:
     group_hashes: frozenset[int] = frozenset()
 
     @classmethod
-    def measure(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Cuts":
-        """Find cuts that divide every large group of ``rows`` evenly. Small groups get none."""
+    def measure(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> "Cuts":
+        """Find cuts that divide every large group evenly. ``rows`` are counted unless ``n_rows`` is known."""
         keys = rows.select(*group, *order)
         uncut = cls(keys.schema, tuple(group))
-        n_rows = keys.count()
+        n_rows = keys.count() if n_rows is None else n_rows
         length = max(slice_rows(rows.sparkSession), 2 * n_rows // MAX_CUTS)
         if n_rows <= length:
             return uncut

@@ -63,16 +63,13 @@ def note_texts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ORDER_KEY).agg(F.nullif(_joined("note_line", "sku"), F.lit("")).alias("text"))
 
 
-def packing_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) -> DataFrame:
+def packing_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE, in_place: bool = False) -> DataFrame:
     """One ``note`` per order: its note lines by product, put in parentheses and then cut to the limit.
 
     A cut note does not get its closing parenthesis back. Tokens and lines that must lie beyond the cut are
     dropped before they are shuffled, so the note of even the longest order is built from a few dozen rows.
     """
-    weights = case_weight_lists(lines, style.weighed_products, style.max_length)
-    rows = _with_note_line(_products(lines, style).join(shuffled(weights), _PRODUCT_KEY, "left"), style)
-    shown = _leading(rows, ORDER_KEY, [F.isnull("note_line"), "product"], style.max_length // _SHORTEST_LINE + 1)
-    texts = note_texts(shown.withColumnRenamed("product", "sku"))
+    texts = note_texts(note_lines(lines, style) if in_place else _leading_note_lines(lines, style))
     return texts.select(*ORDER_KEY, F.substring(_in_parentheses(F.col("text")), 1, style.max_length).alias("note"))
 
 
@@ -105,6 +102,13 @@ def truncated_notes(lines: DataFrame, style: NoteStyle = DEFAULT_STYLE) -> DataF
     )
 
 
+def _leading_note_lines(lines: DataFrame, style: NoteStyle) -> DataFrame:
+    weights = case_weight_lists(lines, style.weighed_products, style.max_length)
+    rows = _with_note_line(_products(lines, style).join(shuffled(weights), _PRODUCT_KEY, "left"), style)
+    shown = _leading(rows, ORDER_KEY, [F.isnull("note_line"), "product"], style.max_length // _SHORTEST_LINE + 1)
+    return shown.withColumnRenamed("product", "sku")
+
+
 def _tokens(lines: DataFrame, weighed_products: Sequence[str]) -> DataFrame:
     return weighed_lines(in_orders(lines), weighed_products).where("case_kg IS NOT NULL")
 

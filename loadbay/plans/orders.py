@@ -3,6 +3,9 @@
 Every plan takes order lines: ``source_file``, a ``line_seq`` that is unique within the file, and the export
 columns it names. An order is the lines of one file that share an order id. The same id in another file is
 another export of that order. Text is compared exactly and sorted by code point.
+
+Where a plan takes ``in_place``, that promises that every order is short and its lines already lie together, as in
+a bucketed table. The plan then neither measures nor shuffles.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +14,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.products import WEIGHED_PRODUCTS, base_sku, case_weight, weight_token
+from loadbay.functions.products import WEIGHED_PRODUCTS, base_sku, case_weight, is_product, weight_token
 from loadbay.layouts import EXPORT_COLUMNS, ORDER_KEY
+from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 
 # Among all lines of one order id, the first in this order is the order as it was originally placed.
@@ -76,6 +80,16 @@ def order_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_position(rows: DataFrame, orders: SlicedWindow, size: str) -> DataFrame:
+    """Turn each row's ``row_no`` in its order into a ``position`` in its export.
+
+    ``orders`` is a window over each export's orders, whose column ``size`` is their number of rows.
+    """
+    offsets = orders.sum_before("rows_before", size).rows.select(*ORDER_KEY, "rows_before")
+    placed = rows.join(shuffled(offsets), list(ORDER_KEY))
+    return placed.withColumn("position", F.expr("rows_before + row_no")).drop("rows_before")
+
+
 def order_register(lines: DataFrame) -> DataFrame:
     """Each export's orders, numbered as first seen (``seen_no``) and by id as text (``text_no``)."""
     orders = order_headers(
@@ -90,10 +104,11 @@ def order_register(lines: DataFrame) -> DataFrame:
     return orders.select(*ORDER_KEY, "seen_no", "text_no", "n_lines", "n_products", "parcels", "recipient")
 
 
-def lines_with_totals(lines: DataFrame) -> DataFrame:
+def lines_with_totals(lines: DataFrame, in_place: bool = False) -> DataFrame:
     """Each line with its order's ``parcels``, its product's total, and whether it repeats the product."""
+    window = SlicedWindow.in_place if in_place else SlicedWindow.over
     rows = (
-        SlicedWindow.over(with_product(in_orders(lines)), ORDER_KEY, ["product", "line_seq"])
+        window(with_product(in_orders(lines)), ORDER_KEY, ["product", "line_seq"])
         .totals(per=["product"], product_qty=F.sum("qty"), first_seq=F.min("line_seq"))
         .totals(parcels=F.sum("qty"))
         .rows
@@ -125,6 +140,6 @@ def weighed_lines(lines: DataFrame, products: Sequence[str] = WEIGHED_PRODUCTS)
     """The lines of products sold by weight, with the weight as a number and as a note shows it."""
     return (
         with_product(lines)
-        .where(F.col("product").isin(list(products)))
+        .where(is_product("sku", products))
         .withColumns({"case_kg": case_weight("sku"), "token": weight_token("sku")})
     )

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.products import unit_of_measure
 from loadbay.layouts import COD_PICK_LIST, CONSOLIDATED_PICK_LIST, ORDER_KEY, PICK_LIST, Layout
-from loadbay.operators.repeats import blank_in_short_groups, first_occurrences, split_short_and_long
-from loadbay.operators.sizing import shuffled
+from loadbay.operators.repeats import blank_in_short_groups, first_occurrences, short_group_rows, split_short_and_long
+from loadbay.operators.sizing import GroupSizes, shuffled
 from loadbay.operators.sliced_window import SlicedWindow
-from loadbay.plans.orders import order_sizes, picked_lines
-from loadbay.workspace import checkpoint
+from loadbay.plans.orders import order_sizes, picked_lines, with_position
 
 PICKING_ORDER = ("product", "line_seq")
 
 _COMPUTED_COLUMNS = ("order_label", "sku", "qty")
 
 
-def pick_lists(lines: DataFrame, layout: Layout = PICK_LIST, sizes: DataFrame | None = None) -> DataFrame:
+def pick_lists(
+    lines: DataFrame, layout: Layout = PICK_LIST, sizes: GroupSizes | None = None, in_place: bool = False
+) -> DataFrame:
     """One row per order and product, with the layout's columns; ``row_no`` follows the product code.
 
     A row shows the product's total ``qty`` and the other cells of its first line. To keep the sheet easy
@@ -29,7 +30,7 @@ def pick_lists(lines: DataFrame, layout: Layout = PICK_LIST, sizes: DataFrame |
     cells = [name for name in layout.columns if name not in _COMPUTED_COLUMNS]
     items = picked_lines(lines.withColumnRenamed("cod_account", "courier_cod"))
     items = items.select(*ORDER_KEY, *PICKING_ORDER, "qty", *cells)
-    short, long = split_short_and_long(items, ORDER_KEY, sizes)
+    short, long = (items, None) if in_place else split_short_and_long(items, ORDER_KEY, sizes)
     rows = _rows_of_short_orders(short, cells)
     if long is not None:
         rows = rows.unionByName(_rows_of_long_orders(long, cells))
@@ -58,14 +59,9 @@ def numbered_pick_lists(lines: DataFrame, layout: Layout) -> DataFrame:
 
     One stored summary per order tells both which orders are long and where each one starts.
     """
-    sizes = checkpoint(order_sizes(lines))
-    offsets = (
-        SlicedWindow.over(sizes, ["source_file"], ["line_seq"])
-        .sum_before("rows_before", "n_products")
-        .rows.select(*ORDER_KEY, "rows_before")
-    )
-    placed = pick_lists(lines, layout, sizes).join(shuffled(offsets), list(ORDER_KEY))
-    return placed.withColumn("position", F.expr("rows_before + row_no")).drop("rows_before")
+    sizes = GroupSizes.store(order_sizes(lines), ORDER_KEY, short_group_rows(lines.sparkSession))
+    orders = SlicedWindow.over(sizes.summaries, ["source_file"], ["line_seq"], n_rows=sizes.n_groups)
+    return with_position(pick_lists(lines, layout, sizes), orders, "n_products")
 
 
 def _rows_of_short_orders(items: DataFrame, cells: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ _ITEM = (*ORDER_KEY, "line_seq", "sku", "qty")
 
 def filter_equals(spark: SparkSession, data_dir: str, product: str = products.WEIGHED_PRODUCTS[0]) -> DataFrame:
     """The lines of one product."""
-    return tables.order_lines(spark, data_dir).where(products.base_sku("sku") == product).select(*_ITEM)
+    return tables.order_lines(spark, data_dir).where(products.is_product("sku", [product])).select(*_ITEM)
 
 
 FILTER_EQUALS_SQL = f"SELECT source_file, order_id, line_seq, sku, qty FROM order_lines WHERE {PRODUCT} = 'ZTBAX0002'"

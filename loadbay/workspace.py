@@ -73,7 +73,7 @@ def staging(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, step: Callable[[], DataFrame]) -> Iterator[Future[DataFrame]]:
+def meanwhile[Result](spark: SparkSession, step: Callable[[], Result]) -> Iterator[Future[Result]]:
     """Run an independent ``step`` beside the block, so that each fills the cores that the other leaves idle.
 
     The step stages where the block does. The block ends only when both have, and fails if either does.
