@@ -1,12 +1,14 @@
 """The three daily jobs, each from a folder of CSV exports to documents.
 
 Every job reads all exports in one scan, keeps them apart by ``source_file``, and lists the files and
-records it could not use in its table ``skipped``.
+records it could not use in its table ``skipped``. A file must have one of the job's layouts exactly, unless the job
+is told to go ``by_name``. Then it needs only the warehouse's 13 columns, in any order and among any others.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from loadbay.jobs.publish import (
     publish_index,
     publish_per_export,
     store_pick_lists,
+    with_longest,
     write_manifests,
     write_order_pick_lists,
 )
@@ -30,17 +33,18 @@ from loadbay.layouts import (
     ORDER_KEY,
     ORDER_LAYOUTS,
     PICK_LIST,
+    WAREHOUSE13,
     Layout,
 )
 from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.manifests import courier_manifests, manifests_with_notes
 from loadbay.plans.notes import DEFAULT_STYLE, NoteStyle, note_lines, packing_notes
-from loadbay.plans.pick_lists import cod_pick_lists, consolidated_pick_lists, pick_lists
+from loadbay.plans.pick_lists import consolidated_pick_lists, pick_lists
 from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.tables import save_table
 from loadbay.sources.drop_folder import DropFolder
-from loadbay.sources.parsing import accepted_lines, parse_records, rejections
+from loadbay.sources.parsing import accepted_lines, listed_files, parse_records, rejections
 from loadbay.workspace import meanwhile, stage, staging
 
 SKIPPED = "skipped"
@@ -61,33 +65,43 @@ def dispatch_folder(
     with_notes: bool = False,
     writer: DocumentWriter = CSV_WRITER,
     with_cod: bool = False,
+    by_name: bool = False,
 ) -> DataFrame:
     """Write a pick list for each order and a courier manifest for each export. Returns their index.
 
     ``with_notes`` puts packing notes on the manifests, and ``with_cod`` mailbox and cash on the pick lists.
+    With ``by_name``, every file with the warehouse's columns gets pick lists, and a manifest if it also has the
+    courier's.
     """
     run_dir = run_folder(output_dir, run_id)
     manifests_of = manifests_with_notes if with_notes else courier_manifests
-    with (
-        _staged_lines(spark, input_dir, run_dir, [COMMON37]) as lines,
-        meanwhile(spark, lambda: save_table(manifests_of(lines), run_dir, MANIFESTS)) as stored,
-    ):
-        pick_rows = store_pick_lists(cod_pick_lists(lines) if with_cod else pick_lists(lines), run_dir)
-    manifest_rows = stored.result()
+    layout = COD_PICK_LIST if with_cod else PICK_LIST
+    with _staged_records(spark, input_dir, run_dir, [COMMON37], by_name) as parsed:
+        lines = accepted_lines(parsed)
+        shipped = lines.where(F.col("layout") != WAREHOUSE13.name)
+        store_manifests = partial(save_table, output_dir=run_dir, name=MANIFESTS)
+        store_lists = partial(store_pick_lists, output_dir=run_dir, sized_by=parsed)
+        with meanwhile(spark, lambda: with_longest(store_manifests, manifests_of(shipped), "row_no")) as stored:
+            pick_rows, longest_list = with_longest(store_lists, pick_lists(lines, layout), "row_no")
+    manifest_rows, longest_manifest = stored.result()
     attempt = attempt_folder(pick_rows, manifest_rows, run_dir)
     folder = f"{run_dir}/{attempt}"
-    with meanwhile(spark, lambda: write_manifests(manifest_rows, folder, run_id, writer)) as manifest_index:
-        index = write_order_pick_lists(pick_rows, folder, run_id, writer, COD_PICK_LIST if with_cod else PICK_LIST)
-    return publish_index(index.union(manifest_index.result()), run_dir, attempt, writer)
+    with meanwhile(spark, lambda: write_manifests(manifest_rows, folder, run_id, writer, longest_manifest)) as written:
+        index = write_order_pick_lists(pick_rows, folder, run_id, writer, layout, longest_list)
+    return publish_index(index.union(written.result()), run_dir, attempt, writer)
 
 
 def consolidate_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, writer: DocumentWriter = CSV_WRITER
+    spark: SparkSession, input_dir: str, output_dir: str, writer: DocumentWriter = CSV_WRITER, by_name: bool = False
 ) -> DataFrame:
-    """Write each export's pick lists as one document named after it. Returns the rows written."""
-    with _staged_lines(spark, input_dir, output_dir, ORDER_LAYOUTS) as lines:
+    """Write each export's pick lists as one document named after it. Returns the rows written.
+
+    An export that is in the folder but has no rows any more loses its earlier document.
+    """
+    with _staged_records(spark, input_dir, output_dir, ORDER_LAYOUTS, by_name) as parsed:
+        rows = consolidated_pick_lists(accepted_lines(parsed))
         rows = publish_per_export(
-            consolidated_pick_lists(lines), output_dir, PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer
+            rows, output_dir, PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer, exports=listed_files(parsed)
         )
     return rows.select("source_file", export_stem("source_file").alias("document"), *rows.columns[1:])
 
@@ -100,27 +114,32 @@ def write_folder_notes(
     order_id: str | None = None,
     style: NoteStyle = DEFAULT_STYLE,
     writer: DocumentWriter = CSV_WRITER,
+    by_name: bool = False,
 ) -> DataFrame:
     """Write each export's note lines as a document, for all orders or one. Returns the table of notes."""
     run_dir = run_folder(output_dir, run_id)
-    with _staged_lines(spark, input_dir, run_dir, [COMMON37]) as lines:
+    with _staged_records(spark, input_dir, run_dir, [COMMON37], by_name) as parsed:
+        lines, exports = accepted_lines(parsed), listed_files(parsed)
         if order_id is not None:
             lines = lines.where(F.col("order_id") == order_id)
         with meanwhile(spark, lambda: stage(packing_notes(lines, style), "notes")) as notes:
             window = SlicedWindow.over(note_lines(lines, style), ["source_file"], ["order_id", "sku"], sized_by=lines)
             numbered = window.row_number("position").rows
-            rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer)
+            rows = publish_per_export(numbered, run_dir, NOTE_LINES.name, NOTE_LINES, writer=writer, exports=exports)
         sizes = rows.groupBy(*ORDER_KEY).agg(F.count("*").alias("n_products"), F.sum("qty").alias("cases"))
         return save_table(sizes.join(shuffled(notes.result()), list(ORDER_KEY)), run_dir, "notes")
 
 
 @contextmanager
-def _staged_lines(spark: SparkSession, input_dir: str, run_dir: str, layouts: Sequence[Layout]) -> Iterator[DataFrame]:
-    """The accepted lines of the folder, for the length of a block. By its end, all else is listed as skipped."""
+def _staged_records(
+    spark: SparkSession, input_dir: str, run_dir: str, layouts: Sequence[Layout], by_name: bool
+) -> Iterator[DataFrame]:
+    """The parsed records of the folder, for the length of a block. By its end, the rejected ones are listed."""
     folder = DropFolder(spark, input_dir)
     folder.require_apart_from(run_dir)
     with staging(spark):
         exports = folder.read()
-        parsed = stage(parse_records(exports, layouts), "records")
+        parsed = parse_records(exports.by_header_name()) if by_name else parse_records(exports, layouts)
+        parsed = stage(parsed, "records")
         with meanwhile(spark, lambda: save_table(rejections(parsed), run_dir, SKIPPED)):
-            yield accepted_lines(parsed)
+            yield parsed

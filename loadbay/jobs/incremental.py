@@ -41,7 +41,7 @@ def dispatch_new_files(lines: DataFrame, ledger: Store, run_id: str) -> DataFram
     with ledger.load() as load:
         new_lines = stage(lines.join(new_files, "source_file", "left_semi"), "new-lines")
         with meanwhile(ledger.spark, lambda: publish_manifests(courier_manifests(new_lines), run_dir)) as manifests:
-            pick_rows = store_pick_lists(pick_lists(new_lines), run_dir)
+            pick_rows = store_pick_lists(pick_lists(new_lines), run_dir, sized_by=new_lines)
         report = save_table(_report(new_lines, pick_rows, manifests.result()), run_dir, "report")
         load.append(LEDGER, report.withColumns({"processed_at": F.now(), "run_id": F.lit(run_id)}))
     return report

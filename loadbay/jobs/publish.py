@@ -7,33 +7,60 @@ Document paths come from the export and the order, never from the recipient or t
 is written again therefore replaces itself, and no other is touched. The index says which name goes with which path.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.filesystem import Location
 from loadbay.functions.file_names import MANIFEST_TITLE, document_name, document_path, safe_name
 from loadbay.layouts import DOCUMENT_INDEX, MANIFEST, ORDER_KEY, PICK_LIST, Layout
+from loadbay.operators.sizing import lookup_table
 from loadbay.operators.sliced_window import SlicedWindow
-from loadbay.sinks.documents import CSV_WRITER, Documents, DocumentWriter
-from loadbay.sinks.tables import has_table, read_table, save_table
+from loadbay.sinks.buckets import read_bucket_folders, write_bucket_folders
+from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
+from loadbay.sinks.shelves import Documents
+from loadbay.sinks.tables import current_version, has_table, new_version, read_table, save_table, write_parquet
+from loadbay.workspace import observed
 
 PICK_LISTS = "pick_lists"
 MANIFESTS = "manifests"
 CORRECTIONS = "corrections"
 INDEX = "index"
+INDEX_KEY = ("source_file", "kind", "order_id")
+INDEX_SCHEMA = "source_file string, kind string, order_id string, name string, n_rows bigint, cases bigint, path string"
 
 _ATTEMPT = "attempt-"
 
 
-def store_pick_lists(rows: DataFrame, output_dir: str) -> DataFrame:
-    """Store pick rows sorted by order, so that Parquet's statistics lead ``fetch_pick_list`` to one page."""
-    return save_table(rows.sortWithinPartitions(*ORDER_KEY, "sku"), output_dir, PICK_LISTS)
+def store_pick_lists(rows: DataFrame, output_dir: str, sized_by: DataFrame | None = None) -> DataFrame:
+    """Store pick rows in buckets by order, so that fetching a list reads one bucket however large the table is.
+
+    Pass as ``sized_by`` the lines that they are made from, which are cheaper to count.
+    """
+    with new_version(rows.sparkSession, output_dir, PICK_LISTS) as path:
+        return write_bucket_folders(rows, path, ORDER_KEY, (rows if sized_by is None else sized_by).count())
 
 
 def fetch_pick_list(spark: SparkSession, output_dir: str, source_file: str, order_id: str) -> DataFrame:
-    """One order's stored pick list, in row order."""
-    is_wanted = (F.col("source_file") == source_file) & (F.col("order_id") == order_id)
-    return read_table(spark, output_dir, PICK_LISTS).where(is_wanted).orderBy("row_no")
+    """One order's stored pick list, in row order. Within its bucket, Parquet's statistics lead to one page."""
+    key = spark.range(1).select(F.lit(source_file), F.lit(order_id)).toDF(*ORDER_KEY)
+    bucket = read_bucket_folders(current_version(spark, output_dir, PICK_LISTS), key)
+    return bucket.where((F.col("source_file") == source_file) & (F.col("order_id") == order_id)).orderBy("row_no")
+
+
+def fetch_pick_lists(orders: DataFrame, output_dir: str) -> DataFrame:
+    """The stored pick lists of any number of ``orders``. Buckets that hold none of them are not opened."""
+    keys = lookup_table(orders.select(*ORDER_KEY))
+    buckets = read_bucket_folders(current_version(orders.sparkSession, output_dir, PICK_LISTS), keys)
+    return buckets.join(keys, list(ORDER_KEY), "left_semi")
+
+
+def with_longest(store: Callable[[DataFrame], DataFrame], rows: DataFrame, position: str) -> tuple[DataFrame, int]:
+    """What ``store`` makes of ``rows``, and their highest ``position`` as seen while it wrote them."""
+    stored, seen = observed(store, rows, longest=F.coalesce(F.max(position), F.lit(0)))
+    return stored, seen["longest"]
 
 
 def publish_per_export(
@@ -43,11 +70,14 @@ def publish_per_export(
     layout: Layout,
     position: str = "position",
     writer: DocumentWriter = CSV_WRITER,
+    exports: DataFrame | None = None,
 ) -> DataFrame:
-    """Store ``rows`` as the table ``name`` and write one document per export into the folder ``name``."""
-    stored = save_table(rows, output_dir, name)
-    writer.write(stored, Documents(layout, ["source_file"], _export_path(name), position), output_dir)
-    return stored
+    """Store ``rows`` as the table ``name`` and write one document per export into the folder ``name``.
+
+    An export that has no rows any more loses its earlier document. If the run covers only some ``exports``, the
+    documents of all others stay.
+    """
+    return _publish(rows, _export_documents(name, layout, position), output_dir, writer, exports)
 
 
 def publish_manifests(rows: DataFrame, output_dir: str, writer: DocumentWriter = CSV_WRITER) -> DataFrame:
@@ -57,40 +87,59 @@ def publish_manifests(rows: DataFrame, output_dir: str, writer: DocumentWriter =
 def publish_corrections(rows: DataFrame, output_dir: str, writer: DocumentWriter = CSV_WRITER) -> DataFrame:
     """Store manifest corrections, and write one document in the courier's layout per export and ``action``."""
     key = ["source_file", "action"]
-    stored = save_table(rows, output_dir, CORRECTIONS)
-    numbered = SlicedWindow.over(stored, key, ["order_id", "manifest_row"]).row_number("position").rows
+    numbered = SlicedWindow.over_stored(rows, key, ["order_id", "manifest_row"]).row_number("position").rows
     path = F.concat_ws("/", F.lit(CORRECTIONS), "action", document_path("source_file"))
-    writer.write(numbered, Documents(MANIFEST, key, path, "position"), output_dir)
-    return stored
+    return _publish(numbered, Documents(MANIFEST, key, path, "position", CORRECTIONS), output_dir, writer).drop("position")
 
 
 def write_order_pick_lists(
-    rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter = CSV_WRITER, layout: Layout = PICK_LIST
+    rows: DataFrame,
+    output_dir: str,
+    run_id: str,
+    writer: DocumentWriter = CSV_WRITER,
+    layout: Layout = PICK_LIST,
+    longest: int | None = None,
 ) -> DataFrame:
     """Write one document per order from stored pick rows, and return their index."""
-    path = F.concat_ws("/", _export_path(PICK_LISTS), safe_name("order_id"))
-    writer.write(rows, Documents(layout, ORDER_KEY, path, "row_no"), output_dir)
+    writer.write(rows, _order_documents(layout), output_dir, longest)
+    return pick_list_index(rows, output_dir, run_id, writer)
+
+
+def write_manifests(
+    rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter = CSV_WRITER, longest: int | None = None
+) -> DataFrame:
+    """Write one document per export from stored manifest rows, and return their index."""
+    writer.write(rows, _manifest_documents(), output_dir, longest)
+    return manifest_index(rows, output_dir, run_id, writer)
+
+
+def pick_list_index(rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter) -> DataFrame:
+    """The documents that ``write_order_pick_lists`` makes of these rows."""
     documents = rows.groupBy(*ORDER_KEY).agg(
         F.expr("min_by(recipient, row_no) AS title"),
         F.expr("count(*) AS n_rows"),
         F.expr("sum(qty) AS cases"),
     )
-    return _index(documents, PICK_LIST.name, path, run_id, writer)
+    path = writer.shelf(rows.sparkSession, _order_documents(), output_dir).path
+    return _index(documents, PICK_LIST.name, path, run_id)
 
 
-def write_manifests(
-    rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter = CSV_WRITER
-) -> DataFrame:
-    """Write one document per export from stored manifest rows, and return their index."""
-    path = _export_path(MANIFESTS)
-    writer.write(rows, Documents(MANIFEST, ["source_file"], path, "row_no"), output_dir)
+def manifest_index(rows: DataFrame, output_dir: str, run_id: str, writer: DocumentWriter) -> DataFrame:
+    """The documents that ``write_manifests`` makes of these rows."""
     documents = rows.groupBy("source_file").agg(
         F.expr("'' AS order_id"),
         F.lit(MANIFEST_TITLE).alias("title"),
         F.expr("count(*) AS n_rows"),
         F.expr("sum(parcels) AS cases"),
     )
-    return _index(documents, MANIFEST.name, path, run_id, writer)
+    path = writer.shelf(rows.sparkSession, _manifest_documents(), output_dir).path
+    return _index(documents, MANIFEST.name, path, run_id)
+
+
+def withdraw_documents(index: DataFrame, output_dir: str, writer: DocumentWriter = CSV_WRITER) -> None:
+    """Withdraw the pick lists and manifests that these rows of an index stand for."""
+    for kind, documents in ((PICK_LIST.name, _order_documents()), (MANIFEST.name, _manifest_documents())):
+        writer.shelf(index.sparkSession, documents, output_dir).withdraw(index.where(F.col("kind") == kind))
 
 
 def attempt_folder(pick_rows: DataFrame, manifest_rows: DataFrame, run_dir: str) -> str:
@@ -112,17 +161,47 @@ def attempt_folder(pick_rows: DataFrame, manifest_rows: DataFrame, run_dir: str)
 
 def publish_index(index: DataFrame, run_dir: str, attempt: str, writer: DocumentWriter = CSV_WRITER) -> DataFrame:
     """Store the index with paths from ``run_dir``, and write it for people, by name, into the attempt's folder."""
-    stored = save_table(index.withColumn("path", F.concat(F.lit(attempt), "path")), run_dir, INDEX)
-    numbered = SlicedWindow.over(stored, [], ["name", "path"]).row_number("position").rows
-    writer.write(numbered, Documents(DOCUMENT_INDEX, [], F.lit(attempt + INDEX), "position"), run_dir)
+    placed = index.withColumn("path", F.concat(F.lit(attempt), "path"))
+    stored, seen = observed(partial(save_table, output_dir=run_dir, name=INDEX), placed, n_rows=F.count("*"))
+    numbered = SlicedWindow.over(stored, [], ["name", "path"], n_rows=seen["n_rows"]).row_number("position").rows
+    documents = Documents(DOCUMENT_INDEX, [], F.lit(INDEX), "position", INDEX)
+    writer.write(numbered, documents, f"{run_dir}/{attempt}", seen["n_rows"])
     return stored
 
 
+def _publish(
+    rows: DataFrame, documents: Documents, output_dir: str, writer: DocumentWriter, covered: DataFrame | None = None
+) -> DataFrame:
+    """The new table counts only once the stale documents are withdrawn, so a restart still finds them."""
+    spark, key = rows.sparkSession, documents.key
+    shelf = writer.shelf(spark, documents, output_dir)
+    with new_version(spark, output_dir, documents.name) as path:
+        stored, longest = with_longest(partial(write_parquet, path=path), rows, documents.position)
+        if has_table(spark, output_dir, documents.name):
+            covered = read_table(spark, output_dir, documents.name) if covered is None else covered
+            shelf.withdraw(covered.select(*key).distinct().subtract(stored.select(*key).distinct()))
+    shelf.write(stored, longest)
+    return stored
+
+
+def _export_documents(name: str, layout: Layout, position: str) -> Documents:
+    return Documents(layout, ["source_file"], _export_path(name), position, name)
+
+
+def _manifest_documents() -> Documents:
+    return _export_documents(MANIFESTS, MANIFEST, "row_no")
+
+
+def _order_documents(layout: Layout = PICK_LIST) -> Documents:
+    path = F.concat_ws("/", _export_path(PICK_LISTS), safe_name("order_id"))
+    return Documents(layout, ORDER_KEY, path, "row_no", PICK_LISTS)
+
+
 def _export_path(folder: str) -> Column:
     return F.concat_ws("/", F.lit(folder), document_path("source_file"))
 
 
-def _index(documents: DataFrame, kind: str, path: Column, run_id: str, writer: DocumentWriter) -> DataFrame:
+def _index(documents: DataFrame, kind: str, path: Column, run_id: str) -> DataFrame:
     return documents.select(
         "source_file",
         F.lit(kind).alias("kind"),
@@ -130,5 +209,5 @@ def _index(documents: DataFrame, kind: str, path: Column, run_id: str, writer: D
         document_name("title", run_id).alias("name"),
         "n_rows",
         "cases",
-        writer.file_path(path).alias("path"),
+        path.alias("path"),
     )

@@ -1,72 +1,37 @@
 """Documents: files for people and for the courier, with a header and rows in a set order."""
 
-import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.filesystem import Location
-from loadbay.layouts import Layout
-from loadbay.sinks.files import write_files
 from loadbay.sinks.formats import FORMATS, DocumentFormat
-
-
-@dataclass(frozen=True)
-class Documents:
-    """How a table divides into documents.
-
-    There is one for each ``key``, at the relative ``path`` without ending that follows from the key. The
-    column ``position`` numbers a document's rows from 1 without gaps.
-    """
-
-    layout: Layout
-    key: Sequence[str]
-    path: Column
-    position: str
+from loadbay.sinks.shelves import CommittedFolders, Documents, NamedFiles
 
 
 @dataclass(frozen=True)
 class DocumentWriter:
     """Writes documents in one format, each as one file however long it is.
 
-    A document is sorted and rendered in pieces of ``piece_rows`` rows, by as many tasks. The task with the first
-    piece then only appends the bytes of the others.
+    They are ``NamedFiles`` where tasks can open the folder. Elsewhere, or with ``through_spark``, they are
+    ``CommittedFolders``.
     """
 
     file_format: DocumentFormat = FORMATS["csv"]
     piece_rows: int = 50_000
+    through_spark: bool = False
 
-    def write(self, rows: DataFrame, documents: Documents, folder: str) -> int:
-        """Write the documents below ``folder``, each in place of any earlier one, and return their number."""
-        position, path = F.col(documents.position), self.file_path(documents.path)
-        encode = partial(self.file_format.write, list(documents.layout.headers.values()))
-        first = self._rendered(rows.where(position <= self.piece_rows), documents, path)
-        later = rows.where(position > self.piece_rows)
-        if later.count() == 0:
-            return write_files(first, folder, encode)
-        sequels = f"_pieces-{uuid.uuid4().hex}"
-        with Location(rows.sparkSession, f"{folder}/{sequels}").temporary_folder():
-            piece_path = F.concat_ws("/", F.lit(sequels), path, self._piece(documents))
-            write_files(self._rendered(later, documents, piece_path), folder)
-            return write_files(first, folder, encode, sequels=sequels)
-
-    def file_path(self, path: Column) -> Column:
-        return F.concat(path, F.lit(self.file_format.suffix))
+    def shelf(self, spark: SparkSession, documents: Documents, folder: str) -> NamedFiles | CommittedFolders:
+        """These documents as they are kept below ``folder``."""
+        if not self.through_spark and Location(spark, folder).opens_in_tasks():
+            return NamedFiles(documents, folder, self.file_format, self.piece_rows)
+        if self.file_format != FORMATS["csv"]:
+            raise ValueError(f"Only Spark's writers are used for {folder}, and they have no {self.file_format.suffix}.")
+        return CommittedFolders(documents, folder)
 
-    def _piece(self, documents: Documents) -> Column:
-        return F.expr(f"({documents.position} - 1) DIV {self.piece_rows}")
-
-    def _rendered(self, rows: DataFrame, documents: Documents, path: Column) -> DataFrame:
-        starts_piece = (F.col(documents.position) - 1) % self.piece_rows == 0
-        text = self.file_format.render_row(rows.select(*documents.layout.columns).schema)
-        return (
-            rows.repartition(*documents.key, self._piece(documents))
-            .sortWithinPartitions(*documents.key, documents.position)
-            .select(F.when(starts_piece, path).alias("path"), text.alias("text"))
-        )
+    def write(self, rows: DataFrame, documents: Documents, folder: str, longest: int | None = None) -> int:
+        """Write the documents below ``folder``, each in place of any earlier one, and return their number."""
+        return self.shelf(rows.sparkSession, documents, folder).write(rows, longest)
 
 
 CSV_WRITER = DocumentWriter()

@@ -17,6 +17,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from loadbay.filesystem import Location
+from loadbay.functions.aggregates import total
+from loadbay.operators.expansion import expand_rows
+from loadbay.workspace import observed
 
 Encoder = Callable[[pa.NativeFile, Iterable[bytes]], None]
 
@@ -60,8 +63,31 @@ def write_files(
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 
-    written = pieces.selectExpr("path", "binary(text) AS text").mapInArrow(write_partition, "n_files bigint")
-    return written.selectExpr("coalesce(sum(n_files), 0)").first()[0]
+    return _run(pieces.selectExpr("path", "binary(text) AS text").mapInArrow(write_partition, "n_files bigint"))
+
+
+def archive_files(paths: DataFrame, folder: str, archive: str) -> int:
+    """Move the files at each ``path`` below ``folder`` into its new subfolder ``archive``, and return their number.
+
+    There they end in ``.withdrawn``, so that no search for their old ending finds them. A path without a file is
+    passed over, which also lets a task be retried.
+    """
+    filesystem, root = FileSystem.from_uri(Location(paths.sparkSession, folder).arrow_uri)
+
+    def move(file: dict) -> Iterator[tuple[int]]:
+        if filesystem.get_file_info(source := posixpath.join(root, file["path"])).is_file:
+            target = posixpath.join(root, archive, f"{file['path']}.withdrawn")
+            filesystem.create_dir(posixpath.dirname(target))
+            filesystem.move(source, target)
+            yield (1,)
+
+    return _run(expand_rows(paths, move, "n_files bigint"))
+
+
+def _run(counts: DataFrame) -> int:
+    """Compute a job that is run for its files, and add up its ``n_files``."""
+    _, seen = observed(lambda rows: rows.write.format("noop").mode("append").save(), counts, n=total("n_files"))
+    return seen["n"]
 
 
 def _numbered_files(filesystem: FileSystem, folder: str) -> Iterator[bytes]:

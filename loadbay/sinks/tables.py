@@ -4,27 +4,50 @@ A run writes a new version, ``tables/<name>/v<n>``, and readers take the latest
 replaced in one step, and a run that fails leaves the earlier one readable. Nothing is ever deleted.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.filesystem import Location, literal
 
+# A table in buckets lies in folders named after their number and after each bucket. Neither is one of its columns.
+N_BUCKETS, BUCKET = "_buckets", "_bucket"
+
 _COMPLETE = "_COMPLETE"
 
 
 def save_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Store ``rows`` in place of the job's earlier table of that name, and return them as stored."""
-    spark, folder = rows.sparkSession, f"{output_dir}/tables/{name}"
-    path = f"{folder}/v{max(_versions(spark, folder), default=0) + 1}"
+    with new_version(rows.sparkSession, output_dir, name) as path:
+        return write_parquet(rows, path)
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` in a new folder, and return them as stored."""
     rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+
+
+@contextmanager
+def new_version(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+    """The folder for a table's next version, which counts only if the block succeeds."""
+    folder = f"{output_dir}/tables/{name}"
+    path = f"{folder}/v{max(_versions(spark, folder), default=0) + 1}"
+    yield path
     Location(spark, f"{path}/{_COMPLETE}").touch()
-    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The table as the last run that finished it left it."""
+    return spark.read.parquet(literal(current_version(spark, output_dir, name))).drop(N_BUCKETS, BUCKET)
+
+
+def current_version(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The folder that ``read_table`` reads."""
     if not (path := _latest_complete(spark, output_dir, name)):
         raise FileNotFoundError(f"No run has finished the table {name} in {output_dir}.")
-    return spark.read.parquet(literal(path))
+    return path
 
 
 def has_table(spark: SparkSession, output_dir: str, name: str) -> bool:

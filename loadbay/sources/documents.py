@@ -1,5 +1,7 @@
 """Reading written documents back, as the courier's or the warehouse's system would."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.filesystem import Location, literal
@@ -14,12 +16,15 @@ _CSV_OPTIONS = {
     # With the default, an empty string, quoted empty text would be read as null too.
     "nullValue": "\0",
     "mode": "FAILFAST",
-    "recursiveFileLookup": "true",
 }
 
 
-def read_documents(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The rows of all CSV documents below ``folder``, as text. A header other than the layout's fails."""
-    schema = ", ".join(f"`{header}` string" for header in layout.headers.values())
+def read_documents(spark: SparkSession, folder: str, layout: Layout, key: Sequence[str] = ()) -> DataFrame:
+    """The rows of all CSV documents below ``folder``, as text. A header other than the layout's fails.
+
+    For documents in committed folders, the ``key`` columns may be asked for. They hold the folders' names.
+    """
+    schema = ", ".join(f"`{header}` string" for header in (*layout.headers.values(), *key))
     folders = [literal(folder)] if Location(spark, folder).exists() else []
-    return spark.read.options(**_CSV_OPTIONS).csv(folders, schema).toDF(*layout.columns)
+    rows = spark.read.options(recursiveFileLookup=not key, **_CSV_OPTIONS).csv(folders, schema)
+    return rows.toDF(*layout.columns, *key)

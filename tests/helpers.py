@@ -41,7 +41,7 @@ def deliver(folder: Path, files: Mapping[str, str]) -> str:
 def documents_in(folder: Path) -> dict[str, list[list[str]]]:
     """Every CSV file below a folder, as the standard library reads it."""
     documents = {}
-    for path in sorted(folder.rglob("*.csv")):
+    for path in sorted(filter(Path.is_file, folder.rglob("*.csv"))):
         with path.open(newline="", encoding="utf-8") as file:
             documents[path.relative_to(folder).as_posix()] = list(csv.reader(file))
     return documents
