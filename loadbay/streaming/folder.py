@@ -3,20 +3,23 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.functions.aggregates import total
 from loadbay.jobs.ingest import QUARANTINE, load_exports
-from loadbay.jobs.publish import write_manifests, write_order_pick_lists
+from loadbay.jobs.publish import INDEX_SCHEMA, write_manifests, write_order_pick_lists
 from loadbay.layouts import COMMON37, MANIFEST, PICK_LIST, TEXT, WHOLE, schema_of
 from loadbay.plans.manifests import manifests_with_notes
 from loadbay.plans.pick_lists import pick_lists
 from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
-from loadbay.sinks.store import Load, Store, Table
+from loadbay.sinks.store import Keys, Load, Store, Table
 from loadbay.sources.drop_folder import DropFolder
+from loadbay.sources.listing import FOLDER_TIMES, Listing
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections
 from loadbay.sources.records import Exports
 from loadbay.streaming.runner import start_loads
-from loadbay.workspace import checkpoint, stage
+from loadbay.workspace import checkpoint, meanwhile, observed, stage
 
 _ROW_KEY = "source_file string, row_no bigint, order_id string"
 
@@ -24,13 +27,13 @@ PICK_ROWS = Table("pick_rows", f"{_ROW_KEY}, {schema_of(PICK_LIST.columns, order
 MANIFEST_ROWS = Table(
     "manifest_rows", f"{_ROW_KEY}, {schema_of(MANIFEST.columns, parcels=WHOLE, weight_kg=WHOLE)}"
 )
-DOCUMENTS = Table(
-    "index",
-    "source_file string, kind string, order_id string, name string, n_rows bigint, cases bigint, path string",
-)
+DOCUMENTS = Table("index", INDEX_SCHEMA)
 SKIPPED = Table("skipped", QUARANTINE.schema)
 # With a key, loads are merged in tiers, so a trigger opens few folders however long the stream has run.
-FILES = Table("files", "source_file string, layout string", key=("source_file",))
+FILES = Table("files", "source_file string, n_bytes bigint", key=("source_file",))
+FOLDERS = Table("folders", FOLDER_TIMES, key=("folder",))
+
+BATCH_BYTES_SETTING = "spark.loadbay.batchBytes"
 
 
 def ingest_arrivals(
@@ -65,17 +68,26 @@ def dispatch_arrivals(
 def _watch(
     spark: SparkSession, input_dir: str, store_dir: str, handle: Callable[[Exports, Load], None], interval: str | None
 ) -> StreamingQuery:
-    """At each trigger, tasks list the folder once. The files that no committed load has taken are the batch."""
+    """At each trigger, tasks list the folders that have changed, and only their files are looked up in the store."""
     folder = DropFolder(spark, input_dir)
     folder.require_apart_from(store_dir)
-
-    def new_files(store: Store) -> DataFrame:
-        return checkpoint(folder.find().join(store.current(FILES), "source_file", "left_anti"))
-
-    def write_load(files: DataFrame, load: Load) -> None:
-        exports = folder.read(files)
-        handle(exports, load)
-        load.upsert(FILES, exports.files)
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(64 * 1024**3)))
+
+    def arrivals(store: Store) -> list[Listing]:
+        listing = folder.access.listing(store.current(FOLDERS) if store.loads else None)
+        taken = store.current(FILES, Keys(listing.files, "source_file"))
+        new = listing.files.join(taken, "source_file", "left_anti")
+        new, seen = observed(checkpoint, new, n_files=F.count("*"), n_bytes=total("n_bytes"))
+        n_batches = min(seen["n_files"], 1 + seen["n_bytes"] // batch_bytes)
+        # A backlog is worked off in several loads. Its folders count as seen only with the last of them.
+        return [
+            Listing(new.where(f"pmod(xxhash64(source_file), {n_batches}) = {left}"), listing.folders.where(f"{left} = 0"))
+            for left in reversed(range(n_batches))
+        ]
+
+    def write_load(batch: Listing, load: Load) -> None:
+        with meanwhile(spark, lambda: (load.upsert(FILES, batch.files), load.upsert(FOLDERS, batch.folders))):
+            handle(folder.read(batch.files), load)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_loads(ticks, store_dir, write_load, interval, poll=new_files)
+    return start_loads(ticks, store_dir, write_load, interval, poll=arrivals)

@@ -5,7 +5,7 @@ about orders is kept in its store's tables rather than in executor memory, and a
 only the keys it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,19 +14,19 @@ from loadbay.filesystem import Location
 from loadbay.sinks.store import Load, Store
 
 
-def start_loads(
+def start_loads[Batch](
     stream: DataFrame,
     store_dir: str,
-    write_load: Callable[[DataFrame, Load], None],
+    write_load: Callable[[Batch, Load], None],
     interval: str | None = None,
     output_mode: str = "append",
-    poll: Callable[[Store], DataFrame] | None = None,
+    poll: Callable[[Store], Sequence[Batch]] | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch exactly once, also across restarts.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it takes what has
-    arrived and stops, which suits a scheduler. With ``poll``, the stream only sets the pace: each batch is what
-    that finds, and if it finds nothing, no load is written.
+    arrived and stops, which suits a scheduler. With ``poll``, the stream only sets the pace: each of the batches
+    that it finds becomes a load. It must not find again what the store already holds.
     """
     spark = stream.sparkSession
     progress = f"{store_dir}/_stream"
@@ -39,9 +39,11 @@ def start_loads(
         if store.has_load(_load_name(batch_id)):
             # A stateful stream saves its state only if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
-        elif poll is None or not (batch := poll(store)).isEmpty():
-            with store.load(_load_name(batch_id)) as load:
-                write_load(batch, load)
+            return
+        batches = [batch] if poll is None else poll(store)
+        for nth, part in enumerate(batches, 1):
+            with store.load(_load_name(batch_id) if nth == len(batches) else None) as load:
+                write_load(part, load)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).outputMode(output_mode).trigger(**trigger)

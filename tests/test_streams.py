@@ -1,5 +1,6 @@
 """The streaming jobs with input in the worst order, and with stops at the worst moments."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -14,6 +15,7 @@ from loadbay.queries import streams
 from loadbay.sinks import store as store_module
 from loadbay.sinks.store import Store
 from loadbay.sources import tables
+from loadbay.sources.drop_folder import DropFolder
 from loadbay.streaming import boards, folder, overdue, sessions, shipments
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import deliver, documents_in, lines_of, modification_times, stop, values
@@ -192,3 +194,34 @@ def test_a_store_whose_stream_lost_its_progress_is_not_fed_again(spark, tmp_path
         pass
     with pytest.raises(RuntimeError, match="is missing"):
         boards.track_pick_totals(_stream_of(lines_of(spark, [{}]), tmp_path / "in"), f"{tmp_path}/out")
+
+
+def test_a_trigger_lists_only_the_folders_that_have_changed_however_long_the_history(spark, tmp_path, monkeypatch):
+    taken = []
+    monkeypatch.setattr(folder, "load_exports", lambda exports, _: taken.append(values(exports.files, "source_file")))
+    input_dir = deliver(tmp_path / "in", {f"old/{day}/{n}.csv": "" for day in range(30) for n in range(5)})
+    for path in [tmp_path / "in", *(tmp_path / "in").rglob("*")]:
+        os.utime(path, (START.timestamp(), START.timestamp()))
+    folder.ingest_arrivals(spark, input_dir, f"{tmp_path}/out").awaitTermination()
+
+    deliver(tmp_path / "in", {"old/7/late.csv": "", "new/1/a.csv": ""})
+    listing = DropFolder(spark, input_dir).access.listing(Store(spark, f"{tmp_path}/out").current(folder.FOLDERS))
+    assert values(listing.folders, "folder") == ["", "new/", "new/1/", "old/7/"] and listing.files.count() == 7
+    folder.ingest_arrivals(spark, input_dir, f"{tmp_path}/out").awaitTermination()
+
+    # A coarse clock may give a folder the same time again when a file comes right after the listing.
+    before = (tmp_path / "in/new/1").stat()
+    deliver(tmp_path / "in", {"new/1/b.csv": ""})
+    os.utime(tmp_path / "in/new/1", ns=(before.st_atime_ns, before.st_mtime_ns))
+    folder.ingest_arrivals(spark, input_dir, f"{tmp_path}/out").awaitTermination()
+    assert len(taken[0]) == 150 and taken[1:] == [["new/1/a.csv", "old/7/late.csv"], ["new/1/b.csv"]]
+
+
+def test_a_backlog_is_worked_off_in_loads_of_bounded_size(spark, tmp_path, monkeypatch):
+    taken, session = [], spark.newSession()
+    monkeypatch.setattr(folder, "load_exports", lambda exports, _: taken.append(values(exports.files, "source_file")))
+    session.conf.set(folder.BATCH_BYTES_SETTING, "25")
+    names = sorted(f"{n}.csv" for n in range(60))
+    input_dir = deliver(tmp_path / "in", dict.fromkeys(names, "x"))
+    folder.ingest_arrivals(session, input_dir, f"{tmp_path}/out").awaitTermination()
+    assert len(taken) == 3 and max(map(len, taken)) <= 30 and sorted(sum(taken, [])) == names
