@@ -1,11 +1,34 @@
-"""Operators that choose a table's columns by name, type or content."""
+"""Operators that choose a table's columns by name, type or content. Names may hold any characters."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from loadbay.functions import quoted
+
+EXACT_TOTAL = "decimal(38,2)"
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """A table's ``n_rows``, and for each column the ``n_values`` that are not null."""
+
+    n_rows: int
+    n_values: Mapping[str, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "ValueCounts":
+        n_rows, *n_values = count_values(rows).first()
+        return cls(n_rows, dict(zip(rows.columns, n_values)))
+
+
+def count_values(rows: DataFrame) -> DataFrame:
+    """One row with the number of rows and then each column's values. Plain counts can be pushed into a source."""
+    return rows.selectExpr("count(*)", *(f"count({quoted(name)})" for name in rows.columns))
+
 
 def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop columns, failing on a name the table lacks, which ``DataFrame.drop`` would ignore."""
@@ -15,26 +38,39 @@ def drop_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.drop(*columns)
 
 
-def drop_incomplete_columns(rows: DataFrame) -> DataFrame:
-    """Drop every column that holds a null anywhere. Reads the table once to decide."""
-    nulls = rows.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in rows.columns)).first()
-    return rows.select(*(name for name in rows.columns if nulls[name] == 0))
+def drop_incomplete_columns(rows: DataFrame, counts: ValueCounts | None = None) -> DataFrame:
+    """Drop every column that holds a null anywhere. Without their ``counts``, the rows are read once to decide."""
+    counts = counts or ValueCounts.of(rows)
+    return rows.select(*(quoted(name) for name in rows.columns if counts.n_values[name] == counts.n_rows))
 
 
 def complete_columns(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, and as the array ``complete`` those of ``columns`` that hold no null."""
-    names = ", ".join(f"if(count({name}) = count(*), '{name}', NULL)" for name in columns)
-    return rows.groupBy(*group).agg(
-        F.count("*").alias("n_rows"), F.expr(f"array_compact(array({names})) AS complete")
-    )
+    names = F.array(*(F.when(F.expr(f"count({quoted(name)}) = count(*)"), name) for name in columns))
+    return rows.groupBy(*map(quoted, group)).agg(F.count("*").alias("n_rows"), F.array_compact(names).alias("complete"))
 
 
 def sum_numeric_columns(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group with no null key: ``n_rows`` and the sum of each numeric column, null if all are null."""
-    numeric = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, NumericType) and field.name not in group
-    ]
-    sums = (F.expr(f"sum({name}) AS {name}") for name in numeric)
-    return rows.dropna(subset=list(group)).groupBy(*group).agg(F.count("*").alias("n_rows"), *sums)
+    keys = [quoted(name) for name in group]
+    sums = (F.sum(quoted(name)).alias(name) for name in _numeric(rows) if name not in group)
+    return rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("n_rows"), *sums)
+
+
+def column_totals(rows: DataFrame) -> DataFrame:
+    """A row per column: its ``name``, its ``n_values`` and, if it is numeric, their exact ``total`` in hundredths."""
+    numeric = set(_numeric(rows))
+    totals = (
+        F.struct(
+            F.lit(name),
+            F.count(quoted(name)),
+            F.sum(F.col(quoted(name)).cast(EXACT_TOTAL)) if name in numeric else F.lit(None),
+        ).cast(f"struct<name: string, n_values: bigint, total: {EXACT_TOTAL}>")
+        for name in rows.columns
+    )
+    listed = F.array(*totals).cast(f"array<struct<name: string, n_values: bigint, total: {EXACT_TOTAL}>>")
+    return rows.agg(listed.alias("totals")).select(F.inline("totals"))
+
+
+def _numeric(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
