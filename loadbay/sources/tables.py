@@ -15,12 +15,17 @@ SCHEMAS = {
     "warehouse_lines": f"{_LINE_ORIGIN}, {schema_of(WAREHOUSE13.columns)}",
     "courier_lines": f"{_LINE_ORIGIN}, {schema_of(AWB30.columns)}",
     "drop_files": "source_file string, arrived_at timestamp, content string",
+    "backlog_files": "source_file string, arrived_at timestamp, content string",
     "processed_files": "source_file string, processed_at timestamp, run_id string",
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{data_dir}/{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(table_path(data_dir, name)))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +53,11 @@ def drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "drop_files")
 
 
+def backlog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive of a second drop folder, with one very large catch-up export and files under any names."""
+    return _read(spark, data_dir, "backlog_files")
+
+
 def processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of exports that earlier runs finished."""
     return _read(spark, data_dir, "processed_files")

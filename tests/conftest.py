@@ -1,9 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.sizing import BROADCAST_BYTES_SETTING, SLICE_ROWS_SETTING
 from loadbay.session import build_session
@@ -61,3 +61,14 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """Gives a result's physical plan as text."""
+
+    def explain(result: DataFrame) -> str:
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

@@ -27,12 +27,14 @@ from loadbay.layouts import (
 INSTANT = pa.timestamp("us", "UTC")
 ARROW_TYPES = {TEXT: pa.string(), WHOLE: pa.int64(), MONEY: pa.decimal128(18, 2)}
 ORIGIN = [("source_file", pa.string()), ("line_seq", pa.int64()), ("exported_at", INSTANT), ("arrived_at", INSTANT)]
+ARCHIVE = pa.schema([("source_file", pa.string()), ("arrived_at", INSTANT), ("content", pa.string())])
 ARROW_SCHEMAS = {
     **{
         table: pa.schema(ORIGIN + [(name, ARROW_TYPES[COLUMN_TYPES[name]]) for name in layout.columns])
         for table, layout in (("order_lines", COMMON37), ("warehouse_lines", WAREHOUSE13), ("courier_lines", AWB30))
     },
-    "drop_files": pa.schema([("source_file", pa.string()), ("arrived_at", INSTANT), ("content", pa.string())]),
+    "drop_files": ARCHIVE,
+    "backlog_files": ARCHIVE,
     "processed_files": pa.schema([("source_file", pa.string()), ("processed_at", INSTANT), ("run_id", pa.string())]),
 }
 
@@ -96,6 +98,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             {**line, "exported_at": chance.choice([line["exported_at"], *MOMENTS[:5]])} for line in lines
         ],
         "drop_files": drop_files,
+        "backlog_files": drop_files[:4],
         "processed_files": [
             {"source_file": chance.choice(names), "processed_at": chance.choice(MOMENTS[:8])} for _ in range(60)
         ],
