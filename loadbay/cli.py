@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.filesystem import literal
 from loadbay.jobs import address_history, current_orders, folder_runs, incremental, ingest, migration, validation
+from loadbay.jobs.inferred_load import load_inferred
+from loadbay.jobs.line_store import store_lines
+from loadbay.jobs.publish import fetch_pick_list
+from loadbay.jobs.redispatch import redispatch_folder
 from loadbay.queries.catalog import all_queries
 from loadbay.session import build_session
 from loadbay.sinks.documents import DocumentWriter
@@ -41,6 +45,9 @@ _ARGUMENTS = {
     "ledger_dir": {"help": "folder into which Parquet files of ledger entries arrive"},
     "table": {"choices": TABLE_UPDATES},
     "job": {"choices": LINE_STREAMS},
+    "source_file": {"help": "the export's path within the drop folder"},
+    "order_id": {"help": "such as 'nr. 2504'"},
+    "--by-name": {"action": "store_true", "help": "find columns by their headers, in any order and among others"},
     "--run-id": {"help": "repeat an id to redo that run (default: the time in epoch seconds)"},
     "--format": {"choices": FORMATS, "default": "csv", "help": "file format of the documents"},
     "--with-notes": {"action": "store_true", "help": "put each order's packing note on the manifest"},
@@ -53,30 +60,53 @@ _ARGUMENTS = {
 
 def _dispatch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write a pick list per order and a courier manifest per export."""
+    options = {"writer": _writer(given), "with_cod": given.with_cod, "by_name": given.by_name}
     index = folder_runs.dispatch_folder(
-        spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given), given.with_cod
+        spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, **options
     )
     _report("written", index, "kind")
     _report_skipped(spark, folder_runs.run_folder(given.output_dir, given.run_id))
 
 
+def _redispatch(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Bring pick lists and manifests up to date with the new and corrected exports."""
+    actions = redispatch_folder(spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given))
+    _report("documents", actions, "action")
+
+
+def _fetch(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Show one order's pick list from the folder of a run."""
+    rows = fetch_pick_list(spark, given.output_dir, given.source_file, given.order_id)
+    rows.show(rows.count(), truncate=False)
+
+
 def _consolidate(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write one document per export with all its pick lists."""
-    folder_runs.consolidate_folder(spark, given.input_dir, given.output_dir, _writer(given))
+    folder_runs.consolidate_folder(spark, given.input_dir, given.output_dir, _writer(given), given.by_name)
     _report_skipped(spark, given.output_dir)
 
 
 def _notes(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write a document of note lines per export and a table with each order's packing note."""
-    folder_runs.write_folder_notes(
-        spark, given.input_dir, given.output_dir, given.run_id, given.order_id, writer=_writer(given)
-    )
+    options = {"writer": _writer(given), "by_name": given.by_name}
+    folder_runs.write_folder_notes(spark, given.input_dir, given.output_dir, given.run_id, given.order_id, **options)
     _report_skipped(spark, folder_runs.run_folder(given.output_dir, given.run_id))
 
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load a folder of exports into a line table, a quarantine and a load log."""
-    _report("files", ingest.load_log(ingest.ingest_folder(spark, given.input_dir, given.output_dir)), "status")
+    store = ingest.ingest_folder(spark, given.input_dir, given.output_dir, given.by_name)
+    _report("files", ingest.load_log(store), "status")
+
+
+def _load_any(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Load CSV files of any layouts into one table whose columns and types are inferred."""
+    _report("columns", load_inferred(spark, given.input_dir, given.output_dir).columns, "column_type")
+
+
+def _store_lines(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Store the order lines in buckets by order, for jobs that then need no shuffle."""
+    store_lines(tables.order_lines(spark, given.data_dir), given.output_dir)
 
 
 def _dispatch_new(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -138,10 +168,14 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
-    "dispatch": (_dispatch, "input_dir output_dir --run-id --format --with-notes --with-cod"),
-    "consolidate": (_consolidate, "input_dir output_dir --format"),
-    "notes": (_notes, "input_dir output_dir --run-id --format --order-id"),
-    "ingest": (_ingest, "input_dir output_dir"),
+    "dispatch": (_dispatch, "input_dir output_dir --run-id --format --with-notes --with-cod --by-name"),
+    "redispatch": (_redispatch, "input_dir output_dir --run-id --format --with-notes"),
+    "fetch": (_fetch, "output_dir source_file order_id"),
+    "consolidate": (_consolidate, "input_dir output_dir --format --by-name"),
+    "notes": (_notes, "input_dir output_dir --run-id --format --order-id --by-name"),
+    "ingest": (_ingest, "input_dir output_dir --by-name"),
+    "load-any": (_load_any, "input_dir output_dir"),
+    "store-lines": (_store_lines, "data_dir output_dir"),
     "dispatch-new": (_dispatch_new, "data_dir output_dir --run-id"),
     "validate": (_validate, "data_dir output_dir"),
     "migrate": (_migrate, "data_dir output_dir"),

@@ -22,7 +22,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         given = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(given)
 
     @property

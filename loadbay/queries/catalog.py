@@ -18,6 +18,7 @@ from loadbay.queries import (
     note_steps,
     pick_steps,
     recipients,
+    stored,
     streams,
 )
 
@@ -32,6 +33,7 @@ TOPICS = (
     assortment,
     recipients,
     estimates,
+    stored,
     streams,
     file_steps,
     pick_steps,

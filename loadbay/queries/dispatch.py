@@ -10,6 +10,7 @@ from loadbay.queries.common import DEFAULT_RUN_ID, restored_drop_folder
 from loadbay.queries.sql import (
     PICK_CELLS,
     WITH_EXPORTS,
+    WITH_NAMED_EXPORTS,
     consolidated_sql,
     listed,
     manifest_sql,
@@ -20,14 +21,15 @@ from loadbay.queries.sql import (
 )
 from loadbay.sinks.documents import DocumentWriter
 from loadbay.sinks.formats import FORMATS
+from loadbay.sinks.tables import read_table
 from loadbay.sources import tables
 from loadbay.workspace import new_folder
 
 
 def pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's pick list, stored so that each can be fetched alone."""
-    rows = pick_lists.pick_lists(tables.order_lines(spark, data_dir))
-    return publish.store_pick_lists(rows, new_folder(spark, "pick-lists"))
+    lines = tables.order_lines(spark, data_dir)
+    return publish.store_pick_lists(pick_lists.pick_lists(lines), new_folder(spark, "pick-lists"), sized_by=lines)
 
 
 PICK_LIST_SQL = f"FROM {pick_list_sql('order_lines', (*PICK_CELLS, 'courier_service'))}"
@@ -149,6 +151,16 @@ SELECT source_file, 'manifest', '', 'AWB_{DEFAULT_RUN_ID}', count(*), sum(parcel
 FROM {manifest_sql("current_lines")} GROUP BY source_file"""
 
 
+def dispatch_by_header_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch the drop folder with each column found by its header, wherever it stands; returns the pick lists."""
+    input_dir, output_dir = restored_drop_folder(spark, data_dir), new_folder(spark, "dispatch")
+    folder_runs.dispatch_folder(spark, input_dir, output_dir, DEFAULT_RUN_ID, by_name=True)
+    return read_table(spark, folder_runs.run_folder(output_dir, DEFAULT_RUN_ID), publish.PICK_LISTS)
+
+
+DISPATCH_BY_HEADER_NAME_SQL = f"{WITH_NAMED_EXPORTS} FROM {pick_list_sql('accepted', (*PICK_CELLS, 'courier_service'))}"
+
+
 def workbook_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the drop folder to Excel workbooks: pick lists, and manifests with notes; returns their index."""
     input_dir, output_dir = restored_drop_folder(spark, data_dir), new_folder(spark, "workbooks")

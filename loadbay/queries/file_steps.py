@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.file_names import EXPORT_SUFFIX, MANIFEST_TITLE, document_name, export_stem
+from loadbay.functions.file_names import EXPORT_SUFFIX, MANIFEST_TITLE, document_name, export_stem, safe_name
 from loadbay.jobs import publish
 from loadbay.layouts import COMMON37, CONSOLIDATED_PICK_LIST, MANIFEST, ORDER_KEY
+from loadbay.operators.sizing import lookup_table
 from loadbay.plans import ledger, manifests, pick_lists
 from loadbay.queries.common import DEFAULT_RUN_ID, restored_drop_folder
 from loadbay.queries.pick_steps import FIRST_RECIPIENT_SQL, first_recipient
 from loadbay.queries.sql import PICK_CELLS, WITH_EXPORTS, consolidated_sql, each, manifest_sql, pick_list_sql
+from loadbay.sinks.documents import DocumentWriter
 from loadbay.sources import tables
 from loadbay.sources.archive import read_archive
 from loadbay.sources.documents import read_documents
@@ -50,7 +52,7 @@ def sink_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a pick list for each order of the archived exports, in any layout; returns their index."""
     output_dir = new_folder(spark, "pick-lists")
     lines = stage(accepted_lines(parse_records(read_archive(tables.drop_files(spark, data_dir)))), "lines")
-    rows = publish.store_pick_lists(pick_lists.pick_lists(lines), output_dir)
+    rows = publish.store_pick_lists(pick_lists.pick_lists(lines), output_dir, sized_by=lines)
     index = publish.write_order_pick_lists(rows, output_dir, DEFAULT_RUN_ID)
     return index.select(*ORDER_KEY, "name", "n_rows", "cases")
 
@@ -83,6 +85,20 @@ SINK_CONSOLIDATED_SQL = f"""
 SELECT {each("{0}::VARCHAR AS {0}", CONSOLIDATED_PICK_LIST.columns)} FROM {consolidated_sql("warehouse_lines")}"""
 
 
+def sink_committed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each earlier export's list through Spark's own writer, as on any file system, and read it back by export."""
+    output_dir, writer = new_folder(spark, "committed"), DocumentWriter(through_spark=True)
+    rows = pick_lists.consolidated_pick_lists(tables.warehouse_lines(spark, data_dir))
+    stored = publish.publish_per_export(rows, output_dir, publish.PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer)
+    exports = stored.select("source_file").distinct().withColumn("folder", safe_name("source_file"))
+    read = read_documents(spark, f"{output_dir}/{publish.PICK_LISTS}", CONSOLIDATED_PICK_LIST, ["source_file"])
+    named = read.withColumnRenamed("source_file", "folder").join(lookup_table(exports), "folder")
+    return named.select("source_file", *CONSOLIDATED_PICK_LIST.columns)
+
+
+SINK_COMMITTED_SQL = SINK_CONSOLIDATED_SQL.replace("SELECT", "SELECT source_file,", 1)
+
+
 def export_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the three documents in which each order appears."""
     return first_recipient(spark, data_dir).select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.file_names import is_export
 from loadbay.jobs import address_history, backfill, current_orders, ingest, migration, publish, validation
+from loadbay.jobs.inferred_load import load_inferred
 from loadbay.layouts import AWB30, EXPORT_COLUMNS, MANIFEST
 from loadbay.plans import export_files, ledger, manifests
 from loadbay.plans.quality import REQUIRED_COLUMNS
@@ -25,7 +26,7 @@ from loadbay.queries.sql import (
 from loadbay.sinks.store import Store
 from loadbay.sinks.tables import save_table
 from loadbay.sources import tables
-from loadbay.sources.archive import read_archive
+from loadbay.sources.archive import read_archive, restore_folder
 from loadbay.sources.parsing import REJECTION_COLUMNS, parse_records, rejections
 from loadbay.workspace import new_folder
 
@@ -39,6 +40,36 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_EXPORTS_SQL = f"{WITH_EXPORTS} SELECT * RENAME (line_seq AS record_no) FROM accepted"
 
 
+def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the second drop folder, with its very large export and its odd names, finding columns by their headers."""
+    input_dir = new_folder(spark, "backlog")
+    restore_folder(tables.backlog_files(spark, data_dir), input_dir)
+    return ingest.loaded_lines(ingest.ingest_folder(spark, input_dir, new_folder(spark, "ingest"), by_name=True))
+
+
+def load_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all CSV files of the drop folder into one table of inferred types; returns each column's control total."""
+    loaded = load_inferred(spark, restored_drop_folder(spark, data_dir), new_folder(spark, "inferred"))
+    return loaded.columns.drop("name")
+
+
+LOAD_INFERRED_SCHEMA_SQL = rf"""{WITH_EXPORTS},
+cells AS (
+    SELECT source_file, unnest(top.fields) AS header, nullif(unnest(records.fields), '') AS value
+    FROM records AS top JOIN records USING (source_file)
+    WHERE top.record_no = 0 AND len(top.fields) >= 2 AND NOT list_contains(top.fields, '')
+      AND records.fields <> top.fields AND len(top.fields) = list_unique(top.fields) AND len(top.fields) = len(records.fields)),
+profiles AS (
+    SELECT header, count(DISTINCT source_file) AS n_files, count(value) AS n_given, count(number) AS n_numbers,
+           n_numbers > 0 AND 100 * n_numbers >= 95 * n_given AND NOT bool_or(number ~ '0[0-9].*') AS is_numeric,
+           bool_or(contains(number, '.')) AS has_point, sum(number::DECIMAL(38, 2)) AS total
+    FROM (SELECT *, if(value ~ '-?[0-9]{{1,16}}(\.[0-9][0-9]?)?', value, NULL) AS number FROM cells) GROUP BY header)
+SELECT header, CASE WHEN NOT is_numeric THEN 'text' WHEN has_point THEN 'decimal' ELSE 'integer' END AS column_type,
+       n_files, if(is_numeric, n_numbers, n_given) AS n_values, n_given - n_values AS n_rejected,
+       if(is_numeric, total, NULL) AS total
+FROM profiles"""
+
+
 def export_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file of the drop folder with its layout, size, record count and the time in its name."""
     archive = tables.drop_files(spark, data_dir)

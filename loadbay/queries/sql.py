@@ -124,6 +124,12 @@ _NUMBER_CHECKS = " ".join(
     for name, data_type in COLUMN_TYPES.items()
     if data_type in _NUMBER_FORMATS
 )
+_IN_ORDER_LAYOUTS = "SELECT * FROM files WHERE layout IN ('common37', 'common36', 'warehouse13')"
+_WITH_WAREHOUSE_HEADERS = """
+    SELECT source_file, 'any' AS layout, [names[list_position(headers, field)] FOR field IN fields] AS names
+    FROM records, layouts WHERE record_no = 0 AND layouts.layout = 'common37'
+        AND list_has_all(fields, (SELECT headers FROM layouts WHERE layout = 'warehouse13'))
+        AND len([field FOR field IN fields IF field IN headers]) = len(list_intersect(fields, headers))"""
 
 # Opens a statement with the files and records of drop_files, and the lines accepted from them.
 WITH_EXPORTS = rf"""
@@ -146,7 +152,7 @@ files AS (
     FROM texts
     LEFT JOIN records ON records.source_file = texts.source_file AND record_no = 0
     LEFT JOIN layouts ON fields = headers),
-order_files AS (SELECT * FROM files WHERE layout IN ('common37', 'common36', 'warehouse13')),
+order_files AS ({_IN_ORDER_LAYOUTS}),
 judged AS MATERIALIZED (
     SELECT *, CASE WHEN len(fields) <> len(names) THEN NULL {_NUMBER_CHECKS} END AS bad_column,
            CASE WHEN len(fields) <> len(names) THEN 'field_count'
@@ -160,3 +166,5 @@ accepted AS MATERIALIZED (
     FROM judged WHERE reason IS NULL),
 current_lines AS (SELECT * FROM accepted WHERE layout = 'common37')
 """
+# The same for every file that has the warehouse's headers anywhere, and no export header twice.
+WITH_NAMED_EXPORTS = WITH_EXPORTS.replace(_IN_ORDER_LAYOUTS, _WITH_WAREHOUSE_HEADERS)

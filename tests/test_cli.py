@@ -2,6 +2,7 @@ import pytest
 
 from loadbay.cli import main
 from loadbay.jobs.current_orders import current_orders
+from loadbay.jobs.line_store import open_lines
 from loadbay.jobs.migration import migrated_lines
 from loadbay.layouts import COMMON37
 from loadbay.sinks.store import Store
@@ -18,6 +19,9 @@ LINE = {"order_id": "nr. 1", "sku": "A", "product_name": "paine", "qty": 2}
     "command, options, result, message",
     [
         ("dispatch", "--run-id 7 --with-notes --format xlsx", "7/manifests/a.xlsx", "1 manifest, 1 pick_list"),
+        ("dispatch", "--run-id 7 --by-name", "7/manifests/a.csv", "skipped: 1 bad_header"),
+        ("redispatch", "--with-notes", "pick_lists/a/nr. 1.csv", "documents: 2 added"),
+        ("load-any", "", "tables/records/v1", "columns: 1 integer, 36 text"),
         ("consolidate", "", "pick_lists/a.csv", "skipped: 1 bad_header"),
         ("notes", "--run-id 7", "7/note_lines/a.csv", "skipped: 1 bad_header"),
         ("ingest", "", "lines/load=0", "1 bad_header, 1 loaded"),
@@ -43,6 +47,12 @@ def test_table_commands_write_their_results(spark, tmp_path, capsys):
     main(["validate", data_dir, f"{tmp_path}/checked"])
     assert "missing_weight_g" in capsys.readouterr().out
 
+    main(["fetch", f"{tmp_path}/new/runs/1", "a.csv", "nr. 1"])
+    assert "paine" in capsys.readouterr().out
+
+    main(["store-lines", data_dir, f"{tmp_path}/by-order"])
+    assert values(open_lines(spark, f"{tmp_path}/by-order").product_totals(), "product qty") == [("A", 2)]
+
     main(["migrate", data_dir, f"{tmp_path}/all"])
     assert values(migrated_lines(Store(spark, f"{tmp_path}/all")), "layout sku") == [("common37", "A")]
 

@@ -7,22 +7,14 @@ import pytest
 from loadbay.layouts import COMMON37
 from loadbay.operators.sizing import lookup_table
 from loadbay.plans import manifests, notes, orders, pick_lists, warehouse
-from loadbay.queries.inspection import lookup_order
+from loadbay.queries import dispatch, file_steps, note_steps
+from loadbay.queries.inspection import filter_weighed_lines, lookup_order
 from loadbay.sources import tables
 from loadbay.sources.drop_folder import DropFolder
 from tests.helpers import deliver
 from tests.odd_tables import csv_text
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def _steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -98,3 +90,29 @@ def test_limits_per_group_apply_before_the_shuffle(spark, odd_dir, plan_of, buil
 def test_a_lookup_table_is_broadcast_only_within_the_size_limit(spark, strained, plan_of):
     small, large = (plan_of(s.range(9).join(lookup_table(s.range(5)), "id")) for s in (spark, strained))
     assert "BroadcastHashJoin" in small and "Broadcast" not in large
+
+
+@pytest.mark.parametrize("query", [note_steps.filter_equals, note_steps.filter_isin, filter_weighed_lines])
+def test_product_filters_are_pushed_into_the_scan_as_prefixes(spark, odd_dir, plan_of, query):
+    assert re.search(r"PushedFilters: .*StringStartsWith\(sku,ZTBAX0002\)", plan_of(query(spark, odd_dir)))
+
+
+@pytest.mark.parametrize("query", [file_steps.scan_csv, file_steps.scan_per_file])
+def test_archived_exports_are_parsed_in_one_scan_without_python(spark, odd_dir, plan_of, query):
+    steps = _steps(plan_of(query(spark, odd_dir)))
+    assert steps.count("Scan") == 1 and not [step for step in steps if re.search("Python|Pandas|Arrow|Join", step)]
+
+
+@pytest.mark.parametrize(
+    "query", [dispatch.pick_list_cod, dispatch.pick_list_consolidated, dispatch.manifest_with_notes]
+)
+def test_sizes_are_taken_from_the_writes_and_cost_no_job(spark, odd_dir, query):
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    last = executions().last().executionId()
+    query(spark, odd_dir)
+    ran = executions().takeRight(executions().last().executionId() - last)
+    assert [ran.apply(nth).description().split()[0] for nth in range(ran.size())] == ["checkpoint", "parquet", "save"]

@@ -4,10 +4,11 @@ import csv
 import io
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadbay.layouts import COMMON37, WAREHOUSE13
-from loadbay.sources import records, tables
+from loadbay.sources import records, tables, task_files
 from loadbay.sources.archive import read_archive, restore_folder
 from loadbay.sources.drop_folder import SPLIT_BYTES_SETTING, DropFolder
 from loadbay.sources.parsing import accepted_lines, parse_records, rejections, with_fields
@@ -124,3 +125,27 @@ def test_bytes_that_are_not_utf8_spoil_only_their_own_character(spark, tmp_path)
     (tmp_path / "a.csv").write_bytes(csv_text(WAREHOUSE13, [{"city": "Târg", "qty": 2}]).encode("latin-1"))
     lines = accepted_lines(parse_records(DropFolder(spark, str(tmp_path)).read()))
     assert values(lines, "city qty") == [("T\ufffdrg", 2)]
+
+
+@pytest.mark.parametrize("split_bytes", ["3000", "30000", "100000000"])
+def test_the_backlog_reads_as_the_standard_library_reads_it_at_any_split_size(spark, data_root, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set(SPLIT_BYTES_SETTING, split_bytes)
+    restore_folder(tables.backlog_files(session, f"{data_root}/sf0.01"), str(tmp_path))
+    found = values(with_fields(DropFolder(session, str(tmp_path)).read()), "source_file record_no fields")
+    wanted = [
+        (file["source_file"], record_no, fields)
+        for file in pq.read_table(data_root / "sf0.01" / "backlog_files.parquet").to_pylist()
+        for text in [io.StringIO(file["content"].removeprefix("\ufeff"), newline="")]
+        for record_no, fields in enumerate(filter(None, csv.reader(text)))
+        if record_no
+    ]
+    assert [(*key, [field.replace('""', '"') for field in fields]) for *key, fields in found] == sorted(wanted)
+
+
+def test_a_deep_tree_is_dealt_out_again_and_again_and_listed_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "FOLDERS_PER_WALK", 2)
+    names = sorted(f"only/one/{a}/{b}/x/{a}{b}.csv" for a in "abcdefgh" for b in "12")
+    folder = DropFolder(spark, deliver(tmp_path, dict.fromkeys([*names, "only/z.txt"], "")))
+    found = folder.find("[a-h]?.csv").selectExpr("*", "spark_partition_id() AS task")
+    assert values(found, "source_file") == names and len(set(values(found, "task"))) > 1
