@@ -23,12 +23,12 @@ from loadbay.operators.sizing import lookup_table
 from loadbay.workspace import stage, staging
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -> DataFrame:
+def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """Every row of ``documents`` without its repeated lines, and with ``n_lines`` and ``n_removed`` added.
 
     A line goes if any earlier line, by ``doc_id`` and then position, equals it or is within ``max_edits``
-    insertions, deletions and substitutions. A near match needs ``min_near_chars`` characters on both sides,
-    since "page 1" does not repeat "page 2". Each further edit multiplies the variants by a line's length.
+    insertions, deletions and substitutions. The bound is the same at every length, so "page 2"
+    repeats "page 1". Each further edit multiplies the variants by a line's length.
 
     Lines end at line feeds and are compared whole, at any length, without the white space around them. Blank
     lines stay, and a null text stays null, with no lines. A null id is the earliest. Rows equal in id and text
@@ -36,22 +36,22 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int =
     columns pass through, unless they are named like an added one, which replaces them.
     """
     row = F.col("row").withField("n_lines", F.col("n_lines")).withField("n_removed", F.col("n_removed"))
-    return _cleaned(documents, max_edits, min_near_chars).select(row.alias("row")).select("row.*")
+    return _cleaned(documents, max_edits).select(row.alias("row")).select("row.*")
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """Like ``dedup_lines``, but without added columns and without the documents that it leaves blank."""
     has_text = F.btrim("row.text", F.lit(WHITE_SPACE)) != ""
-    return _cleaned(documents, max_edits, min_near_chars).where((F.col("n_removed") == 0) | has_text).select("row.*")
+    return _cleaned(documents, max_edits).where((F.col("n_removed") == 0) | has_text).select("row.*")
 
 
-def _cleaned(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+def _cleaned(documents: DataFrame, max_edits: int) -> DataFrame:
     """Each ``row`` with its new text, beside ``n_lines`` and ``n_removed``."""
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
     split = documents.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
     with staging(documents.sparkSession):
-        repeats = _repeats(split, max_edits, min_near_chars)
+        repeats = _repeats(split, max_edits)
         removed = lookup_table(repeats.groupBy("place.document").agg(F.collect_set("place.line_no").alias("removed")))
     rows = packed(documents, document=document_key()).join(removed, "document", "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -64,11 +64,10 @@ def _cleaned(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataF
     )
 
 
-def _repeats(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+def _repeats(documents: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of every line that has to go."""
     lines = _placed(documents.select("document", F.posexplode("lines").alias("line_no", "line")))
-    may_be_near = F.lit(max_edits > 0) & (F.col("length") >= min_near_chars)
-    pieces = F.when(may_be_near, F.array(*_piece_keys(max_edits)))
+    pieces = F.when(F.lit(max_edits > 0), F.array(*_piece_keys(max_edits)))
     seen = stage(
         lines.where("line != ''").select("place", fingerprint("line").alias("id"), pieces.alias("pieces")), "lines"
     )

@@ -18,25 +18,22 @@ def _distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def _brute_force(texts: list[str], max_edits: int, min_near_chars: int) -> list[str]:
-    def repeats(line: str, earlier: str) -> bool:
-        return _distance(line, earlier) <= (max_edits if min(len(line), len(earlier)) >= min_near_chars else 0)
-
+def _brute_force(texts: list[str], max_edits: int) -> list[str]:
     seen, cleaned = set(), []
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            if not line.strip() or not any(repeats(line.strip(), earlier) for earlier in seen):
+            if not line.strip() or all(_distance(line.strip(), earlier) > max_edits for earlier in seen):
                 kept.append(line)
             seen |= {line.strip()} - {""}
         cleaned.append("\n".join(kept))
     return cleaned
 
 
-@pytest.mark.parametrize("max_edits, min_near_chars", [(0, 1), (1, 1), (1, 12), (2, 3)])
-def test_it_removes_what_comparing_all_lines_would(strained, max_edits, min_near_chars):
+@pytest.mark.parametrize("max_edits, longest", [(0, 40), (1, 40), (1, 5), (2, 40)])
+def test_it_removes_what_comparing_all_lines_would(strained, max_edits, longest):
     rng = random.Random(max_edits)
-    seeds = ["".join(rng.choices("abé😀 ", k=rng.randint(0, 40))) for _ in range(40)]
+    seeds = ["".join(rng.choices("abé😀 ", k=rng.randint(0, longest))) for _ in range(40)]
 
     def misspelt() -> str:
         letters = list(rng.choice(seeds))
@@ -46,8 +43,8 @@ def test_it_removes_what_comparing_all_lines_would(strained, max_edits, min_near
         return "".join(letters)
 
     texts = ["\n".join(misspelt() for _ in range(4)) for _ in range(40)]
-    result = dedup_lines(documents_of(strained, enumerate(texts)), max_edits, min_near_chars)
-    assert values(result, "text", "doc_id") == _brute_force(texts, max_edits, min_near_chars)
+    result = dedup_lines(documents_of(strained, enumerate(texts)), max_edits)
+    assert values(result, "text", "doc_id") == _brute_force(texts, max_edits)
 
 
 def test_an_edit_is_found_at_every_position(spark):
@@ -60,7 +57,7 @@ def test_an_edit_is_found_at_every_position(spark):
 
 
 def test_a_text_of_very_many_lines_is_rebuilt(spark):
-    text = "\n".join(map(str, range(50_000)))
+    text = "\n".join(f"{n} {n}" for n in range(50_000))
     assert values(drop_repeated_lines(documents_of(spark, [(1, f"{text}\n{text}")])), "text") == [text]
 
 
@@ -73,7 +70,7 @@ def test_odd_rows(spark):
         (3, " \n\n"),
         (4, f"page 1\n{LINE}!"),
         (4, f"page 1\n{LINE}!"),
-        (5, "page 2\npage 1"),
+        (5, "Accept all cookies\npage 2\nAccept all cookies.\npage 1"),
         (6, long_line),
         (7, f"{long_line[:200_000]}#{long_line[200_000:]}"),
     ]
@@ -86,7 +83,7 @@ def test_odd_rows(spark):
         (3, " \n\n", 3, 0),
         (4, "page 1", 2, 1),
         (4, "page 1", 2, 1),
-        (5, "page 2", 2, 1),
+        (5, "Accept all cookies", 4, 3),
         (6, long_line, 1, 0),
         (7, "", 1, 1),
     ]
