@@ -13,7 +13,9 @@ size, and each partition has its own tuning of the MinHash search:
 No pair at or above the threshold can be missed. The candidates are verified on the shingles' own words.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from loadbay.operators.sizing import lookup_table
 from loadbay.workspace import checkpoint, stage, staging
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and the Han ideographs.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]"
 # Partition p holds the documents of fewer than 4^p shingles that are in no earlier one.
 _PARTITIONS = range(1, 17)
 
@@ -32,10 +36,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle_words: int =
 
     ``benchmark`` has ``item_id`` and ``text``. The result has ``doc_id``, ``item_id``, ``shared_shingles``,
     ``item_shingles`` and their ratio, the ``containment``. Words are runs of letters and digits in lower case,
-    so punctuation and line breaks hide nothing. Texts count whole, at any length. One with fewer than
-    ``shingle_words`` words is a single shingle: an item that short is found only as a whole document. Texts
-    that are null or without words match nothing. Null ids are passed on, repeated rows give one pair, and other
-    columns are ignored.
+    so punctuation and line breaks hide nothing. In scripts without spaces, each character is a word. Texts count
+    whole, at any length. An item with fewer than ``shingle_words`` words is a single shingle, and is found wherever
+    those words stand in a row. Texts that are null or without words match nothing. Null ids are passed on,
+    repeated rows give one pair, and other columns are ignored.
     """
     leaks = _leaks_by_text(documents, benchmark, shingle_words, threshold)
     holders = documents.select("doc_id", _text_id().alias("text_id")).distinct()
@@ -67,23 +71,37 @@ def _leaks_by_text(documents: DataFrame, benchmark: DataFrame, shingle_words: in
         items = _shingles(names.select("item", "text").distinct(), shingle_words).select("item", "shingle").distinct()
         items = items.withColumn("item_shingles", F.count("*").over(Window.partitionBy("item")))
         items = stage(items.withColumn("needed", needed), "item-shingles")
-        candidates = stage(_candidates(_shingles(texts, shingle_words), items), "candidates")
+        widths = items.selectExpr("size(array_compact(array(shingle.*))) AS width").distinct()
+        shorter = sorted(row.width for row in widths.where(F.col("width") < shingle_words).collect())
+        candidates = stage(_candidates(_shingles(texts, shingle_words, shorter), items), "candidates")
 
         suspects = texts.join(lookup_table(candidates.select("text_id").distinct()), "text_id", "left_semi")
-        held = _shingles(stage(suspects.dropDuplicates(["text_id"]), "suspects"), shingle_words)
+        held = _shingles(stage(suspects.dropDuplicates(["text_id"]), "suspects"), shingle_words, shorter)
         shared = candidates.join(items, "item").join(held, ["text_id", "shingle"], "left_semi")
         counts = shared.groupBy("text_id", "item", "item_shingles", "needed").agg(F.count("*").alias("shared_shingles"))
         return checkpoint(counts.where("shared_shingles >= needed").join(names.drop("text").distinct(), "item"))
 
 
-def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """In place of ``text``, each ``shingle`` as a struct of words, and the ``partition`` for their number."""
+def _shingles(texts: DataFrame, shingle_words: int, shorter: Sequence[int] = ()) -> DataFrame:
+    """In place of ``text``, each ``shingle`` as a struct of words, and the ``partition`` for their number.
+
+    Shingles of the ``shorter`` widths are added. Like that of a short text, they are filled up with nulls.
+    """
+    # Most texts have no character beyond the alphabets, which one cheap test shows.
+    spaced = F.when(F.col("text").rlike(r"[^\x00-\x{DFF}]"), F.regexp_replace("text", UNSPACED, " $0 "))
+    words = F.regexp_extract_all(F.lower(spaced.otherwise(F.col("text"))), F.lit(_WORD), 0)
     # Words come from a generator, or the optimiser would split the text again wherever they are used.
-    words = texts.withColumn("words", F.explode(F.array(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))))
-    sized = words.withColumn("size", F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)))
+    sized = texts.withColumn("words", F.explode(F.array(words)))
+    sized = sized.withColumn("size", F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)))
     sized = sized.withColumn("partition", F.length(F.conv(F.col("size").cast("string"), 10, 4)))
-    shifted = (F.slice("words", start + 1, "size").alias(f"word_{start}") for start in range(shingle_words))
-    return sized.withColumn("shingle", F.explode(F.arrays_zip(*shifted))).drop("text", "words", "size")
+
+    def of_width(width: int) -> Column:
+        size = F.greatest(F.size("words") - (width - 1), F.lit(1))
+        shifted = (F.slice("words", start + 1, size * int(start < width)) for start in range(shingle_words))
+        return F.arrays_zip(*(column.alias(f"word_{start}") for start, column in enumerate(shifted)))
+
+    shingles = reduce(F.concat, map(of_width, shorter), of_width(shingle_words))
+    return sized.withColumn("shingle", F.explode(shingles)).drop("text", "words", "size")
 
 
 def _agreements() -> Column:

@@ -15,12 +15,13 @@ def _benchmark(spark, rows):
 @pytest.mark.parametrize("width, threshold", [(5, "0.8"), (2, "0.5"), (3, "1")])
 def test_it_finds_what_comparing_all_pairs_would(either, width, threshold):
     rng = random.Random(width)
-    items = [prose(rng, length) for length in (1, 4, 5, 6, 9, 14, 15, 30, 60, 120, 300)]
+    items = [prose(rng, length) for length in (1, 2, 3, 4, 5, 6, 9, 14, 15, 30, 60, 120, 300)]
     texts = [
         " ".join([prose(rng, padding), reworded(rng, rng.choice(items), rng.randint(0, 4)), prose(rng, padding)])
         for padding in rng.choices([0, 3, 40, 600], k=150)
     ]
-    wanted, held = ([shingles_of(text.split(), width) for text in group] for group in (items, texts))
+    wanted = [shingles_of(item.split(), width) for item in items]
+    held = [set().union(*(shingles_of(text.split(), n) for n in range(1, width + 1))) for text in texts]
     expected = [
         (doc_id, item_id, len(own & item), len(item))
         for doc_id, own in enumerate(held)
@@ -51,8 +52,16 @@ def test_odd_rows(spark):
     documents = documents_of(spark, rows)
     benchmark = _benchmark(spark, [(1, item), (1, item), (2, None), (3, "?!"), (None, "yes")])
     found = values(find_leaks(documents, benchmark), "doc_id item_id containment")
-    assert found == [(None, 1, 1.0), (4, 1, 1.0), (5, 1, 1.0), (7, None, 1.0)]
+    assert found == [(None, 1, 1.0), (4, 1, 1.0), (5, 1, 1.0), (6, None, 1.0), (7, None, 1.0)]
     kept = drop_leaks(documents, benchmark)
     assert kept.columns == documents.columns
-    assert values(kept, "doc_id") == [1, 2, 3, 6]
+    assert values(kept, "doc_id") == [1, 2, 3]
     assert drop_leaks(documents, _benchmark(spark, [])).count() == len(rows)
+
+
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark):
+    around = prose(random.Random(0), 5000)
+    texts = ["So, who wrote Moby-Dick then", "他问白鲸记是谁写的呢", "Who wrote Moby Duck? 白鲸记是谁译的"]
+    documents = documents_of(spark, ((key, f"{around} {text} {around}") for key, text in enumerate(texts)))
+    found = find_leaks(documents, _benchmark(spark, [(7, "Who wrote Moby Dick?"), (8, "白鲸记是谁写的？")]))
+    assert values(found, "doc_id item_id containment") == [(0, 7, 1.0), (1, 8, 1.0)]
