@@ -16,6 +16,7 @@ from loadbay.operators.sliced_window import SlicedWindow
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # The two markers, the role and the two line feeds.
 _FRAME_TOKENS = 5
+_OPENING_CHARS = 96
 _SPANS = "array<struct<start: bigint, length: bigint>>"
 _ATTACHMENTS = "array<struct<start: bigint, type: string, uri: string, n_tokens: bigint>>"
 
@@ -38,12 +39,19 @@ def format_chats(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.left(F.concat_ws("\n", F.ifnull("role", F.lit("")), "parts.text"), F.lit(64)).alias("opening"),
-        F.xxhash64("role", "parts").alias("content_hash"),
+        F.ifnull("role", F.lit("")).alias("role"),
+        F.xxhash64("parts").alias("parts_hash"),
         _render(F.col("role"), F.col("parts"), visitor, loss_role).alias("rendered"),
     )
-    order = ["unnumbered", "turn", "opening", "content_hash"]
-    placed = SlicedWindow.over(rendered, ["conv_id"], order).sum_before("offset", F.length("rendered.text")).rows
+    # Its opening is enough to choose a turn's slice. The whole content, which orders it, is read after the shuffle.
+    content = unescape(F.left("rendered.text", F.length("rendered.text") - len(TURN_END)))
+    order = ["unnumbered", "turn", "role", "opening", "content", "parts_hash"]
+    placed = (
+        SlicedWindow.over(rendered.withColumn("opening", F.left(content, F.lit(_OPENING_CHARS))), ["conv_id"], order)
+        .then(lambda rows: rows.withColumn("content", content))
+        .sum_before("offset", F.length("rendered.text"))
+        .rows
+    )
     segments = placed.groupBy("conv_id", F.expr(f"offset DIV {segment_chars} AS segment")).agg(
         F.sort_array(F.collect_list(F.struct("offset", "rendered"))).alias("turns"),
         F.min("offset").alias("offset"),
@@ -82,6 +90,37 @@ def read_loss_text(text: Column, loss_spans: Column) -> Column:
     )
 
 
+def chat_digests(formatted: DataFrame) -> DataFrame:
+    """Per conversation of ``format_chats``, digests of what is read back, to compare it with its source.
+
+    ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``, and ``loss_sha256`` the
+    ``loss_chars`` under the loss mask. SHA-256 cannot be computed in parts, so unlike the formatting, this gathers
+    each conversation in one row, which Spark limits to 2 GB.
+    """
+    read = formatted.select(
+        "conv_id",
+        "segment",
+        read_turns(F.col("text")).alias("turns"),
+        read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").alias("n_chars"),
+    )
+    plain = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS plain")
+    whole = read.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("segment", plain, "loss"))).alias("segments"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum("n_chars").alias("formatted_chars"),
+    )
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("segments.plain", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.array_join("segments.loss", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _render(role: Column, parts: Column, visitor: PartVisitor, loss_role: str) -> Column:
     """One turn's ``text``, ``n_tokens``, ``attachments`` and ``loss_spans``."""
 

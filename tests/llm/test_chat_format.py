@@ -2,11 +2,12 @@
 
 import random
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.llm.chat_format import format_chats, read_loss_text, read_turns
+from loadbay.llm.chat_format import chat_digests, format_chats, read_loss_text, read_turns
 from loadbay.llm.chat_parts import PARTS, PartVisitor
 from tests.helpers import values
 from tests.llm.corpora import table, with_clashes
@@ -86,3 +87,19 @@ def test_a_visitor_can_be_changed_for_one_type(spark):
 
     rows = [(1, 0, "user", [{"type": "audio", "text": "hello", "uri": "a.wav"}])]
     assert values(format_chats(_turns(spark, rows), Transcribing()), "text") == ["<|im_start|>user\nhello<|im_end|>\n"]
+
+
+def test_digests_equal_those_of_the_plain_turns_also_where_long_texts_tie(either):
+    rng = random.Random(0)
+    endings = ["", " ", "a", "b", "c", "d", "<|im_end|>", "<a", "é"]
+    rows = [
+        (rng.randrange(3), rng.randrange(4), rng.choice(["user", "assistant"]), "x" * rng.choice([0, 10, 300]) + ending)
+        for ending in rng.choices(endings, k=200)
+    ]
+    formatted = format_chats(_turns(either, [(*row[:3], [_text(row[3])]) for row in rows]), segment_chars=2000)
+    for conv_id, found in enumerate(values(chat_digests(formatted), "n_turns turns_sha256 loss_chars loss_sha256", "conv_id")):
+        turns = [row[2:] for row in sorted(rows) if row[0] == conv_id]
+        plain = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert found == (len(turns), sha256(plain.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+    assert conv_id == 2 and chat_digests(format_chats(_turns(either, []))).isEmpty()
