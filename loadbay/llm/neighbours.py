@@ -36,17 +36,19 @@ def nearest_neighbours(
     precision, and ties go to the smaller id. A query never finds its own id, and gets all others if there are
     no more than ``k``. ``n_trials`` queries calibrate the ``recall``; ``options`` go to ``TreeIndex.build``.
 
-    Rows take no part if the id is null, or the vector is null or zero, holds a null or non-finite component or
-    is not of the commonest length. An id that comes several times stands for the least of its vectors. Other
-    columns are ignored, and without vectors or queries the result is empty.
+    Rows take no part if the id is null, or the vector is null or zero, or holds a null or non-finite component.
+    Only vectors of one length have an inner product, so each length is indexed and searched on its own. An id that
+    comes several times stands for the least of its vectors. Other columns are ignored, and without vectors or
+    queries the result is empty.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1.")
-    index = TreeIndex.build(embeddings, **options)
-    if index is None:
-        return _ranked(embeddings.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA), k)
-    asking = checkpoint(_usable(queries).where(F.size("embedding") == index.width))
-    return index.search(asking, k, index.calibrate(_sample(asking, n_trials, seed=1), k, recall))
+    vectors, queries = checkpoint(_usable(embeddings)), checkpoint(_usable(queries))
+    found, width = _ranked(embeddings.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA).limit(0), k), F.size("embedding")
+    for (shared,) in queries.select(width).distinct().intersect(vectors.select(width).distinct()).collect():
+        index, asking = TreeIndex.build(vectors.where(width == shared), **options), queries.where(width == shared)
+        found = found.union(index.search(asking, k, index.calibrate(_sample(asking, n_trials, seed=1), k, recall)))
+    return found
 
 
 @dataclass(frozen=True)
@@ -67,19 +69,14 @@ class TreeIndex:
         leaf_rows: int = 48,
         shard_values: int = 1_000_000,
         seed: int = 0,
-    ) -> "TreeIndex | None":
-        """Index every usable row; None if there is none.
+    ) -> "TreeIndex":
+        """Index every row. There must be one, and all must be usable, of one length and with distinct ids.
 
         The sample holds at most ``sample_values`` numbers and a shard about ``shard_values``, however long the
         vectors are. A node with more than ``leaf_rows`` sampled vectors gets up to ``branching`` children.
         """
-        vectors = checkpoint(_usable(embeddings))
-        widths = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"), F.max("norm"))
-        commonest = widths.orderBy(F.desc("n"), "width").first()
-        if commonest is None:
-            return None
-        width, n_vectors, longest = commonest
-        vectors = vectors.where(F.size("embedding") == width).drop("norm")
+        vectors = embeddings.select("vec_id", "embedding")
+        width, n_vectors, longest = vectors.select(F.max(F.size("embedding")), F.count("*"), F.max(_norm())).first()
         sample = _sample(vectors, max(sample_values // width, 1), seed, n_vectors)
         tree = KMeansTree.fit(as_matrix(sample["embedding"], width), longest, branching, leaf_rows, seed)
 
@@ -180,12 +177,15 @@ class TreeIndex:
         return _ranked(vectors.mapInArrow(scan, f"{NEIGHBOUR_SCHEMA}, leaf int"), k)
 
 
+def _norm() -> Column:
+    """It is null, infinite or NaN if any component is."""
+    return F.expr("sqrt(aggregate(embedding, 0D, (sum, value) -> sum + double(value) * double(value)))")
+
+
 def _usable(rows: DataFrame) -> DataFrame:
-    """One vector per id, with its ``norm``, which is null, infinite or NaN if any component is."""
-    norm = F.expr("sqrt(aggregate(embedding, 0D, (sum, value) -> sum + double(value) * double(value)))")
-    usable = rows.where(F.col("vec_id").isNotNull() & (norm > 0) & (norm < math.inf))
-    once = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-    return once.withColumn("norm", norm)
+    """One vector per id."""
+    usable = rows.where(F.col("vec_id").isNotNull() & (_norm() > 0) & (_norm() < math.inf))
+    return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
 def _sample(rows: DataFrame, limit: int, seed: int, n_rows: int | None = None) -> pa.Table:

@@ -74,3 +74,9 @@ def test_odd_rows(spark):
     ]
     assert nearest_neighbours(embeddings, embeddings.where("vec_id >= 10")).isEmpty()
     assert nearest_neighbours(embeddings.where("vec_id = 1"), embeddings.where("vec_id = 1")).isEmpty()
+
+
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    embeddings = _embeddings(spark, enumerate([[1, 0], [2, 0], [0, 1], [1, 2, 3], [1, 1, 1]]))
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id IN (0, 3)"))
+    assert values(found, "query_id rank vec_id score") == [(0, 1, 1, 2.0), (0, 2, 2, 0.0), (3, 1, 4, 6.0)]
