@@ -48,7 +48,10 @@ def mix_sources(
     """Draw up to ``budget`` times the words of ``documents``, shared by the ``weight`` of each ``source``.
 
     Documents are taken whole, at most ``max_epochs`` times. A source's target stops at as many times its size,
-    and the excess is shared again by weight. The same seed gives the same mix however the table is partitioned.
+    and the excess is shared again by weight. Its queue ends at the document boundary nearest to its target, and the
+    cut at the budget can take off only a document that ends beyond it. So every source comes within one of its own
+    documents of its target, however long the texts of other sources are. The same seed gives the same mix however
+    the table is partitioned.
 
     Size is the number of runs between ASCII white space in the whole text; a null text has none, and documents
     without words are never drawn. Null is a source like any other. A source without a positive weight gets
@@ -76,8 +79,9 @@ def mix_sources(
     draws = draws.withColumn("epoch", F.explode(F.lit(list(range(1, max_epochs + 1)))))
     draws = draws.withColumn("lot", F.xxhash64("document", "epoch", F.lit(seed)))
     queued = _range_sorted(draws, ["queue", "epoch", "lot", "document", "row_id"])
-    finish = (F.col("words_so_far") - F.col("earlier_supply")) / F.col("weight")
-    timed = queued.select("row_id", "document", "queue", "epoch", "size", finish.alias("finish"))
+    served = F.col("words_so_far") - F.col("earlier_supply")
+    queued = queued.where(served - F.col("size") / 2 <= F.col("target"))
+    timed = queued.select("row_id", "document", "queue", "epoch", "size", (served / F.col("weight")).alias("finish"))
     stream = _range_sorted(timed, ["finish", "queue"]).where(F.col("words_so_far") <= budget_words)
     return Mix(
         sized, targets, stream.withColumns({"doc_id": F.col("document.doc_id"), "source": F.col("queue.source")})

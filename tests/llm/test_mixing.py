@@ -1,8 +1,10 @@
+import heapq
 import random
-from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadbay.llm.documents import document_key
 from loadbay.llm.mixing import mix_sources, repeating_weights
 from tests.helpers import values
 from tests.llm.corpora import WORKING_NAMES, table, with_clashes
@@ -27,19 +29,33 @@ def corpus() -> list[tuple]:
     ]
 
 
+def _scheduled(queues: dict, targets: dict, budget: int) -> list[tuple]:
+    """Serve whichever source's next document finishes first, until the budget is spent."""
+
+    def timed(source):
+        served = 0
+        for doc_id, size in queues[source]:
+            if abs(served + size - targets[source]) > abs(served - targets[source]):
+                return
+            served += size
+            yield served / WEIGHTS[source], source or "", doc_id, size
+
+    stream = []
+    for finish, _, doc_id, size in heapq.merge(*map(timed, queues)):
+        if (budget := budget - size) >= 0:
+            stream.append((len(stream) + 1, doc_id, finish))
+    return stream
+
+
 def test_the_stream_is_that_of_a_fair_queue(either, corpus):
-    stream = (
-        mix_sources(_documents(either, corpus), _weights(either, WEIGHTS.items()))
-        .stream.orderBy("position")
-        .collect()
-    )
-    served = Counter()
-    for draw in stream:
-        served[draw.source] += draw.size
-        assert draw.finish == served[draw.source] / WEIGHTS[draw.source]
-    assert [draw.position for draw in stream] == list(range(1, len(stream) + 1))
-    assert [draw.finish for draw in stream] == sorted(draw.finish for draw in stream)
-    assert 0 <= sum(len(text.split()) for _, _, text in corpus) - served.total() < 30
+    documents, queues = _documents(either, corpus), {source: [] for source in WEIGHTS}
+    for epoch in (1, 2):
+        for row in documents.orderBy(F.xxhash64(document_key(), F.lit(epoch), F.lit(0))).collect():
+            queues[row.source].append((row.doc_id, len(row.text.split())))
+    mix = mix_sources(documents, _weights(either, WEIGHTS.items()))
+    stream, budget = mix.stream.orderBy("position").collect(), sum(len(text.split()) for _, _, text in corpus)
+    expected = _scheduled(queues, dict(values(mix.report(), "source target")), budget)
+    assert [(draw.position, draw.doc_id, draw.finish) for draw in stream] == expected
     scarce = sorted(key for key, source, _ in corpus if source == "scarce")
     drawn = [draw.doc_id for draw in stream if draw.source == "scarce"]
     assert sorted(drawn[: len(scarce)]) == sorted(drawn[len(scarce) :]) == scarce != drawn[: len(scarce)]
@@ -51,7 +67,7 @@ def test_a_source_that_runs_dry_leaves_its_share_to_the_others(spark, corpus):
     left = 1.1 * sum(sizes.values()) - 2 * sizes["scarce"]
     assert targets == pytest.approx({"scarce": 2 * sizes["scarce"], "a": left / 2, "b": left / 6, None: left / 3})
     for source, target in targets.items():
-        assert sum(row.taken for row in report if row.source == source) == pytest.approx(target, abs=45)
+        assert sum(row.taken for row in report if row.source == source) == pytest.approx(target, abs=30)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in report)
 
 
@@ -95,3 +111,9 @@ def test_odd_rows(spark):
     assert drawn == [
         (key, epoch, "extra") for key, epochs in [(None, "12"), (3, "1122"), (6, "12")] for epoch in map(int, epochs)
     ]
+
+
+def test_a_very_long_document_does_not_push_another_source_off_its_target(spark):
+    rows = [(0, "a", "w " * 20_000), *((key, "b", "w " * 100) for key in range(1, 201))]
+    report = mix_sources(_documents(spark, rows), _weights(spark, [("a", 2.0), ("b", 1.0)])).report()
+    assert sum(values(report.where("source = 'b'"), "taken")) == 13_300
