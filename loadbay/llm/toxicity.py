@@ -40,8 +40,11 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of being toxic if both classes were equally common, for every row.
 
-    The score depends on the whole text alone, at any length. Texts that are null or have no words all get the
-    model's bias. Repeated rows and null ids are scored like any other, and other columns are ignored.
+    The score depends on the whole text alone, at any length. Its n-grams are averaged together with 600 zero
+    vectors, about 35 words' worth, so a short text stays nearer to the model's bias than the same text repeated.
+    Texts that are null or have no words all get that bias.
+
+    Repeated rows and null ids are scored like any other, and other columns are ignored.
     """
     return _scored(documents.select("doc_id", whole_text()), model)
 

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loadbay.llm.subword_model import SubwordModel
+from loadbay.llm.batches import scramble
+from loadbay.llm.subword_model import BUCKETS, GRAM_LENGTHS, Bags, SubwordModel
 from loadbay.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import values
 from tests.llm.corpora import documents_of, prose, table, with_insults
@@ -67,3 +69,36 @@ def test_without_labels_nothing_is_rejected(spark):
     blank = fit_toxicity(documents, table(spark, LABELS, []))
     assert values(score_toxicity(documents, blank), "score") == [0.5]
     assert drop_toxic(documents, blank).count() == 1
+
+
+def _buckets(text: str) -> list[int]:
+    def bucket(gram: str) -> int:
+        value = np.zeros(1, np.uint64)
+        for letter in gram:
+            value = scramble(value + np.uint64(ord(letter)))
+        return int(value[0]) % BUCKETS
+
+    words = [f" {word} " for word in text.split()]
+    return [bucket(word[at : at + n]) for word in words for n in GRAM_LENGTHS for at in range(len(word) - n + 1)]
+
+
+def test_scores_equal_a_dense_forward_pass(model):
+    texts, dense = ["", *_texts(3, 6)], np.zeros((BUCKETS, model.embeddings.shape[1]))
+    dense[model.buckets] = model.embeddings
+    means = np.array([dense[grams].sum(axis=0) / (len(grams) + 600) for grams in map(_buckets, texts)])
+    odds = np.exp(means @ model.output + model.bias)
+    assert model.probabilities(pa.array(texts)) == pytest.approx(odds[:, 1] / odds.sum(axis=1), rel=1e-5)
+
+
+def test_the_gradient_through_the_bags_equals_finite_differences():
+    rng = np.random.default_rng(0)
+    buckets, bags = Bags.of(pa.array(_texts(4, 10))).compacted()
+    weights, labels = rng.normal(size=len(buckets)), np.arange(10) % 5 == 0
+
+    def loss(at: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, bags.means(at)) - labels * bags.means(at))
+
+    gradient = bags.gradient(1 / (1 + np.exp(-bags.means(weights))) - labels)
+    for direction in rng.normal(size=(5, len(buckets))):
+        slope = (loss(weights + 1e-4 * direction) - loss(weights - 1e-4 * direction)) / 2e-4
+        assert gradient @ direction == pytest.approx(slope, rel=1e-3)
