@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from loadbay.llm import decontamination, jaccard_join, line_dedup, lm_scoring, mixing, neighbours, quality, toxicity
 from loadbay.llm.alignment import align_tokenizers
 from loadbay.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
+from loadbay.llm.chat_format import chat_digests, format_chats
+from loadbay.llm.chat_parts import text_parts
 from loadbay.llm.documents import held_out
 from loadbay.llm.lattice import Vocabulary
 from loadbay.llm.license_scan import scan_licenses
 from loadbay.llm.license_templates import COMMON_NAMES, TEMPLATES
 from loadbay.llm.tables import read_table
+from loadbay.llm.url_filter import judge_pages
 from loadbay.llm.whitening import Moments, fit_whitening, is_finite
 from loadbay.workspace import stage
 
 LABEL_FOLDS = 5
 VOCABULARY_FILE = "piece_bpe_32k.model"
 BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
+# The host, path and verdict of each URL rule.
+URL_RULES = """VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'), ('com', '/de/', 'block')"""
 # Embeddings are whitened in fixed point: as so many steps per unit, counted from this offset.
 FIXED_POINT_STEPS, FIXED_POINT_OFFSET = 1024, 100_000
 
@@ -58,6 +64,31 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page: that of its rule, else that of the aliases which the pages declare."""
+    rules = spark.sql(URL_RULES).toDF("host", "path", "verdict")
+    return judge_pages(read_table(spark, data_dir, "pages"), rules)
+
+
+# This holds for pages that declare no canonical link and no redirect.
+URL_VERDICTS_SQL = f"""
+WITH rules(rule_host, rule_path, verdict) AS ({URL_RULES}),
+located AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict,
+       NULL::VARCHAR AS blocked_alias
+FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
+def text_chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations whose turns are a plain ``text``, and digest what is read back from the output."""
+    return chat_digests(format_chats(turns.withColumn("parts", text_parts(F.col("text")))))
+
+
 def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's log probability, learned without one seventh of them.
 

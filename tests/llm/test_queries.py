@@ -15,6 +15,7 @@ from tests.llm.corpora import table
 
 QUERIES = (
     queries.deduplicated_lines,
+    queries.url_verdicts,
     queries.lattice_likelihood,
     queries.quality_scores,
     queries.toxicity_scores,
@@ -29,12 +30,9 @@ QUERIES = (
 )
 
 
-@pytest.mark.parametrize(
-    "query, statement",
-    [(queries.jaccard_classes, queries.JACCARD_CLASSES_SQL), (queries.benchmark_leaks, queries.BENCHMARK_LEAKS_SQL)],
-    ids=["jaccard_classes", "benchmark_leaks"],
-)
-def test_query_gives_the_stated_result(spark, data_root, query, statement):
+@pytest.mark.parametrize("name", ["url_verdicts", "jaccard_classes", "benchmark_leaks"])
+def test_query_gives_the_stated_result(spark, data_root, name):
+    query, statement = getattr(queries, name), getattr(queries, f"{name.upper()}_SQL")
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_root}/sf0.01/{name}.parquet").create_view(name)

@@ -1,5 +1,6 @@
 """All hosts and pages here are made up."""
 
+import random
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -72,3 +73,33 @@ def test_references_resolve_as_in_the_standard_library(spark):
     pairs = [(base, reference) for base in ("http://a/b/c/d?q", "https://a") for reference in references]
     resolved = table(spark, "base string, link string", pairs).select("*", urls.resolve(F.col("base"), F.col("link")))
     assert all(found == urljoin(base, reference) for base, reference, found in resolved.collect())
+
+
+def test_blocks_spread_over_chains_cycles_and_a_hub_as_by_union_find(either):
+    rng = random.Random(0)
+    sites = rng.choices(["free.example/", "a.bad.invalid/", "bad.invalid/ok", "shop.test/es/", "a.test/"], [60, 1, 2, 1, 4], k=400)
+    addresses = [f"{site}{n}" for n, site in enumerate(sites)]
+    links = [(n, n + 1) for n in range(70)] + [(n, 80 + (n + 1) % 20) for n in range(80, 100)]
+    links += [(n, 100) for n in range(101, 200)] + [tuple(rng.sample(range(200, 400), 2)) for _ in range(90)]
+    parents = list(range(len(addresses)))
+
+    def root(n):
+        return n if parents[n] == n else root(parents[n])
+
+    def ruled(address):
+        host, _, path = address.partition("/")
+        fitting = [
+            (-len(f"{own_host}{own_path or ''}"), verdict)
+            for own_host, own_path, verdict in RULES
+            if own_host and verdict and f".{host}".endswith(f".{own_host.lower()}") and f"/{path}".startswith(own_path or "")
+        ]
+        return min(fitting, default=(0, None))[1]
+
+    for one, other in links:
+        parents[root(one)] = root(other)
+    blocked = {root(n) for n, address in enumerate(addresses) if ruled(address) == "block"}
+    expected = [ruled(address) or ("block" if root(n) in blocked else "allow") for n, address in enumerate(addresses)]
+
+    pages = [(n, f"https://{address}", None) for n, address in enumerate(addresses)]
+    found = _judge(either, pages, [(pages[one][1], pages[other][1]) for one, other in links])
+    assert values(found, "verdict", "page_id") == expected and 100 < expected.count("block") < 300
