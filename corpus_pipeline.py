@@ -14,7 +14,8 @@ from loadbay.llm.line_dedup import drop_repeated_lines
 from loadbay.llm.queries import training_labels, weighted_mix
 from loadbay.llm.tables import read_table
 from loadbay.llm.toxicity import drop_toxic, fit_toxicity
-from loadbay.workspace import stage
+from loadbay.sinks.tables import write_parquet
+from loadbay.workspace import new_folder, stage, staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +68,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written to the shared folder and read back."""
+    """Apply all stages to the ``documents`` table. Each result is written to the shared folder and read back.
+
+    Only the last one is kept.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last) = STAGES
+    with staging(spark):
+        for name, apply in filters:
+            docs = stage(apply(spark, docs, sf_dir), name)
+        return write_parquet(last(spark, docs, sf_dir), new_folder(spark, last_name))
