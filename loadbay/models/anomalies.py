@@ -1,10 +1,11 @@
 """Orders that are out of character for their recipient."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions import once
 from loadbay.layouts import ORDER_KEY
 from loadbay.models.rates import typical_rate, weighed_items
 from loadbay.operators.sizing import lookup_table, shuffled
@@ -18,8 +19,8 @@ MEASURES = {
     "amount": "ln(if(cod_account <= 0, 0.01D, cod_account) / usual_amount)",
 }
 
-# With fewer orders than this, an odd one would be its own quartile.
-_FEW_ORDERS = 5
+# A history is kept as counts of levels this far apart, about 5%, so its size is bounded however many orders it has.
+_LEVEL_STEP = 0.05
 # How much a recipient's orders vary starts from how everyone's do, counted as so many orders.
 _PRIOR_ORDERS = 3
 # The quartiles of a normal distribution lie this many standard deviations apart.
@@ -33,11 +34,11 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
 
     Weight and amount are taken relative to what the order's contents usually weigh and cost.
 
-    A score is a distance from the recipient's usual in standard deviations, estimated from quartiles so
-    that the odd orders do not hide themselves. In a short history it is the distance to the recipient's most
-    similar other order, and everyone's usual counts only until there are two of those. The reasons are
-    ``<measure>_high``, ``<measure>_low`` and ``unfamiliar_products``: far more products that the recipient orders
-    nowhere else than is like them.
+    A score is a distance from the recipient's usual in standard deviations. Both come from the recipient's other
+    order ids, however many: their median, and their median distance from it, so that odd orders neither hide
+    themselves nor excuse each other. Everyone's usual counts as one more where it speaks for the order, or where
+    there is no other. The reasons are ``<measure>_high``, ``<measure>_low`` and ``unfamiliar_products``: far more
+    products that the recipient orders nowhere else than is like them.
     """
     headers = order_headers(lines, ["recipient", "weight_g", "cod_account"], cases=F.expr("sum(greatest(qty, 0))"))
     orders = checkpoint(
@@ -46,12 +47,14 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
         .join(shuffled(_usual_totals(lines)), list(ORDER_KEY), "left")
         .withColumns({f"log_{name}": F.expr(formula) for name, formula in MEASURES.items()})
     )
-    everyone = _habits(orders, []).first()
-    habits = lookup_table(_habits(orders, ["recipient"]).join(_short_histories(orders), "recipient", "left"))
-    scores = [_deviation(name, everyone[f"quartiles_{name}"]) for name in MEASURES if everyone[f"n_{name}"]]
+    quartiles = (F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES)
+    everyone = orders.select(*_product_totals(), *quartiles).first()
+    overall = {name: everyone[name] or [0.0] * 3 for name in MEASURES}
+    scores = [_deviation(name, overall[name]) for name in MEASURES]
     scores.append(_novelty((everyone.all_unfamiliar + 1) / (everyone.all_products + 2)))
     return (
-        orders.join(habits, "recipient")
+        orders.join(shuffled(_habits(orders, overall)), ["recipient", "order_id"], "left")
+        .join(lookup_table(orders.groupBy("recipient").agg(*_product_totals())), "recipient")
         .withColumn("findings", F.expr(f"filter(array({', '.join(scores)}), found -> found.score >= {threshold})"))
         .where("size(findings) > 0")
         .selectExpr(
@@ -97,36 +100,59 @@ def _product_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _habits(orders: DataFrame, group: Sequence[str]) -> DataFrame:
-    return orders.groupBy(*group).agg(
-        F.expr("coalesce(sum(n_products), 0) AS all_products"),
-        F.expr("coalesce(sum(n_unfamiliar), 0) AS all_unfamiliar"),
-        *(F.count(f"log_{name}").alias(f"n_{name}") for name in MEASURES),
-        *(F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75], 1000).alias(f"quartiles_{name}") for name in MEASURES),
+def _product_totals() -> list[Column]:
+    return [F.expr(f"coalesce(sum(n_{name}), 0) AS all_{name}") for name in ("products", "unfamiliar")]
+
+
+def _habits(orders: DataFrame, overall: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Per recipient and order id, a map of ``habits``: what each measure is like in the ``n_others``.
+
+    An order that was exported again is in the history once. All orders of one level have the same others.
+    """
+    levels = (F.round(F.min(f"log_{name}") / _LEVEL_STEP).cast("int").alias(name) for name in MEASURES)
+    placed = orders.groupBy("recipient", "order_id").agg(*levels)
+    placed = checkpoint(placed.unpivot(["recipient", "order_id"], list(MEASURES), "measure", "level").dropna())
+    histories = (
+        placed.groupBy("recipient", "measure", "level")
+        .count()
+        .groupBy("recipient", "measure")
+        .agg(F.expr("collect_list(struct(level, count)) AS history"), F.expr("sum(count) - 1 AS n_others"))
+    )
+    everyones = F.create_map(*(F.lit(part) for name in MEASURES for part in (name, overall[name][1])))[F.col("measure")]
+    own = f"transform(history, held -> struct(held.level * {_LEVEL_STEP}D AS value, held.count - int(held.level = level) AS n))"
+    value = f"level * {_LEVEL_STEP}D"
+    counts = f"bigint(n_others = 0 OR abs(everyones - {value}) < abs({_median('own', 'n_others')} - {value}))"
+    distances = "transform(others, other -> struct(abs(other.value - usual) AS value, other.n AS n))"
+    usual = (
+        histories.withColumn("level", F.explode("history.level"))
+        .withColumns({"own": F.expr(own), "everyones": everyones})
+        .withColumn("n_added", F.expr(counts))
+        .withColumn("others", F.expr("array_append(own, struct(everyones AS value, n_added AS n))"))
+        .withColumn("usual", once(F.expr(_median("others", "n_others + n_added"))))
+        .withColumn("distance", F.expr(_median(distances, "n_others + n_added")))
+        .selectExpr("recipient", "measure", "level", "struct(usual, distance, n_others) AS habit")
     )
+    habits = F.expr("map_from_entries(collect_list(struct(measure, habit))) AS habits")
+    return placed.join(lookup_table(usual), ["recipient", "measure", "level"]).groupBy("recipient", "order_id").agg(habits)
 
 
-def _short_histories(orders: DataFrame) -> DataFrame:
-    """The whole ``history`` of each recipient with few order ids. An order exported again is in it once."""
-    once = orders.groupBy("recipient", "order_id").agg(*(F.min(f"log_{name}").alias(name) for name in MEASURES))
-    few = once.groupBy("recipient").count().where(f"count < {_FEW_ORDERS}")
-    history = F.collect_list(F.struct("order_id", *MEASURES)).alias("history")
-    return once.join(lookup_table(few), "recipient", "left_semi").groupBy("recipient").agg(history)
+def _median(counted: str, size: str) -> str:
+    """SQL for the median of ``size`` numbers, given as an array of each ``value`` with its ``n``."""
+    places = (f"({size} - 1) DIV 2", f"({size}) DIV 2")
+    middles = " + ".join(f"int(below.n <= {place} AND {place} < below.n + one.n)" for place in places)
+    return f"""aggregate(sort_array({counted}), struct(0L AS n, 0D AS median),
+        (below, one) -> struct(below.n + one.n AS n, below.median + one.value * ({middles}) / 2 AS median)).median"""
 
 
 def _deviation(measure: str, overall: Sequence[float]) -> str:
     """SQL for how far a measure lies from the recipient's usual, and in which direction."""
-    value, own, n = f"log_{measure}", f"quartiles_{measure}", f"n_{measure}"
-    low, middle, high = overall
-    others = f"filter(history, other -> other.order_id != order_id AND other.{measure} IS NOT NULL).{measure}"
-    known = f"if(size({others}) < 2, array_append({others}, {middle}D), {others})"
-    nearest = f"array_min(transform({known}, usual -> struct(abs(usual - {value}) AS distance, usual AS usual))).usual"
-    usual = f"CASE WHEN history IS NOT NULL THEN {nearest} WHEN {n} < 3 THEN {middle}D ELSE {own}[1] END"
-    weight = f"if(history IS NULL AND {n} >= {_FEW_ORDERS}, {n}, 0)"
-    width = f"({weight} * ({own}[2] - {own}[0]) + {_PRIOR_ORDERS * (high - low)}D) / ({weight} + {_PRIOR_ORDERS})"
+    value, habit = f"log_{measure}", f"habits['{measure}']"
+    low, _, high = overall
+    width = f"""({habit}.n_others * 2 * {habit}.distance + {_PRIOR_ORDERS * (high - low)}D)
+        / ({habit}.n_others + {_PRIOR_ORDERS})"""
     return (
-        f"struct(abs({value} - {usual}) / greatest({width} / {_QUARTILE_RANGE}, {_LEAST_SPREAD}) AS score, "
-        f"if({value} > {usual}, '{measure}_high', '{measure}_low') AS reason)"
+        f"struct(abs({value} - {habit}.usual) / greatest({width} / {_QUARTILE_RANGE}, {_LEAST_SPREAD}) AS score, "
+        f"if({value} > {habit}.usual, '{measure}_high', '{measure}_low') AS reason)"
     )
 
 
