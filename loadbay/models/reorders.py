@@ -36,8 +36,11 @@ def predict_reorders(lines: DataFrame, cutoff: date, horizon_days: int = 28) ->
     present = _as_of(days, 0, horizon_days)
     if 0 < n_reordered < n_examples:
         # The penalty of a fixed prior, which matters less the more examples there are.
-        model = LogisticRegression(regParam=2 / n_examples, probabilityCol="chances", tol=1e-5).fit(examples)
-        scored = model.transform(present).withColumn("probability", vector_to_array(F.col("chances"))[1])
+        model = LogisticRegression(regParam=2 / n_examples, tol=1e-5).fit(examples)
+        # The model itself holds its session, which Spark 4.1 cannot send to tasks once it has observed any metrics.
+        features = vector_to_array(F.col("features"))
+        logit = sum((features[n] * float(weight) for n, weight in enumerate(model.coefficients)), model.intercept)
+        scored = present.withColumn("probability", 1 / (1 + F.exp(-logit)))
     else:
         scored = present.withColumn("probability", F.lit((n_reordered + 1) / (n_examples + 2)))
     counts = dated.where("day < 0").groupBy("recipient").agg(F.countDistinct("order_id").alias("n_orders"))
