@@ -5,7 +5,7 @@ the defaults, a pair at similarity 0.8 is missed with probability 0.4%, and one
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from loadbay.workspace import checkpoint
 BANDS = 48
 HASHES_PER_BAND = 10
 CROWDED_BUCKET = 64
+_SETS_AT_ONCE = 64
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -50,14 +51,16 @@ def _band_keys(members: str) -> Column:
     generator = np.random.default_rng(0)
     first, second, weights = generator.integers(2**63, size=(3, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
 
-    def keys_of(values: np.ndarray) -> np.ndarray:
-        hashes = np.outer(values.astype(np.uint64) + 1, first)
-        minima = ((hashes ^ (hashes >> 32)) * second).min(axis=0)
-        return (minima * weights).reshape(BANDS, HASHES_PER_BAND).sum(axis=1).view(np.int64)
+    def keys_of(sets: pa.ListArray) -> np.ndarray:
+        hashes = np.outer(sets.flatten().to_numpy().astype(np.uint64) + 1, first)
+        offsets = sets.offsets.to_numpy()
+        minima = np.minimum.reduceat((hashes ^ (hashes >> 32)) * second, offsets[:-1] - offsets[0])
+        return (minima * weights).reshape(-1, HASHES_PER_BAND).sum(axis=1).view(np.int64)
 
-    @F.pandas_udf("array<bigint>")
-    def band_keys(batch: pd.Series) -> pd.Series:
-        return batch.map(keys_of)
+    @F.arrow_udf("array<bigint>")
+    def band_keys(batch: pa.Array) -> pa.Array:
+        keys = [keys_of(batch.slice(start, _SETS_AT_ONCE)) for start in range(0, len(batch), _SETS_AT_ONCE)]
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * BANDS, np.concatenate(keys))
 
     return band_keys(members)
 
