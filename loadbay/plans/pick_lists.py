@@ -65,15 +65,17 @@ def numbered_pick_lists(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _rows_of_short_orders(items: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """One shuffle and one sort serve all of these windows."""
+    """One shuffle and one sort serve these windows and the blanking."""
     product = Window.partitionBy(*ORDER_KEY, "product")
-    return (
-        blank_in_short_groups(items, ORDER_KEY, PICKING_ORDER, cells)
-        .withColumns({"qty": F.sum("qty").over(product), "first_seq": F.min("line_seq").over(product)})
-        .where("line_seq = first_seq")
-        .withColumn("row_no", F.row_number().over(Window.partitionBy(*ORDER_KEY).orderBy("product")))
-        .drop("first_seq")
+    totalled = items.withColumns(
+        {
+            "qty": F.sum("qty").over(product),
+            "first_seq": F.min("line_seq").over(product),
+            "row_no": F.dense_rank().over(Window.partitionBy(*ORDER_KEY).orderBy("product")),
+        }
     )
+    blanked = blank_in_short_groups(totalled, ORDER_KEY, PICKING_ORDER, cells)
+    return blanked.where("line_seq = first_seq").drop("first_seq")
 
 
 def _rows_of_long_orders(items: DataFrame, cells: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ SETTINGS = {
     # For the same reason, a shuffle partition that looks small is still worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows that a window has sorted are gathered as they come, instead of being hashed and sorted again.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loads and micro-batches repeat the same plans; keep their generated code.
