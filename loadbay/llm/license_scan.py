@@ -22,8 +22,9 @@ from loadbay.llm.documents import document_key, whole_text
 from loadbay.llm.license_templates import TEMPLATES, Template
 from loadbay.operators.sizing import lookup_table
 
-# A run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters and digits and of any characters beyond ASCII. The others are listed one by one, since Java
+# looks single characters up in a table but tests ranges in turn, which takes four times as long.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Adapted wordings that begin within so many words of each other are readings of the same passage.
 _SAME_PASSAGE_WORDS = 8
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, template: int, label: string, score: double>>"
