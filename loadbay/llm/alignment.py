@@ -87,7 +87,8 @@ class Alignment:
     def groups(self) -> DataFrame:
         """Each text's ``groups`` with their A and B ids in order, as in ``a1,a2|b1;a3|b2,b3``."""
         written = self.texts.map(
-            lambda chunk, links: {"text_id": chunk["text_id"], "groups": links.groups()}, "text_id binary, groups string"
+            lambda chunk, links: {"text_id": chunk["text_id"], "groups": links.groups()},
+            "text_id binary, groups string",
         )
         return written.withColumn("groups", F.rtrim("groups", F.lit(";")))
 

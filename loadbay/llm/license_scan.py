@@ -74,7 +74,7 @@ def _words() -> Column:
 
 
 def _catalog(spark: SparkSession, templates: Sequence[Template], lengths: Sequence[int], gram_words: int) -> DataFrame:
-    """Each ``template`` with its ``label``, ``words``, their ``length``, ``max_edits`` and the ``width`` of its runs."""
+    """Each ``template`` with its ``label``, ``words``, ``length``, ``max_edits`` and the ``width`` of its runs."""
     columns = {
         "label": [template.label for template in templates],
         "text": [template.text for template in templates],

@@ -44,7 +44,8 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1.")
     vectors, queries = checkpoint(_usable(embeddings)), checkpoint(_usable(queries))
-    found, width = _ranked(embeddings.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA).limit(0), k), F.size("embedding")
+    found = _ranked(embeddings.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA).limit(0), k)
+    width = F.size("embedding")
     for (shared,) in queries.select(width).distinct().intersect(vectors.select(width).distinct()).collect():
         index, asking = TreeIndex.build(vectors.where(width == shared), **options), queries.where(width == shared)
         found = found.union(index.search(asking, k, index.calibrate(_sample(asking, n_trials, seed=1), k, recall)))

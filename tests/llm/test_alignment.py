@@ -20,7 +20,7 @@ from loadbay.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from loadbay.llm.token_links import Aligner
 from tests.llm.corpora import documents_of, prose
 
-ODD_TEXTS = [None, "", " ", "a ", "  a   b \n c", "<|endoftext|> <s> <unk> <0x41>", "😀 汉字 é\0", "a    b", "a▁b c"]
+ODD_TEXTS = [None, "", " ", "a ", "  a   b \n c", "<|endoftext|> <s> <unk> <0x41>", "😀 汉字 é\0", "a\xa0 \xa0 b", "a▁b c"]
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +100,7 @@ def aligner(pair):
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.text(" \n\t\r\x1c\x85   　'sta1.—é汉😀▁", min_size=1), min_size=1, max_size=20))
+@given(texts=st.lists(st.text(" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'sta1.—é汉😀▁", min_size=1), min_size=1, max_size=20))
 def test_encoding_word_by_word_equals_encoding_whole_texts(aligner, texts):
     spaced = pa.array([f" {text}" for text in texts])
     assert aligner.by_words

@@ -97,9 +97,10 @@ def test_digests_equal_those_of_the_plain_turns_also_where_long_texts_tie(either
         for ending in rng.choices(endings, k=200)
     ]
     formatted = format_chats(_turns(either, [(*row[:3], [_text(row[3])]) for row in rows]), segment_chars=2000)
-    for conv_id, found in enumerate(values(chat_digests(formatted), "n_turns turns_sha256 loss_chars loss_sha256", "conv_id")):
+    digests = values(chat_digests(formatted), "n_turns turns_sha256 loss_chars loss_sha256", "conv_id")
+    for conv_id, found in enumerate(digests):
         turns = [row[2:] for row in sorted(rows) if row[0] == conv_id]
         plain = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
         assert found == (len(turns), sha256(plain.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
-    assert conv_id == 2 and chat_digests(format_chats(_turns(either, []))).isEmpty()
+    assert len(digests) == 3 and chat_digests(format_chats(_turns(either, []))).isEmpty()

@@ -39,7 +39,7 @@ def test_every_exact_place_is_found_as_by_a_plain_search(either):
     rng = random.Random(0)
     templates = [*COMMON_NAMES, Template("one", "by"), Template("echo", "cc cc cc cc")]
     parts = ["GNU", "general public", "License", "gnu general", "CC", "cc cc", "by", "MİT", "mit", "apache", "é", "x"]
-    texts = ["".join(rng.choice(parts) + rng.choice(" \n-_ ") for _ in range(200)) for _ in range(25)]
+    texts = ["".join(rng.choice(parts) + rng.choice(" \n-_\xa0") for _ in range(200)) for _ in range(25)]
     texts += [None, "", "...", "cc by", "mit", "cc by " * 3000 + prose(rng, 20_000) + " GNU General Public License"]
     documents = with_clashes(documents_of(either, enumerate(texts)), ["spans", "hash", "template", "n_words"])
 
@@ -70,7 +70,8 @@ def test_adapted_notices_are_found_across_diagonals_and_scored_by_their_edits(sp
 
 
 def test_similar_notices_are_told_apart_and_neighbouring_copies_stay_separate(spark):
-    found = scan_licenses(documents_of(spark, [(1, " ".join(notice.text for notice in NOTICES for _ in "ab"))]), NOTICES)
+    each_twice = " ".join(notice.text for notice in NOTICES for _ in "ab")
+    found = scan_licenses(documents_of(spark, [(1, each_twice)]), NOTICES)
     assert [(span.label, span.score) for span in found.first().spans] == [(n.label, 1) for n in NOTICES for _ in "ab"]
 
 

@@ -77,8 +77,8 @@ def test_references_resolve_as_in_the_standard_library(spark):
 
 def test_blocks_spread_over_chains_cycles_and_a_hub_as_by_union_find(either):
     rng = random.Random(0)
-    sites = rng.choices(["free.example/", "a.bad.invalid/", "bad.invalid/ok", "shop.test/es/", "a.test/"], [60, 1, 2, 1, 4], k=400)
-    addresses = [f"{site}{n}" for n, site in enumerate(sites)]
+    sites = ["free.example/", "a.bad.invalid/", "bad.invalid/ok", "shop.test/es/", "a.test/"]
+    addresses = [f"{site}{n}" for n, site in enumerate(rng.choices(sites, [60, 1, 2, 1, 4], k=400))]
     links = [(n, n + 1) for n in range(70)] + [(n, 80 + (n + 1) % 20) for n in range(80, 100)]
     links += [(n, 100) for n in range(101, 200)] + [tuple(rng.sample(range(200, 400), 2)) for _ in range(90)]
     parents = list(range(len(addresses)))
@@ -91,7 +91,8 @@ def test_blocks_spread_over_chains_cycles_and_a_hub_as_by_union_find(either):
         fitting = [
             (-len(f"{own_host}{own_path or ''}"), verdict)
             for own_host, own_path, verdict in RULES
-            if own_host and verdict and f".{host}".endswith(f".{own_host.lower()}") and f"/{path}".startswith(own_path or "")
+            if own_host and verdict and f".{host}".endswith(f".{own_host.lower()}")
+            if f"/{path}".startswith(own_path or "")
         ]
         return min(fitting, default=(0, None))[1]
 
