@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -80,10 +80,9 @@ def _watch(
         new, seen = observed(checkpoint, new, n_files=F.count("*"), n_bytes=total("n_bytes"))
         n_batches = min(seen["n_files"], 1 + seen["n_bytes"] // batch_bytes)
         # A backlog is worked off in several loads. Its folders count as seen only with the last of them.
-        return [
-            Listing(new.where(f"pmod(xxhash64(source_file), {n_batches}) = {left}"), listing.folders.where(f"{left} = 0"))
-            for left in reversed(range(n_batches))
-        ]
+        unseen = listing.folders.withColumn("changed_at", F.expr("bigint(NULL)"))
+        lot = F.pmod(F.xxhash64("source_file"), F.lit(n_batches))
+        return [Listing(new.where(lot == n), unseen if n else listing.folders) for n in reversed(range(n_batches))]
 
     def write_load(batch: Listing, load: Load) -> None:
         with meanwhile(spark, lambda: (load.upsert(FILES, batch.files), load.upsert(FOLDERS, batch.folders))):

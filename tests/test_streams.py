@@ -217,11 +217,17 @@ def test_a_trigger_lists_only_the_folders_that_have_changed_however_long_the_his
     assert len(taken[0]) == 150 and taken[1:] == [["new/1/a.csv", "old/7/late.csv"], ["new/1/b.csv"]]
 
 
-def test_a_backlog_is_worked_off_in_loads_of_bounded_size(spark, tmp_path, monkeypatch):
+def test_a_backlog_is_worked_off_in_loads_of_bounded_size_across_a_stop(spark, tmp_path, monkeypatch):
+    def take(exports, load):
+        taken.append(stop() if load.number == 1 else values(exports.files, "source_file"))
+
     taken, session = [], spark.newSession()
-    monkeypatch.setattr(folder, "load_exports", lambda exports, _: taken.append(values(exports.files, "source_file")))
+    monkeypatch.setattr(folder, "load_exports", take)
     session.conf.set(folder.BATCH_BYTES_SETTING, "25")
     names = sorted(f"{n}.csv" for n in range(60))
     input_dir = deliver(tmp_path / "in", dict.fromkeys(names, "x"))
+    os.utime(input_dir, (START.timestamp(), START.timestamp()))
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        folder.ingest_arrivals(session, input_dir, f"{tmp_path}/out").awaitTermination()
     folder.ingest_arrivals(session, input_dir, f"{tmp_path}/out").awaitTermination()
     assert len(taken) == 3 and max(map(len, taken)) <= 30 and sorted(sum(taken, [])) == names
