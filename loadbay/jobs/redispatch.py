@@ -73,9 +73,11 @@ def redispatch_folder(
 
 
 def _due_exports(folder: DropFolder, store: Store, half_done: DataFrame) -> DataFrame:
-    """The exports in the folder whose documents cannot be trusted to match their present content."""
-    done = store.current(EXPORTS).join(half_done.select("source_file").distinct(), "source_file", "left_anti")
-    return folder.fingerprints().join(done, EXPORTS.columns, "left_anti")
+    """The exports whose documents cannot be trusted to match their present content, or their absence."""
+    doubtful = half_done.select("source_file").distinct()
+    done = store.current(EXPORTS).join(doubtful, "source_file", "left_anti")
+    present = folder.fingerprints().join(doubtful, "source_file", "full").fillna({"n_bytes": 0, "fingerprint": ""})
+    return present.join(done, EXPORTS.columns, "left_anti")
 
 
 def _actions(before: DataFrame, after: DataFrame, redone: DataFrame) -> DataFrame:
