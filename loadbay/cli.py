@@ -70,7 +70,9 @@ def _dispatch(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _redispatch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Bring pick lists and manifests up to date with the new and corrected exports."""
-    actions = redispatch_folder(spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given))
+    actions = redispatch_folder(
+        spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given)
+    )
     _report("documents", actions, "action")
 
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.operators.columns import column_totals
 from loadbay.plans.inferred_schema import (

@@ -89,7 +89,8 @@ def publish_corrections(rows: DataFrame, output_dir: str, writer: DocumentWriter
     key = ["source_file", "action"]
     numbered = SlicedWindow.over_stored(rows, key, ["order_id", "manifest_row"]).row_number("position").rows
     path = F.concat_ws("/", F.lit(CORRECTIONS), "action", document_path("source_file"))
-    return _publish(numbered, Documents(MANIFEST, key, path, "position", CORRECTIONS), output_dir, writer).drop("position")
+    documents = Documents(MANIFEST, key, path, "position", CORRECTIONS)
+    return _publish(numbered, documents, output_dir, writer).drop("position")
 
 
 def write_order_pick_lists(

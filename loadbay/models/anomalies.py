@@ -119,7 +119,8 @@ def _habits(orders: DataFrame, overall: Mapping[str, Sequence[float]]) -> DataFr
         .agg(F.expr("collect_list(struct(level, count)) AS history"), F.expr("sum(count) - 1 AS n_others"))
     )
     everyones = F.create_map(*(F.lit(part) for name in MEASURES for part in (name, overall[name][1])))[F.col("measure")]
-    own = f"transform(history, held -> struct(held.level * {_LEVEL_STEP}D AS value, held.count - int(held.level = level) AS n))"
+    own = f"""transform(
+        history, held -> struct(held.level * {_LEVEL_STEP}D AS value, held.count - int(held.level = level) AS n))"""
     value = f"level * {_LEVEL_STEP}D"
     counts = f"bigint(n_others = 0 OR abs(everyones - {value}) < abs({_median('own', 'n_others')} - {value}))"
     distances = "transform(others, other -> struct(abs(other.value - usual) AS value, other.n AS n))"
@@ -133,7 +134,8 @@ def _habits(orders: DataFrame, overall: Mapping[str, Sequence[float]]) -> DataFr
         .selectExpr("recipient", "measure", "level", "struct(usual, distance, n_others) AS habit")
     )
     habits = F.expr("map_from_entries(collect_list(struct(measure, habit))) AS habits")
-    return placed.join(lookup_table(usual), ["recipient", "measure", "level"]).groupBy("recipient", "order_id").agg(habits)
+    judged = placed.join(lookup_table(usual), ["recipient", "measure", "level"])
+    return judged.groupBy("recipient", "order_id").agg(habits)
 
 
 def _median(counted: str, size: str) -> str:

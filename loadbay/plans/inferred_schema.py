@@ -53,7 +53,8 @@ def tabular_entries(exports: Exports) -> DataFrame:
         entries.withColumn("cells", once(F.transform("fields", unescape)))
         .where("record_no = 0 OR cells != header")
         .withColumn("reason", F.expr(reason))
-        .selectExpr(*ORIGIN, "nvl2(reason, NULL, cells) AS fields", "reason", "part_no", "nvl2(reason, text, NULL) AS content")
+        .withColumns({"fields": F.expr("nvl2(reason, NULL, cells)"), "content": F.expr("nvl2(reason, text, NULL)")})
+        .select(*ORIGIN, "fields", "reason", "part_no", "content")
     )
 
 

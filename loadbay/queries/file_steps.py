@@ -86,7 +86,7 @@ SELECT {each("{0}::VARCHAR AS {0}", CONSOLIDATED_PICK_LIST.columns)} FROM {conso
 
 
 def sink_committed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each earlier export's list through Spark's own writer, as on any file system, and read it back by export."""
+    """Write each earlier export's list through Spark's writer, as on any file system, and read them back."""
     output_dir, writer = new_folder(spark, "committed"), DocumentWriter(through_spark=True)
     rows = pick_lists.consolidated_pick_lists(tables.warehouse_lines(spark, data_dir))
     stored = publish.publish_per_export(rows, output_dir, publish.PICK_LISTS, CONSOLIDATED_PICK_LIST, writer=writer)

@@ -58,7 +58,8 @@ cells AS (
     SELECT source_file, unnest(top.fields) AS header, nullif(unnest(records.fields), '') AS value
     FROM records AS top JOIN records USING (source_file)
     WHERE top.record_no = 0 AND len(top.fields) >= 2 AND NOT list_contains(top.fields, '')
-      AND records.fields <> top.fields AND len(top.fields) = list_unique(top.fields) AND len(top.fields) = len(records.fields)),
+      AND len(top.fields) = list_unique(top.fields)
+      AND len(records.fields) = len(top.fields) AND records.fields <> top.fields),
 profiles AS (
     SELECT header, count(DISTINCT source_file) AS n_files, count(value) AS n_given, count(number) AS n_numbers,
            n_numbers > 0 AND 100 * n_numbers >= 95 * n_given AND NOT bool_or(number ~ '0[0-9].*') AS is_numeric,

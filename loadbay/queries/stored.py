@@ -7,7 +7,13 @@ from loadbay.layouts import AWB30, COMMON37, WAREHOUSE13
 from loadbay.plans import notes, pick_lists
 from loadbay.plans.stored_lines import StoredLines
 from loadbay.queries.inspection import LINES_WITH_TOTALS_SQL
-from loadbay.queries.sql import PICK_CELLS, consolidated_sql, each, manifest_with_notes_sql, note_lines_sql, pick_list_sql
+from loadbay.queries.sql import (
+    PICK_CELLS,
+    consolidated_sql,
+    manifest_with_notes_sql,
+    note_lines_sql,
+    pick_list_sql,
+)
 from loadbay.sources import statistics, tables
 from loadbay.workspace import new_folder
 
@@ -69,13 +75,10 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_COMPLETENESS_SQL = " UNION ALL ".join(
-    each(
-        f"""SELECT '{name}' AS table_name, '{{0}}' AS column_name, count(*) AS n_rows, n_rows - count({{0}}) AS n_missing
-            FROM {name} HAVING count(*) > 0""",
-        layout.columns,
-        " UNION ALL ",
-    )
+    f"""SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
+               count(*) - count({column}) AS n_missing FROM {name} HAVING count(*) > 0"""
     for name, layout in _LINE_TABLES.items()
+    for column in layout.columns
 )
 
 

@@ -44,7 +44,9 @@ def read_bucket_folders(path: str, keys: DataFrame) -> DataFrame:
     folder, n_buckets = _layout(spark, path)
     buckets = keys.select(_bucket(keys.columns, n_buckets)).distinct().collect()
     found = [held for (bucket,) in buckets if Location(spark, held := f"{folder}/{BUCKET}={bucket}").exists()]
-    return spark.read.parquet(*map(literal, found)) if found else spark.read.parquet(literal(folder)).drop(BUCKET).limit(0)
+    if not found:
+        return spark.read.parquet(literal(folder)).drop(BUCKET).limit(0)
+    return spark.read.parquet(*map(literal, found))
 
 
 def write_clustered(rows: DataFrame, path: str, key: Sequence[str], n_rows: int) -> None:
@@ -53,7 +55,10 @@ def write_clustered(rows: DataFrame, path: str, key: Sequence[str], n_rows: int)
     n_buckets = max(_buckets_for(spark, n_rows), spark.sparkContext.defaultParallelism)
     n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key).format("parquet")
-    writer.saveAsTable(f"loadbay_{uuid.uuid4().hex}", path=f"{path}/{N_BUCKETS}={n_buckets}", __globPaths__="false")
+    # Spark writes buckets only through its catalog. The entry is external, so dropping it leaves the files.
+    entry = f"loadbay_{uuid.uuid4().hex}"
+    writer.saveAsTable(entry, path=f"{path}/{N_BUCKETS}={n_buckets}", __globPaths__="false")
+    spark.sql(f"DROP TABLE {entry}")
 
 
 def read_clustered(spark: SparkSession, path: str, key: Sequence[str], schema: StructType) -> DataFrame:

@@ -54,7 +54,7 @@ class SparkFiles:
         stored = stage(gathered.unionByName(files.where(has_colon).drop("n_bytes"), allowMissingColumns=True), "blocks")
 
         # Every line was given a line feed. Only a file's size tells whether its last line had one.
-        ends = stored.groupBy("source_file").agg(F.max("start").alias("start"), F.sum(F.length("content")).alias("read"))
+        ends = stored.groupBy("source_file").agg(F.expr("max(start) AS start"), F.expr("sum(length(content)) AS read"))
         surplus = F.expr(f"pmod(read - n_bytes, {len(BYTE_ORDER_MARK.encode())}) AS surplus")
         ends = lookup_table(ends.join(files, "source_file").select("source_file", "start", surplus))
         exact = stored.join(ends, ["source_file", "start"], "left").selectExpr(

@@ -69,7 +69,8 @@ def test_awkward_text_reads_back_unchanged_after_a_lost_task(spark, tmp_path, mo
             raise OSError("executor lost on purpose")
 
     texts = [" edges ", 'a "b", c', "two\nlines\r\n", "cr\r", "back\\slash\\", "", None, "ș😀", "#1", "\t", '"']
-    rows = courier_manifests(lines_of(spark, ({"order_id": f"{n:02}", "barcode": text} for n, text in enumerate(texts))))
+    lines = lines_of(spark, ({"order_id": f"{n:02}", "barcode": text} for n, text in enumerate(texts)))
+    rows = courier_manifests(lines)
     publish.write_manifests(rows.mapInArrow(lose_first_attempt, rows.schema), mounted, "7")
     assert [row.barcode for row in read_documents(spark, f"{mounted}/manifests", MANIFEST).collect()] == texts
     header, *body = _by_folder(tmp_path)["manifests/source_file=a.csv"]
@@ -88,21 +89,23 @@ def test_a_rerun_replaces_and_withdraws_only_the_documents_of_its_own_exports(sp
 
 def test_large_files_give_the_same_records_through_sparks_text_source(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark_files, "_BLOCK_LINES", 3)
-    body = csv_text(WAREHOUSE13, [{"city": "a\r\n\n" * (n % 5), "qty": n} for n in range(40)], csv.QUOTE_MINIMAL, "\r\n")
-    files = {"marked.csv": f'﻿{body}"open', "open.csv": f'{body}"open\n', "blank.csv": "\n" * 600, **FILES}
+    rows = [{"city": "a\r\n\n" * (n % 5), "qty": n} for n in range(40)]
+    body = csv_text(WAREHOUSE13, rows, csv.QUOTE_MINIMAL, "\r\n")
+    files = {"marked.csv": f'\ufeff{body}"open', "open.csv": f'{body}"open\n', "blank.csv": "\n" * 600, **FILES}
     input_dir, session = deliver(tmp_path, files), spark.newSession()
-    for name, value in {TASK_ACCESS_SETTING: "false", SPLIT_BYTES_SETTING: 500, "spark.sql.files.maxPartitionBytes": 400}.items():
-        session.conf.set(name, value)
+    session.conf.set(TASK_ACCESS_SETTING, "false")
+    session.conf.set(SPLIT_BYTES_SETTING, "500")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
     found, wanted = (DropFolder(each, input_dir).read().entries().drop("n_fields") for each in (session, spark))
     assert_same_table(found.toArrow(), wanted.toArrow())
 
 
 def test_a_watched_folder_is_loaded_once_and_a_name_that_cannot_be_opened_is_reported(spark, tmp_path, mounted):
-    for name in ("a.csv", "at 10:15.csv"):
+    for name in ("a.csv", "b:c.csv"):
         deliver(tmp_path / "in", {name: csv_text(COMMON37, ROWS)})
         ingest_arrivals(spark, f"{mounted}/in", f"{mounted}/store").awaitTermination()
     log = Store(spark, f"{mounted}/store").appended(ingest.LOG)
-    assert values(log, "source_file status n_accepted") == [("a.csv", "loaded", 3), ("at 10:15.csv", "unreadable", None)]
+    assert values(log, "source_file status n_accepted") == [("a.csv", "loaded", 3), ("b:c.csv", "unreadable", None)]
 
 
 def test_workbooks_are_refused_before_anything_is_written(spark, tmp_path, mounted):

@@ -21,7 +21,8 @@ def _rearranged(layout: Layout, seed: int, **more: str) -> Layout:
 
 
 def _parsed(spark, files):
-    return parse_records(read_archive(spark.createDataFrame(files.items(), ["source_file", "content"])).by_header_name())
+    archive = spark.createDataFrame(files.items(), ["source_file", "content"])
+    return parse_records(read_archive(archive).by_header_name())
 
 
 def test_moving_and_adding_columns_changes_no_document(spark, tmp_path):
@@ -38,7 +39,8 @@ def test_moving_and_adding_columns_changes_no_document(spark, tmp_path):
 
 
 def test_only_files_with_the_couriers_columns_get_a_manifest(spark, tmp_path):
-    layouts = {"draft": _rearranged(COMMON36, 3), "narrow": _rearranged(WAREHOUSE13, 4, courier_service="Serviciu curier")}
+    service = COMMON37.headers["courier_service"]
+    layouts = {"draft": _rearranged(COMMON36, 3), "narrow": _rearranged(WAREHOUSE13, 4, courier_service=service)}
     input_dir = deliver(tmp_path / "in", {f"{name}.csv": csv_text(layout, [LINE]) for name, layout in layouts.items()})
     index = folder_runs.dispatch_folder(spark, input_dir, str(tmp_path / "out"), "7", by_name=True)
     assert values(index, "path") == ["manifests/draft.csv", "pick_lists/draft/nr. 1.csv", "pick_lists/narrow/nr. 1.csv"]
@@ -84,4 +86,5 @@ def test_every_block_of_a_large_file_gets_its_column_map_but_only_on_request(spa
     input_dir = deliver(tmp_path / "in", {"a.csv": content})
     by_name = ingest.ingest_folder(session, input_dir, f"{tmp_path}/by-name", by_name=True)
     assert values(ingest.loaded_lines(by_name), "line_seq qty weight_g") == [(n, n, 1500) for n in range(1, 60)]
-    assert values(ingest.load_log(ingest.ingest_folder(spark, input_dir, f"{tmp_path}/strict")), "status") == ["bad_header"]
+    strict = ingest.ingest_folder(spark, input_dir, f"{tmp_path}/strict")
+    assert values(ingest.load_log(strict), "status") == ["bad_header"]

@@ -260,7 +260,7 @@ def test_few_orders_are_flagged_but_nearly_all_with_a_slipped_decimal_point(spar
 @pytest.mark.parametrize("n_usual", [2, 3, 7])
 def test_two_odd_orders_do_not_excuse_each_other_in_a_history_of_any_length(spark, n_usual):
     cases = {"A": [9000, 9000] + [2] * n_usual, "B": [1, 2, 3, 4] * 5, "C": [9000] * 4}
-    rows = [{"recipient": name, "order_id": f"{name}{n}", "qty": qty} for name in cases for n, qty in enumerate(cases[name])]
+    rows = [{"recipient": who, "order_id": f"{who}{n}", "qty": k} for who in cases for n, k in enumerate(cases[who])]
     rows += [{"recipient": f"D{n}", "order_id": f"D{n}", "qty": 1 + n % 3} for n in range(30)]
     assert values(anomalies.unusual_orders(lines_of(spark, rows)), "order_id reasons") == [
         ("A0", "cases_high"), ("A1", "cases_high")

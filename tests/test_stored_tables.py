@@ -10,7 +10,7 @@ import pytest
 
 from loadbay.jobs import publish
 from loadbay.jobs.line_store import open_lines, store_lines
-from loadbay.layouts import COD_PICK_LIST
+from loadbay.layouts import COD_PICK_LIST, ORDER_KEY
 from loadbay.operators.columns import ValueCounts, count_values, drop_incomplete_columns
 from loadbay.plans.notes import DEFAULT_STYLE
 from loadbay.plans.pick_lists import pick_lists
@@ -50,7 +50,7 @@ def test_what_a_fetch_opens_does_not_grow_with_the_table(spark, tmp_path):
         opened.append([Path(unquote(urlsplit(uri).path)).stat().st_size for uri in fetched.inputFiles()])
     assert list(map(len, opened)) == [1, 1] and opened[1][0] < 1.3 * opened[0][0]
 
-    orders = spark.sql("VALUES ('a.csv', '5'), ('a.csv', '5'), ('a.csv', '6'), ('b.csv', '7') AS t(source_file, order_id)")
+    orders = spark.sql("VALUES ('a.csv', '5'), ('a.csv', '5'), ('a.csv', '6'), ('b.csv', '7')").toDF(*ORDER_KEY)
     several = publish.fetch_pick_lists(orders, f"{tmp_path}/32000")
     assert values(several, "order_id") == ["5", "5", "6", "6"] and len(several.inputFiles()) <= 3
 
