@@ -55,16 +55,18 @@ def load_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_INFERRED_SCHEMA_SQL = rf"""{WITH_EXPORTS},
 cells AS (
-    SELECT source_file, unnest(top.fields) AS header, nullif(unnest(records.fields), '') AS value
+    SELECT source_file, unnest(top.fields) AS header, unnest(records.fields) AS value
     FROM records AS top JOIN records USING (source_file)
     WHERE top.record_no = 0 AND len(top.fields) >= 2 AND NOT list_contains(top.fields, '')
       AND len(top.fields) = list_unique(top.fields)
       AND len(records.fields) = len(top.fields) AND records.fields <> top.fields),
 profiles AS (
-    SELECT header, count(DISTINCT source_file) AS n_files, count(value) AS n_given, count(number) AS n_numbers,
-           n_numbers > 0 AND 100 * n_numbers >= 95 * n_given AND NOT bool_or(number ~ '0[0-9].*') AS is_numeric,
+    SELECT header, count(DISTINCT source_file) AS n_files, count(nullif(value, '')) AS n_given,
+           count(number) AS n_numbers, bool_or(regexp_matches(number, '^0[0-9]')) AS has_code,
+           n_numbers > 0 AND 100 * n_numbers >= 95 * n_given AND NOT has_code AS is_numeric,
            bool_or(contains(number, '.')) AS has_point, sum(number::DECIMAL(38, 2)) AS total
-    FROM (SELECT *, if(value ~ '-?[0-9]{{1,16}}(\.[0-9][0-9]?)?', value, NULL) AS number FROM cells) GROUP BY header)
+    FROM (SELECT *, if(regexp_full_match(value, '-?[0-9]{{1,16}}(\.[0-9][0-9]?)?'), value, NULL) AS number FROM cells)
+    GROUP BY header)
 SELECT header, CASE WHEN NOT is_numeric THEN 'text' WHEN has_point THEN 'decimal' ELSE 'integer' END AS column_type,
        n_files, if(is_numeric, n_numbers, n_given) AS n_values, n_given - n_values AS n_rejected,
        if(is_numeric, total, NULL) AS total

@@ -1,12 +1,18 @@
 """Loading without a declared schema. All files are made up, and some are broken on purpose."""
 
+import csv
+import io
+import re
+from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadbay.jobs.inferred_load import load_inferred
 from loadbay.operators.columns import complete_columns, sum_numeric_columns
 from loadbay.plans.inferred_schema import infer_columns, tabular_entries
+from loadbay.queries.loading import load_inferred_schema
 from loadbay.sinks.tables import read_table
 from loadbay.sources.archive import read_archive
 from tests.helpers import deliver, values
@@ -77,3 +83,21 @@ def test_headers_that_spark_cannot_tell_apart_keep_their_own_columns_and_totals_
 def test_too_many_different_headers_are_an_error_rather_than_cut_off(spark):
     with pytest.raises(ValueError, match="more than 3"):
         infer_columns(_entries(spark, "a,b\n1,2", "c,d\n1,2"), max_columns=3)
+
+
+def test_the_drop_folder_has_the_totals_that_the_standard_library_finds(spark, data_root):
+    columns = defaultdict(list)
+    for file in pq.read_table(data_root / "sf0.01" / "drop_files.parquet").to_pylist():
+        text = io.StringIO(file["content"].removeprefix("\ufeff"), newline="")
+        header, *rows = list(filter(None, csv.reader(text))) or [[]]
+        if file["source_file"].endswith(".csv") and len(set(header) - {""}) == len(header) > 1:
+            for name, cells in zip(header, zip(*(row for row in rows if len(row) == len(header) and row != header))):
+                columns[name] += filter(None, cells)
+
+    found = load_inferred_schema(spark, f"{data_root}/sf0.01").collect()
+
+    assert {row.header: row.n_values + row.n_rejected for row in found} == {h: len(v) for h, v in columns.items()}
+    totals = {row.header: row.total for row in found if row.column_type != "text"}
+    assert {"Cantitate", "Colet"} <= totals.keys() and "Cod postal" not in totals
+    for header, total in totals.items():
+        assert total == sum(Decimal(cell) for cell in columns[header] if re.fullmatch(r"-?\d{1,16}(\.\d\d?)?", cell))
