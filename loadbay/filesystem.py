@@ -66,6 +66,15 @@ class Location:
         paths = self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
         return [path.rpartition("/")[2] for path in _as_strings(self._spark, paths)]
 
+    def files(self) -> list[str]:
+        """The relative paths of the files at any depth of this folder, hidden ones included."""
+        hadoop = self._spark._jvm.org.apache.hadoop
+        found = hadoop.util.functional.RemoteIterators.toList(self._fs.listFiles(self._path, True))
+        statuses = self._spark.sparkContext._gateway.new_array(hadoop.fs.FileStatus, len(found))
+        self._spark._jvm.System.arraycopy(found.toArray(), 0, statuses, 0, len(found))
+        paths = _as_strings(self._spark, hadoop.fs.FileUtil.stat2Paths(statuses))
+        return [path.removeprefix(self.uri) for path in paths]
+
     def touch(self) -> bool:
         """Create an empty file. Returns false if the file was there already."""
         return self._fs.createNewFile(self._path)
@@ -98,5 +107,5 @@ def literal(path: str) -> str:
 
 def _as_strings(spark: SparkSession, items: JavaArray) -> list[str]:
     """Fetch an array from the JVM in one call rather than one call per item."""
-    joined = spark._jvm.scala.Predef.genericWrapArray(items).mkString("\n")
-    return joined.split("\n") if joined else []
+    joined = spark._jvm.scala.Predef.genericWrapArray(items).mkString("\0")
+    return joined.split("\0") if joined else []

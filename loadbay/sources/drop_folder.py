@@ -66,7 +66,7 @@ class DropFolder:
         """The ``content`` of the files that one task can take, null unless they are CSV files, and the others."""
         files = files.select("source_file", "n_bytes")
         split_bytes = int(self._spark.conf.get(SPLIT_BYTES_SETTING, str(16 * 1024 * 1024)))
-        is_large = is_export("source_file") & (F.col("n_bytes") > split_bytes)
+        is_large = is_export("source_file") & F.expr(f"(n_bytes > {split_bytes}) IS TRUE")
         n_bytes, n_large = files.select(F.sum("n_bytes"), F.count_if(is_large)).first()
         n_tasks = max((n_bytes or 0) // (4 * split_bytes), self._spark.sparkContext.defaultParallelism)
         blocks = self.access.blocks(files.where(is_large), split_bytes, n_tasks) if n_large else None

@@ -1,10 +1,11 @@
 """Listing a folder tree and fetching its bytes through Spark's file sources, which reach any Hadoop file system.
 
-As for every Spark job, the driver holds the names, and those that start with ``.`` or ``_`` are hidden. A path
-with a colon cannot be opened, so its file is reported as unreadable.
+As for every Spark job, the driver holds the names. Spark cannot open a file whose own name starts with ``.`` or
+``_``, or whose path holds a colon. Such a file is still listed, without a size, and so is reported as unreadable.
 """
 
-from urllib.parse import unquote, urlsplit
+import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from loadbay.sources.records import BYTE_ORDER_MARK, Blocks
 from loadbay.workspace import checkpoint, stage
 
 _BLOCK_LINES = 1000
+_UNOPENABLE = r":|(^|/)[._][^/]*$"
 
 
 class SparkFiles:
@@ -29,29 +31,32 @@ class SparkFiles:
 
     def listing(self, known: DataFrame | None = None) -> Listing:
         """List the whole tree. Spark tells no folder's time, so the ``known`` ones are listed again."""
-        scan = self._spark.read.load(literal(self._location.uri), "binaryFile", recursiveFileLookup=True)
-        # A scan leaves out the files of no bytes, which its index still names.
-        names = [unquote(urlsplit(uri).path).removeprefix(self._location.absolute_path) for uri in scan.inputFiles()]
+        names = self._location.files()
+        # Spark passes over hidden folders, unless it is given the files in them.
+        hidden = [name for name in names if re.search("(^|/)[._]", name) and not re.search(_UNOPENABLE, name)]
+        scan = self._scan(["", *hidden], "binaryFile", recursiveFileLookup="true")
+        sizes = self._named(scan, "_metadata.file_size AS n_bytes").distinct()
         named = self._spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())}))
-        files = named.join(self._named(scan, "_metadata.file_size AS n_bytes"), "source_file", "left").fillna(0)
-        return Listing(checkpoint(files), self._spark.createDataFrame([], FOLDER_TIMES))
+        # A scan leaves out the files of no bytes.
+        n_bytes = F.when(~F.col("source_file").rlike(_UNOPENABLE), F.coalesce("n_bytes", F.lit(0)))
+        files = named.join(sizes, "source_file", "left").withColumn("n_bytes", n_bytes)
+        return Listing(checkpoint(files), self._spark.createDataFrame([], FOLDER_TIMES).limit(0))
 
     def whole(self, files: DataFrame, n_tasks: int) -> DataFrame:
         """``source_file`` and ``content`` of the files. Spark deals them out to tasks by itself."""
-        is_opened = is_export("source_file") & F.expr("n_bytes > 0 AND NOT contains(source_file, ':')")
+        is_opened = is_export("source_file") & F.expr("(n_bytes > 0) IS TRUE")
         unopened = files.where(~is_opened).selectExpr("source_file", "if(n_bytes = 0, x'', NULL) AS content")
-        return self._named(self._scan(files.where(is_opened), "binaryFile"), "content").union(unopened)
+        return self._named(self._scan(_names(files.where(is_opened)), "binaryFile"), "content").union(unopened)
 
     def blocks(self, files: DataFrame, block_bytes: int, n_tasks: int) -> Blocks:
         """The files in blocks of a fixed number of lines, gathered from the splits of the text source and stored."""
-        has_colon = F.contains("source_file", F.lit(":"))
         start = f"struct(_metadata.file_block_start, monotonically_increasing_id() DIV {_BLOCK_LINES}) AS start"
         line = r"struct(monotonically_increasing_id(), value || '\n' AS text) AS line"
-        lines = self._named(self._scan(files.where(~has_colon), "text", lineSep="\n"), start, line)
+        lines = self._named(self._scan(_names(files), "text", lineSep="\n"), start, line)
         gathered = lines.groupBy("source_file", "start").agg(
             F.expr("binary(array_join(sort_array(collect_list(line)).text, '')) AS content")
         )
-        stored = stage(gathered.unionByName(files.where(has_colon).drop("n_bytes"), allowMissingColumns=True), "blocks")
+        stored = stage(gathered, "blocks")
 
         # Every line was given a line feed. Only a file's size tells whether its last line had one.
         ends = stored.groupBy("source_file").agg(F.expr("max(start) AS start"), F.expr("sum(length(content)) AS read"))
@@ -62,11 +67,14 @@ class SparkFiles:
         )
         return Blocks(stored.drop("content"), lambda index: exact.join(lookup_table(index), ["source_file", "start"]))
 
-    def _scan(self, files: DataFrame, source: str, **options: str) -> DataFrame:
-        names = files.select("source_file").toArrow()["source_file"].to_pylist()
+    def _scan(self, names: Iterable[str], source: str, **options: str) -> DataFrame:
         return self._spark.read.load([literal(self._location.uri + name) for name in names], source, **options)
 
     def _named(self, scan: DataFrame, *columns: str) -> DataFrame:
         path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
         source_file = F.substr(path, F.lit(len(self._location.absolute_path) + 1))
         return scan.select(source_file.alias("source_file"), *map(F.expr, columns))
+
+
+def _names(files: DataFrame) -> list[str]:
+    return files.select("source_file").toArrow()["source_file"].to_pylist()

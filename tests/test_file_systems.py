@@ -112,3 +112,9 @@ def test_workbooks_are_refused_before_anything_is_written(spark, tmp_path, mount
     with pytest.raises(ValueError, match="no .xlsx"):
         publish.publish_manifests(courier_manifests(lines_of(spark, ROWS)), mounted, DocumentWriter(FORMATS["xlsx"]))
     assert not list(tmp_path.iterdir())
+
+
+def test_hidden_folders_are_read_and_hidden_files_are_reported(spark, tmp_path, mounted):
+    names = {".c.csv": "unreadable", "_a.csv": "unreadable", "_d/.e/b.csv": "common37", "_k=1/b.csv": "common37"}
+    deliver(tmp_path, dict.fromkeys(names, csv_text(COMMON37, ROWS)))
+    assert values(DropFolder(spark, mounted).read().files, "source_file layout") == list(names.items())
