@@ -71,7 +71,7 @@ def _dispatch(spark: SparkSession, given: argparse.Namespace) -> None:
 def _redispatch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Bring pick lists and manifests up to date with the new and corrected exports."""
     actions = redispatch_folder(
-        spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given)
+        spark, given.input_dir, given.output_dir, given.run_id, given.with_notes, _writer(given), given.by_name
     )
     _report("documents", actions, "action")
 
@@ -171,7 +171,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "dispatch": (_dispatch, "input_dir output_dir --run-id --format --with-notes --with-cod --by-name"),
-    "redispatch": (_redispatch, "input_dir output_dir --run-id --format --with-notes"),
+    "redispatch": (_redispatch, "input_dir output_dir --run-id --format --with-notes --by-name"),
     "fetch": (_fetch, "output_dir source_file order_id"),
     "consolidate": (_consolidate, "input_dir output_dir --format --by-name"),
     "notes": (_notes, "input_dir output_dir --run-id --format --order-id --by-name"),

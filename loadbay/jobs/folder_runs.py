@@ -33,7 +33,6 @@ from loadbay.layouts import (
     ORDER_KEY,
     ORDER_LAYOUTS,
     PICK_LIST,
-    WAREHOUSE13,
     Layout,
 )
 from loadbay.operators.sizing import shuffled
@@ -44,7 +43,7 @@ from loadbay.plans.pick_lists import consolidated_pick_lists, pick_lists
 from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.tables import save_table
 from loadbay.sources.drop_folder import DropFolder
-from loadbay.sources.parsing import accepted_lines, listed_files, parse_records, rejections
+from loadbay.sources.parsing import accepted_lines, listed_files, parse_records, rejections, shippable
 from loadbay.workspace import meanwhile, stage, staging
 
 SKIPPED = "skipped"
@@ -78,7 +77,7 @@ def dispatch_folder(
     layout = COD_PICK_LIST if with_cod else PICK_LIST
     with _staged_records(spark, input_dir, run_dir, [COMMON37], by_name) as parsed:
         lines = accepted_lines(parsed)
-        shipped = lines.where(F.col("layout") != WAREHOUSE13.name)
+        shipped = shippable(lines)
         store_manifests = partial(save_table, output_dir=run_dir, name=MANIFESTS)
         store_lists = partial(store_pick_lists, output_dir=run_dir, sized_by=parsed)
         with meanwhile(spark, lambda: with_longest(store_manifests, manifests_of(shipped), "row_no")) as stored:
@@ -138,8 +137,6 @@ def _staged_records(
     folder = DropFolder(spark, input_dir)
     folder.require_apart_from(run_dir)
     with staging(spark):
-        exports = folder.read()
-        parsed = parse_records(exports.by_header_name()) if by_name else parse_records(exports, layouts)
-        parsed = stage(parsed, "records")
+        parsed = stage(parse_records(folder.read(), layouts, by_name), "records")
         with meanwhile(spark, lambda: save_table(rejections(parsed), run_dir, SKIPPED)):
             yield parsed

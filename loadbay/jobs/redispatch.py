@@ -21,7 +21,7 @@ from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.store import Keys, Store, Table
 from loadbay.sinks.tables import has_table, read_table, save_table
 from loadbay.sources.drop_folder import DropFolder
-from loadbay.sources.parsing import accepted_lines, parse_records, rejections
+from loadbay.sources.parsing import accepted_lines, parse_records, rejections, shippable
 from loadbay.workspace import checkpoint, meanwhile, observed, stage
 
 EXPORTS = Table("exports", "source_file string, fingerprint string", key=("source_file",))
@@ -36,26 +36,30 @@ def redispatch_folder(
     run_id: str,
     with_notes: bool = False,
     writer: DocumentWriter = CSV_WRITER,
+    by_name: bool = False,
 ) -> DataFrame:
     """Write pick lists and manifests for the new and changed exports, and withdraw those they no longer give.
 
     Returns the index of the documents before and after, each with its ``action``: ``added``, ``replaced``,
     ``kept``, or ``withdrawn`` with nulls for the rest. An export that has left the folder keeps its documents. With
-    nothing new, nothing is written.
+    nothing new, nothing is written. ``with_notes`` and ``by_name`` are as for ``dispatch_folder``; changing either
+    redoes every export.
     """
     folder, store = DropFolder(spark, input_dir), Store(spark, output_dir)
     folder.require_apart_from(output_dir)
     before, plan = store.current(DOCUMENTS), f"plan-{len(store.loads)}"
     half_done = read_table(spark, output_dir, plan) if has_table(spark, output_dir, plan) else before.limit(0)
-    due, seen = observed(checkpoint, _due_exports(folder, store, half_done), n_due=F.count("*"))
+    options = F.lit(f" {with_notes=} {by_name=}")
+    present = folder.fingerprints().withColumn("fingerprint", F.concat("fingerprint", options))
+    due, seen = observed(checkpoint, _due_exports(present, store, half_done), n_due=F.count("*"))
     if not seen["n_due"]:
         return _actions(before, before, due)
 
     keys, manifests_of = Keys(due, "source_file"), manifests_with_notes if with_notes else courier_manifests
     with store.load() as load:
-        parsed = stage(parse_records(folder.read(due), [COMMON37]), "records")
+        parsed = stage(parse_records(folder.read(due), [COMMON37], by_name), "records")
         lines, staged = accepted_lines(parsed), partial(publish.with_longest, partial(stage, purpose="rows"))
-        with meanwhile(spark, lambda: staged(manifests_of(lines), "row_no")) as manifests:
+        with meanwhile(spark, lambda: staged(manifests_of(shippable(lines)), "row_no")) as manifests:
             pick_rows, longest_list = staged(pick_lists(lines), "row_no")
         manifest_rows, longest_manifest = manifests.result()
 
@@ -72,12 +76,11 @@ def redispatch_folder(
     return _actions(before, store.current(DOCUMENTS), due)
 
 
-def _due_exports(folder: DropFolder, store: Store, half_done: DataFrame) -> DataFrame:
-    """The exports whose documents cannot be trusted to match their present content, or their absence."""
+def _due_exports(present: DataFrame, store: Store, half_done: DataFrame) -> DataFrame:
+    """The exports whose documents cannot be trusted to match their ``present`` fingerprint, or their absence."""
     doubtful = half_done.select("source_file").distinct()
     done = store.current(EXPORTS).join(doubtful, "source_file", "left_anti")
-    present = folder.fingerprints().join(doubtful, "source_file", "full").fillna({"n_bytes": 0, "fingerprint": ""})
-    return present.join(done, EXPORTS.columns, "left_anti")
+    return present.join(doubtful, "source_file", "full").join(done, EXPORTS.columns, "left_anti")
 
 
 def _actions(before: DataFrame, after: DataFrame, redone: DataFrame) -> DataFrame:

@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from loadbay.functions import once
 from loadbay.functions.csv_text import mapped_cells, split_fields
 from loadbay.functions.headers import column_map, missing_headers, repeated_headers
-from loadbay.layouts import COLUMN_TYPES, EXPORT_COLUMNS, EXPORT_HEADERS, MONEY, ORDER_LAYOUTS, WHOLE, Layout
+from loadbay.layouts import (
+    COLUMN_TYPES,
+    COMMON36,
+    COMMON37,
+    EXPORT_COLUMNS,
+    EXPORT_HEADERS,
+    MONEY,
+    ORDER_LAYOUTS,
+    WHOLE,
+    Layout,
+)
 from loadbay.sources.records import UNREADABLE, Exports
 
 BAD_HEADER = "bad_header"
@@ -46,11 +56,14 @@ def with_fields(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) ->
     return split_entries(exports, _is_in(layouts)).where("record_no > 0")
 
 
-def parse_records(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS) -> DataFrame:
+def parse_records(exports: Exports, layouts: Sequence[Layout] = ORDER_LAYOUTS, by_name: bool = False) -> DataFrame:
     """Every file as record 0, and every record of the files in ``layouts``, typed and judged in one pass.
 
-    ``reason`` is null for what is accepted, and for files that are no CSV files.
+    ``reason`` is null for what is accepted, and for files that are no CSV files. With ``by_name``, any file is
+    used that has the warehouse's 13 columns, in any order and among any others.
     """
+    if by_name:
+        exports, layouts = exports.by_header_name(), ORDER_LAYOUTS
     number_checks = " ".join(
         rf"WHEN cells[{i}] NOT RLIKE r'\A{NUMBER_FORMATS[data_type]}\z' THEN {i}"
         for i, data_type in enumerate(COLUMN_TYPES.values())
@@ -96,6 +109,11 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def shippable(lines: DataFrame) -> DataFrame:
+    """The accepted lines of the exports that also have the courier's columns."""
+    return lines.where(_is_in([COMMON37, COMMON36]))
+
+
 def listed_files(parsed: DataFrame) -> DataFrame:
     """``source_file`` and ``layout`` of every file, whether it gave any lines or not."""
     return parsed.where("record_no = 0").select("source_file", "layout")

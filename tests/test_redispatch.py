@@ -71,6 +71,13 @@ def test_a_stopped_run_is_undone_if_its_export_has_changed_back_by_the_restart(s
     assert documents_in(tmp_path / "out") == wanted
 
 
+def test_an_unchanged_export_is_redone_when_columns_are_to_be_found_by_name(spark, tmp_path):
+    moved = _export(a=1).replace('"Cod bare","Plic"', '"Plic","Cod bare"')
+    folders = deliver(tmp_path / "in", {"x.csv": moved}), f"{tmp_path}/out"
+    assert redispatch_folder(spark, *folders, "7").isEmpty()
+    assert values(redispatch_folder(spark, *folders, "7", by_name=True), "action") == ["added"] * 2
+
+
 def test_the_fingerprint_of_a_large_file_depends_on_every_block_and_on_their_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(SPLIT_BYTES_SETTING, "4")
