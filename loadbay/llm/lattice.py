@@ -14,6 +14,8 @@ import sentencepiece
 _WORD_START = "▁"
 # Stands before each word as its lattice's first node. No piece holds it, so none reaches into another word.
 _SEPARATOR = b"\n"
+# Longer words are cut into chunks of this size, which must be at least twice that of the longest piece.
+CHUNK_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -55,17 +57,30 @@ class Vocabulary:
 
 
 class Lattices:
-    """The lattices of many words side by side, so that each step of a recursion serves all of them."""
+    """The lattices of many words side by side, so that each step of a recursion serves all of them.
+
+    So are the chunks of a very long word. All that a chunk needs of the others is the values of the few nodes at its
+    borders, and these are found first, exactly, from one transfer matrix per chunk.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
         spelled = b"".join(_SEPARATOR + b" " + word for word in words.cast(pa.binary()).to_numpy(False))
-        self._lengths = pc.binary_length(words).to_numpy().astype(np.int64) + 1
-        self._ends = np.cumsum(self._lengths + 1) - 1
-        self._longest_first = np.argsort(-self._lengths, kind="stable")
-        self._n_reaching = np.bincount(self._lengths)[::-1].cumsum()[::-1]
+        lengths = pc.binary_length(words).to_numpy().astype(np.int64) + 1
+        self._ends = np.cumsum(lengths + 1) - 1
+        n_chunks = -(-lengths // CHUNK_BYTES)
+        nth = np.arange(n_chunks.sum()) - (n_chunks.cumsum() - n_chunks).repeat(n_chunks)
+        self._starts = (self._ends - lengths).repeat(n_chunks) + nth * CHUNK_BYTES
+        sizes = np.minimum(self._ends.repeat(n_chunks) - self._starts, CHUNK_BYTES)
+        self._longest_first = np.argsort(-sizes, kind="stable")
+        self._n_reaching = np.bincount(sizes)[::-1].cumsum()[::-1]
         self._pieces = _pieces_ending(vocabulary.edges, np.frombuffer(spelled, np.uint8))
         self._log_weights = np.append(vocabulary.log_weights, -np.inf)
+
+        is_cut = (n_chunks > 1).repeat(n_chunks)
+        self._chunks = list(zip(nth[is_cut], *self._transfers(self._starts[is_cut], sizes[is_cut])))
         self._forward = np.zeros(len(spelled))
+        for _, before, last, transfer in self._chunks:
+            self._forward[last] = np.logaddexp.reduce(transfer + self._forward[before], axis=1)
         for step in range(1, len(self._n_reaching)):
             nodes, origins, pieces = self._edges_into(step)
             self._forward[nodes] = np.logaddexp.reduce(self._forward[origins] + self._log_weights[pieces], axis=1)
@@ -79,6 +94,9 @@ class Lattices:
         """How often each piece is expected to be used if the words come so many times."""
         counts, backward = np.zeros(len(self._log_weights)), np.full(len(self._forward), -np.inf)
         backward[self._ends] = np.log(word_counts) - self.log_probabilities
+        for nth, before, last, transfer in reversed(self._chunks):
+            if nth:
+                backward[before] = np.logaddexp.reduce(transfer.T + backward[last], axis=1)
         for step in range(len(self._n_reaching) - 1, 0, -1):
             nodes, origins, pieces = self._edges_into(step)
             onwards = self._log_weights[pieces] + backward[nodes, None]
@@ -89,12 +107,22 @@ class Lattices:
         return counts[:-1]
 
     def _edges_into(self, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The node after ``step`` bytes of each word that has so many, and its edges' origins and pieces."""
-        words = self._longest_first[: self._n_reaching[step]]
-        nodes = self._ends[words] - self._lengths[words] + step
-        pieces = self._pieces[nodes, :step]
+        """The node after ``step`` bytes of each chunk that has so many, and its edges' origins and pieces."""
+        nodes = self._starts[self._longest_first[: self._n_reaching[step]]] + step
+        pieces = self._pieces[nodes, : None if self._chunks else step]
         return nodes, nodes[:, None] - np.arange(1, pieces.shape[1] + 1), pieces
 
+    def _transfers(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each chunk the nodes before it, its last nodes, and the log weight of all paths to these from those."""
+        back = np.arange(self._pieces.shape[1])
+        paths = np.tile(np.where(back == back[:, None], 0, -np.inf), (len(starts), 1, 1))
+        for step in range(1, sizes.max(initial=0) + 1):
+            going = sizes >= step
+            so_far, weights = paths[going], self._log_weights[self._pieces[starts[going] + step]]
+            reached = np.logaddexp.reduce(so_far + weights[:, :, None], axis=1, keepdims=True)
+            paths[going] = np.concatenate([reached, so_far[:, :-1]], axis=1)
+        return starts[:, None] - back, (starts + sizes)[:, None] - back, paths
+
 
 def _pieces_ending(edges: np.ndarray, text: np.ndarray) -> np.ndarray:
     """At [p, n - 1], the trie node of the n bytes that end at position p, or -1 if there is none."""

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay.llm import lattice
 from loadbay.llm.lattice import Lattices, Vocabulary
 from loadbay.llm.lm_scoring import score_documents
 from loadbay.llm.queries import VOCABULARY_FILE
@@ -39,6 +40,18 @@ def test_the_recursions_sum_over_all_segmentations():
     assert lattices.expected_counts(counts).sum() == pytest.approx(counts @ lengths)
 
 
+@pytest.mark.parametrize("chunk_bytes", [6, 7, 50])
+def test_long_words_in_chunks_give_the_same_sums_as_in_one_piece(monkeypatch, chunk_bytes):
+    rng = random.Random(0)
+    words = pa.array("".join(rng.choices("aabbéx", k=length)) for length in [*range(1, 30), 300, 700])
+    counts = np.arange(1, len(words) + 1)
+    whole = Lattices(Vocabulary.of(PIECES), words)
+    monkeypatch.setattr(lattice, "CHUNK_BYTES", chunk_bytes)
+    chunked = Lattices(Vocabulary.of(PIECES), words)
+    assert chunked.log_probabilities == pytest.approx(whole.log_probabilities, rel=1e-12)
+    assert chunked.expected_counts(counts) == pytest.approx(whole.expected_counts(counts), rel=1e-9)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 6, 1000])
 def test_documents_score_as_by_brute_force(strained, frequent_words):
     rows = [(0, "AB ab\tba\x0bÉ é"), (1, None), (2, ""), (3, "ab bab"), (3, "ab bab"), (7, "ab new\xa0a"), (None, "a")]
