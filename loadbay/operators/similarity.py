@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.sizing import lookup_table, slice_rows, split_by_group_size
+from loadbay.operators.tiles import in_tiles
 from loadbay.workspace import checkpoint
 
 BANDS = 48
 HASHES_PER_BAND = 10
 CROWDED_BUCKET = 64
+_BLOCK_SETS = 256
 _SETS_AT_ONCE = 64
 
 
@@ -22,7 +24,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """``id_a`` < ``id_b`` and their ``similarity``, from stored rows of ``id`` and distinct ``members``.
 
     Members are non-negative integers. A bucket is crowded when its sets agree only in very common members.
-    It is divided further by rare members, which loses none of its similar pairs.
+    It is divided further by rare members, which loses none of its similar pairs. What is still large then is
+    compared in tiles, by as many tasks.
     """
     buckets = checkpoint(sets.select("id", F.explode(_band_keys("members")).alias("bucket")))
     buckets, crowded = split_by_group_size(
@@ -30,7 +33,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
     if crowded is not None:
         divided = crowded.join(_rarest_members(sets, threshold), "id")
-        buckets = buckets.unionByName(divided.select("id", F.xxhash64("bucket", "member").alias("bucket")))
+        divided = checkpoint(divided.select("id", F.xxhash64("bucket", "member").alias("bucket")))
+        tiled = in_tiles(divided, "bucket", "id", F.lit(1 / _BLOCK_SETS))
+        buckets = buckets.unionByName(tiled.select("id", F.xxhash64("tile").alias("bucket")))
     candidates = (
         buckets.selectExpr("bucket", "id AS id_a")
         .join(buckets.selectExpr("bucket", "id AS id_b").hint("merge"), "bucket")

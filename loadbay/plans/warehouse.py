@@ -40,7 +40,10 @@ def pick_waves(lines: DataFrame, max_cases: int = WAVE_CASES) -> DataFrame:
 
 
 def parcel_labels(lines: DataFrame) -> DataFrame:
-    """One label per case, numbered within its order in picking order. Lines without product come last."""
+    """One label per case, numbered within its order in picking order. Lines without product come last.
+
+    Labels are made in runs of bounded length. Those of a huge, perhaps mistyped quantity are dealt over all tasks.
+    """
     counted = with_product(in_orders(lines)).withColumns(
         {"is_unlisted": F.isnull("sku"), "cases": F.expr("greatest(qty, 0)")}
     )
@@ -50,10 +53,10 @@ def parcel_labels(lines: DataFrame) -> DataFrame:
         .totals(n_parcels=F.sum("cases"), first=F.min_by(F.struct("recipient", "city"), "line_seq"))
         .rows.where("cases > 0")
     )
-    # Labels are generated in runs, so that a mistyped huge quantity does not need one huge array.
-    run = f"sequence(run_start, least(run_start + {_LABELS_PER_RUN - 1}, before + cases))"
-    return (
-        numbered.withColumn("run_start", F.expr(f"explode(sequence(before + 1, before + cases, {_LABELS_PER_RUN}))"))
-        .withColumn("parcel_no", F.expr(f"explode({run})"))
-        .select(*ORDER_KEY, "parcel_no", "n_parcels", "sku", "first.*")
-    )
+    runs = numbered.withColumn("run_start", F.expr(f"explode(sequence(before + 1, before + cases, {_LABELS_PER_RUN}))"))
+    if not lines.where(F.col("qty") > _LABELS_PER_RUN).isEmpty():
+        # With their number stated, Spark does not merge these partitions, whose few bytes stand for many labels.
+        n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(n_tasks, *ORDER_KEY, "run_start")
+    labels = f"explode(sequence(run_start, least(run_start + {_LABELS_PER_RUN - 1}, before + cases))) AS parcel_no"
+    return runs.selectExpr(*ORDER_KEY, labels, "n_parcels", "sku", "first.*")
