@@ -11,8 +11,9 @@ from loadbay.filesystem import literal
 from loadbay.jobs import address_history, current_orders, folder_runs, incremental, ingest, migration, validation
 from loadbay.jobs.inferred_load import load_inferred
 from loadbay.jobs.line_store import store_lines
-from loadbay.jobs.publish import fetch_pick_list
+from loadbay.jobs.publish import PICK_LISTS, fetch_pick_list, publish_by_recipient
 from loadbay.jobs.redispatch import redispatch_folder
+from loadbay.layouts import COD_PICK_LIST, PICK_LIST
 from loadbay.queries.catalog import all_queries
 from loadbay.session import build_session
 from loadbay.sinks.documents import DocumentWriter
@@ -82,6 +83,13 @@ def _fetch(spark: SparkSession, given: argparse.Namespace) -> None:
     rows.show(rows.count(), truncate=False)
 
 
+def _by_recipient(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Write the pick lists in the folder of a run once more, each named after its recipient."""
+    rows = read_table(spark, given.output_dir, PICK_LISTS)
+    layout = COD_PICK_LIST if "courier_cod" in rows.columns else PICK_LIST
+    print(f"pick lists: {publish_by_recipient(rows, given.output_dir, _writer(given), layout).count()}")
+
+
 def _consolidate(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write one document per export with all its pick lists."""
     folder_runs.consolidate_folder(spark, given.input_dir, given.output_dir, _writer(given), given.by_name)
@@ -173,6 +181,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "dispatch": (_dispatch, "input_dir output_dir --run-id --format --with-notes --with-cod --by-name"),
     "redispatch": (_redispatch, "input_dir output_dir --run-id --format --with-notes --by-name"),
     "fetch": (_fetch, "output_dir source_file order_id"),
+    "by-recipient": (_by_recipient, "output_dir --format"),
     "consolidate": (_consolidate, "input_dir output_dir --format --by-name"),
     "notes": (_notes, "input_dir output_dir --run-id --format --order-id --by-name"),
     "ingest": (_ingest, "input_dir output_dir --by-name"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadbay.functions import as_column
+from loadbay.functions.addresses import ACCENTED_LETTERS, tidy_address
 
 EXPORT_SUFFIX = ".csv"
 MANIFEST_TITLE = "AWB"
@@ -48,6 +49,14 @@ def safe_name(text: Column | str) -> Column:
     return F.when(F.regexp_like(text, F.lit(rf"\A{PLAIN_NAME}\z")), as_column(text)).otherwise(derived)
 
 
+def readable_name(text: Column | str) -> Column:
+    """The words of any text in at most 80 plain characters, for use within a file name. Texts may share one."""
+    accented, bare, _ = map("".join, zip(*ACCENTED_LETTERS))
+    plain = F.translate(tidy_address(text), accented + accented.upper(), bare + bare.upper())
+    words = F.ltrim(F.regexp_replace(plain, "[^A-Za-z0-9]+", " "))
+    return F.coalesce(F.rtrim(F.substring(words, 1, 80)), F.lit(""))
+
+
 def document_path(source_file: Column | str) -> Column:
     """The relative path, without ending, of the document made from an export. Exports never share one."""
     stem = F.when(is_export(source_file), export_stem(source_file)).otherwise(as_column(source_file))

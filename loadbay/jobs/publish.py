@@ -5,6 +5,7 @@ and the index always agree, and a lost executor repeats only its own files.
 
 Document paths come from the export and the order, never from the recipient or the clock. A document that
 is written again therefore replaces itself, and no other is touched. The index says which name goes with which path.
+Only ``publish_by_recipient`` puts the recipient into a path, and it withdraws a list whose recipient has changed.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.filesystem import Location
-from loadbay.functions.file_names import MANIFEST_TITLE, document_name, document_path, safe_name
+from loadbay.functions.file_names import MANIFEST_TITLE, document_name, document_path, readable_name, safe_name
 from loadbay.layouts import DOCUMENT_INDEX, MANIFEST, ORDER_KEY, PICK_LIST, Layout
 from loadbay.operators.sizing import lookup_table
 from loadbay.operators.sliced_window import SlicedWindow
@@ -25,6 +26,7 @@ from loadbay.sinks.tables import current_version, has_table, new_version, read_t
 from loadbay.workspace import observed
 
 PICK_LISTS = "pick_lists"
+BY_RECIPIENT = "pick_lists_by_recipient"
 MANIFESTS = "manifests"
 CORRECTIONS = "corrections"
 INDEX = "index"
@@ -93,6 +95,23 @@ def publish_corrections(rows: DataFrame, output_dir: str, writer: DocumentWriter
     return _publish(numbered, documents, output_dir, writer).drop("position")
 
 
+def publish_by_recipient(
+    rows: DataFrame, output_dir: str, writer: DocumentWriter = CSV_WRITER, layout: Layout = PICK_LIST
+) -> DataFrame:
+    """Store pick rows, write each order's as ``<export>/<recipient>_<order>``, and return an index of these lists.
+
+    The ``title`` is the recipient on a list's first row, as far as a file name can hold it. Without one, the order
+    alone names the list. A rerun withdraws the lists of orders that are gone or now have another title.
+    """
+    key = [*ORDER_KEY, "title"]
+    titled = SlicedWindow.over_stored(rows, ORDER_KEY, ["row_no"]).totals(title=F.min_by("recipient", "row_no")).rows
+    name = F.concat_ws("_", F.nullif("title", F.lit("")), safe_name("order_id"))
+    documents = Documents(layout, key, F.concat_ws("/", _export_path(BY_RECIPIENT), name), "row_no", BY_RECIPIENT)
+    stored = _publish(titled.withColumn("title", readable_name("title")), documents, output_dir, writer)
+    index = stored.groupBy(*key).agg(F.count("*").alias("n_rows"), F.sum("qty").alias("cases"))
+    return index.withColumn("path", writer.shelf(rows.sparkSession, documents, output_dir).path)
+
+
 def write_order_pick_lists(
     rows: DataFrame,
     output_dir: str,

@@ -63,6 +63,25 @@ SELECT 'common37' AS layout, * FROM {consolidated_sql("order_lines")}
 UNION ALL SELECT 'warehouse13', * FROM {consolidated_sql("warehouse_lines")}"""
 
 
+def pick_lists_by_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A pick list per order of the warehouse's own exports, filed under its recipient's name; returns their index."""
+    rows = pick_lists.pick_lists(tables.warehouse_lines(spark, data_dir), CONSOLIDATED_PICK_LIST)
+    index = publish.publish_by_recipient(rows, new_folder(spark, "by-recipient"), layout=CONSOLIDATED_PICK_LIST)
+    return index.drop("path")
+
+
+PICK_LISTS_BY_RECIPIENT_SQL = rf"""
+WITH lists AS (
+    SELECT source_file, order_id, count(*) AS n_rows, sum(qty)::BIGINT AS cases,
+           regexp_replace(coalesce(first(recipient ORDER BY row_no), ''),
+               '([aA])\x{{0306}}|([aAiI])\x{{0302}}|([sStT])[\x{{0326}}\x{{0327}}]', '\1\2\3', 'g') AS recipient
+    FROM {pick_list_sql("warehouse_lines", PICK_CELLS)} GROUP BY source_file, order_id)
+SELECT source_file, order_id,
+       rtrim(ltrim(regexp_replace(translate(recipient, 'ăâîșțşţĂÂÎȘȚŞŢ', 'aaiststAAISTST'),
+                                  '[^A-Za-z0-9]+', ' ', 'g'))[:80]) AS title, n_rows, cases
+FROM lists"""
+
+
 def courier_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export's courier manifest, written in the courier's layout."""
     rows = manifests.courier_manifests(tables.order_lines(spark, data_dir))

@@ -50,6 +50,9 @@ def test_table_commands_write_their_results(spark, tmp_path, capsys):
     main(["fetch", f"{tmp_path}/new/runs/1", "a.csv", "nr. 1"])
     assert "paine" in capsys.readouterr().out
 
+    main(["by-recipient", f"{tmp_path}/new/runs/1"])
+    assert "pick lists: 1" in capsys.readouterr().out
+
     main(["store-lines", data_dir, f"{tmp_path}/by-order"])
     assert values(open_lines(spark, f"{tmp_path}/by-order").product_totals(), "product qty") == [("A", 2)]
 
