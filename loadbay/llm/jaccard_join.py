@@ -12,10 +12,12 @@ those segments; the others are equal. Whole segments are rare even where their s
    share such a segment, and only those sets enter it. No pair is in two tiles.
 4. Likely partners that fill several blocks first meet a pivot, the most typical of them. Those close to it form
    a core, whose members are known to belong together and never meet each other.
+5. Where many stay outside the core, ``crowds`` links them by their differences from what most of them hold.
 """
 
 from dataclasses import replace
 from fractions import Fraction
+from functools import partial, reduce
 
 import pyarrow as pa
 import xxhash
@@ -23,17 +25,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.batches import map_texts
+from loadbay.llm.crowds import Crowds
 from loadbay.llm.documents import fingerprint, packed, whole_text
-from loadbay.llm.overlaps import partial_overlaps, summed_links
+from loadbay.llm.overlaps import block_load, partial_overlaps, summed_links
 from loadbay.llm.shingle_sets import Shingling, segments
 from loadbay.operators.components import connected_components
 from loadbay.operators.sizing import lookup_table
-from loadbay.workspace import checkpoint, stage, staging
+from loadbay.operators.tiles import with_tile
+from loadbay.workspace import checkpoint, observed, stage, staging
 
 _CUTS = "cuts array<struct<slack: bigint, signatures: array<bigint>>>"
 # A set has at most one cut for each bit of a hash.
 _MAX_CUTS = 64
-_BLOCK_SHINGLES = 1_000_000
+# Up to so many blocks, comparing the sets of a crowd is less work than finding their differences.
+_FEW_BLOCKS = 2
 
 
 def similarity_classes(
@@ -170,21 +175,41 @@ def _links(
 ) -> DataFrame:
     """Per tile or core and linked ``set_id``: its ``n_links`` there, and a ``root`` that it is connected to."""
 
-    def compared(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    def summed(tiles: DataFrame, segmented: DataFrame, threshold: Fraction = shingling.threshold) -> DataFrame:
         rosters = stage(tiles.join(copies, "set_id"), "rosters")
-        overlaps = partial_overlaps(_fragments(rosters, sets))
+        overlaps = partial_overlaps(_fragments(rosters, segmented))
         return summed_links(overlaps, rosters, replace(shingling, threshold=threshold))
 
-    homes = _homes(_rarest_segments(sets))
+    def compared(tiles: DataFrame, threshold: Fraction = shingling.threshold) -> DataFrame:
+        return summed(tiles.selectExpr("*", "n_shingles AS n_differences", "X'' AS passed"), sets, threshold)
+
+    rarest, most_holders = _rarest_segments(sets)
+    homes, n_lists = _homes(rarest), most_holders // block_sets**2 + 1
     dealt = _dealt(homes, block_sets)
     crowded = dealt.where("n_blocks > 1")
     if crowded.isEmpty():
-        return compared(_tiles(dealt.withColumn("core", F.lit(None).cast("binary"))), shingling.threshold)
+        return compared(_tiles(dealt.withColumn("core", F.lit(None).cast("binary")), n_lists))
 
     cores = compared(_pivot_tiles(crowded), core_threshold).selectExpr("set_id", "root AS core").distinct()
     cores = stage(cores.join(copies, "set_id"), "cores")
-    parted = homes.join(cores.drop("n_copies"), "set_id", "left").withColumn("home", F.struct("home", "core"))
-    return compared(_tiles(_dealt(parted, block_sets)), shingling.threshold).union(_core_links(cores))
+    loose, found = stage(_loose(crowded, cores, _FEW_BLOCKS * block_sets), "loose"), []
+    if not loose.isEmpty():
+        members = loose.join(sets.select("set_id", "n_shingles", "segments"), "set_id").join(copies, "set_id")
+        crowds = Crowds.of(stage(members, "crowds"), shingling.threshold)
+        found = [stage(crowds.sure_links().union(summed(crowds.tiles(block_sets), crowds.segments())), "crowd-links")]
+        cores = stage(cores.join(loose, "set_id", "left_anti"), "cores")
+    # A crowd's inner links are known by now, as are a core's. The added byte keeps its name apart from a pivot's.
+    settled = cores.select("set_id", "core").union(loose.selectExpr("set_id", "concat(crowd, X'00')"))
+    parted = homes.join(settled, "set_id", "left").withColumn("home", F.struct("home", "core"))
+    return reduce(DataFrame.union, [compared(_tiles(_dealt(parted, block_sets), n_lists)), _core_links(cores), *found])
+
+
+def _loose(crowded: DataFrame, cores: DataFrame, few: int) -> DataFrame:
+    """``set_id`` and ``crowd`` where more than a ``few`` stay outside a core. A core smaller than they joins them."""
+    placed = crowded.select("set_id", "home").join(cores.select("set_id", "core"), "set_id", "left")
+    sizes = placed.groupBy("home").agg(F.expr("count_if(core IS NULL) AS n_outside"), F.count("core").alias("n_inside"))
+    loose = placed.join(stage(sizes.where(F.col("n_outside") > few), "loose-homes"), "home")
+    return loose.where("core IS NULL OR n_inside < n_outside").selectExpr("set_id", "home AS crowd")
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
@@ -193,8 +218,11 @@ def _core_links(cores: DataFrame) -> DataFrame:
     return cores.join(totals, "core").selectExpr("set_id", "in_core - n_copies AS n_links", "core AS root")
 
 
-def _rarest_segments(sets: DataFrame) -> DataFrame:
-    """Of each cut's ``slack`` + 1 rarest signatures, those that other sets hold too, with the first as ``leader``."""
+def _rarest_segments(sets: DataFrame) -> tuple[DataFrame, int]:
+    """Of each cut's ``slack`` + 1 rarest signatures, those that other sets hold too, with the first as ``leader``.
+
+    With them comes the highest number of holders that any of them has.
+    """
     cuts = sets.select("set_id", "n_shingles", F.inline("cuts"))
     held = cuts.withColumn("signature", F.explode("signatures")).drop("signatures")
     holders = held.groupBy("signature").agg(F.count("*").alias("n_holders"), F.min("set_id").alias("leader"))
@@ -204,7 +232,9 @@ def _rarest_segments(sets: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(rarity))
         .where("rank <= slack + 1 AND n_holders > 1")
     )
-    return stage(rarest.drop("slack"), "rarest")
+    most = F.coalesce(F.max("n_holders"), F.lit(0))
+    stored, seen = observed(partial(stage, purpose="rarest"), rarest.drop("slack"), most=most)
+    return stored, seen["most"]
 
 
 def _homes(rarest: DataFrame) -> DataFrame:
@@ -222,7 +252,7 @@ def _homes(rarest: DataFrame) -> DataFrame:
 
 def _dealt(homes: DataFrame, block_sets: int) -> DataFrame:
     """Add the ``n_blocks`` that a set's ``home`` needs, and its ``block`` among them."""
-    load = F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / _BLOCK_SHINGLES)
+    load = block_load("n_shingles", block_sets)
     sizes = stage(homes.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")), "home-sizes")
     return homes.join(sizes, "home").withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks")))
 
@@ -236,22 +266,23 @@ def _pivot_tiles(dealt: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(dealt: DataFrame) -> DataFrame:
+def _tiles(dealt: DataFrame, n_lists: int) -> DataFrame:
     """``tile``, ``side``, ``block``, ``set_id`` and ``n_shingles`` of each set in each tile.
 
-    Blocks of the same ``core`` form no tile. A block holds members of one core, or of none.
+    Blocks of the same ``core`` form no tile. A block holds members of one core, or of none. The blocks of a
+    signature, and those that a set meets, are dealt over ``n_lists`` lists.
     """
     placed = dealt.select("set_id", "n_shingles", "block", "core", F.explode("signatures").alias("signature"))
     placed = stage(placed, "placed")
-    meeting = placed.groupBy("signature", F.col("core").alias("other_core")).agg(F.collect_set("block").alias("others"))
+    lists = placed.groupBy("signature", F.col("core").alias("other_core"), F.expr(f"pmod(block, {n_lists}) AS list_no"))
+    meeting = lists.agg(F.collect_set("block").alias("others"))
     met = (
         placed.join(stage(meeting, "meeting"), "signature")
         .where("(core = other_core) IS NOT TRUE")
-        .groupBy("set_id", "n_shingles", "block")
+        .groupBy("set_id", "n_shingles", "block", "list_no")
         .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other"))
     )
-    tile = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return met.select(tile.alias("tile"), F.expr("int(block > other) AS side"), "block", "set_id", "n_shingles")
+    return with_tile(met).select("tile", "side", "block", "set_id", "n_shingles")
 
 
 def _fragments(rosters: DataFrame, sets: DataFrame) -> DataFrame:

@@ -10,14 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.shingle_sets import Shingling
 
+_BLOCK_SHINGLES = 1_000_000
 _STRIP_SHINGLES = 4096
 
 
+def block_load(n_shingles: str, block_sets: int) -> Column:
+    """The share of one side of a tile that a set takes up."""
+    return F.greatest(F.lit(1 / block_sets), F.col(n_shingles) / _BLOCK_SHINGLES)
+
+
 def partial_overlaps(segments: DataFrame) -> DataFrame:
     """The ``overlaps`` of each ``tile`` in each ``fragment``.
 
@@ -37,7 +43,9 @@ def partial_overlaps(segments: DataFrame) -> DataFrame:
 def summed_links(partials: DataFrame, rosters: DataFrame, shingling: Shingling) -> DataFrame:
     """Per tile and linked ``set_id``: the documents it links to as ``n_links``, and a ``root`` it is connected to.
 
-    ``rosters`` has ``n_shingles`` and ``n_copies`` for each ``tile``, ``side`` and ``set_id``.
+    ``rosters`` has ``n_shingles``, ``n_copies``, ``n_differences`` and ``passed`` for each ``tile``, ``side`` and
+    ``set_id``. The last two are those of ``crowds``; a set outside a crowd differs in all its shingles and has
+    passed none. Links that a crowd counts elsewhere are left out.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +53,8 @@ def summed_links(partials: DataFrame, rosters: DataFrame, shingling: Shingling)
             tiles = zip(batch["members"], batch["overlaps"])
             yield pa.concat_batches([_links(members.values, parts.as_py(), shingling) for members, parts in tiles])
 
-    members = F.sort_array(F.collect_list(F.struct("side", "set_id", "n_shingles", "n_copies"))).alias("members")
+    member = F.struct("side", "set_id", "n_shingles", "n_copies", "n_differences", "passed")
+    members = F.sort_array(F.collect_list(member)).alias("members")
     parts = partials.groupBy("tile").agg(F.collect_list("overlaps").alias("overlaps"))
     tiles = rosters.groupBy("tile").agg(members).join(parts, "tile")
     return tiles.mapInArrow(link, "set_id binary, n_links bigint, root binary")
@@ -57,9 +66,9 @@ def _sides(members: pa.StructArray) -> tuple[slice, slice]:
     return slice(0, n_rows), slice(n_rows % len(members), len(members))
 
 
-def _overlap_matrix(members: pa.StructArray) -> np.ndarray:
+def _overlap_matrix(members: pa.StructArray, field: str = "segment") -> np.ndarray:
     """The product of the sides' incidence matrices, over the shingles that more than one member holds."""
-    segments = members.field("segment").to_pylist()
+    segments = members.field(field).to_pylist()
     holders = np.repeat(np.arange(len(segments)), [len(segment) // 8 for segment in segments])
     _, shingles, counts = np.unique(
         np.frombuffer(b"".join(segments), np.uint64), return_inverse=True, return_counts=True
@@ -78,10 +87,13 @@ def _overlap_matrix(members: pa.StructArray) -> np.ndarray:
 
 def _links(members: pa.StructArray, parts: list[bytes], shingling: Shingling) -> pa.RecordBatch:
     sizes, copies = members.field("n_shingles").to_numpy(), members.field("n_copies").to_numpy()
+    surplus = sizes - members.field("n_differences").to_numpy()
     rows, columns = _sides(members)
     overlaps = sum(np.frombuffer(zlib.decompress(part), np.uint32).astype(np.int64) for part in parts)
+    total, assured = sizes[rows, None] + sizes[columns], (surplus[rows, None] + surplus[columns]) // 2
+    elsewhere = shingling.linked(assured, total) | (_overlap_matrix(members, "passed") > 0)
     linked = np.zeros((len(members), len(members)), bool)
-    linked[rows, columns] = shingling.linked(overlaps.reshape(rows.stop, -1), sizes[rows, None] + sizes[columns])
+    linked[rows, columns] = shingling.linked(assured + overlaps.reshape(rows.stop, -1), total) & ~elsewhere
     linked |= linked.T
     np.fill_diagonal(linked, False)
     ids = members.field("set_id")

@@ -1,7 +1,10 @@
+import math
 import random
+from collections.abc import Sequence
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.llm import jaccard_join
 from loadbay.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -13,11 +16,14 @@ RESULT = "doc_id n_shingles component_id n_links"
 
 
 def _brute_force(texts: list[str], width: int, threshold: Fraction) -> list[tuple]:
-    sets = [shingles_of(words_of(text), width) for text in texts]
-    partners = [
-        [j for j, other in enumerate(sets) if i != j and own and len(own & other) >= threshold * len(own | other)]
-        for i, own in enumerate(sets)
-    ]
+    sets, bits = [shingles_of(words_of(text), width) for text in texts], {}
+    masks = [sum(1 << bits.setdefault(shingle, len(bits)) for shingle in own) for own in sets]
+
+    def linked(i: int, j: int) -> bool:
+        common = (masks[i] & masks[j]).bit_count()
+        return common * threshold.denominator >= threshold.numerator * (len(sets[i]) + len(sets[j]) - common)
+
+    partners = [[j for j in range(len(sets)) if i != j and own and linked(i, j)] for i, own in enumerate(sets)]
     roots, before = list(range(len(texts))), None
     while roots != before:
         before, roots = roots, [min(roots[j] for j in [i, *linked]) for i, linked in enumerate(partners)]
@@ -87,6 +93,54 @@ def test_dropping_finds_the_original_of_a_crowd_whose_members_seldom_link_to_eac
     assert sum(tile_entries) < 4 * len(texts)
 
 
+def _pages(n_pages: int, n_words: int, changes: Sequence[int], n_fillers: int = 10**9) -> list[str]:
+    """Pages of one template, each with one of the numbers of ``changes`` to its words."""
+    rng, pages = random.Random(n_pages), []
+    for _ in range(n_pages):
+        filled = {place: f"x{rng.randrange(n_fillers)}" for place in rng.sample(range(n_words), rng.choice(changes))}
+        pages.append(" ".join(filled.get(place, f"w{place}") for place in range(n_words)))
+    return pages
+
+
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """For each round of comparisons, the pairs in all its tiles."""
+    counts = []
+
+    def counted(partials, rosters, shingling):
+        sides = rosters.groupBy("tile").agg(F.count_if(F.col("side") == 0), F.sum("side")).collect()
+        counts.append(sum(left * right if right else math.comb(left, 2) for _, left, right in sides))
+        return summed_links(partials, rosters, shingling)
+
+    monkeypatch.setattr(jaccard_join, "summed_links", counted)
+    return counts
+
+
+def test_twice_the_pages_of_a_template_take_less_than_thrice_the_comparisons(spark, comparisons):
+    totals = []
+    for n_pages in (600, 1200):
+        texts = _pages(n_pages, 300, [4])
+        result = similarity_classes(documents_of(spark, enumerate(texts)), 3, 0.9, n_fragments=2, block_sets=16)
+        assert values(result, RESULT) == _brute_force(texts, 3, Fraction("0.9"))
+        totals.append(sum(comparisons) - sum(totals))
+    assert totals[1] < min(3 * totals[0], math.comb(1200, 2) / 20)
+
+
+def test_a_crowd_far_from_any_pivot_but_near_its_template_is_linked_without_comparisons(spark, comparisons):
+    texts = _pages(400, 300, [2])
+    result = similarity_classes(documents_of(spark, enumerate(texts)), 3, 0.9, block_sets=16)
+    assert values(result, "component_id n_links") == [(0, 399)] * 400
+    assert sum(comparisons) < 3 * len(texts)
+
+
+@pytest.mark.parametrize("width, threshold, changes", [(3, "0.9", [1, 2, 2, 3, 3, 4]), (1, "0.9", [3, 5, 6, 7, 8])])
+def test_each_link_of_a_mixed_crowd_counts_once(strained, width, threshold, changes):
+    texts = _pages(500, 190, changes, n_fillers=40)
+    texts += texts[:50]
+    result = similarity_classes(documents_of(strained, enumerate(texts)), width, float(threshold), 2, block_sets=24)
+    assert values(result, RESULT) == _brute_force(texts, width, Fraction(threshold))
+
+
 def test_the_threshold_itself_links_at_every_size(spark):
     texts = []
     for size in range(10, 400, 10):
