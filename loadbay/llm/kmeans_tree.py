@@ -5,7 +5,8 @@ zero there; the largest inner product is then the smallest distance.
 """
 
 import heapq
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,21 +23,37 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, longest: float, branching: int, leaf_rows: int, seed: int) -> "KMeansTree":
-        """Split the sample until no leaf has more than ``leaf_rows`` different rows. ``longest`` bounds all norms."""
+    def fit(
+        cls, sample: np.ndarray, longest: float, branching: int, leaf_rows: int, seed: int, max_nodes: float = math.inf
+    ) -> "KMeansTree":
+        """Split the sample until no leaf has more than ``leaf_rows`` different rows. ``longest`` bounds all norms.
+
+        The tree grows level by level, and takes no split that would give it more than ``max_nodes``.
+        """
         random = np.random.default_rng(seed)
         points = np.unique(_lifted(sample, longest), axis=0)
         members, centres, children = [np.arange(len(points))], [points.mean(axis=0)], []
         for own in members:
             first_child = len(members)
-            if len(own) > leaf_rows:
-                found, nearest = _k_means(points[own], min(branching, -(-len(own) // leaf_rows)), random)
+            n_children = min(branching, math.ceil(len(own) / leaf_rows), max_nodes - len(members))
+            if n_children > 1:
+                found, nearest = _k_means(points[own], n_children, random)
                 if len(found) > 1:
                     members.extend(own[nearest == child] for child in range(len(found)))
                     centres.extend(found)
             children.append(range(first_child, len(members)))
         return cls(longest, np.array(centres), children)
 
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with some leaves replaced by the roots of ``subtrees``. Its own nodes keep number and centre."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            offset = len(children) - 1
+            children[leaf], *below = (range(own.start + offset, own.stop + offset) for own in subtree.children)
+            children.extend(below)
+            centres.append(subtree.centres[1:])
+        return KMeansTree(self.longest, np.concatenate(centres), children)
+
     def leaves(self) -> list[int]:
         """All leaves, depth first, so that neighbours in the list are near each other."""
         found, waiting = [], [0]

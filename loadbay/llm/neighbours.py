@@ -1,14 +1,19 @@
 """Approximate nearest neighbours by inner product, over a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is then filed under its leaf. The leaves are laid end to
-end and cut into shards of equal size, so small leaves share a shard and a crowded one spans many. Each query
-walks the tree best bin first and is sent to the shards of the leaves it visits. How many it visits is widened
-until trial queries, whose true neighbours are found by brute force over all vectors, reach the recall asked for.
+The top of the tree is fitted on a bounded sample, and every vector is then filed under its leaf. Tasks fit a
+subtree for each leaf that turns out crowded, so a larger table gets more leaves rather than larger ones.
+
+The leaves are laid end to end and cut into shards of equal size, so small leaves share a shard and one full of
+copies spans many. Each query walks the tree best bin first and is sent to the shards of the leaves it visits. How
+many it visits is widened until trial queries, whose true neighbours are found by brute force over all vectors,
+reach the recall asked for.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,18 +73,39 @@ class TreeIndex:
         sample_values: int = 4_000_000,
         branching: int = 32,
         leaf_rows: int = 48,
+        max_leaf_rows: int = 256,
+        tree_values: int = 8_000_000,
         shard_values: int = 1_000_000,
         seed: int = 0,
     ) -> "TreeIndex":
         """Index every row. There must be one, and all must be usable, of one length and with distinct ids.
 
-        The sample holds at most ``sample_values`` numbers and a shard about ``shard_values``, however long the
-        vectors are. A node with more than ``leaf_rows`` sampled vectors gets up to ``branching`` children.
+        However long the vectors are, a sample and a shard hold about ``sample_values`` and ``shard_values``
+        numbers, and the tree, which every task gets, at most ``tree_values``. A node with more than ``leaf_rows``
+        sampled vectors gets up to ``branching`` children. A leaf keeps more than ``max_leaf_rows`` vectors only if
+        they are mostly copies or the tree is full; it is then scanned whole like any other.
         """
         vectors = embeddings.select("vec_id", "embedding")
         width, n_vectors, longest = vectors.select(F.max(F.size("embedding")), F.count("*"), F.max(_norm())).first()
-        sample = _sample(vectors, max(sample_values // width, 1), seed, n_vectors)
-        tree = KMeansTree.fit(as_matrix(sample["embedding"], width), longest, branching, leaf_rows, seed)
+        sample_rows, max_nodes = max(sample_values // width, 1), max(tree_values // (width + 1), 1)
+        fit = partial(KMeansTree.fit, longest=longest, branching=branching, leaf_rows=leaf_rows, seed=seed)
+        sample = _sample(vectors, sample_rows, seed, n_vectors)
+        tree, n_tried = fit(as_matrix(sample["embedding"], width), max_nodes=max_nodes), 0
+        while n_tried < len(tree.children):
+            index = cls._filed(tree, vectors, max(shard_values // width, 1))
+            crowded = np.where(index.sizes > max_leaf_rows, index.sizes, 0)
+            crowded[:n_tried] = 0
+            n_tried = len(tree.children)
+            if crowded.any():
+                # At this rate a full leaf of the sample stands for half of max_leaf_rows, which leaves room for chance.
+                n_drawn = np.minimum(crowded * 2 * leaf_rows // max_leaf_rows, sample_rows)
+                n_nodes = 1 + crowded * (max_nodes - n_tried) // crowded.sum()
+                tree = tree.grafted(index._subtrees(fit, n_drawn, n_nodes))
+        return index
+
+    @classmethod
+    def _filed(cls, tree: KMeansTree, vectors: DataFrame, shard_rows: int) -> "TreeIndex":
+        width = tree.centres.shape[1] - 1
 
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -88,7 +114,31 @@ class TreeIndex:
         filed = checkpoint(vectors.mapInArrow(file, vectors.withColumn("leaf", F.lit(0)).schema.toNullable()))
         counts = filed.groupBy("leaf").count().toArrow()
         sizes = np.bincount(counts["leaf"], counts["count"], len(tree.children)).astype(np.int64)
-        return cls(tree, sizes, filed, max(shard_values // width, 1))
+        return cls(tree, sizes, filed, shard_rows)
+
+    def _subtrees(
+        self, fit: Callable[..., KMeansTree], n_drawn: np.ndarray, n_nodes: np.ndarray
+    ) -> dict[int, KMeansTree]:
+        """For each leaf, a tree of at most ``n_nodes`` that a task fits on about ``n_drawn`` of its vectors."""
+        width = self.width
+
+        def fit_leaf(rows: pa.Table) -> pa.Table:
+            leaf = rows["leaf"][0].as_py()
+            tree = fit(as_matrix(rows["embedding"], width), max_nodes=n_nodes[leaf])
+            ends = [own.stop for own in tree.children]
+            return pa.table({"leaf": [leaf], "centres": [tree.centres.ravel()], "ends": [ends]})
+
+        size, drawn = (_constant(values)[F.col("leaf")] for values in (self.sizes, n_drawn))
+        samples = self.vectors.where(F.pmod(F.xxhash64("vec_id", "leaf"), size) < drawn).groupBy("leaf")
+        fitted = samples.applyInArrow(fit_leaf, "leaf bigint, centres array<double>, ends array<bigint>").toArrow()
+        return {
+            leaf.as_py(): KMeansTree(
+                self.tree.longest,
+                centres.values.to_numpy().reshape(-1, width + 1),
+                [range(*bounds) for bounds in pairwise([1, *ends.as_py()])],
+            )
+            for leaf, centres, ends in zip(*fitted.columns)
+        }
 
     @property
     def width(self) -> int:
@@ -100,9 +150,8 @@ class TreeIndex:
         truth = self._brute_force(ids, queries, k).toArrow()
         needed = []
         for query_id, query in zip(ids, queries):
-            turn = {leaf: turn for turn, leaf in enumerate(_visited(self.tree, self.sizes, query, len(self.sizes), k))}
             if leaves := truth.filter(pc.field("query_id") == query_id)["leaf"].to_pylist():
-                needed.append(np.array([turn[leaf] + 1 for leaf in leaves]))
+                needed.append(self._turns(query, leaves))
         n_visits = 1
         while needed:
             recalls = np.array([np.mean(visits <= n_visits) for visits in needed])
@@ -111,6 +160,16 @@ class TreeIndex:
             n_visits = math.ceil(n_visits * _WIDENING)
         return n_visits
 
+    def _turns(self, query: np.ndarray, leaves: list[int]) -> np.ndarray:
+        """The visit, from 1, on which the query reaches each of ``leaves``. The walk ends at the last of them."""
+        walk = enumerate((leaf for leaf in self.tree.best_bins(query) if self.sizes[leaf]), 1)
+        turns = {}
+        for leaf in leaves:
+            while leaf not in turns:
+                turn, reached = next(walk)
+                turns[reached] = turn
+        return np.array([turns[leaf] for leaf in leaves])
+
     def search(self, queries: DataFrame, k: int, n_visits: int) -> DataFrame:
         """The best ``k`` in each query's first ``n_visits`` leaves, or in as many more as hold ``k`` others."""
         width, starts = self.width, np.zeros_like(self.sizes)

@@ -52,6 +52,35 @@ def test_the_queue_reaches_every_leaf_once():
     assert set(tree.leaf_of(vectors)) <= set(tree.leaves())
 
 
+@pytest.mark.parametrize("n_vectors", [2000, 20_000])
+def test_leaves_stay_small_as_the_table_outgrows_the_sample(spark, n_vectors):
+    vectors = _clustered(n_vectors, 0.3)
+    rows = _embeddings(spark, enumerate(vectors.tolist()))
+    index = TreeIndex.build(rows, sample_values=16 * 200, leaf_rows=16, max_leaf_rows=100)
+    assert index.sizes.sum() == n_vectors and index.sizes.max() <= 100
+    assert sorted(index.tree.best_bins(vectors[0])) == sorted(index.tree.leaves())
+
+    n_visits = index.calibrate(rows.where("vec_id % 20 = 1 AND vec_id < 2000").toArrow(), 20, 0.95)
+    found = values(index.search(rows.where("vec_id % 20 = 0"), 20, n_visits), "query_id vec_id")
+    assert len(set(found) & set(_true_pairs(vectors, 20))) >= 0.9 * n_vectors
+    assert n_visits < len(index.tree.leaves()) / 4
+
+
+def test_a_full_tree_keeps_larger_leaves_and_every_vector(spark):
+    rows = _embeddings(spark, enumerate(_clustered(3000, 0.3).tolist()))
+    index = TreeIndex.build(rows, sample_values=16 * 100, leaf_rows=16, max_leaf_rows=50, tree_values=17 * 40)
+    assert 17 * 30 < index.tree.centres.size <= 17 * 40
+    assert index.sizes.sum() == 3000 and index.sizes.max() > 50
+
+
+def test_only_copies_stay_in_a_crowded_leaf(spark):
+    vectors = _clustered(3000, 1.0)
+    vectors[::3] = vectors[0]
+    rows = _embeddings(spark, enumerate(vectors.tolist()))
+    *_, second, first = sorted(TreeIndex.build(rows, sample_values=16 * 200, leaf_rows=16, max_leaf_rows=100).sizes)
+    assert second <= 100 and 1000 <= first <= 1100
+
+
 def test_a_hot_vector_spans_shards_and_its_ties_go_to_smaller_ids(strained):
     vectors = _clustered(600, 1.0)
     vectors[::3] = 3 * vectors[0].round()
