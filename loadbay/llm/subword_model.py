@@ -54,14 +54,14 @@ class Bags:
     grams_of_words: _Sparse
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Bags":
+    def of(cls, texts: pa.Array, padding_grams: int = _PADDING_GRAMS) -> "Bags":
         """Words are what lies between white space, in lower case and without punctuation at their ends."""
         words = _words(texts)
         pa.default_memory_pool().release_unused()
         grams, n_distinct = _grams(words.vocabulary), len(words.vocabulary)
         pairs, counts = np.unique(words.owners * n_distinct + words.codes, return_counts=True)
         owners, codes = np.divmod(pairs, max(n_distinct, 1))
-        shares = (counts / (words.totals(grams.lengths)[owners] + _PADDING_GRAMS)).astype(np.float32)
+        shares = (counts / (words.totals(grams.lengths)[owners] + padding_grams)).astype(np.float32)
         return cls(
             _Sparse(np.bincount(owners, minlength=len(texts)), codes.astype(np.int32), shares, n_distinct), grams
         )
@@ -90,19 +90,27 @@ class SubwordModel:
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    padding_grams: int
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 100, sparsity: float = 3e-5
+        cls,
+        texts: pa.Array,
+        labels: np.ndarray,
+        dimensions: int = 8,
+        steps: int = 100,
+        rate: float = 3.0,
+        sparsity: float = 3e-5,
+        padding_grams: int = _PADDING_GRAMS,
     ) -> "SubwordModel":
         """Train embeddings and softmax together on the cross-entropy, in which both classes weigh the same.
 
         A few words decide a label among very many that do not, so the embeddings bear an L1 penalty of
-        ``sparsity``, which fades with the root of the number of texts.
+        ``sparsity``, which fades with the root of the number of texts. ``rate`` is their learning rate.
         """
-        buckets, bags = Bags.of(texts).compacted()
+        buckets, bags = Bags.of(texts, padding_grams).compacted()
         weights = (0.5 / np.bincount(labels)[labels]).astype(np.float32)
-        embeddings = _Adam(np.zeros((len(buckets), dimensions)), rate=3.0)
+        embeddings = _Adam(np.zeros((len(buckets), dimensions)), rate)
         output = _Adam(np.random.default_rng(0).normal(size=(dimensions, 2)), rate=0.05)
         bias = _Adam(np.zeros(2), rate=0.1)
         for step in range(steps if len(labels) else 0):
@@ -116,13 +124,13 @@ class SubwordModel:
             bias.step(errors.sum() * _CONTRAST, pace)
             embeddings.step(np.outer(per_bucket, towards_one), pace, sparsity / len(labels) ** 0.5 * abs(towards_one))
         kept = embeddings.values.any(axis=1)
-        return cls(buckets[kept], embeddings.values[kept], output.values, bias.values)
+        return cls(buckets[kept], embeddings.values[kept], output.values, bias.values, padding_grams)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each whole text."""
         per_bucket = np.zeros(BUCKETS)
         per_bucket[self.buckets] = self.embeddings @ (self.output @ _CONTRAST)
-        return _softmax(Bags.of(texts), per_bucket, self.bias)
+        return _softmax(Bags.of(texts, self.padding_grams), per_bucket, self.bias)
 
 
 def _softmax(bags: Bags, per_bucket: np.ndarray, bias: np.ndarray) -> np.ndarray:

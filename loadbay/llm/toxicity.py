@@ -1,5 +1,7 @@
 """Scoring documents for toxicity with a subword model, fitted on a bounded sample of the labelled ones."""
 
+from collections.abc import Iterator, Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,31 +12,65 @@ from loadbay.llm.documents import packed, whole_text
 from loadbay.llm.subword_model import SubwordModel
 from loadbay.workspace import checkpoint
 
+SAMPLE_ROWS = 6000
+SAMPLE_BYTES = 20 * 2**20
+
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 6000, sample_bytes: int = 20 * 2**20
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
+    **settings: float,
 ) -> SubwordModel:
     """Fit on whole texts whose ``doc_id`` has a ``label`` of 0 or 1.
 
     Each class is sampled up to half of ``sample_rows`` and half of ``sample_bytes``; a text that alone exceeds
     that half is left out. The sample depends on the texts and not on their order. Other labels and null ids are
     ignored, and copies of a text count once, as toxic if any is labelled so. Without any labelled text, every
-    score is 0.5.
+    score is 0.5. ``settings`` go to ``SubwordModel.fit``; ``cross_validate`` helps to choose them.
     """
-    texts = documents.select("doc_id", whole_text())
-    sized = texts.select("doc_id", F.xxhash64("text").alias("lot"), F.octet_length("text").alias("n_bytes"))
-    labelled = sized.join(labels.select("doc_id", "label").where("label IN (0, 1)"), "doc_id")
-    labelled = checkpoint(labelled.groupBy("lot", "n_bytes").agg(F.max("label").cast("int").alias("label")))
-
-    def drawn(label: int) -> pa.Table:
-        fitting = labelled.where((F.col("label") == label) & (F.col("n_bytes") <= sample_bytes // 2))
-        first = fitting.orderBy("lot").limit(sample_rows // 2).toArrow()
-        return first.filter(first["n_bytes"].to_numpy().cumsum(dtype=np.int64) <= sample_bytes // 2)
-
-    chosen = documents.sparkSession.createDataFrame(pa.concat_tables([drawn(0), drawn(1)]).select(["lot", "label"]))
-    sample = texts.select("text", F.xxhash64("text").alias("lot")).join(F.broadcast(chosen), "lot")
-    table = sample.dropDuplicates(["lot"]).toArrow().sort_by("lot")
-    return SubwordModel.fit(table["text"].combine_chunks(), table["label"].to_numpy())
+    return SubwordModel.fit(*_labelled_sample(documents, labels, sample_rows, sample_bytes), **settings)
+
+
+def cross_validate(
+    documents: DataFrame,
+    labels: DataFrame,
+    candidates: Sequence[Mapping[str, float]],
+    n_folds: int = 3,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
+) -> DataFrame:
+    """``precision``, ``recall`` and ``f1`` at a score of 0.5 for each ``candidate``, a place in ``candidates``.
+
+    The sample of ``fit_toxicity`` is dealt into folds, class by class, and each text is judged by a model that
+    did not see its fold. So settings can be chosen from the training labels alone. Every fit is a task of its
+    own. The best candidate comes first, and a measure without any case is null.
+    """
+    if n_folds < 2 or not candidates:
+        raise ValueError("Cross-validation needs two folds and one candidate at least.")
+    spark, n_fits = documents.sparkSession, len(candidates) * n_folds
+    texts, marks = _labelled_sample(documents, labels, sample_rows, sample_bytes)
+    folds = marks.argsort(kind="stable").argsort() % n_folds
+
+    def judged(candidate: int, fold: int) -> dict[str, int]:
+        seen = folds != fold
+        model = SubwordModel.fit(texts.filter(seen), marks[seen], **candidates[candidate])
+        flagged, toxic = model.probabilities(texts.filter(~seen)) >= 0.5, marks[~seen] == 1
+        return {"candidate": candidate, "flagged": flagged.sum(), "toxic": toxic.sum(), "hits": flagged[toxic].sum()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([judged(*divmod(fit, n_folds)) for fit in batch["id"].to_pylist()])
+
+    fits = spark.range(n_fits, numPartitions=n_fits)
+    counts = checkpoint(fits.mapInArrow(run, "candidate bigint, flagged bigint, toxic bigint, hits bigint"))
+    measures = counts.groupBy("candidate").agg(
+        F.expr("try_divide(sum(hits), sum(flagged)) AS precision"),
+        F.expr("try_divide(sum(hits), sum(toxic)) AS recall"),
+        F.expr("try_divide(2 * sum(hits), sum(flagged + toxic)) AS f1"),
+    )
+    return measures.orderBy(F.desc("f1"), "candidate")
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
@@ -59,6 +95,25 @@ def drop_toxic(documents: DataFrame, model: SubwordModel, threshold: float = 0.5
     return _scored(packed(documents, text=whole_text()), model).where(F.col("score") < threshold).select("row.*")
 
 
+def _labelled_sample(
+    documents: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int
+) -> tuple[pa.Array, np.ndarray]:
+    texts = documents.select("doc_id", whole_text())
+    sized = texts.select("doc_id", F.xxhash64("text").alias("lot"), F.octet_length("text").alias("n_bytes"))
+    labelled = sized.join(labels.select("doc_id", "label").where("label IN (0, 1)"), "doc_id")
+    labelled = checkpoint(labelled.groupBy("lot", "n_bytes").agg(F.max("label").cast("int").alias("label")))
+
+    def drawn(label: int) -> pa.Table:
+        fitting = labelled.where((F.col("label") == label) & (F.col("n_bytes") <= sample_bytes // 2))
+        first = fitting.orderBy("lot").limit(sample_rows // 2).toArrow()
+        return first.filter(first["n_bytes"].to_numpy().cumsum(dtype=np.int64) <= sample_bytes // 2)
+
+    chosen = documents.sparkSession.createDataFrame(pa.concat_tables([drawn(0), drawn(1)]).select(["lot", "label"]))
+    sample = texts.select("text", F.xxhash64("text").alias("lot")).join(F.broadcast(chosen), "lot")
+    table = sample.dropDuplicates(["lot"]).toArrow().sort_by("lot")
+    return table["text"].combine_chunks(), table["label"].to_numpy()
+
+
 def _scored(rows: DataFrame, model: SubwordModel) -> DataFrame:
     # Rounding hides the last bits, which depend on the other texts of a batch.
     return map_texts(rows, lambda texts: {"score": model.probabilities(texts).round(9)}, "score double")

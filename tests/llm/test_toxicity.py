@@ -6,7 +6,7 @@ import pytest
 
 from loadbay.llm.batches import scramble
 from loadbay.llm.subword_model import BUCKETS, GRAM_LENGTHS, Bags, SubwordModel
-from loadbay.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from loadbay.llm.toxicity import cross_validate, drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import values
 from tests.llm.corpora import documents_of, prose, table, with_insults
 
@@ -71,6 +71,22 @@ def test_without_labels_nothing_is_rejected(spark):
     assert drop_toxic(documents, blank).count() == 1
 
 
+def test_cross_validation_prefers_settings_that_learn(spark):
+    documents = documents_of(spark, enumerate(_texts(0, 300)))
+    labels = table(spark, LABELS, [(key, int(key % 5 == 0)) for key in range(300)])
+    trained, untrained = cross_validate(documents, labels, [{"steps": 0}, {}]).collect()
+    assert trained.candidate == 1 and trained.f1 >= 0.9
+    assert (untrained.precision, untrained.recall) == (0.2, 1.0)
+
+
+def test_cross_validation_gives_no_credit_for_remembering(spark):
+    rng = random.Random(5)
+    documents = documents_of(spark, [(key, prose(rng, 100)) for key in range(300)])
+    arbitrary = table(spark, LABELS, [(key, int(key % 5 == 0)) for key in range(300)])
+    assert cross_validate(documents, arbitrary, [{"sparsity": 0}]).first().f1 < 0.45
+    assert cross_validate(documents, table(spark, LABELS, []), [{}]).first().f1 is None
+
+
 def _buckets(text: str) -> list[int]:
     def bucket(gram: str) -> int:
         value = np.zeros(1, np.uint64)
