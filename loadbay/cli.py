@@ -146,13 +146,23 @@ def _update(spark: SparkSession, given: argparse.Namespace) -> None:
 def _watch_dispatch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn each newly arrived export into pick lists and a manifest with notes."""
     folder.dispatch_arrivals(
-        spark, given.input_dir, given.output_dir, given.run_id, given.interval, _writer(given)
+        spark, given.input_dir, given.output_dir, given.run_id, given.interval, _writer(given), given.by_name
     ).awaitTermination()
+    _watch_status(spark, given)
 
 
 def _watch_ingest(spark: SparkSession, given: argparse.Namespace) -> None:
     """Load each newly arrived export."""
-    folder.ingest_arrivals(spark, given.input_dir, given.output_dir, given.interval).awaitTermination()
+    folder.ingest_arrivals(spark, given.input_dir, given.output_dir, given.interval, given.by_name).awaitTermination()
+    _watch_status(spark, given)
+
+
+def _watch_status(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Name the files of a watched folder that cannot be opened yet, or were replaced after they were taken."""
+    store = Store(spark, given.output_dir)
+    for state, files in (("unread", store.current(folder.UNREAD)), ("replaced", folder.replaced_files(store))):
+        for (name,) in files.select("source_file").orderBy("source_file").toLocalIterator():
+            print(f"{state}: {name}")
 
 
 def _track(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -191,8 +201,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "validate": (_validate, "data_dir output_dir"),
     "migrate": (_migrate, "data_dir output_dir"),
     "update": (_update, "table input_dir output_dir"),
-    "watch-dispatch": (_watch_dispatch, "input_dir output_dir --run-id --format --interval"),
-    "watch-ingest": (_watch_ingest, "input_dir output_dir --interval"),
+    "watch-dispatch": (_watch_dispatch, "input_dir output_dir --run-id --format --interval --by-name"),
+    "watch-ingest": (_watch_ingest, "input_dir output_dir --interval --by-name"),
+    "watch-status": (_watch_status, "output_dir"),
     "track": (_track, "job input_dir output_dir --interval"),
     "track-overdue": (_track_overdue, "input_dir ledger_dir output_dir --interval"),
     "query": (_query, "query data_dir --save-to"),

@@ -38,12 +38,13 @@ def ingest_folder(spark: SparkSession, input_dir: str, store_dir: str, by_name:
     return store
 
 
-def load_exports(exports: Exports, load: Load) -> None:
-    """Write one load. The log is counted from what the other two tables really hold."""
+def load_exports(exports: Exports, load: Load) -> DataFrame:
+    """Write one load, and return its quarantine. The log is counted from what the other two tables really hold."""
     with cached(parse_records(exports)) as parsed:
         lines = load.append(LINES, accepted_lines(parsed))
         rejected = load.append(QUARANTINE, rejections(parsed))
         load.append(LOG, _log(listed_files(parsed), lines, rejected))
+    return rejected
 
 
 def _log(files: DataFrame, lines: DataFrame, rejected: DataFrame) -> DataFrame:

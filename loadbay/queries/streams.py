@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.jobs import ingest
 from loadbay.queries.common import DEFAULT_RUN_ID
-from loadbay.queries.sql import BILLED_KG, EXPORT_DAY, ORDERS, PICKED_LINES, WITH_EXPORTS, manifest_with_notes_sql
+from loadbay.queries.sql import (
+    BILLED_KG,
+    EXPORT_DAY,
+    ORDERS,
+    PICK_CELLS,
+    PICKED_LINES,
+    WITH_EXPORTS,
+    WITH_NAMED_EXPORTS,
+    manifest_with_notes_sql,
+    pick_list_sql,
+)
 from loadbay.sources import tables
 from loadbay.streaming import boards, folder, overdue, sessions, shipments
 from loadbay.streaming.replay import replay_archive, replay_tables
@@ -21,6 +31,17 @@ def stream_dispatch_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DISPATCH_NEW_FILES_SQL = f"{WITH_EXPORTS} FROM {manifest_with_notes_sql('current_lines')}"
 
 
+def stream_dispatch_by_header_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch each export as it arrives, with each column found by its header; returns the pick lists."""
+    job = partial(folder.dispatch_arrivals, run_id=DEFAULT_RUN_ID, by_name=True)
+    return replay_archive(job, tables.drop_files(spark, data_dir)).appended(folder.PICK_ROWS).drop("load")
+
+
+STREAM_DISPATCH_BY_HEADER_NAME_SQL = f"""{WITH_NAMED_EXPORTS}
+SELECT source_file, row_no, * EXCLUDE (source_file, row_no)
+FROM {pick_list_sql("accepted", (*PICK_CELLS, "courier_service"))}"""
+
+
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file as it arrives; returns the load log."""
     return ingest.load_log(replay_archive(folder.ingest_arrivals, tables.drop_files(spark, data_dir)))

@@ -39,7 +39,7 @@ class DropFolder:
     def find(self, pattern: str = "*") -> DataFrame:
         """``source_file`` and ``n_bytes`` of the files whose name matches. No file is opened."""
         matches = rf"\A{fnmatch.translate(pattern)[:-2]}\z"
-        return self.access.listing().files.where(file_name("source_file").rlike(matches))
+        return self.access.listing().files.where(file_name("source_file").rlike(matches)).drop("changed_at")
 
     def read(self, files: DataFrame | None = None) -> Exports:
         """Everything that is in the folder now, or only some ``files`` of those that ``find`` gives."""

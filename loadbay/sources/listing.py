@@ -4,12 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+FILE_VERSIONS = "source_file string, n_bytes bigint, changed_at bigint"
 FOLDER_TIMES = "folder string, changed_at bigint"
 
 
 @dataclass(frozen=True)
 class Listing:
-    """``source_file`` and ``n_bytes`` of the ``files`` in the ``folders`` that were listed.
+    """``source_file``, ``n_bytes`` and ``changed_at``, in epoch milliseconds, of the ``files`` in some ``folders``.
 
     A ``folder`` is empty for the top one and else ends in a slash. Its ``changed_at`` is a time that will differ
     once it has another entry, or null if the file system does not promise that.

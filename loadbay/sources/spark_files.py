@@ -35,7 +35,8 @@ class SparkFiles:
         # Spark passes over hidden folders, unless it is given the files in them.
         hidden = [name for name in names if re.search("(^|/)[._]", name) and not re.search(_UNOPENABLE, name)]
         scan = self._scan(["", *hidden], "binaryFile", recursiveFileLookup="true")
-        sizes = self._named(scan, "_metadata.file_size AS n_bytes").distinct()
+        changed_at = "unix_millis(_metadata.file_modification_time) AS changed_at"
+        sizes = self._named(scan, "_metadata.file_size AS n_bytes", changed_at).distinct()
         named = self._spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())}))
         # A scan leaves out the files of no bytes.
         n_bytes = F.when(~F.col("source_file").rlike(_UNOPENABLE), F.coalesce("n_bytes", F.lit(0)))

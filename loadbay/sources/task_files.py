@@ -53,7 +53,7 @@ class TaskFiles:
             entries, n_ahead = self._step(self._spread(entries.where("kind = 'ahead'")), FOLDERS_PER_WALK)
             found = found.union(entries)
         return Listing(
-            found.where("kind = 'file'").selectExpr("path AS source_file", "n_bytes"),
+            found.where("kind = 'file'").selectExpr("path AS source_file", "n_bytes", "changed_at"),
             found.where("kind = 'listed'").selectExpr("path AS folder", "changed_at"),
         )
 
@@ -112,7 +112,7 @@ class _Tree:
                     ahead.append((f"{path}/", entry.mtime_ns))
                 else:
                     name = unquote(path.removeprefix(_ESCAPED)) if path.startswith(_ESCAPED) else path
-                    yield "file", name, entry.size or 0, None
+                    yield "file", name, entry.size or 0, (entry.mtime_ns or 0) // 10**6
         yield from (("ahead", folder, None, None) for folder, _ in ahead)
 
     def with_content(self, mark: bytes, block: dict) -> Iterator[tuple]:

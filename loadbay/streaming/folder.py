@@ -1,8 +1,12 @@
-"""Watching the drop folder. Files arrive whole and never mix, so each micro-batch stands on its own."""
+"""Watching the drop folder. Files arrive whole and never mix, so each micro-batch stands on its own.
+
+A file is taken once. One that cannot be opened waits in the table ``unread`` and is taken as soon as it can be.
+One that is replaced after it was taken is only reported, by ``replaced_files``, since its orders may have left.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +19,9 @@ from loadbay.plans.pick_lists import pick_lists
 from loadbay.sinks.documents import CSV_WRITER, DocumentWriter
 from loadbay.sinks.store import Keys, Load, Store, Table
 from loadbay.sources.drop_folder import DropFolder
-from loadbay.sources.listing import FOLDER_TIMES, Listing
-from loadbay.sources.parsing import accepted_lines, parse_records, rejections
-from loadbay.sources.records import Exports
+from loadbay.sources.listing import FILE_VERSIONS, FOLDER_TIMES, Listing
+from loadbay.sources.parsing import accepted_lines, parse_records, rejections, shippable
+from loadbay.sources.records import UNREADABLE, Exports
 from loadbay.streaming.runner import start_loads
 from loadbay.workspace import checkpoint, meanwhile, observed, stage
 
@@ -30,17 +34,25 @@ MANIFEST_ROWS = Table(
 DOCUMENTS = Table("index", INDEX_SCHEMA)
 SKIPPED = Table("skipped", QUARANTINE.schema)
 # With a key, loads are merged in tiers, so a trigger opens few folders however long the stream has run.
-FILES = Table("files", "source_file string, n_bytes bigint", key=("source_file",))
+FILES = Table("files", f"{FILE_VERSIONS}, was_replaced boolean", key=("source_file",))
+UNREAD = Table("unread", FILE_VERSIONS, key=("source_file",))
 FOLDERS = Table("folders", FOLDER_TIMES, key=("folder",))
 
 BATCH_BYTES_SETTING = "spark.loadbay.batchBytes"
 
 
 def ingest_arrivals(
-    spark: SparkSession, input_dir: str, store_dir: str, interval: str | None = None
+    spark: SparkSession, input_dir: str, store_dir: str, interval: str | None = None, by_name: bool = False
 ) -> StreamingQuery:
-    """Load each arriving file once into the line table, the quarantine and the load log."""
-    return _watch(spark, input_dir, store_dir, load_exports, interval)
+    """Load each arriving file once into the line table, the quarantine and the load log.
+
+    With ``by_name``, exports whose columns were moved or added to are loaded too.
+    """
+
+    def ingest(exports: Exports, load: Load) -> DataFrame:
+        return load_exports(exports.by_header_name() if by_name else exports, load)
+
+    return _watch(spark, input_dir, store_dir, ingest, interval)
 
 
 def dispatch_arrivals(
@@ -50,33 +62,50 @@ def dispatch_arrivals(
     run_id: str,
     interval: str | None = None,
     writer: DocumentWriter = CSV_WRITER,
+    by_name: bool = False,
 ) -> StreamingQuery:
-    """Turn each arriving export once into its pick lists and its manifest with packing notes."""
+    """Turn each arriving export once into its pick lists and its manifest with packing notes.
+
+    With ``by_name``, every file with the warehouse's columns gets pick lists, and a manifest if it also has the
+    courier's.
+    """
 
-    def dispatch(exports: Exports, load: Load) -> None:
-        parsed = stage(parse_records(exports, [COMMON37]), "records")
-        load.append(SKIPPED, rejections(parsed))
+    def dispatch(exports: Exports, load: Load) -> DataFrame:
+        parsed = stage(parse_records(exports, [COMMON37], by_name), "records")
+        skipped = load.append(SKIPPED, rejections(parsed))
         lines = accepted_lines(parsed)
         pick_rows = load.append(PICK_ROWS, pick_lists(lines))
-        manifest_rows = load.append(MANIFEST_ROWS, manifests_with_notes(lines))
+        manifest_rows = load.append(MANIFEST_ROWS, manifests_with_notes(shippable(lines)))
         index = write_order_pick_lists(pick_rows, output_dir, run_id, writer)
         load.append(DOCUMENTS, index.union(write_manifests(manifest_rows, output_dir, run_id, writer)))
+        return skipped
 
     return _watch(spark, input_dir, output_dir, dispatch, interval)
 
 
+def replaced_files(store: Store) -> DataFrame:
+    """The files that came again, with another size or time, after they were taken. Their new content was not read."""
+    return store.current(FILES).where("was_replaced").select("source_file", "n_bytes")
+
+
 def _watch(
-    spark: SparkSession, input_dir: str, store_dir: str, handle: Callable[[Exports, Load], None], interval: str | None
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    handle: Callable[[Exports, Load], DataFrame],
+    interval: str | None,
 ) -> StreamingQuery:
-    """At each trigger, tasks list the folders that have changed, and only their files are looked up in the store."""
+    """At each trigger, tasks list the folders that have changed, and only their files are looked up in the store.
+
+    ``handle`` returns the rejections that it has stored, which tell the files that it could not open.
+    """
     folder = DropFolder(spark, input_dir)
     folder.require_apart_from(store_dir)
     batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(64 * 1024**3)))
 
     def arrivals(store: Store) -> list[Listing]:
         listing = folder.access.listing(store.current(FOLDERS) if store.loads else None)
-        taken = store.current(FILES, Keys(listing.files, "source_file"))
-        new = listing.files.join(taken, "source_file", "left_anti")
+        new = _with_retries(_changed(listing.files, store), folder, store)
         new, seen = observed(checkpoint, new, n_files=F.count("*"), n_bytes=total("n_bytes"))
         n_batches = min(seen["n_files"], 1 + seen["n_bytes"] // batch_bytes)
         # A backlog is worked off in several loads. Its folders count as seen only with the last of them.
@@ -85,8 +114,31 @@ def _watch(
         return [Listing(new.where(lot == n), unseen if n else listing.folders) for n in reversed(range(n_batches))]
 
     def write_load(batch: Listing, load: Load) -> None:
+        due = batch.files.where("NOT was_replaced")
         with meanwhile(spark, lambda: (load.upsert(FILES, batch.files), load.upsert(FOLDERS, batch.folders))):
-            handle(folder.read(batch.files), load)
+            failed = handle(folder.read(due), load).where(F.col("reason") == UNREADABLE)
+            retried = load.before.current(UNREAD).join(due, "source_file", "left_semi")
+            load.replace(UNREAD, retried, due.join(failed, "source_file", "left_semi"))
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_loads(ticks, store_dir, write_load, interval, poll=arrivals)
+
+
+def _changed(files: DataFrame, store: Store) -> DataFrame:
+    """The listed ``files`` that the store does not know in this version, and whether it knew another."""
+    version = F.struct("n_bytes", "changed_at")
+    known = store.current(FILES, Keys(files, "source_file")).select("source_file", version.alias("known"))
+    changed = files.join(known, "source_file", "left").where(~version.eqNullSafe(F.col("known")))
+    return changed.selectExpr(*files.columns, "known IS NOT NULL AS was_replaced")
+
+
+def _with_retries(changed: DataFrame, folder: DropFolder, store: Store) -> DataFrame:
+    """Count the unread files that open by now as new. The others cause no load, however long they wait."""
+    unread = store.current(UNREAD)
+    if unread.isEmpty():
+        return changed
+    sent_again = changed.join(unread, "source_file", "left_semi").select(*UNREAD.columns)
+    waiting = checkpoint(unread.join(changed, "source_file", "left_anti").union(sent_again))
+    opened = folder.read(waiting).files.where(F.col("layout") != UNREADABLE)
+    retries = waiting.join(opened, "source_file", "left_semi").withColumn("was_replaced", F.lit(False))
+    return changed.join(unread, "source_file", "left_anti").unionByName(retries)

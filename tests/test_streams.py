@@ -55,6 +55,12 @@ def with_stops(monkeypatch):
     return run
 
 
+def _note_files(exports, taken: list):
+    """Stands in for a load that rejects nothing."""
+    taken.append(values(exports.files, "source_file"))
+    return exports.files.selectExpr("source_file", "'' AS reason").limit(0)
+
+
 def _stream_of(rows, inbox: Path):
     rows.write.mode("append").parquet(str(inbox))
     return rows.sparkSession.readStream.schema(rows.schema).parquet(str(inbox))
@@ -123,7 +129,7 @@ def test_a_batch_reads_as_many_stored_sessions_after_a_long_history_as_after_a_s
 def test_the_names_that_a_folder_stream_has_seen_are_merged_and_not_forgotten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
     taken = []
-    monkeypatch.setattr(folder, "load_exports", lambda exports, _: taken.append(values(exports.files, "source_file")))
+    monkeypatch.setattr(folder, "load_exports", lambda exports, _: _note_files(exports, taken))
     for arrived in (["a.csv"], ["b.csv"], []):
         input_dir = deliver(tmp_path / "in", dict.fromkeys(arrived, EXPORT))
         folder.ingest_arrivals(spark, input_dir, f"{tmp_path}/out").awaitTermination()
@@ -198,7 +204,7 @@ def test_a_store_whose_stream_lost_its_progress_is_not_fed_again(spark, tmp_path
 
 def test_a_trigger_lists_only_the_folders_that_have_changed_however_long_the_history(spark, tmp_path, monkeypatch):
     taken = []
-    monkeypatch.setattr(folder, "load_exports", lambda exports, _: taken.append(values(exports.files, "source_file")))
+    monkeypatch.setattr(folder, "load_exports", lambda exports, _: _note_files(exports, taken))
     input_dir = deliver(tmp_path / "in", {f"old/{day}/{n}.csv": "" for day in range(30) for n in range(5)})
     for path in [tmp_path / "in", *(tmp_path / "in").rglob("*")]:
         os.utime(path, (START.timestamp(), START.timestamp()))
@@ -219,7 +225,7 @@ def test_a_trigger_lists_only_the_folders_that_have_changed_however_long_the_his
 
 def test_a_backlog_is_worked_off_in_loads_of_bounded_size_across_a_stop(spark, tmp_path, monkeypatch):
     def take(exports, load):
-        taken.append(stop() if load.number == 1 else values(exports.files, "source_file"))
+        return stop() if load.number == 1 else _note_files(exports, taken)
 
     taken, session = [], spark.newSession()
     monkeypatch.setattr(folder, "load_exports", take)
