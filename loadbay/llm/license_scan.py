@@ -13,18 +13,19 @@ The texts are read once and never shuffled, and no group is larger than one docu
 import math
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import document_key, whole_text
+from loadbay.llm.documents import document_key, packed, whole_text
 from loadbay.llm.license_templates import TEMPLATES, Template
 from loadbay.operators.sizing import lookup_table
 
 # A run of ASCII letters and digits and of any characters beyond ASCII. The others are listed one by one, since Java
 # looks single characters up in a table but tests ranges in turn, which takes four times as long.
-WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 # Adapted wordings that begin within so many words of each other are readings of the same passage.
 _SAME_PASSAGE_WORDS = 8
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, template: int, label: string, score: double>>"
@@ -43,6 +44,56 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     at any length. One that is null, empty or without a licence has no spans and a score of 0. Repeated rows get
     the same result, null ids are passed on, an empty table stays empty, and other columns are ignored.
     """
+    found = _find_spans(documents, templates, gram_words)
+    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
+    rows = documents.select(document_key().alias("document"), n_words.alias("n_words")).join(found, "document", "left")
+    return rows.withColumn("spans", F.coalesce("spans", F.array())).selectExpr(
+        "document.doc_id",
+        "n_words",
+        "spans",
+        "sort_array(array_distinct(spans.label)) AS labels",
+        "coalesce(array_max(spans.score), 0D) AS score",
+    )
+
+
+def license_passages(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
+    """A row for each span of ``scan_licenses``, with its ``doc_id`` and the ``passage`` as the document spells it.
+
+    Repeated rows give their passages once, and a text without a span gives none. A text is joined and cut into
+    words once, however many spans it has.
+    """
+    found = lookup_table(_find_spans(documents, templates, gram_words))
+    texts = documents.select(document_key().alias("document"), whole_text()).join(found, "document")
+    # Each piece is a word and the separators after it.
+    pieces = F.regexp_extract_all("text", F.lit(f"{WORD}[{_SEPARATORS}]*"), 0)
+
+    def quoted(span: Column) -> Column:
+        last = (span["first_word"] + span["n_words"]).cast("int")
+        leading = F.array_join(F.slice("pieces", span["first_word"] + 1, span["n_words"] - 1), "")
+        return span.withField("passage", F.concat(leading, F.regexp_extract(F.element_at("pieces", last), WORD, 0)))
+
+    cut = texts.select("document", "spans", F.explode(F.array(pieces)).alias("pieces"))
+    passages = cut.select("document", F.explode(F.transform("spans", quoted)).alias("span"))
+    return passages.distinct().select("document.doc_id", "span.*")
+
+
+def drop_licensed(
+    documents: DataFrame, labels: Collection[str], templates: Sequence[Template] = TEMPLATES, gram_words: int = 3
+) -> DataFrame:
+    """The rows of ``documents``, unchanged, to which ``scan_licenses`` gives none of the ``labels``.
+
+    Null and empty texts stay, and so do all repeats of a row that stays. A label that no template has is refused,
+    since a misspelt one would let through what it was meant to keep out.
+    """
+    if unknown := set(labels) - {template.label for template in templates}:
+        raise ValueError(f"No template has the labels {sorted(unknown)}.")
+    found = _find_spans(documents, templates, gram_words)
+    barred = lookup_table(found.where(F.exists("spans", lambda span: span["label"].isin(*labels))).select("document"))
+    return packed(documents, document=document_key()).join(barred, "document", "left_anti").select("row.*")
+
+
+def _find_spans(documents: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
+    """The sorted ``spans`` of each ``document`` that has any."""
     lengths = [len(re.findall(WORD, template.text)) for template in templates]
     if gram_words < 1 or not lengths or 0 in lengths:
         raise ValueError("gram_words must be positive, and there must be templates, each with a word.")
@@ -54,17 +105,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     votes = _grams(documents.select(document_key().alias("document"), _words()), widths).join(index, "hash")
     spans = _best_readings(_verified(_bands(_diagonals(votes), catalog), catalog))
     span = F.struct("first_word", "n_words", "template", "label", "score")
-    found = spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).cast(_SPANS).alias("spans"))
-
-    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
-    rows = documents.select(document_key().alias("document"), n_words.alias("n_words")).join(found, "document", "left")
-    return rows.withColumn("spans", F.coalesce("spans", F.array())).selectExpr(
-        "document.doc_id",
-        "n_words",
-        "spans",
-        "sort_array(array_distinct(spans.label)) AS labels",
-        "coalesce(array_max(spans.score), 0D) AS score",
-    )
+    return spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).cast(_SPANS).alias("spans"))
 
 
 def _words() -> Column:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadbay.llm import queries
-from loadbay.llm.license_scan import scan_licenses
+from loadbay.llm.license_scan import drop_licensed, license_passages, scan_licenses
 from loadbay.llm.license_templates import COMMON_NAMES, NOTICES, Template
 from tests.llm.corpora import by_id, documents_of, prose, with_clashes
 
@@ -111,3 +111,26 @@ def test_the_query_counts_the_common_names_in_the_stored_documents(spark, data_r
         starts, labels = [place for place, _ in places] or [None], sorted({label for _, label in places})
         assert row[1:6] == (len(_words(document["text"])), len(places), starts[0], starts[-1], ",".join(labels))
         assert set(labels) <= set(row.labels.split(","))
+
+
+def test_passages_are_quoted_as_their_documents_spell_them(either):
+    notice = NOTICES[-1].text.replace("free and", "FREE,\r\n and truly").rstrip(".")
+    text = f"\0 😀 (Cc--bY!) {prose(random.Random(2), 20_000)}\n// {notice}.\n"
+    rows = [(1, text), (1, text), (1, "mit_LICENSE"), (None, "x Apache\tLicense."), (2, None), (3, ""), (4, "mit")]
+    found = license_passages(with_clashes(documents_of(either, rows), ["spans", "pieces", "passage"]))
+    assert [(row.doc_id, row.label, row.passage) for row in found.orderBy("label").collect()] == [
+        (None, "apache", "Apache\tLicense"), (1, "cc-by", "Cc--bY"), (1, "mit", "mit_LICENSE"), (1, "unlicense", notice)
+    ]
+    assert license_passages(documents_of(either, [])).isEmpty()
+
+
+def test_only_rows_with_a_barred_label_are_dropped(either):
+    kept = [(1, "MIT License"), (1, "MIT License"), (2, NOTICES[1].text), (3, None), (4, ""), (None, "CC BY")]
+    barred = [(1, "MIT License, or CC BY-NC"), (5, NOTICES[0].text), (None, "a " * 20_000 + "cc by nc")]
+    documents = documents_of(either, kept + barred)
+    left = drop_licensed(documents, {"gpl", "cc-by-nc"})
+    assert left.columns == documents.columns
+    assert sorted((row[:2] for row in left.collect()), key=repr) == sorted(kept, key=repr)
+    assert drop_licensed(documents.limit(0), []).isEmpty()
+    with pytest.raises(ValueError, match="GPL"):
+        drop_licensed(documents, ["GPL"])
