@@ -10,11 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.batches import as_lists
 from loadbay.llm.eigen import refined_eigh
+from loadbay.sinks.tables import read_table, save_table
+
+_TABLE = "whitening"
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -39,6 +42,23 @@ class Moments:
         n, sums = _sums(vectors, fill)
         return cls(n, sums, _scatter(vectors, sums / n, fill) / n if len(sums) else np.zeros((0, 0)))
 
+    def merged(self, other: "Moments", fill: float = 0) -> "Moments":
+        """The moments of both sets together, so that a growing table is refitted without reading its past again.
+
+        This is the pairwise update of Chan, Golub and LeVeque (1979), which only ever multiplies centred values.
+        """
+        if not self.n or not other.n:
+            return self if self.n else other
+        width, n = max(len(self.sums), len(other.sums)), self.n + other.n
+        one, two = self._widened(width, fill), other._widened(width, fill)
+        gap = one.sums / one.n - two.sums / two.n
+        scatter = one.n * one.covariance + two.n * two.covariance + np.outer(gap, gap) * (one.n * two.n / n)
+        return Moments(n, one.sums + two.sums, scatter / n)
+
+    def _widened(self, width: int, fill: float) -> "Moments":
+        more = width - len(self.sums)
+        return Moments(self.n, np.append(self.sums, np.full(more, self.n * fill)), np.pad(self.covariance, (0, more)))
+
     @property
     def identity_error(self) -> float:
         """The largest entry by which the covariance differs from that of perfectly whitened vectors."""
@@ -54,6 +74,15 @@ class Whitening:
     components: np.ndarray
     fill: float
 
+    @classmethod
+    def of(cls, moments: Moments, n_components: int | None = None, fill: float = 0) -> "Whitening":
+        """The whitening of vectors with these ``moments``, as ``fit_whitening`` describes it."""
+        variances, components = refined_eigh(moments.covariance)
+        precision = len(variances) * np.finfo(np.float64).eps
+        centring_error = precision * np.abs(moments.sums).max(initial=0) / max(moments.n, 1)
+        variances[variances <= precision * variances.max(initial=0) + centring_error**2] = 0
+        return cls(moments, variances[:n_components], components[:, :n_components], fill)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of all variance; 0 if there is none."""
@@ -75,6 +104,28 @@ class Whitening:
 
         return rows.where(is_finite(column)).withColumn("whitened", whitened(column))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the fit in place of any earlier one, so that later vectors can be put into the very same space."""
+        parts = {
+            "n": [self.moments.n],
+            "fill": [self.fill],
+            "sums": [self.moments.sums],
+            "covariance": [self.moments.covariance.ravel()],
+            "variances": [self.variances],
+            "components": [self.components.ravel()],
+        }
+        save_table(spark.createDataFrame(pa.table(parts)), folder, _TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The fit that was last saved to ``folder``, bit for bit."""
+        stored = read_table(spark, folder, _TABLE).toArrow()
+        sums, covariance, variances, components = (
+            stored[name][0].values.to_numpy() for name in ("sums", "covariance", "variances", "components")
+        )
+        moments = Moments(stored["n"][0].as_py(), sums, covariance.reshape(len(sums), len(sums)))
+        return cls(moments, variances, components.reshape(len(sums), len(variances)), stored["fill"][0].as_py())
+
 
 def fit_whitening(
     rows: DataFrame, column: str = "embedding", n_components: int | None = None, fill: float = 0
@@ -86,12 +137,7 @@ def fit_whitening(
     any orthogonal basis of their directions. A direction in which nothing varies, beyond rounding, has variance 0
     and whitens to 0. An empty table has no components.
     """
-    moments = Moments.of(rows, column, fill)
-    variances, components = refined_eigh(moments.covariance)
-    precision = len(variances) * np.finfo(np.float64).eps
-    centring_error = precision * np.abs(moments.sums).max(initial=0) / max(moments.n, 1)
-    variances[variances <= precision * variances.max(initial=0) + centring_error**2] = 0
-    return Whitening(moments, variances[:n_components], components[:, :n_components], fill)
+    return Whitening.of(Moments.of(rows, column, fill), n_components, fill)
 
 
 def _sums(vectors: DataFrame, fill: float) -> tuple[int, np.ndarray]:

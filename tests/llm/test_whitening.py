@@ -7,7 +7,7 @@ import pytest
 
 from loadbay.llm import queries
 from loadbay.llm.eigen import refined_eigh
-from loadbay.llm.whitening import Moments, fit_whitening
+from loadbay.llm.whitening import Moments, Whitening, fit_whitening
 from tests.llm.corpora import table, with_clashes
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -94,3 +94,26 @@ def test_the_query_equals_exact_integers_and_lapack(spark, data_root):
     assert np.abs(found["whitened"] * np.sign(found["whitened"][0] * expected[0]) - expected).max() < 1e-10
     assert found["explained"][0] == pytest.approx(values[:-9:-1] / values.sum(), rel=1e-12)
     assert 0 < found["identity_error"].max() < 1e-12
+
+
+def test_a_saved_fit_whitens_alike_and_is_replaced_by_the_next(spark, tmp_path):
+    rows = table(spark, SCHEMA, enumerate(np.random.default_rng(2).normal(size=(30, 5)).tolist() + [[1.0]]))
+    for fitted in (fit_whitening(rows.limit(0)), fit_whitening(rows, n_components=3, fill=0.5)):
+        fitted.save(spark, f"{tmp_path}/fit [1]")
+        loaded = Whitening.load(spark.newSession(), f"{tmp_path}/fit [1]")
+        assert loaded.apply(rows).collect() == fitted.apply(rows).collect()
+        assert np.array_equal(loaded.moments.covariance, fitted.moments.covariance)
+
+
+def test_merged_moments_give_the_fit_of_all_vectors_also_far_from_the_origin(spark):
+    rng = np.random.default_rng(3)
+    batches = [[], (rng.normal(size=(40, 3)) + 1e7).tolist(), [], (rng.normal(5, 3, size=(7, 4)) + 1e7).tolist()]
+    merged, *later = (Moments.of(table(spark, SCHEMA, enumerate(batch)), "embedding", 1e7) for batch in batches)
+    for moments in later:
+        merged = merged.merged(moments, 1e7)
+
+    vectors = np.array([[*vector, 1e7][:4] for batch in batches for vector in batch])
+    covariance = np.cov(vectors.T, bias=True)
+    assert merged.n == 47 and merged.sums == pytest.approx(vectors.sum(axis=0), rel=1e-14)
+    assert merged.covariance == pytest.approx(covariance, rel=1e-7)
+    assert Whitening.of(merged, 2).variances == pytest.approx(np.linalg.eigvalsh(covariance)[:-3:-1], rel=1e-7)
