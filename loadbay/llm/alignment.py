@@ -92,6 +92,30 @@ class Alignment:
         )
         return written.withColumn("groups", F.rtrim("groups", F.lit(";")))
 
+    def translations(self) -> DataFrame:
+        """Each ``b_id`` as a mixture of the A ids that it is linked to: an ``a_id`` and its ``weight`` of the links.
+
+        A B id's weights add up to 1. An id that never occurs has no row.
+        """
+        totals = self.pair_counts.groupBy("b_id").agg(F.sum("count").alias("total"))
+        # There is at most one row for each entry of B's vocabulary.
+        return self.pair_counts.join(F.broadcast(totals), "b_id").selectExpr("b_id", "a_id", "count / total AS weight")
+
+    def carry_embeddings(self, embeddings: DataFrame) -> DataFrame:
+        """A starting ``embedding`` for each ``b_id``, from one row with an ``embedding`` for each ``a_id``.
+
+        It is the mean of the linked A ids' vectors by their ``translations``. In each dimension, A ids without a
+        value there are left out. A B id none of whose A ids has a vector gets no row.
+        """
+        means = (
+            embeddings.select("a_id", "embedding")
+            .join(self.translations(), "a_id")
+            .select("b_id", "weight", F.posexplode("embedding").alias("place", "entry"))
+            .groupBy("b_id", "place")
+            .agg(F.expr("sum(weight * entry) / sum(if(entry IS NULL, NULL, weight)) AS entry"))
+        )
+        return means.groupBy("b_id").agg(F.expr("sort_array(collect_list(struct(place, entry))).entry AS embedding"))
+
     def measures(self, frequent_pairs: int = 1_000_000) -> DataFrame:
         """Each text's ``MEASURES``: its tokens, groups and links, its best links, and the sum of its links' counts.
 

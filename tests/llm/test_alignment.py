@@ -18,7 +18,7 @@ from loadbay.llm import queries
 from loadbay.llm.alignment import MEASURES, align_tokenizers
 from loadbay.llm.byte_tokenizers import ByteLevelTokenizer, PieceTokenizer
 from loadbay.llm.token_links import Aligner
-from tests.llm.corpora import documents_of, prose
+from tests.llm.corpora import documents_of, prose, table
 
 ODD_TEXTS = [None, "", " ", "a ", "  a   b \n c", "<|endoftext|> <s> <unk> <0x41>", "😀 汉字 é\0", "a\xa0 \xa0 b", "a▁b c"]
 
@@ -114,3 +114,23 @@ def test_the_query_digests_the_groups_of_the_stored_documents(spark, pair, data_
         for doc_id, (*measures, groups) in zip(stored["doc_id"], _brute_force(pair, stored["text"])[0])
     }
     assert {row[0]: row[1:] for row in queries.tokenizer_alignment(spark, f"{data_root}/sf0.001").collect()} == expected
+
+
+def test_embeddings_are_carried_over_as_means_weighted_by_links(strained, pair):
+    texts = [*ODD_TEXTS, *[prose(random.Random(1), 300)] * 3, prose(random.Random(2), 300)]
+    counts = _brute_force(pair, texts)[1]
+    vectors = {a_id: [float(a_id), 1.0, None] if a_id % 5 else None for a_id, _ in counts}
+    aligned = align_tokenizers(documents_of(strained, enumerate(texts)), *pair)
+
+    carried = aligned.carry_embeddings(table(strained, "a_id int, embedding array<float>", vectors.items()))
+
+    totals, weights, sums = Counter(), Counter(), Counter()
+    for (a_id, b_id), count in counts.items():
+        totals[b_id] += count
+        if vectors[a_id]:
+            weights[b_id] += count
+            sums[b_id] += count * a_id
+    assert {(row.a_id, row.b_id): row.weight for row in aligned.translations().collect()} == {
+        link: count / totals[link[1]] for link, count in counts.items()
+    }
+    assert dict(carried.collect()) == {b_id: pytest.approx([sums[b_id] / weights[b_id], 1, None]) for b_id in weights}
