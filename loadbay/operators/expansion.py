@@ -8,7 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 16 * 1024 * 1024
+# A worker holds a batch several times over while it converts and sends it.
+_BATCH_BYTES = 1024 * 1024
 
 
 def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:

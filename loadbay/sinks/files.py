@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
@@ -24,12 +25,28 @@ from loadbay.workspace import observed
 Encoder = Callable[[pa.NativeFile, Iterable[bytes]], None]
 
 _BUFFER_BYTES = 64 * 1024
+# Spark may copy a text once for each piece that it is cut into, so a long one is cut in steps of 128 pieces at most.
+_PIECE_BYTES = (16 * 1024 * 1024, 128 * 1024, 1024)
 
 
 def concatenate(stream: pa.NativeFile, pieces: Iterable[bytes]) -> None:
     stream.writelines(pieces)
 
 
+def in_pieces(files: DataFrame) -> DataFrame:
+    """Each file's ``path`` and whole ``text`` as short pieces for ``write_files``.
+
+    Spark hands Python thousands of rows at a time, so their length decides how much memory a worker needs.
+    """
+    pieces = files.selectExpr("path", "binary(text) AS text")
+    for n_bytes in _PIECE_BYTES:
+        starts = f"explode(sequence(0, greatest(length(text) - 1, 0), {n_bytes})) AS start"
+        pieces = pieces.selectExpr("*", starts).selectExpr(
+            "if(start = 0, path, NULL) AS path", f"substring(text, start + 1, {n_bytes}) AS text"
+        )
+    return pieces
+
+
 def write_files(
     pieces: DataFrame,
     folder: str,
@@ -99,11 +116,15 @@ def _numbered_files(filesystem: FileSystem, folder: str) -> Iterator[bytes]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """What each batch holds of each file, with the file's path."""
+    """What each batch holds of each file, with the file's path. Only that much is copied out of it at a time."""
     path = None
-    for batch in batches:
-        paths, texts = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        starts = [row for row, new_path in enumerate(paths) if new_path is not None or row == 0]
-        for start, stop in pairwise([*starts, len(paths)]):
-            path = path if paths[start] is None else paths[start]
-            yield path, b"".join(texts[start:stop])
+    for batch in filter(len, batches):
+        paths, texts = batch["path"], batch["text"].cast(pa.large_binary())
+        if texts.null_count:
+            raise ValueError("A piece of a file has no text.")
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset :]
+        starts = np.flatnonzero(paths.is_valid().to_numpy(zero_copy_only=False))
+        for start, stop in pairwise(np.union1d(starts, [0, len(batch)])):
+            path = paths[start].as_py() if paths[start].is_valid else path
+            yield path, data[offsets[start] : offsets[stop]].to_pybytes()

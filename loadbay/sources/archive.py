@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.filesystem import Location
 from loadbay.functions.file_names import is_export
-from loadbay.sinks.files import write_files
+from loadbay.sinks.files import in_pieces, write_files
 from loadbay.sources.records import Exports, read_exports
 from loadbay.sources.task_files import stored_path
 
@@ -22,4 +22,4 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
     of the folder is escaped, in a way that ``DropFolder`` undoes.
     """
     Location(archive.sparkSession, folder).make_folder()
-    write_files(archive.selectExpr("source_file AS path", "content AS text"), folder, locate=stored_path)
+    write_files(in_pieces(archive.selectExpr("source_file AS path", "content AS text")), folder, locate=stored_path)
