@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.aggregates import total
 from loadbay.functions.clock import utc_day
 from loadbay.layouts import COLUMN_TYPES, EXPORT_COLUMNS, schema_of
+from loadbay.operators.sizing import slice_rows, tasks_for
 from loadbay.plans.orders import stack_layouts
 from loadbay.sinks.store import Store, Table
 
@@ -18,6 +20,10 @@ ALL_LINES = Table(
 )
 DAY_COUNTS = Table("day_counts", "layout string, export_day date, count bigint")
 
+# A busy day is divided into parts, each made of runs of neighbouring lines, since those compress well.
+_PARTS_PER_TASK = 8
+_RUNS_PER_TASK = 256
+
 
 def migrate_layouts(tables: Mapping[str, DataFrame], store: Store) -> None:
     """Store the lines of all ``tables``, keyed by layout name, unchanged.
@@ -28,10 +34,9 @@ def migrate_layouts(tables: Mapping[str, DataFrame], store: Store) -> None:
     lines = stack_layouts(tables).withColumn("export_day", utc_day("exported_at"))
     lacking = {name: F.lit(None).cast(kind) for name, kind in COLUMN_TYPES.items() if name not in lines.columns}
     with store.load() as load:
-        # Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
-        stored = load.append(ALL_LINES, lines.withColumns(lacking).hint("rebalance", "export_day"))
-        read, written = (rows.groupBy("layout", "export_day").count() for rows in (lines, stored))
-        if lost := load.append(DAY_COUNTS, read).exceptAll(written).first():
+        read = load.append(DAY_COUNTS, _day_counts(lines))
+        stored = load.append(ALL_LINES, _dealt_by_day(lines.withColumns(lacking), read))
+        if lost := read.exceptAll(_day_counts(stored)).first():
             raise RuntimeError(f"The {lost.layout} lines of {lost.export_day} were not all written.")
 
 
@@ -43,3 +48,27 @@ def migrated_lines(store: Store) -> DataFrame:
         latest = store.appended(DAY_COUNTS).groupBy("export_day").agg(F.max("load").alias("load"))
         lines = lines.join(F.broadcast(latest), ["export_day", "load"], "left_semi")
     return lines.select(*ALL_LINES.columns)
+
+
+def _day_counts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("layout", "export_day").count()
+
+
+def _dealt_by_day(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """The lines in tasks of bounded size, since a task sorts all that it writes.
+
+    The days are laid end to end and cut into equal shares. A quiet day stays whole and gets one file.
+    """
+    spark = lines.sparkSession
+    n_lines = counts.select(total("count")).first()[0]
+    n_busy = min(spark.sparkContext.defaultParallelism, n_lines // slice_rows(spark))
+    n_tasks = max(tasks_for(spark, n_lines), n_busy)
+    share = n_lines // n_tasks + 1
+    # One row per calendar day.
+    days = counts.groupBy("export_day").agg(F.sum("count").alias("day_lines"))
+    days = days.withColumn("lines_before", F.sum("day_lines").over(Window.orderBy("export_day")) - F.col("day_lines"))
+    n_parts = f"ceil(day_lines * {_PARTS_PER_TASK} / {share})"
+    part = f"pmod(xxhash64(source_file, line_seq DIV {share // _RUNS_PER_TASK + 1}), {n_parts})"
+    task = F.expr(f"int((lines_before + {part} * day_lines DIV {n_parts}) DIV {share})")
+    placed = lines.join(F.broadcast(days), "export_day", "left").select(*ALL_LINES.columns, task.alias("task"))
+    return placed.repartitionById(n_tasks, "task")

@@ -1,5 +1,6 @@
 """Size checks that decide how a table is joined or split. Each rides on the job that stores the table."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,11 @@ from loadbay.workspace import checkpoint, observed
 
 SLICE_ROWS_SETTING = "spark.loadbay.sliceRows"
 BROADCAST_BYTES_SETTING = "spark.loadbay.broadcastBytes"
+TASK_ROWS_SETTING = "spark.loadbay.taskRows"
+
+# Spark streams a shuffle into this many partitions. For more, each writing task first gathers its rows in memory.
+_STREAMED_PARTITIONS = 200
+_MOST_OVERFILL = 4
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -17,6 +23,16 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, "50000"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share the sorting of ``n_rows``, so that a task's memory does not follow the table's size.
+
+    Spark itself goes by compressed bytes, which says little about the memory that repetitive rows take.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
+    wanted, fewest = (math.ceil(n_rows / rows) for rows in (task_rows, _MOST_OVERFILL * task_rows))
+    return max(min(wanted, _STREAMED_PARTITIONS), fewest, 1)
+
+
 def byte_size() -> Column:
     """An aggregate that measures a table by the length of its rows as JSON."""
     return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
