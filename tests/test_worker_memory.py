@@ -65,3 +65,7 @@ def test_files_are_restored_byte_for_byte_wherever_their_pieces_end(either, tmp_
     archive = pa.table({"source_file": list(files), "content": list(files.values())})
     restore_folder(either.createDataFrame(archive), str(tmp_path))
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == files
+
+
+def test_listing_a_restored_folder_never_holds_a_whole_export(largest_batch):
+    assert 0 < largest_batch("scan_glob") < MIB // 8
