@@ -69,3 +69,7 @@ def test_files_are_restored_byte_for_byte_wherever_their_pieces_end(either, tmp_
 
 def test_listing_a_restored_folder_never_holds_a_whole_export(largest_batch):
     assert 0 < largest_batch("scan_glob") < MIB // 8
+
+
+def test_dispatching_arrivals_holds_few_exports_at_a_time(largest_batch):
+    assert 0 < largest_batch("stream_dispatch_new_files") < 2 * MIB
