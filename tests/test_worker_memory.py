@@ -73,3 +73,7 @@ def test_listing_a_restored_folder_never_holds_a_whole_export(largest_batch):
 
 def test_dispatching_arrivals_holds_few_exports_at_a_time(largest_batch):
     assert 0 < largest_batch("stream_dispatch_new_files") < 2 * MIB
+
+
+def test_streaming_new_files_holds_few_exports_at_a_time(largest_batch):
+    assert 0 < largest_batch("stream_new_files") < 2 * MIB
