@@ -77,3 +77,7 @@ def test_dispatching_arrivals_holds_few_exports_at_a_time(largest_batch):
 
 def test_streaming_new_files_holds_few_exports_at_a_time(largest_batch):
     assert 0 < largest_batch("stream_new_files") < 2 * MIB
+
+
+def test_logging_arrivals_holds_few_exports_at_a_time(largest_batch):
+    assert 0 < largest_batch("stream_ingest_exports") < 2 * MIB
