@@ -33,6 +33,14 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(min(wanted, _STREAMED_PARTITIONS), fewest, 1)
 
 
+def dealt(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
+    """About ``n_rows`` rows, shuffled by ``keys`` into tasks of bounded size. A small table is left to Spark."""
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    if n_tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(n_tasks, *keys)
+
+
 def byte_size() -> Column:
     """An aggregate that measures a table by the length of its rows as JSON."""
     return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType, TimestampType
 
-from loadbay.operators.sizing import lookup_table
+from loadbay.operators.sizing import dealt, lookup_table
 from loadbay.operators.slices import Cuts
 from loadbay.workspace import checkpoint, observed, stage
 
@@ -60,17 +60,18 @@ class SlicedWindow:
         Group sizes are sampled right away. If ``rows`` are costly to compute, pass as ``sized_by`` the
         table they are aggregated from; it needs the group columns and the leading order columns. They
         are then stored if there are cuts, so that the summaries do not compute them again.
-        ``n_rows``, if known, saves the job that counts them.
+        ``n_rows``, if known, saves the job that counts them. Their number also decides how many tasks sort them.
         """
         sample = rows if sized_by is None else sized_by
         sampled = next((i for i, name in enumerate(order) if name not in sample.columns), len(order))
+        n_rows = sample.count() if n_rows is None else n_rows
         cuts = Cuts.measure(sample, group, order[:sampled], n_rows)
         partition = tuple(group)
         if cuts or not group:
             rows, partition = rows.withColumn(_SLICE, cuts.slice_number()), (*group, _SLICE)
         if cuts and sized_by is not None:
             rows = stage(rows, "sliced")
-        return cls(tuple(group), tuple(order), cuts, partition, rows, rows.repartition(*partition))
+        return cls(tuple(group), tuple(order), cuts, partition, rows, dealt(rows, n_rows, *partition))
 
     @classmethod
     def over_stored(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "SlicedWindow":

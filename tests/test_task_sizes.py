@@ -2,8 +2,10 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.jobs.migration import migrate_layouts, migrated_lines
+from loadbay.plans.orders import lines_with_totals
 from loadbay.sinks.store import Store
 from loadbay.workspace import stage
 
@@ -36,3 +38,10 @@ def test_migration_spreads_a_busy_day_and_gives_a_quiet_one_a_single_file(lines,
     )
     assert max(busy) <= 2 * TASK_ROWS and quiet == [12]
     assert sorted(migrated_lines(store).select(*lines.columns).collect()) == sorted(lines.collect())
+
+
+def test_line_totals_take_more_tasks_for_more_lines(lines):
+    result = lines_with_totals(lines).withColumn("task", F.spark_partition_id()).toPandas()
+    assert result.task.value_counts().max() <= 2 * TASK_ROWS
+    assert len(result) == lines.count() and set(zip(result.product_qty, result.parcels)) == {(2, 4)}
+    assert (result.is_repeat == (result.line_seq % 4 >= 2)).all()
