@@ -9,8 +9,9 @@ from loadbay.functions import once
 from loadbay.layouts import ORDER_KEY
 from loadbay.models.rates import typical_rate, weighed_items
 from loadbay.operators.sizing import lookup_table, shuffled
+from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.orders import order_headers, picked_lines
-from loadbay.workspace import checkpoint, stage
+from loadbay.workspace import checkpoint, small_tasks, stage
 
 # What is compared, on a log scale so that ten times too much is as odd as ten times too little.
 MEASURES = {
@@ -40,21 +41,19 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     there is no other. The reasons are ``<measure>_high``, ``<measure>_low`` and ``unfamiliar_products``: far more
     products that the recipient orders nowhere else than is like them.
     """
-    headers = order_headers(lines, ["recipient", "weight_g", "cod_account"], cases=F.expr("sum(greatest(qty, 0))"))
-    orders = checkpoint(
-        headers.where("recipient IS NOT NULL")
-        .join(shuffled(_product_counts(lines)), list(ORDER_KEY), "left")
-        .join(shuffled(_usual_totals(lines)), list(ORDER_KEY), "left")
-        .withColumns({f"log_{name}": F.expr(formula) for name, formula in MEASURES.items()})
-    )
-    quartiles = (F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES)
-    everyone = orders.select(*_product_totals(), *quartiles).first()
-    overall = {name: everyone[name] or [0.0] * 3 for name in MEASURES}
+    with small_tasks(lines.sparkSession):
+        orders = checkpoint(_with_levels(_measured_orders(lines)))
+        quartiles = (F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES)
+        everyone = orders.select(*_product_totals(), *quartiles).first()
+        overall = {name: everyone[name] or [0.0] * 3 for name in MEASURES}
+        totals = orders.groupBy("recipient").agg(*_product_totals())
+        recipients = lookup_table(totals.join(shuffled(_habits(orders, overall)), "recipient", "left"))
     scores = [_deviation(name, overall[name]) for name in MEASURES]
     scores.append(_novelty((everyone.all_unfamiliar + 1) / (everyone.all_products + 2)))
+    habits = (F.try_element_at(f"habits_{name}", f"level_{name}").alias(name) for name in MEASURES)
     return (
-        orders.join(shuffled(_habits(orders, overall)), ["recipient", "order_id"], "left")
-        .join(lookup_table(orders.groupBy("recipient").agg(*_product_totals())), "recipient")
+        orders.join(recipients, "recipient")
+        .withColumn("habits", once(F.struct(*habits)))
         .withColumn("findings", F.expr(f"filter(array({', '.join(scores)}), found -> found.score >= {threshold})"))
         .where("size(findings) > 0")
         .selectExpr(
@@ -69,6 +68,33 @@ def unusual_orders(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
+def _measured_orders(lines: DataFrame) -> DataFrame:
+    """The orders that have a recipient, with their product counts and the logarithm of each measure."""
+    headers = order_headers(lines, ["recipient", "weight_g", "cod_account"], cases=F.expr("sum(greatest(qty, 0))"))
+    return (
+        headers.where("recipient IS NOT NULL")
+        .join(shuffled(_product_counts(lines)), list(ORDER_KEY), "left")
+        .join(shuffled(_usual_totals(lines)), list(ORDER_KEY), "left")
+        .withColumns({f"log_{name}": F.expr(formula) for name, formula in MEASURES.items()})
+        .drop("line_seq", "usual_weight", "usual_amount")
+    )
+
+
+def _with_levels(orders: DataFrame) -> DataFrame:
+    """Add each measure's level in the recipient's history, in which only one export of an order id ``is_counted``.
+
+    This leaves each recipient's orders together, so that what is counted per recipient later shuffles little.
+    """
+    least = {f"level_{name}": F.min(f"log_{name}") for name in MEASURES}
+    return (
+        SlicedWindow.over_stored(orders, ["recipient"], ["order_id", "source_file"])
+        .totals(per=["order_id"], counted_file=F.min("source_file"), **least)
+        .rows.withColumns({name: F.round(F.col(name) / _LEVEL_STEP).cast("int") for name in least})
+        .withColumn("is_counted", F.expr("source_file = counted_file"))
+        .drop("counted_file")
+    )
+
+
 def _usual_totals(lines: DataFrame) -> DataFrame:
     """What each order's contents usually weigh and cost."""
     items = stage(weighed_items(lines, ["weight_g", "cod_account"]), "items")
@@ -87,16 +113,18 @@ def _usual_totals(lines: DataFrame) -> DataFrame:
 
 def _product_counts(lines: DataFrame) -> DataFrame:
     """Per order: its products, and those of them that its recipient has under no other order id."""
-    picks = picked_lines(lines).select(*ORDER_KEY, "recipient", "product").distinct()
-    one_offs = (
-        picks.groupBy("recipient", "product")
-        .agg(F.min("order_id").alias("order_id"), F.expr("min(order_id) = max(order_id) AS is_one_off"))
-        .where("is_one_off")
-    )
+    pick = ("product", *ORDER_KEY)
+    picks = picked_lines(lines).select("recipient", *pick, "line_seq")
     return (
-        picks.join(shuffled(one_offs), ["recipient", "product", "order_id"], "left")
+        SlicedWindow.over(picks, ["recipient"], [*pick, "line_seq"])
+        .previous("before", *pick)
+        .totals(per=["product"], first_id=F.min("order_id"), last_id=F.max("order_id"))
+        .rows.where(~F.col("before").eqNullSafe(F.struct(*pick)))
         .groupBy(*ORDER_KEY)
-        .agg(F.count("*").alias("n_products"), F.count("is_one_off").alias("n_unfamiliar"))
+        .agg(
+            F.expr("count(*) AS n_products"),
+            F.expr("count_if(recipient IS NOT NULL AND first_id = last_id) AS n_unfamiliar"),
+        )
     )
 
 
@@ -105,18 +133,22 @@ def _product_totals() -> list[Column]:
 
 
 def _habits(orders: DataFrame, overall: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Per recipient and order id, a map of ``habits``: what each measure is like in the ``n_others``.
+    """Per recipient and measure, a map from an order's level to what the measure is like in the ``n_others``.
 
     An order that was exported again is in the history once. All orders of one level have the same others.
     """
-    levels = (F.round(F.min(f"log_{name}") / _LEVEL_STEP).cast("int").alias(name) for name in MEASURES)
-    placed = orders.groupBy("recipient", "order_id").agg(*levels)
-    placed = checkpoint(placed.unpivot(["recipient", "order_id"], list(MEASURES), "measure", "level").dropna())
+    levels = ", ".join(f"'{name}', level_{name}" for name in MEASURES)
+    gathered = (f"'{name}', collect_list(struct(level, count)) FILTER (WHERE measure = '{name}')" for name in MEASURES)
     histories = (
-        placed.groupBy("recipient", "measure", "level")
+        orders.where("is_counted")
+        .selectExpr("recipient", f"explode(map({levels})) AS (measure, level)")
+        .where("level IS NOT NULL")
+        .groupBy("recipient", "measure", "level")
         .count()
-        .groupBy("recipient", "measure")
-        .agg(F.expr("collect_list(struct(level, count)) AS history"), F.expr("sum(count) - 1 AS n_others"))
+        .groupBy("recipient")
+        .agg(F.expr(f"map({', '.join(gathered)}) AS histories"))
+        .selectExpr("recipient", "explode(histories) AS (measure, history)")
+        .withColumn("n_others", F.expr("aggregate(history.count, -1L, (n, more) -> n + more)"))
     )
     everyones = F.create_map(*(F.lit(part) for name in MEASURES for part in (name, overall[name][1])))[F.col("measure")]
     own = f"""transform(
@@ -133,9 +165,8 @@ def _habits(orders: DataFrame, overall: Mapping[str, Sequence[float]]) -> DataFr
         .withColumn("distance", F.expr(_median(distances, "n_others + n_added")))
         .selectExpr("recipient", "measure", "level", "struct(usual, distance, n_others) AS habit")
     )
-    habits = F.expr("map_from_entries(collect_list(struct(measure, habit))) AS habits")
-    judged = placed.join(lookup_table(usual), ["recipient", "measure", "level"])
-    return judged.groupBy("recipient", "order_id").agg(habits)
+    habits = "map_from_entries(collect_list(struct(level, habit)) FILTER (WHERE measure = '{0}')) AS habits_{0}"
+    return usual.groupBy("recipient").agg(*(F.expr(habits.format(name)) for name in MEASURES))
 
 
 def _median(counted: str, size: str) -> str:
@@ -148,7 +179,7 @@ def _median(counted: str, size: str) -> str:
 
 def _deviation(measure: str, overall: Sequence[float]) -> str:
     """SQL for how far a measure lies from the recipient's usual, and in which direction."""
-    value, habit = f"log_{measure}", f"habits['{measure}']"
+    value, habit = f"log_{measure}", f"habits.{measure}"
     low, _, high = overall
     width = f"""({habit}.n_others * 2 * {habit}.distance + {_PRIOR_ORDERS * (high - low)}D)
         / ({habit}.n_others + {_PRIOR_ORDERS})"""

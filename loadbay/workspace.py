@@ -1,7 +1,10 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +19,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
+_SMALL_TASK_BYTES = 16 * 1024 * 1024
+_TASK_BYTES_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_settings_lock = threading.Lock()
+_small_task_blocks: Counter[SparkSession] = Counter()
+_own_task_bytes: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
@@ -85,6 +94,40 @@ def meanwhile[Result](spark: SparkSession, step: Callable[[], Result]) -> Iterat
     running.result()
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give the tasks of the jobs that run within the block so few stored bytes that they sort without spilling.
+
+    Exports compress about twentyfold, so Spark's usual share for a task unpacks to gigabytes. Smaller limits stay,
+    and the session gets its own back when the last such block in any thread ends.
+    """
+    with _settings_lock:
+        if not _small_task_blocks[spark]:
+            larger = [name for name in _TASK_BYTES_SETTINGS if _as_bytes(spark.conf.get(name)) > _SMALL_TASK_BYTES]
+            _own_task_bytes[spark] = {name: spark.conf.get(name, None) for name in larger}
+            for name in larger:
+                spark.conf.set(name, _SMALL_TASK_BYTES)
+        _small_task_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _small_task_blocks[spark] -= 1
+            if not _small_task_blocks[spark]:
+                del _small_task_blocks[spark]
+                for name, value in _own_task_bytes.pop(spark).items():
+                    if value is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings state it, such as ``128MB``."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Blocks lost with an executor are recomputed."""
