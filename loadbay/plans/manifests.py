@@ -9,6 +9,7 @@ from loadbay.operators.sizing import shuffled
 from loadbay.operators.sliced_window import SlicedWindow
 from loadbay.plans.notes import DEFAULT_STYLE, NoteStyle, packing_notes
 from loadbay.plans.orders import in_orders, without_empty_lines
+from loadbay.workspace import small_tasks
 
 # Lines of one order ship together if they agree in all of these.
 SHIPMENT_COLUMNS = (
@@ -36,7 +37,8 @@ def shipments(lines: DataFrame) -> DataFrame:
 def order_shipments(lines: DataFrame, style: NoteStyle | None = None, in_place: bool = False) -> DataFrame:
     """The manifest rows of each order, with a ``row_no`` within it. With a ``style`` they hold its packing note."""
     window = SlicedWindow.in_place if in_place else SlicedWindow.over_stored
-    rows = window(shipments(lines), ORDER_KEY, ["line_seq"]).row_number("row_no").totals(parcels=F.sum("qty")).rows
+    with small_tasks(lines.sparkSession):
+        rows = window(shipments(lines), ORDER_KEY, ["line_seq"]).row_number("row_no").totals(parcels=F.sum("qty")).rows
     if style:
         noted = rows.join(shuffled(packing_notes(lines, style, in_place)), list(ORDER_KEY), "left")
         rows = noted.withColumn("notes", F.coalesce("note", "notes"))
@@ -93,9 +95,10 @@ def repaired_manifests(courier_lines: DataFrame) -> DataFrame:
 
 def _numbered(rows: DataFrame, **order_totals: Column) -> DataFrame:
     """The shipments among ``rows`` with their ``row_no``, their order's ``parcels`` and further totals."""
+    with small_tasks(rows.sparkSession):
+        window = SlicedWindow.over_stored(rows, ["source_file"], ["order_id", "line_seq"])
     return (
-        SlicedWindow.over_stored(rows, ["source_file"], ["order_id", "line_seq"])
-        .sum_before("shipments_before", F.expr("int(line_seq IS NOT NULL)"))
+        window.sum_before("shipments_before", F.expr("int(line_seq IS NOT NULL)"))
         .totals(per=["order_id"], parcels=F.sum("qty"), **order_totals)
         .rows.where("line_seq IS NOT NULL")
         .withColumn("row_no", F.expr("shipments_before + 1"))

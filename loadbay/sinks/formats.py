@@ -17,11 +17,15 @@ from loadbay.functions.csv_text import csv_record, header_record
 
 @dataclass(frozen=True)
 class DocumentFormat:
-    """A file ending, the text of a row with the given columns, and how headers and rows become a file."""
+    """A file ending, the text of a row with the given columns, and how headers and rows become a file.
+
+    A format ``is_compact`` if a row's text is smaller than its columns.
+    """
 
     suffix: str
     render_row: Callable[[StructType], Column]
     write: Callable[[Sequence[str], pa.NativeFile, Iterable[bytes]], None]
+    is_compact: bool = False
 
 
 def _csv_row(columns: StructType) -> Column:
@@ -121,6 +125,6 @@ def _links(kind: str, targets: Sequence[str]) -> str:
 
 
 FORMATS = {
-    "csv": DocumentFormat(".csv", _csv_row, _write_csv),
+    "csv": DocumentFormat(".csv", _csv_row, _write_csv, is_compact=True),
     "xlsx": DocumentFormat(".xlsx", _xlsx_row, _write_xlsx),
 }

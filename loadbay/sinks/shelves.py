@@ -91,6 +91,9 @@ class NamedFiles:
         key, position = self.documents.key, self.documents.position
         starts_piece = (F.col(position) - 1) % self.piece_rows == 0
         text = self.file_format.render_row(rows.select(*self.documents.layout.columns).schema)
+        # As one text, a row with many empty cells is smaller to shuffle and to sort.
+        if self.file_format.is_compact:
+            rows, text = rows.withColumn("_text", text), F.col("_text")
         return (
             rows.repartition(*key, self._piece)
             .sortWithinPartitions(*key, position)

@@ -25,7 +25,7 @@ def save_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` in a new folder, and return them as stored."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 

@@ -3,7 +3,10 @@
 import pytest
 
 from loadbay import workspace
+from loadbay.jobs.publish import write_manifests
 from loadbay.models.anomalies import unusual_orders
+from loadbay.operators import sliced_window
+from loadbay.plans.manifests import manifests_with_notes
 from tests.costs import stages_run
 from tests.helpers import lines_of, values
 
@@ -46,3 +49,24 @@ def test_small_tasks_keep_smaller_limits_and_give_the_session_its_own_back(spark
         assert int(session.conf.get(SPLIT_BYTES)) == 16 * 1024 * 1024
         raise ConnectionError
     assert (session.conf.get(SPLIT_BYTES, None), session.conf.get(MERGED_BYTES)) == (None, "8m")
+
+
+def test_shipments_are_gathered_in_small_tasks(lines, monkeypatch):
+    limits = []
+
+    def checkpoint(rows):
+        limits.append(rows.sparkSession.conf.get(SPLIT_BYTES))
+        return workspace.checkpoint(rows)
+
+    monkeypatch.setattr(sliced_window, "checkpoint", checkpoint)
+    assert manifests_with_notes(lines).count() == N_ORDERS
+    assert limits == [str(16 * 1024 * 1024)]
+
+
+def test_manifests_are_shuffled_as_text_which_is_smaller_than_their_columns(lines, tmp_path):
+    rows = workspace.stage(manifests_with_notes(lines), "manifests")
+    with stages_run(lines.sparkSession) as as_columns:
+        rows.drop("order_id").repartition("source_file").write.format("noop").mode("append").save()
+    with stages_run(lines.sparkSession) as as_text:
+        write_manifests(rows, str(tmp_path), "7", longest=N_ORDERS)
+    assert 0 < as_text[0].bytes_shuffled < as_columns[0].bytes_shuffled
