@@ -15,6 +15,13 @@ from loadbay.sinks.store import Store
 from loadbay.sources.archive import restore_folder
 from loadbay.workspace import new_folder
 
+# An inbox is read once and whole, so dictionaries and statistics, half the work of writing it, would gain nothing.
+_INBOX_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def replay_tables(job: Callable[..., StreamingQuery], **tables: DataFrame) -> Store:
     """Run ``job(*streams, store_dir)`` into a new store. Each table is named after its time column."""
@@ -24,7 +31,7 @@ def replay_tables(job: Callable[..., StreamingQuery], **tables: DataFrame) -> St
     for waves in zip_longest(*(waves_by(rows, instant) for instant, rows in tables.items())):
         for inbox, wave in zip(inboxes, waves):
             if wave is not None:
-                wave.write.mode("append").parquet(inbox)
+                wave.write.mode("append").options(**_INBOX_OPTIONS).parquet(inbox)
         streams = (spark.readStream.schema(rows.schema).parquet(at) for at, rows in zip(inboxes, tables.values()))
         job(*streams, f"{folder}/store").awaitTermination()
     return Store(spark, f"{folder}/store")

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.products import billed_kg
 from loadbay.layouts import ORDER_KEY, schema_of
-from loadbay.operators.sizing import lookup_table, shuffled
+from loadbay.operators.sizing import lookup_table
 from loadbay.plans.orders import in_orders, order_headers
 from loadbay.sinks.store import Keys, Load, Store, Table
 from loadbay.streaming.runner import start_loads
-from loadbay.workspace import cached
+from loadbay.workspace import cached, checkpoint
 
 _SIGHTING = "source_file string, order_id string, arrived_at timestamp"
 _DELIVERY = ("recipient", "address", "cod_account")
@@ -33,7 +33,8 @@ CURRENT_SHIPMENTS = Table(
 
 def release_orders_once(lines: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Release each order id from the export that arrived first, and hold it back in all others."""
-    return start_loads(lines, store_dir, _release, interval)
+    # A micro-batch is read with all the stream's columns, whichever of them are used later.
+    return start_loads(lines.select(*RELEASED.columns), store_dir, _release, interval)
 
 
 def release_decisions(store: Store) -> DataFrame:
@@ -56,12 +57,18 @@ def _release(batch: DataFrame, load: Load) -> None:
     """Arrival times decide, not batch order, so an earlier file that is read later takes the release over."""
     with cached(_sightings(batch)) as incoming:
         order_ids = Keys(incoming, "order_id")
-        released, held = (load.before.current(table, order_ids) for table in (RELEASED, HELD))
-        with cached(_sightings(incoming.union(released).union(held))) as sightings:
-            earliest = F.expr("min(struct(arrived_at, source_file)) AS first")
-            first = sightings.groupBy("order_id").agg(earliest).select("order_id", "first.*")
+        released, held = (checkpoint(load.before.current(table, order_ids)) for table in (RELEASED, HELD))
+        sightings = incoming.union(released).union(held)
+        earliest = F.expr("min(struct(arrived_at, source_file)) AS first")
+        is_repeated = F.expr("min(source_file) <> max(source_file) AS is_repeated")
+        with cached(
+            sightings.groupBy("order_id").agg(earliest, is_repeated).select("order_id", "first.*", "is_repeated")
+        ) as first:
             load.upsert(RELEASED, first)
-            load.replace(HELD, held, sightings.join(shuffled(first), list(ORDER_KEY), "left_anti"))
+            # Only an order id that is in several exports has any to hold back.
+            repeated = first.where("is_repeated").selectExpr("order_id", "source_file AS released_file")
+            repeats = sightings.join(lookup_table(repeated), "order_id").where("source_file <> released_file")
+            load.replace(HELD, held, _sightings(repeats))
 
 
 def _sightings(lines: DataFrame) -> DataFrame:

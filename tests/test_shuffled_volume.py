@@ -7,6 +7,8 @@ from loadbay.jobs.publish import write_manifests
 from loadbay.models.anomalies import unusual_orders
 from loadbay.operators import sliced_window
 from loadbay.plans.manifests import manifests_with_notes
+from loadbay.sinks.store import Store
+from loadbay.streaming import shipments
 from tests.costs import stages_run
 from tests.helpers import lines_of, values
 
@@ -70,3 +72,20 @@ def test_manifests_are_shuffled_as_text_which_is_smaller_than_their_columns(line
     with stages_run(lines.sparkSession) as as_text:
         write_manifests(rows, str(tmp_path), "7", longest=N_ORDERS)
     assert 0 < as_text[0].bytes_shuffled < as_columns[0].bytes_shuffled
+
+
+def test_releasing_shuffles_an_order_without_repeats_only_twice(lines, tmp_path):
+    store = Store(lines.sparkSession, str(tmp_path))
+    with stages_run(lines.sparkSession) as stages, store.load() as load:
+        shipments._release(lines, load)
+    assert values(shipments.release_decisions(store), "status") == ["released"] * N_ORDERS
+    assert sum(stage.rows_shuffled for stage in stages) < 2.5 * N_ORDERS
+
+
+def test_releasing_reads_only_the_columns_that_decide(lines, tmp_path):
+    spark = lines.sparkSession
+    lines.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/in")
+    guarded = stream.selectExpr("* EXCEPT (address)", "string(raise_error('read ' || order_id)) AS address")
+    shipments.release_orders_once(guarded, f"{tmp_path}/out").awaitTermination()
+    assert shipments.release_decisions(Store(spark, f"{tmp_path}/out")).count() == N_ORDERS
